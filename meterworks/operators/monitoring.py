@@ -1,0 +1,89 @@
+"""How well released models and their rules do on the feed."""
+
+from functools import reduce
+from itertools import batched, product
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterworks.functions.statistics import accuracy, mae, rmse
+from meterworks.models.versions import Version, usable_versions
+from meterworks.operators.readings import complete, delivered_once
+from meterworks.operators.scoring import score, score_with
+from meterworks.schema import MODEL_COLUMNS, POWER
+from meterworks.sources.tables import small_table
+
+_COMPARISON_SCHEMA = (
+    "version_id bigint, readings bigint, rmse double, mae double, r2 double, "
+    "threshold_alerts bigint, error_alerts bigint"
+)
+
+# Versions enter the plan as literals, this many to one pass over the feed.
+_VERSIONS_PER_PASS = 16
+
+
+def rule_agreement(feed: DataFrame, version: Version | None) -> DataFrame:
+    """The readings and meters for each of the four combinations of the two flags."""
+    flags = ("anom_thr", "anom_err")
+    combinations = small_table(
+        feed.sparkSession, "anom_thr int, anom_err int", product((0, 1), (0, 1)) if version else ()
+    )
+    return (
+        score_with(_judged(feed, "meter_id"), version)
+        .unionByName(combinations, allowMissingColumns=True)
+        .groupBy(*flags)
+        .agg(
+            F.count("reading_id").alias("readings"),
+            F.count_distinct("meter_id").alias("meters"),
+            F.avg(POWER).alias("mean_power"),
+            F.avg("abs_error").alias("mean_abs_error"),
+        )
+    )
+
+
+def errors_by_hour(feed: DataFrame, version: Version | None) -> DataFrame:
+    """Bias and accuracy per stored hour and weekend flag. Positive bias: the model is too low."""
+    error = F.col(POWER) - F.col("prediction")
+    return (
+        score_with(_judged(feed), version)
+        .groupBy("hour_of_day", "is_weekend")
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg(error).alias("bias"),
+            mae(error).alias("mae"),
+            rmse(error).alias("rmse"),
+            F.sum("anom_err").alias("error_alerts"),
+        )
+    )
+
+
+def compare_versions(feed: DataFrame, versions: DataFrame) -> DataFrame:
+    """The accuracy and alert volume of every usable version on the same readings."""
+    readings = _judged(feed)
+    passes = (
+        _compare(readings, some) for some in batched(usable_versions(versions), _VERSIONS_PER_PASS)
+    )
+    return reduce(DataFrame.unionByName, passes, small_table(feed.sparkSession, _COMPARISON_SCHEMA))
+
+
+def _compare(readings: DataFrame, versions: tuple[Version, ...]) -> DataFrame:
+    predicted = readings.select(POWER, F.inline(F.array(*map(Version.verdict, versions))))
+    every_version = small_table(
+        readings.sparkSession, "version_id bigint", [(version.version_id,) for version in versions]
+    )
+    return (
+        score(predicted, F.col("prediction"), F.col("threshold"))
+        .unionByName(every_version, allowMissingColumns=True)
+        .groupBy("version_id")
+        .agg(
+            F.count(POWER).alias("readings"),
+            *accuracy(F.col(POWER), F.col("prediction")),
+            F.count_if(F.col("anom_thr") == 1).alias("threshold_alerts"),
+            F.count_if(F.col("anom_err") == 1).alias("error_alerts"),
+        )
+    )
+
+
+def _judged(feed: DataFrame, *columns: str) -> DataFrame:
+    """The readings that models are judged on: the complete ones, each delivery once."""
+    return delivered_once(complete(feed), *columns, *MODEL_COLUMNS)
