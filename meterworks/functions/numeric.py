@@ -35,6 +35,16 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def double_sql(value: float) -> str:
+    """A double as SQL text, to the last bit. Long expressions are much faster to build as text."""
+    return f"double('{float(value)!r}')"
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A literal array of doubles."""
+    return F.expr(f"array({', '.join(map(double_sql, values))})")
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it does not or is unknown."""
     return F.when(condition, 1).otherwise(0)
@@ -47,5 +57,5 @@ def percentage(part: Column, whole: Column) -> Column:
 
 def linear_combination(intercept: float, weights: Mapping[str, float]) -> Column:
     """The intercept plus each named column times its weight, added from left to right."""
-    products = (f"double('{float(weight)!r}') * `{name}`" for name, weight in weights.items())
-    return F.expr(" + ".join([f"double('{float(intercept)!r}')", *products]))
+    products = (f"{double_sql(weight)} * `{name}`" for name, weight in weights.items())
+    return F.expr(" + ".join([double_sql(intercept), *products]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.numeric import is_finite
 
-WHITE_SPACE = " \t\n\x0b\f\r"
+WHITE_SPACE = r" \t\n\x0B\f\r"
 
 # How meters write a missing value, a d/M/yyyy date and an H:mm:ss time.
 MISSING_MARKER = "?"

@@ -1,28 +1,27 @@
 """Kinds of meters, by the shape of their day."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.defaults import SEED
 from meterworks.functions import moments
+from meterworks.functions.chance import uniform
+from meterworks.functions.numeric import double_array
 from meterworks.operators.readings import timed
 from meterworks.schema import POWER
 from meterworks.sources.scratch import materialize
-from meterworks.sources.tables import small_table
 
 HOURS = 24
 
-_CLUSTERS_SCHEMA = "meter_id bigint, hours_covered int, cluster_no int, distance double"
-_MAX_ITERATIONS = 300
+_MAX_PASSES = 300
 
 # Profiles nearer to each other than this differ only by rounding.
 _SAME_PROFILE = 1e-9
 
-Centre = list[float]
+Centre = Sequence[float]
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -30,9 +29,9 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
     Hours without readings take the average of the others.
     """
+    by_hour = F.map_from_entries(F.sort_array(F.collect_list(F.struct("hour", "mean"))))
     means = F.map_values("means")
     peak = F.array_max(F.transform(means, lambda mean: F.abs(mean)))
-    average = F.aggregate(means, F.lit(0.0), lambda total, mean: total + mean) / F.size(means)
 
     def scaled(hour: Column) -> Column:
         mean = F.coalesce(F.try_element_at("means", hour), F.col("average"))
@@ -43,8 +42,8 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
         .groupBy("meter_id", F.hour("ts").alias("hour"))
         .agg(moments.mean(moments.summarize(F.col(POWER))).alias("mean"))
         .groupBy("meter_id")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("hour", "mean")))).alias("means"))
-        .withColumns({"peak": peak, "average": average})
+        .agg(by_hour.alias("means"))
+        .withColumns({"peak": peak, "average": _sum(means) / F.size(means)})
         .select(
             "meter_id",
             F.size("means").alias("hours_covered"),
@@ -60,51 +59,47 @@ def cluster_meters(readings: DataFrame, clusters: int = 4, seed: int = SEED) ->
     are fewer distinct profiles.
     """
     profiles = materialize(daily_profiles(readings))
-    if profiles.isEmpty():
-        return small_table(readings.sparkSession, _CLUSTERS_SCHEMA)
-    k_means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS)
-    fitted = k_means.fit(profiles.select(array_to_vector("profile").alias("features")))
-    centres = _settle(profiles, [centre.tolist() for centre in fitted.clusterCenters()], clusters)
-    return _assign(profiles, centres).drop("profile")
+    return _assign(profiles, _find_centres(profiles, clusters, seed)).drop("profile")
 
 
-def _settle(profiles: DataFrame, centres: list[Centre], wanted: int) -> list[Centre]:
-    """Make every centre the mean of its members, in the order of their smallest meter.
+def _find_centres(profiles: DataFrame, wanted: int, seed: int) -> list[Centre]:
+    """Lloyd's iteration, one aggregation a pass, until every centre is the mean of its members.
 
-    Spark ML may leave a cluster empty or miss a rare profile. Then the meter farthest from its
-    centre starts a new cluster. Usually there is nothing to do, and one pass confirms it.
+    While a cluster is lacking, each pass also draws a new centre with a chance that grows with the
+    squared distance, as in k-means++. Spark ML's k-means may leave clusters empty, and fails when
+    there are fewer distinct points than clusters.
     """
-    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
-    for _ in range(_MAX_ITERATIONS):
-        groups = (
-            _assign(profiles, centres)
-            .groupBy("cluster_no")
-            .agg(
-                F.min("meter_id").alias("first_meter"),
-                mean_profile.alias("mean"),
-                F.max(F.struct("distance", "profile")).alias("farthest"),
-            )
-            .collect()
-        )
+    lot = F.pow("distance", 2) / -F.log(uniform("meter_id", "centre", seed))
+    figures = (
+        F.min("meter_id").alias("first_meter"),
+        F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS))).alias("mean"),
+        F.max(F.when(F.col("distance") > _SAME_PROFILE, F.struct(lot, "profile"))).alias("drawn"),
+    )
+    centres = [[0.0] * HOURS]
+    for _ in range(_MAX_PASSES):
+        groups = _assign(profiles, centres).groupBy("cluster_no").agg(*figures).collect()
+        if not groups:
+            break
         groups.sort(key=lambda group: group["first_meter"])
         moved = max(math.dist(group["mean"], centres[group["cluster_no"] - 1]) for group in groups)
-        distance, outsider = max(group["farthest"] for group in groups)
+        drawn = [group["drawn"] for group in groups if group["drawn"]]
         centres = [group["mean"] for group in groups]
-        if moved <= _SAME_PROFILE:
-            if len(centres) == wanted or distance <= _SAME_PROFILE:
-                break
-            centres.append(outsider)
+        if drawn and len(centres) < wanted:
+            centres.append(max(drawn)["profile"])
+        elif moved <= _SAME_PROFILE:
+            break
     return centres
 
 
-def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
-    def distance(centre: Centre) -> Column:
-        squares = F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) * (a - b))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+def _assign(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    def choice(number: int, centre: Centre) -> Column:
+        squares = F.zip_with("profile", double_array(centre), lambda a, b: (a - b) * (a - b))
+        return F.struct(F.sqrt(_sum(squares)).alias("distance"), F.lit(number).alias("cluster_no"))
 
-    choices = (
-        F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster_no"))
-        for number, centre in enumerate(centres, start=1)
-    )
-    nearest = profiles.withColumn("nearest", F.array_min(F.array(*choices)))
+    choices = F.array(*(choice(*numbered) for numbered in enumerate(centres, start=1)))
+    nearest = profiles.withColumn("nearest", F.array_min(choices))
     return nearest.select(*profiles.columns, "nearest.cluster_no", "nearest.distance")
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

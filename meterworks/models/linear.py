@@ -21,6 +21,10 @@ TERMS_SCHEMA = "term string, coefficient double"
 # How tables with one model per row name the weight of each feature.
 WEIGHT_COLUMNS = tuple(f"w_{name}" for name in FEATURES)
 
+# Too small to change a bit of any real feature's equation. It only keeps a column of zeros from
+# making the system singular, so that Spark ML still solves it exactly.
+_VANISHING_PENALTY = 1e-100
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -55,8 +59,10 @@ def fit_linear(train: DataFrame) -> LinearRegressionModel | None:
         return None
     # Rounding can give a constant a tiny variance and with it an arbitrary weight. Zeros cannot.
     zeros = {name: F.lit(0.0) for name, used in zip(FEATURES, varying, strict=True) if not used}
-    # The limits only govern the iterative solver that Spark ML turns to for a singular system.
-    regression = LinearRegression(labelCol=POWER, solver="normal", maxIter=1000, tol=1e-15)
+    # The limits only govern the iterative solver that Spark ML turns to for collinear features.
+    regression = LinearRegression(
+        labelCol=POWER, solver="normal", regParam=_VANISHING_PENALTY, maxIter=1000, tol=1e-15
+    )
     return regression.fit(assemble(train.withColumns(zeros)))
 
 

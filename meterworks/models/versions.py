@@ -66,6 +66,14 @@ def current_version(versions: DataFrame) -> Version | None:
     return Version.from_row(row) if row else None
 
 
+def load_current_version(spark: SparkSession, path: str) -> Version:
+    """The current version of a stored table, for a job that cannot start without one."""
+    version = current_version(spark.read.parquet(path))
+    if version is None:
+        raise ValueError(f"{path} holds no version whose numbers are all finite")
+    return version
+
+
 def versions_in_force(versions: DataFrame, start: datetime, end: datetime) -> list[Version]:
     """The version in force at the start of a period and those released during it, newest first."""
     saved_at = F.col("saved_at")

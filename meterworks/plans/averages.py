@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions import moments
 from meterworks.operators.readings import delivered_once, timed
+from meterworks.plans.result import JobResult, finish
 from meterworks.schema import POWER
 from meterworks.sources.incremental import MergedTable
 
@@ -22,13 +23,14 @@ class HourlyAverages:
         """Store the summary of the history, unless that has been done."""
         self._table.create(_summarize(timed(history)))
 
-    def add(self, load: DataFrame) -> None:
-        """Add a load of whole arrival dates. Dates that an earlier load brought are left out."""
+    def add(self, load: DataFrame) -> list[str]:
+        """Add those of a load's whole arrival dates that no earlier load brought; return them."""
         arrival_date = F.col("arrived_at").cast("date").cast("string")
         offered = [row[0] for row in load.select(arrival_date).distinct().collect()]
-        dates = self._table.not_applied(offered)
-        readings = delivered_once(timed(load).where(arrival_date.isin(dates)), "meter_id", "ts", POWER)
-        self._table.merge(dates, _summarize(readings), _add_up)
+        dates = self._table.not_applied(sorted(offered))
+        new = timed(load).where(arrival_date.isin(dates))
+        self._table.merge(dates, _summarize(delivered_once(new, "meter_id", "ts", POWER)), _add_up)
+        return dates
 
     def read(self) -> DataFrame:
         """The count, mean and sample deviation of power per meter and hour of day."""
@@ -41,6 +43,14 @@ class HourlyAverages:
         )
 
 
+def refresh_averages(spark: SparkSession, table_path: str, feed_path: str, output: str) -> JobResult:
+    """Add the feed's new arrival dates to the stored averages, which the first run creates."""
+    averages = HourlyAverages(spark, output)
+    averages.create(spark.read.parquet(table_path))
+    dates = averages.add(spark.read.parquet(feed_path))
+    return finish("refresh_averages", averages.read(), dates_added=dates)
+
+
 def _summarize(readings: DataFrame) -> DataFrame:
     groups = readings.groupBy("meter_id", F.hour("ts").alias("hour_of_day"))
     return groups.agg(moments.summarize(F.col(POWER)).alias("power"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.clock import month_start
 from meterworks.functions.numeric import all_finite
+from meterworks.plans.result import JobResult, finish
 from meterworks.schema import FEED_SCHEMA, MEASURE_FIELDS, MEASURES
 from meterworks.sources.incremental import AppendedTable, MergedTable
 
@@ -51,6 +52,17 @@ class ReadingHistory:
         return current.select("meter_id", "ts", "reading_id", *MEASURES, outcome.alias("outcome"))
 
 
+def merge_history(
+    spark: SparkSession, table_path: str, feed_path: str, load: str, output: str
+) -> JobResult:
+    """Merge a named load of the feed into the stored history, which the first run creates."""
+    history = ReadingHistory(spark, output)
+    history.create(spark.read.parquet(table_path))
+    history.merge(load, spark.read.parquet(feed_path))
+    quarantined = history.quarantine.read(load).count()
+    return finish("merge_history", history.read(), load=load, quarantined=quarantined)
+
+
 def _is_usable() -> Column:
     return F.col("ts").isNotNull() & all_finite(MEASURES)
 

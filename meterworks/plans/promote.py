@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.numeric import double
@@ -22,15 +22,19 @@ _DECISION_SCHEMA = (
 
 
 def retrain(
-    history: DataFrame, feed: DataFrame, versions_path: str, saved_at: datetime | None = None
+    spark: SparkSession,
+    table_path: str,
+    feed_path: str,
+    versions_path: str,
+    saved_at: datetime | None = None,
 ) -> JobResult:
     """Fit a candidate on the history, and append it to the versions if it wins on unseen readings.
 
     Model and threshold are added as one row, in force from ``saved_at`` or else from now in UTC.
     A candidate that is the current version over again, as on a rerun, does not win.
     """
-    spark, train = history.sparkSession, complete(history)
-    versions = spark.read.parquet(versions_path)
+    history, feed, versions = map(spark.read.parquet, (table_path, feed_path, versions_path))
+    train = complete(history)
     current, learned = current_version(versions), co_moments(train)
     model = LinearModel.of(*learned.solve()) if learned else None
     threshold = fit_threshold(train).threshold

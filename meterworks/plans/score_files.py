@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.models.linear import LinearModel, load_linear
 from meterworks.models.threshold import load_threshold
-from meterworks.models.versions import current_version
+from meterworks.models.versions import load_current_version
 from meterworks.streaming.file_scoring import FileScoring
 
 
@@ -16,9 +16,7 @@ def load_settings(
     """A saved model and its threshold record or, from one path, the current row of versions."""
     if threshold_path:
         return load_linear(spark, model_path), load_threshold(spark, threshold_path).threshold
-    version = current_version(spark.read.parquet(model_path))
-    if version is None:
-        raise ValueError(f"{model_path} holds no version whose numbers are all finite")
+    version = load_current_version(spark, model_path)
     return version.model, version.threshold
 
 

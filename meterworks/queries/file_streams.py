@@ -30,7 +30,8 @@ def stream_score_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the incoming files through the current version, and return the CSV predictions."""
     job = FileScoring(spark, scratch_folder(spark, "file-scoring"))
     if version := current_version(load_table(spark, data_dir, "scoring_versions")):
-        job.start(_watched_folder(spark, data_dir), version.model, version.threshold).awaitTermination()
+        folder = _watched_folder(spark, data_dir)
+        job.start(folder, version.model, version.threshold).awaitTermination()
     return job.predictions.read()
 
 

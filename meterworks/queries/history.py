@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.operators.sets import distinct_difference
 from meterworks.plans.averages import HourlyAverages
-from meterworks.plans.history import ReadingHistory
+from meterworks.plans.history import merge_history
 from meterworks.queries import shared_sql as sql
 from meterworks.schema import MEASURES
 from meterworks.sources.scratch import scratch_folder
-from meterworks.sources.tables import load_table
+from meterworks.sources.tables import load_table, table_path
 from meterworks.streaming.feed import arrival_loads
 
 
@@ -29,10 +29,8 @@ EXCEPT SELECT meter_id, ts, {sql.MEASURE_LIST} FROM model_ready
 
 def upsert_live_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge the feed into it, and return the current readings."""
-    history = ReadingHistory(spark, scratch_folder(spark, "history"))
-    history.create(load_table(spark, data_dir, "model_ready"))
-    history.merge("feed", load_table(spark, data_dir, "live_readings"))
-    return history.read()
+    history, feed = table_path(data_dir, "model_ready"), table_path(data_dir, "live_readings")
+    return merge_history(spark, history, feed, "feed", scratch_folder(spark, "history")).table
 
 
 MERGED_HISTORY_SQL = f"""

@@ -76,5 +76,5 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain, and add the result to a copy of the versions if it wins on unseen feed readings."""
     versions = scratch_folder(spark, "versions")
     write_table(load_table(spark, data_dir, "scoring_versions"), versions)
-    history = load_table(spark, data_dir, "model_ready")
-    return retrain(history, load_table(spark, data_dir, "live_readings"), versions).table
+    history, feed = table_path(data_dir, "model_ready"), table_path(data_dir, "live_readings")
+    return retrain(spark, history, feed, versions).table

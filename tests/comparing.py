@@ -52,7 +52,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: fl
 
 def _in_order(frame: pd.DataFrame) -> pd.DataFrame:
     """Sorted by the exact columns first, so that rounding cannot change the order."""
-    frame = frame.reset_index(drop=True)
+    times = dict.fromkeys(frame.select_dtypes("datetime"), "datetime64[us]")
+    frame = frame.astype(times).reset_index(drop=True)
     fractional = frame.select_dtypes("floating")
     exact = frame.drop(columns=fractional.columns)
     exact = exact.assign(**{name: exact[name].map(_sortable) for name in exact.select_dtypes(object)})
