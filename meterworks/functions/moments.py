@@ -44,17 +44,16 @@ def merge(part: Column, over: Callable[[Column], Column] = lambda aggregate: agg
 
 def combine(left: Column, right: Column) -> Column:
     """The summary of two parts, of which either may be empty."""
-    n = left["n"] + right["n"]
-    step = right["mean"] - left["mean"]
-    share = F.try_divide(right["n"], n)
-    both = _summary(
+    n = count(left) + count(right)
+    step = F.zeroifnull(right["mean"] - left["mean"])
+    shift = step * F.try_divide(count(right), n)
+    return _summary(
         n,
-        left["mean"] + step * share,
-        left["m2"] + right["m2"] + step * step * left["n"] * share,
+        F.coalesce(left["mean"], right["mean"]) + shift,
+        F.zeroifnull(left["m2"]) + F.zeroifnull(right["m2"]) + step * shift * count(left),
         F.least(left["low"], right["low"]),
         F.greatest(left["high"], right["high"]),
     )
-    return F.when(left["mean"].isNull(), right).when(right["mean"].isNull(), left).otherwise(both)
 
 
 def count(summary: Column) -> Column:

@@ -22,7 +22,7 @@ def all_finite(names: Iterable[str]) -> Column:
 
 def is_finite(value: Column) -> Column:
     """Whether a number is neither NaN nor infinite; null for null."""
-    return (value > -math.inf) & (value < math.inf)
+    return F.abs(value) < math.inf
 
 
 def finite_or_null(name: str) -> Column:

@@ -11,8 +11,29 @@ WHITE_SPACE = r" \t\n\x0B\f\r"
 
 # How meters write a missing value, a d/M/yyyy date and an H:mm:ss time.
 MISSING_MARKER = "?"
-_DATE = r"^\d\d?/\d\d?/(?!0000)\d{4}\z"
-_TIME = r"^(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+DATE = r"\d\d?/\d\d?/(?!0000)\d{4}"
+TIME = r"(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+# Forms that are valid on sight: numbers without exponent or padding, and days that every year has.
+# Nearly all text is written like this, so one match of a whole row spares most rows the parsers.
+PLAIN_DECIMAL = r"-?\d+(?:\.\d+|)"
+PLAIN_INTEGER = r"\d\d?"
+PLAIN_DATE = (
+    r"(?:(?:0?[1-9]|1\d|2[0-8])/(?:0?[1-9]|1[0-2])|(?:29|30)/(?:0?[13-9]|1[0-2]))/[12]\d{3}"
+)
+
+# Without an exponent, a number needs more digits than this to overflow a double.
+_PLAIN_BYTES = 300
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches the pattern; false for null."""
+    return F.coalesce(text.rlike(rf"^{pattern}\z"), F.lit(False))
+
+
+def is_plain(row: Column, pattern: str) -> Column:
+    """Whether a row of text matches a pattern of plain forms and all its numbers are finite."""
+    return matches(row, pattern) & (F.octet_length(row) <= _PLAIN_BYTES)
 
 
 def parse_decimal(text: Column, padding: str = WHITE_SPACE) -> Column:
@@ -22,38 +43,32 @@ def parse_decimal(text: Column, padding: str = WHITE_SPACE) -> Column:
     hexadecimal numbers, type suffixes such as ``1d``, and control characters.
     """
     number = text.try_cast("double")
-    return F.when(is_finite(number) & text.rlike(rf"^[0123456789.eE+\-{padding}]*\z"), number)
+    return F.when(matches(text, rf"[0123456789.eE+\-{padding}]*") & is_finite(number), number)
 
 
 def parse_integer(text: Column) -> Column:
     """A 32-bit integer in ASCII, with optional sign and spaces around it. ``7.0`` is none."""
-    return F.when(text.rlike(r"^ *+[+-]?\d++ *+\z"), text.try_cast("int"))
+    return F.when(matches(text, r" *+[+-]?\d++ *+"), text.try_cast("int"))
 
 
 def parse_date(text: Column) -> Column:
     """A date that exists, written d/M/yyyy without padding."""
-    return F.when(text.rlike(_DATE), _year_first(text).try_cast("date"))
-
-
-def is_time(text: Column) -> Column:
-    """Whether the text is a time of day, written H:mm:ss without padding."""
-    return text.isNotNull() & text.rlike(_TIME)
+    return F.when(matches(text, DATE), _year_first(text).try_cast("date"))
 
 
-def parse_timestamp(date_text: Column, time_text: Column) -> Column:
-    """The wall-clock time of a date and a time cell, whatever the session's time zone."""
-    joined = F.concat(_year_first(date_text), F.lit(" "), time_text)
-    return F.when(date_text.rlike(_DATE) & is_time(time_text), joined.try_cast("timestamp_ntz"))
+def join_timestamp(date_text: Column, time_text: Column) -> Column:
+    """The wall-clock time of a valid date and time cell, whatever the session's time zone."""
+    return F.concat(_year_first(date_text), F.lit(" "), time_text).try_cast("timestamp_ntz")
 
 
 def is_blank(text: Column) -> Column:
     """Whether a cell is null, empty or only white space."""
-    return text.isNull() | text.rlike(r"^\s*+\z")
+    return text.isNull() | matches(text, r"\s*+")
 
 
 def is_missing_marker(text: Column) -> Column:
     """Whether a cell is the meter's own sign for a missing value, white space aside."""
-    return text.isNotNull() & text.rlike(rf"^\s*+\Q{MISSING_MARKER}\E\s*+\z")
+    return matches(text, rf"\s*+\Q{MISSING_MARKER}\E\s*+")
 
 
 def header_names(header: Column, separator: str) -> Column:

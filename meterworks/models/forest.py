@@ -1,5 +1,7 @@
 """The random-forest model of active power."""
 
+import math
+
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
@@ -13,22 +15,37 @@ _IMPORTANCE_SCHEMA = (
     "feature string, label_correlation double, importance double, importance_rank int"
 )
 
+# Every task sends statistics of every open node, however few rows it has. So tasks are few and
+# large, up to a size that still fits in memory.
+_MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 2_000_000
+
 
 def fit_forest(
     train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> RandomForestRegressionModel | None:
     """Fit a regression forest on complete readings; None without any."""
-    if train.isEmpty():
+    rows = train.count()
+    if not rows:
         return None
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
     # Bootstrap weights are drawn by position. With rows placed by their ids, a partition that is
-    # recomputed after the loss of an executor gets the weights that it had before.
+    # recomputed after the loss of an executor gets the weights that it had before. Neighbours in
+    # power take the same branches, which keeps the statistics of those in the processor's cache.
     placed = (
         train.select("reading_id", *MODEL_COLUMNS)
-        .repartition("reading_id")
-        .sortWithinPartitions("reading_id")
+        .repartition(tasks, "reading_id")
+        .sortWithinPartitions(POWER, "reading_id")
     )
     forest = RandomForestRegressor(
-        labelCol=POWER, numTrees=trees, maxDepth=depth, maxBins=FOREST_BINS, seed=seed
+        labelCol=POWER,
+        numTrees=trees,
+        maxDepth=depth,
+        maxBins=FOREST_BINS,
+        seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
     )
     return forest.fit(assemble(placed))
 

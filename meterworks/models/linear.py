@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.numeric import all_finite, linear_combination
 from meterworks.functions.statistics import varies
+from meterworks.models.co_moments import co_moments
 from meterworks.models.features import assemble
 from meterworks.schema import FEATURES, POWER
 from meterworks.sources.files import SharedPath
-from meterworks.sources.tables import small_table
+from meterworks.sources.tables import small_table, write_table
 
 INTERCEPT = "intercept"
 TERMS_SCHEMA = "term string, coefficient double"
 
 # How tables with one model per row name the weight of each feature.
 WEIGHT_COLUMNS = tuple(f"w_{name}" for name in FEATURES)
+MODEL_ROW_FIELDS = ", ".join(f"{name} double" for name in (INTERCEPT, *WEIGHT_COLUMNS))
 
 # Too small to change a bit of any real feature's equation. It only keeps a column of zeros from
 # making the system singular, so that Spark ML still solves it exactly.
@@ -34,7 +36,9 @@ class LinearModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def of(cls, intercept: float, weights: Sequence[float], names: Sequence[str] = FEATURES) -> Self:
+    def of(
+        cls, intercept: float, weights: Sequence[float], names: Sequence[str] = FEATURES
+    ) -> Self:
         """Build from weights in the order of the names."""
         return cls(float(intercept), dict(zip(names, map(float, weights), strict=True)))
 
@@ -49,11 +53,24 @@ class LinearModel:
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """The model as a table of ``term`` and ``coefficient``."""
-        return small_table(spark, TERMS_SCHEMA, [(INTERCEPT, self.intercept), *self.weights.items()])
+        terms = [(INTERCEPT, self.intercept), *self.weights.items()]
+        return small_table(spark, TERMS_SCHEMA, terms)
 
 
-def fit_linear(train: DataFrame) -> LinearRegressionModel | None:
-    """Fit unpenalised least squares with intercept on complete readings; None without any."""
+def own_prediction() -> Column:
+    """The predicted power of rows that each carry the intercept and weights to predict it with."""
+    products = (F.col(w) * F.col(x) for w, x in zip(WEIGHT_COLUMNS, FEATURES, strict=True))
+    return sum(products, F.col(INTERCEPT))
+
+
+def fit_linear(train: DataFrame) -> LinearModel | None:
+    """Fit least squares with intercept on complete readings, in one pass; None without any."""
+    learned = co_moments(train)
+    return LinearModel.of(*learned.solve()) if learned else None
+
+
+def fit_linear_ml(train: DataFrame) -> LinearRegressionModel | None:
+    """The same fit as a model that any Spark ML application can load. It takes three passes."""
     rows, *varying = train.agg(F.count("*"), *(varies(F.col(name)) for name in FEATURES)).first()
     if not rows:
         return None
@@ -66,8 +83,13 @@ def fit_linear(train: DataFrame) -> LinearRegressionModel | None:
     return regression.fit(assemble(train.withColumns(zeros)))
 
 
+def save_linear(spark: SparkSession, model: LinearModel, path: str) -> DataFrame:
+    """Replace the model at the path with a Parquet table of terms, and return that table."""
+    return write_table(model.terms(spark).coalesce(1), path)
+
+
 def load_linear(spark: SparkSession, path: str) -> LinearModel:
-    """Load a model that Spark ML saved, or a Parquet table of ``LinearModel.terms``."""
+    """Load a model that ``save_linear`` or Spark ML saved."""
     if SharedPath(spark, f"{path}/metadata").exists():
         return LinearModel.from_ml(LinearRegressionModel.load(path))
     terms = spark.read.parquet(path).select("term", "coefficient").take(len(FEATURES) + 2)

@@ -14,7 +14,7 @@ from meterworks.functions.statistics import accuracy
 from meterworks.models import least_squares
 from meterworks.models.co_moments import co_moment_table
 from meterworks.models.least_squares import CoMoments
-from meterworks.models.linear import INTERCEPT, WEIGHT_COLUMNS
+from meterworks.models.linear import INTERCEPT, WEIGHT_COLUMNS, own_prediction
 from meterworks.operators.joins import attach
 from meterworks.operators.readings import complete
 from meterworks.schema import FEATURES, MODEL_COLUMNS, POWER
@@ -43,11 +43,10 @@ def judge_meter_models(
 ) -> DataFrame:
     """How well each model of a stored table fits its meter's complete readings."""
     rows = complete(readings).select("reading_id", "meter_id", *MODEL_COLUMNS)
-    products = (F.col(w) * F.col(x) for w, x in zip(WEIGHT_COLUMNS, FEATURES, strict=True))
     power, prediction = F.col(POWER), F.col("prediction")
     return (
         attach(rows, models, ["meter_id"])
-        .withColumn("prediction", sum(products, F.col(INTERCEPT)))
+        .withColumn("prediction", own_prediction())
         .groupBy("meter_id")
         .agg(
             F.count("*").alias("fit_rows"),

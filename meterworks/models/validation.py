@@ -1,7 +1,7 @@
 """Ways to test and choose models on rows that they have not seen."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate, product
 from operator import add
 from statistics import fmean
@@ -16,16 +16,16 @@ from meterworks.functions.statistics import accuracy, rmse
 from meterworks.models.co_moments import co_moments_by
 from meterworks.models.features import fixed_split
 from meterworks.models.forest import fit_forest, with_forest_prediction
+from meterworks.models.linear import MODEL_ROW_FIELDS, own_prediction
 from meterworks.operators.readings import complete, timed
-from meterworks.schema import FEATURES, MODEL_COLUMNS, POWER
+from meterworks.schema import MODEL_COLUMNS, POWER
+from meterworks.session import concurrently
 from meterworks.sources.tables import small_table
 
 PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
 
 _RIDGE_SCHEMA = "penalty_no int, penalty double, mean_rmse double, worst_rmse double, is_best int"
-_MONTHLY_MODELS_SCHEMA = (
-    "month_start date, train_rows bigint, intercept double, weights array<double>"
-)
+_MONTHLY_MODELS_SCHEMA = f"month_start date, train_rows bigint, {MODEL_ROW_FIELDS}"
 _TUNING_SCHEMA = (
     "trees int, max_depth int, train_rows bigint, validation_rows bigint, validation_rmse double, "
     "is_best int, test_rmse double"
@@ -49,8 +49,8 @@ def cross_validate_ridge(
     means = {penalty: fmean(errors[penalty]) for penalty in sorted(penalties) if splits}
     best = min(means, key=means.get, default=None)
     rows = [
-        (number, penalty, means.get(penalty), max(errors[penalty], default=None), int(penalty == best))
-        for number, penalty in enumerate(penalties, start=1)
+        (number, penalty, means.get(penalty), max(rmses, default=None), int(penalty == best))
+        for number, (penalty, rmses) in enumerate(errors.items(), start=1)
     ]
     return small_table(readings.sparkSession, _RIDGE_SCHEMA, rows)
 
@@ -66,13 +66,12 @@ def backtest_by_month(readings: DataFrame, warm_up_months: int = 6) -> DataFrame
     fits = []
     for (month,), past in months_and_pasts[warm_up_months - 1 :]:
         intercept, weights = past.solve()
-        fits.append((month, past.rows, intercept, weights.tolist()))
+        fits.append((month, past.rows, intercept, *weights))
     # One short row per calendar month.
     models = F.broadcast(small_table(readings.sparkSession, _MONTHLY_MODELS_SCHEMA, fits))
-    products = (F.col("weights")[index] * F.col(name) for index, name in enumerate(FEATURES))
     return (
         rows.join(models, "month_start")
-        .withColumn("prediction", sum(products, F.col("intercept")))
+        .withColumn("prediction", own_prediction())
         .groupBy("month_start", "train_rows")
         .agg(F.count("*").alias("test_rows"), *accuracy(F.col(POWER), F.col("prediction")))
     )
@@ -92,11 +91,17 @@ def tune_forest(
     Returns one row per shape, and the winner. Ties go to fewer trees, then to less depth.
     """
     train, validation, test = fixed_split(complete(readings), 6, 2, 2)
-    counts = (train.count(), validation.count())
+    counts = concurrently(readings.sparkSession, train.count, validation.count)
     shapes = sorted(product(sizes, depths))
-    forests = {shape: fit_forest(train, *shape) for shape in shapes if all(counts)}
-    errors = {shape: forest_rmse(forest, validation) for shape, forest in forests.items()}
-    best = min(errors, key=errors.get, default=None)
+    forests, errors = {}, {}
+
+    def try_shape(shape: tuple[int, int]) -> None:
+        forests[shape] = fit_forest(train, *shape)
+        errors[shape] = forest_rmse(forests[shape], validation)
+
+    if all(counts):
+        concurrently(readings.sparkSession, *(partial(try_shape, shape) for shape in shapes))
+    best = min(sorted(errors), key=errors.get, default=None)
     tested = {best: forest_rmse(forests[best], test)} if best else {}
     rows = [
         (*shape, *counts, errors.get(shape), int(shape == best), tested.get(shape))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions.clock import wall_clock
-from meterworks.functions.numeric import all_finite
+from meterworks.functions.numeric import all_finite, double_sql
 from meterworks.models.linear import WEIGHT_COLUMNS, LinearModel
 from meterworks.sources.tables import small_table
 
@@ -18,7 +18,6 @@ _NUMBERS = ("threshold", "intercept", *WEIGHT_COLUMNS)
 VERSIONS_SCHEMA = ", ".join(
     ["version_id bigint", "saved_at timestamp_ntz", *(f"{name} double" for name in _NUMBERS)]
 )
-VERDICT_TYPE = "struct<version_id: bigint, threshold: double, prediction: double>"
 
 
 @dataclass(frozen=True)
@@ -38,12 +37,14 @@ class Version:
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """The version as a table of one row."""
-        return small_table(spark, VERSIONS_SCHEMA, [(self.version_id, self.saved_at, *self._numbers)])
-
-    def verdict(self) -> Column:
-        """For a reading, a struct of this version's id, threshold and prediction."""
-        fields = F.struct(F.lit(self.version_id), F.lit(self.threshold), self.model.prediction())
-        return fields.cast(VERDICT_TYPE)
+        row = (self.version_id, self.saved_at, *self._numbers)
+        return small_table(spark, VERSIONS_SCHEMA, [row])
+
+    def as_literal(self) -> Column:
+        """A struct of the id, threshold, intercept and weights, for rows to carry as data."""
+        numbers = zip(_NUMBERS, self._numbers, strict=True)
+        fields = ", ".join(f"{double_sql(value)} AS {name}" for name, value in numbers)
+        return F.expr(f"struct({self.version_id:d}L AS version_id, {fields})")
 
     def scores_like(self, other: Self) -> bool:
         """Whether two versions differ by no more than two runs of the same training would."""

@@ -2,18 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.defaults import SIGMAS
 from meterworks.functions import moments
 from meterworks.functions.clock import calendar_features, duration
-from meterworks.functions.numeric import finite_or_null, percentage
+from meterworks.functions.numeric import finite_or_null, flag, percentage
 from meterworks.models.threshold import exceeds
 from meterworks.operators.distributions import medians
+from meterworks.operators.filters import filter_computed
 from meterworks.operators.joins import attach
 from meterworks.operators.readings import delivered_once, timed, with_power
-from meterworks.operators.segments import earlier, into_segments, later, with_running
+from meterworks.operators.segments import Segments, earlier, later
 from meterworks.schema import POWER
 from meterworks.sources.scratch import materialize
 
@@ -60,17 +61,15 @@ def robust_thresholds(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     counts = materialize(with_power(readings).groupBy("meter_id", POWER).count())
     centres = medians(counts, meter, POWER).withColumnRenamed("median", "median_power")
     centred = attach(counts, materialize(centres), meter)
-    distances = centred.groupBy(
-        "meter_id", F.abs(power - F.col("median_power")).alias("distance")
-    ).agg(F.sum("count").alias("count"))
-    spreads = medians(distances, meter, "distance").withColumnRenamed("median", "mad")
+    distances = centred.withColumn("distance", F.abs(power - F.col("median_power")))
+    spreads = medians(distances, meter, "distance", POWER).withColumnRenamed("median", "mad")
     return (
         attach(centred, materialize(spreads), meter)
         .withColumn("threshold", F.col("median_power") + sigmas * SIGMA_PER_MAD * F.col("mad"))
         .groupBy("meter_id", "median_power", "mad", "threshold")
         .agg(
             F.sum("count").alias("readings"),
-            F.sum(F.when(power > F.col("threshold"), F.col("count")).otherwise(0)).alias("anomalies"),
+            F.sum(F.col("count") * flag(power > F.col("threshold"))).alias("anomalies"),
         )
         .select("meter_id", "readings", "median_power", "mad", "threshold", "anomalies")
     )
@@ -124,14 +123,8 @@ def above_rolling_baseline(
 ) -> DataFrame:
     """Readings far above their meter's preceding 24 hours, their own instant excluded."""
     usable = timed(readings).select("reading_id", "meter_id", "ts", POWER)
-    baseline = F.col("baseline")
-    exceeded = (
-        _preceding_day(usable)
-        .withColumns(
-            {"baseline_rows": baseline["n"], "threshold": moments.threshold(baseline, sigmas)}
-        )
-        .where((F.col("baseline_rows") >= min_rows) & (F.col("own.high") > F.col("threshold")))
-        .select("meter_id", "ts", "baseline_rows", "threshold")
+    exceeded = _above_baseline(_preceding_day(usable), F.col("own.high"), sigmas, min_rows).select(
+        "meter_id", "ts", "baseline_rows", "threshold"
     )
     return (
         attach(usable, materialize(exceeded), ["meter_id", "ts"])
@@ -150,25 +143,26 @@ def above_running_baseline(
 
     ``known`` summarizes, in ``power``, what each meter delivered before the first of the readings.
     """
-    order, baseline = ["arrived_at", "reading_id"], F.col("baseline")
     # A meter's known summary has no arrival time, so it sorts before the meter's readings.
     rows = readings.withColumn("power", moments.repeated(F.col(POWER))).unionByName(
         known.select("meter_id", "power"), allowMissingColumns=True
     )
-    judged = with_running(
-        into_segments(rows, ["meter_id"], order),
-        ["meter_id"],
-        order,
-        baseline=earlier(moments.merge, F.col("power")),
+    judged = Segments.of(readings, ["meter_id"], ["arrived_at", "reading_id"]).with_running(
+        rows, baseline=earlier(moments.merge, F.col("power"))
     )
-    return judged.select(
-        "reading_id",
-        "meter_id",
-        "ts",
-        POWER,
-        baseline["n"].alias("baseline_rows"),
-        moments.threshold(baseline, sigmas).alias("threshold"),
-    ).where((F.col("baseline_rows") >= min_rows) & (F.col(POWER) > F.col("threshold")))
+    return _above_baseline(judged.drop("power"), F.col(POWER), sigmas, min_rows).select(
+        "reading_id", "meter_id", "ts", POWER, "baseline_rows", "threshold"
+    )
+
+
+def _above_baseline(rows: DataFrame, power: Column, sigmas: float, min_rows: int) -> DataFrame:
+    """The rows whose ``baseline`` summary is long enough and gives a threshold below the power."""
+    baseline = F.col("baseline")
+    judged = rows.withColumns(
+        {"baseline_rows": baseline["n"], "threshold": moments.threshold(baseline, sigmas)}
+    )
+    is_above = (F.col("baseline_rows") >= min_rows) & (power > F.col("threshold"))
+    return filter_computed(judged.drop("baseline"), is_above)
 
 
 def _preceding_day(readings: DataFrame) -> DataFrame:
@@ -179,18 +173,20 @@ def _preceding_day(readings: DataFrame) -> DataFrame:
     are running summaries. So each instant is entered a second time, one day later, as ``expiring``.
     """
     ts, power = F.col("ts"), F.col("power")
-    entries = (
-        readings.groupBy("meter_id", "ts")
-        .agg(moments.summarize(F.col(POWER)).alias("power"))
-        .withColumn("expiring", F.explode(F.lit([False, True])))
-        .withColumn("ts", F.when(F.col("expiring"), ts + duration(timedelta(days=1))).otherwise(ts))
-        .withColumn("day", ts.cast("date"))
-    )
-    keys, order = ["meter_id", "day"], ["ts", "expiring"]
-    summed = with_running(
-        into_segments(entries, keys, order),
-        keys,
-        order,
+
+    def entered_twice(rows: DataFrame) -> DataFrame:
+        next_day = ts + duration(timedelta(days=1))
+        return (
+            rows.withColumn("expiring", F.explode(F.lit([False, True])))
+            .withColumn("ts", F.when(F.col("expiring"), next_day).otherwise(ts))
+            .withColumn("day", ts.cast("date"))
+        )
+
+    segments = Segments.of(entered_twice(readings), ["meter_id", "day"], ["ts"])
+    own = moments.summarize(F.col(POWER)).alias("power")
+    summed = segments.with_running(
+        entered_twice(readings.groupBy("meter_id", "ts").agg(own)),
+        then_by=["expiring"],
         today=earlier(moments.merge, F.when(~F.col("expiring"), power)),
         yesterday=later(moments.merge, F.when(F.col("expiring"), power)),
     )

@@ -6,32 +6,29 @@ the same answer with no group held in any one place.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions import moments
 from meterworks.functions.numeric import all_finite
 from meterworks.operators.readings import delivered_once
-from meterworks.operators.segments import earlier, into_segments, later, total, with_running
+from meterworks.operators.segments import Segments, earlier, later, total
 from meterworks.schema import MEASURES
+from meterworks.sources.scratch import materialize
 from meterworks.sources.tables import small_table
 
 
-def medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` per key, from one row per key and value with the value's ``count``.
+def medians(counts: DataFrame, keys: Sequence[str], value: str, *then_by: str) -> DataFrame:
+    """The ``median`` per key, from rows that each hold a value and its ``count``.
 
-    A value is a middle one if neither side of it holds more than half of the rows. A key has one
-    or two such values.
+    Rows of equal key and value must differ in ``then_by``. A row is a middle one if neither side
+    of it holds more than half of the key's count, and a key has one or two such rows.
     """
-    count, below, above = F.col("count"), F.col("below"), F.col("above")
-    placed = with_running(
-        into_segments(counts, keys, [value]),
-        keys,
-        [value],
-        below=earlier(total, count),
-        above=later(total, count),
+    count = F.col("count")
+    placed = Segments.of(counts, keys, [value]).with_running(
+        counts, then_by, below=earlier(total, count), above=later(total, count)
     )
-    middle = placed.where(F.abs(below - above) <= count)
+    middle = placed.where(F.abs(F.col("below") - F.col("above")) <= count)
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
@@ -44,27 +41,25 @@ def drift(history: DataFrame, feed: DataFrame, measures: Sequence[str] = MEASURE
     sides = history.select(*measures, F.lit(False).alias("live")).unionByName(
         delivered_once(feed, *measures).select(*measures, F.lit(True).alias("live"))
     )
-    counts = (
+    counts = materialize(
         sides.unpivot("live", list(measures), "measure", "value")
         .where(all_finite(["value"]))
         .groupBy("measure", "value")
         .agg(F.count_if(~F.col("live")).alias("history"), F.count_if("live").alias("live"))
     )
-    placed = with_running(
-        into_segments(counts, ["measure"], ["value"]),
-        ["measure"],
-        ["value"],
+    placed = Segments.of(counts, ["measure"], ["value"]).with_running(
+        counts,
         history_below=earlier(total, F.col("history")),
         history_above=later(total, F.col("history")),
         live_below=earlier(total, F.col("live")),
         live_above=later(total, F.col("live")),
     )
 
-    def share_up_to_here(side: str):
+    def share_up_to_here(side: str) -> Column:
         through = F.col(f"{side}_below") + F.col(side)
         return F.try_divide(through, through + F.col(f"{side}_above"))
 
-    def summary(side: str):
+    def summary(side: str) -> Column:
         values = F.when(F.col(side) > 0, moments.repeated(F.col("value"), F.col(side)))
         return moments.merge(values).alias(side)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.statistics import accuracy, mae, rmse
+from meterworks.models.linear import own_prediction
 from meterworks.models.versions import Version, usable_versions
 from meterworks.operators.readings import complete, delivered_once
 from meterworks.operators.scoring import score, score_with
@@ -19,7 +20,7 @@ _COMPARISON_SCHEMA = (
 )
 
 # Versions enter the plan as literals, this many to one pass over the feed.
-_VERSIONS_PER_PASS = 16
+_VERSIONS_PER_PASS = 64
 
 
 def rule_agreement(feed: DataFrame, version: Version | None) -> DataFrame:
@@ -29,7 +30,7 @@ def rule_agreement(feed: DataFrame, version: Version | None) -> DataFrame:
         feed.sparkSession, "anom_thr int, anom_err int", product((0, 1), (0, 1)) if version else ()
     )
     return (
-        score_with(_judged(feed, "meter_id"), version)
+        _scored_once(feed, version, "meter_id", POWER, "abs_error", *flags)
         .unionByName(combinations, allowMissingColumns=True)
         .groupBy(*flags)
         .agg(
@@ -43,10 +44,10 @@ def rule_agreement(feed: DataFrame, version: Version | None) -> DataFrame:
 
 def errors_by_hour(feed: DataFrame, version: Version | None) -> DataFrame:
     """Bias and accuracy per stored hour and weekend flag. Positive bias: the model is too low."""
-    error = F.col(POWER) - F.col("prediction")
+    slot, error = ("hour_of_day", "is_weekend"), F.col(POWER) - F.col("prediction")
     return (
-        score_with(_judged(feed), version)
-        .groupBy("hour_of_day", "is_weekend")
+        _scored_once(feed, version, *slot, POWER, "prediction", "anom_err")
+        .groupBy(*slot)
         .agg(
             F.count("*").alias("readings"),
             F.avg(error).alias("bias"),
@@ -59,7 +60,7 @@ def errors_by_hour(feed: DataFrame, version: Version | None) -> DataFrame:
 
 def compare_versions(feed: DataFrame, versions: DataFrame) -> DataFrame:
     """The accuracy and alert volume of every usable version on the same readings."""
-    readings = _judged(feed)
+    readings = delivered_once(complete(feed), *MODEL_COLUMNS)
     passes = (
         _compare(readings, some) for some in batched(usable_versions(versions), _VERSIONS_PER_PASS)
     )
@@ -67,12 +68,12 @@ def compare_versions(feed: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _compare(readings: DataFrame, versions: tuple[Version, ...]) -> DataFrame:
-    predicted = readings.select(POWER, F.inline(F.array(*map(Version.verdict, versions))))
+    judged = readings.select("*", F.inline(F.array(*map(Version.as_literal, versions))))
     every_version = small_table(
         readings.sparkSession, "version_id bigint", [(version.version_id,) for version in versions]
     )
     return (
-        score(predicted, F.col("prediction"), F.col("threshold"))
+        score(judged, own_prediction(), F.col("threshold"))
         .unionByName(every_version, allowMissingColumns=True)
         .groupBy("version_id")
         .agg(
@@ -84,6 +85,6 @@ def _compare(readings: DataFrame, versions: tuple[Version, ...]) -> DataFrame:
     )
 
 
-def _judged(feed: DataFrame, *columns: str) -> DataFrame:
-    """The readings that models are judged on: the complete ones, each delivery once."""
-    return delivered_once(complete(feed), *columns, *MODEL_COLUMNS)
+def _scored_once(feed: DataFrame, version: Version | None, *columns: str) -> DataFrame:
+    """Each complete delivery once. Scoring comes first, so that the features are not shuffled."""
+    return delivered_once(score_with(complete(feed), version), *columns)

@@ -10,12 +10,15 @@ from meterworks.defaults import PEAK_CAP_KW
 from meterworks.functions import parsing
 from meterworks.functions.clock import calendar_features
 from meterworks.functions.numeric import double, percentage
-from meterworks.operators.cleaning import is_clean, parse_cells
+from meterworks.operators.cleaning import is_plain_row, is_valid_cell
+from meterworks.operators.filters import filter_computed
 from meterworks.operators.joins import attach
 from meterworks.schema import MEASURES, POWER, RAW_CELLS
 from meterworks.sources.raw_text import HEADER, SEPARATOR
 from meterworks.sources.scratch import materialize
 
+_VALID, _ABSENT, _MARKER, _MALFORMED = range(4)
+
 _CALENDAR_FAULTS = {
     "wrong_hour": "hour_of_day",
     "wrong_day": "day_of_week",
@@ -26,59 +29,66 @@ _CALENDAR_FAULTS = {
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that cleaning drops, unchanged, with their first ``bad_column`` and a ``reason``."""
-
-    def fault(name: str) -> Column:
-        missing = parsing.is_blank(F.col(name)) | parsing.is_missing_marker(F.col(name))
-        reason = F.when(missing, "missing").otherwise("malformed")
-        found = F.struct(F.lit(name).alias("bad_column"), reason.alias("reason"))
-        return F.when(~_is_valid(name), F.array(found))
-
-    return raw.select("*", F.inline(F.coalesce(*map(fault, RAW_CELLS))))
+    cell = F.get(F.array(*RAW_CELLS), "valid_cells")
+    is_missing = parsing.is_blank(cell) | parsing.is_missing_marker(cell)
+    judged = raw.withColumn("valid_cells", _leading_valid_cells())
+    return filter_computed(judged, F.col("valid_cells") < len(RAW_CELLS)).select(
+        *raw.columns,
+        F.get(F.lit(list(RAW_CELLS)), "valid_cells").alias("bad_column"),
+        F.when(is_missing, "missing").otherwise("malformed").alias("reason"),
+    )
 
 
 def column_quality(raw: DataFrame) -> DataFrame:
     """Per raw column, how many cells are valid, absent, marked missing or malformed."""
 
-    def judged(name: str) -> dict[str, Column]:
-        cell = F.col(name)
-        return {
-            f"{name}_value": parsing.parse_decimal(cell) if name in MEASURES else double(None),
-            f"{name}_valid": _is_valid(name),
-            f"{name}_absent": ~_is_valid(name) & parsing.is_blank(cell),
-            f"{name}_marker": ~_is_valid(name) & parsing.is_missing_marker(cell),
-        }
+    def verdict(name: str) -> Column:
+        return (
+            F.when(F.col("is_plain"), _VALID)
+            .when(is_valid_cell(name), _VALID)
+            .when(parsing.is_blank(F.col(name)), _ABSENT)
+            .when(parsing.is_missing_marker(F.col(name)), _MARKER)
+            .otherwise(_MALFORMED)
+        )
 
     def profile(name: str) -> Column:
-        valid, absent, marker = (
-            F.count_if(f"{name}_{verdict}") for verdict in ("valid", "absent", "marker")
-        )
+        found = F.col(f"{name}_verdict")
+        number = F.col(name).try_cast("double") if name in MEASURES else double(None)
+        value = F.when(found == _VALID, number)
         return F.struct(
             F.lit(name).alias("column_name"),
-            valid.alias("valid_cells"),
-            absent.alias("absent_cells"),
-            marker.alias("marker_cells"),
-            (F.count("*") - valid - absent - marker).alias("malformed_cells"),
-            F.min(f"{name}_value").alias("min_value"),
-            F.max(f"{name}_value").alias("max_value"),
+            F.count_if(found == _VALID).alias("valid_cells"),
+            F.count_if(found == _ABSENT).alias("absent_cells"),
+            F.count_if(found == _MARKER).alias("marker_cells"),
+            F.count_if(found == _MALFORMED).alias("malformed_cells"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
         )
 
-    verdicts = raw.withColumns(reduce(or_, map(judged, RAW_CELLS)))
-    profiles = verdicts.agg(F.array(*map(profile, RAW_CELLS)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    return (
+        raw.withColumn("is_plain", is_plain_row())
+        .withColumns({f"{name}_verdict": verdict(name) for name in RAW_CELLS})
+        .agg(F.array(*map(profile, RAW_CELLS)).alias("profiles"))
+        .select(F.inline("profiles"))
+    )
 
 
 def stage_counts(raw: DataFrame, cap_kw: float = PEAK_CAP_KW) -> DataFrame:
     """Per meter, the rows that are left after each step of cleaning."""
-    has_time = F.col("ts").isNotNull()
+
+    def is_valid_through(name: str) -> Column:
+        return F.col("valid_cells") > RAW_CELLS.index(name)
+
+    is_clean = is_valid_through(RAW_CELLS[-1])
     return (
-        parse_cells(raw)
+        raw.withColumn("valid_cells", _leading_valid_cells())
         .groupBy("meter_id")
         .agg(
             F.count("*").alias("raw_rows"),
-            F.count_if(has_time).alias("timed_rows"),
-            F.count_if(has_time & F.col(POWER).isNotNull()).alias("power_rows"),
-            F.count_if(is_clean()).alias("clean_rows"),
-            F.count_if(is_clean() & (F.col(POWER) <= cap_kw)).alias("capped_rows"),
+            F.count_if(is_valid_through("time_text")).alias("timed_rows"),
+            F.count_if(is_valid_through(POWER)).alias("power_rows"),
+            F.count_if(is_clean).alias("clean_rows"),
+            F.count_if(is_clean & (F.col(POWER).try_cast("double") <= cap_kw)).alias("capped_rows"),
         )
         .withColumn("clean_pct", percentage(F.col("clean_rows"), F.col("raw_rows")))
     )
@@ -89,7 +99,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 
     Bodies are judged where they are read. Only their SHA-256 is shuffled to find the copies.
     """
-    text = F.regexp_replace("body", r"^﻿", "")
+    text = F.regexp_replace("body", r"^\x{FEFF}", "")
     lines = F.filter(F.split(text, r"[\r\n]"), lambda line: F.trim(line) != "")
     names = parsing.header_names(F.coalesce(F.get("lines", 0), F.lit("")), SEPARATOR)
     ragged = F.filter("lines", lambda line: F.size(F.split(line, SEPARATOR)) != F.size("names"))
@@ -140,10 +150,9 @@ def audit_calendar(readings: DataFrame) -> DataFrame:
     )
 
 
-def _is_valid(name: str) -> Column:
-    cell = F.col(name)
-    if name == "date_text":
-        return parsing.parse_date(cell).isNotNull()
-    if name == "time_text":
-        return parsing.is_time(cell)
-    return parsing.parse_decimal(cell).isNotNull()
+def _leading_valid_cells() -> Column:
+    """How many cells of a raw row come before its first invalid one."""
+    count = F.when(is_plain_row(), len(RAW_CELLS))
+    for position, name in enumerate(RAW_CELLS):
+        count = count.when(~is_valid_cell(name), position)
+    return count.otherwise(len(RAW_CELLS))

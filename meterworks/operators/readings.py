@@ -25,6 +25,11 @@ def complete(readings: DataFrame) -> DataFrame:
     return readings.where(all_finite(MODEL_COLUMNS))
 
 
+def incomplete(readings: DataFrame) -> DataFrame:
+    """The readings that lack the label or a feature."""
+    return readings.where(~all_finite(MODEL_COLUMNS))
+
+
 def corrected(readings: DataFrame, measures: Sequence[str] = (POWER,)) -> DataFrame:
     """One reading per meter and time: of those that have the measures, the last one loaded."""
     return (

@@ -1,22 +1,34 @@
 """Ordered calculations that never put a whole key into one task.
 
 ``Window.partitionBy("meter_id")`` sorts all of a meter's rows in one task, and one meter may hold
-a third of the table. Here the rows are first cut into segments of about equal size along their
-sort order, wherever the rows crowd. Windows then run within a segment, and what a row needs from
-other segments reaches it through one summary row per key and segment.
+a third of the table. Here the sort order is first cut into segments of about equal size, wherever
+the rows crowd. Windows then run within a segment, and what a row needs from other segments reaches
+it through one summary row per key and segment. The rows themselves are shuffled once.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from meterworks.sources.scratch import materialize
+from meterworks.functions.numeric import flag
+from meterworks.session import shuffle_partitions
 
 SEGMENT = "_segment"
 _CARRIED = "_carried"
 
+# There are as many segments as shuffle partitions, unless they would hold fewer rows than this.
+SEGMENT_SETTING = "spark.meterworks.minSegmentRows"
+MIN_SEGMENT_ROWS = 20_000
+
+# Cuts are chosen from so many rows per segment, which sizes the segments to within about a tenth.
+_SAMPLE_ROWS = 200
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 # An aggregate that also accepts its own results as input. Its second argument binds each
 # aggregate function to a window, or leaves it as it is in a ``groupBy``.
 Merge = Callable[[Column, Callable[[Column], Column]], Column]
@@ -50,62 +62,95 @@ def greatest(value: Column, over: Callable[[Column], Column]) -> Column:
     return over(F.max(value))
 
 
-def into_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number ranges of about equal size along keys and order, which together tell rows apart.
+@dataclass(frozen=True)
+class Segments:
+    """Ranges along ``keys`` and ``order``. The ``cuts`` between them are positions as JSON text.
 
-    Range bounds come from a sample and differ between evaluations, so the result is stored.
+    Cuts enter plans as literals, so a recomputed task puts every row where it was before. They
+    decide only how evenly the work is spread, never the result, and so also serve for rows that
+    were aggregated or filtered from those that they were drawn from.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(SEGMENT, F.spark_partition_id()))
-
 
-def with_running(
-    segments: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
-) -> DataFrame:
-    """Add running values per key to rows that ``into_segments`` cut by the same keys and order."""
-
-    def merged(partition: Sequence[str], first: list[Column], by: Sequence[str]):
-        def one(name: str, running: Running) -> Column:
-            window = Window.partitionBy(*partition).orderBy(*first, *map(running.direction, by))
-            frame = window.rowsBetween(Window.unboundedPreceding, -1)
-            return running.merge(F.col(name), lambda aggregate: aggregate.over(frame))
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Draw the cuts from rows that are cheap to read. The sample does not grow with them."""
+        spark, size = rows.sparkSession, rows.count()
+        min_rows = int(spark.conf.get(SEGMENT_SETTING, str(MIN_SEGMENT_ROWS)))
+        segments = min(shuffle_partitions(spark), math.ceil(size / min_rows))
+        if segments < 2:
+            return cls(keys, order)
+        sample = rows.select(F.struct(*keys, *order).alias("position")).sample(
+            fraction=min(segments * _SAMPLE_ROWS / size, 1.0), seed=0
+        )
 
-        return {name: one(name, running) for name, running in columns.items()}
+        def cut(number: Column) -> Column:
+            index = (number / segments * F.size("sorted")).cast("int")
+            return F.to_json(F.get("sorted", index), _EXACT_JSON)
 
-    own = segments.withColumns({name: running.value for name, running in columns.items()})
-    summaries = own.groupBy(*keys, SEGMENT).agg(
-        *(
-            running.merge(F.col(name), lambda aggregate: aggregate).alias(name)
-            for name, running in columns.items()
+        (cuts,) = (
+            sample.agg(F.sort_array(F.collect_list("position")).alias("sorted"))
+            .select(F.transform(F.sequence(F.lit(1), F.lit(segments - 1)), cut))
+            .first()
+        )
+        return cls(keys, order, list(dict.fromkeys(cuts)))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SEGMENT`` number, by a binary search that settles one bit a step."""
+        position = F.struct(*self.keys, *self.order)
+        positions = ArrayType(rows.select(*self.keys, *self.order).schema)
+        rows = rows.withColumn(SEGMENT, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = ", ".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), positions, _EXACT_JSON), SEGMENT)
+            rows = rows.withColumn(SEGMENT, 2 * F.col(SEGMENT) + flag(pivot <= position))
+        return rows
+
+    def with_running(
+        self, rows: DataFrame, then_by: Sequence[str] = (), **columns: Running
+    ) -> DataFrame:
+        """Add running values per key. ``then_by`` orders the rows that tie in ``order``."""
+        order = [*self.order, *then_by]
+        own = rows.withColumns({name: running.value for name, running in columns.items()})
+        if not self.cuts:
+            return own.withColumns(_running(columns, self.keys, order))
+
+        own, within = self.assign(own), [*self.keys, SEGMENT]
+        summaries = own.groupBy(within).agg(
+            *(
+                running.merge(F.col(name), lambda aggregate: aggregate).alias(name)
+                for name, running in columns.items()
+            )
+        )
+        # A carried row stands for all other segments on its side, and sorts first in its own.
+        # Its window holds at most one row per segment.
+        carried = summaries.withColumns(_running(columns, self.keys, [SEGMENT]))
+        return (
+            own.withColumn(_CARRIED, F.lit(False))
+            .unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
+            .repartitionById(len(self.cuts) + 1, SEGMENT)
+            .withColumns(_running(columns, within, order, F.desc(_CARRIED)))
+            .where(~F.col(_CARRIED))
+            .drop(SEGMENT, _CARRIED)
         )
-    )
-    # A carried row stands for all other segments on its side, and sorts first in its own.
-    carried = summaries.withColumns(merged(keys, [], [SEGMENT])).withColumn(_CARRIED, F.lit(True))
-    return (
-        own.withColumn(_CARRIED, F.lit(False))
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumns(merged([*keys, SEGMENT], [F.desc(_CARRIED)], order))
-        .where(~F.col(_CARRIED))
-        .drop(_CARRIED)
-    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in a total order, with one shuffle."""
-    segments = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({SEGMENT: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    # One row per shuffle partition, so neither the window nor the broadcast grows with the data.
-    through_segment = F.sum("rows").over(Window.orderBy(SEGMENT))
-    shifts = (
-        segments.groupBy(SEGMENT)
-        .agg(F.count("*").alias("rows"), F.max(name).alias("last"))
-        .select(SEGMENT, (through_segment - F.col("last")).alias("_shift"))
-    )
-    return (
-        segments.join(F.broadcast(shifts), SEGMENT)
-        .withColumn(name, F.col(name) + F.col("_shift"))
-        .drop(SEGMENT, "_shift")
-    )
+    """Number all rows from 1 in a total order."""
+    preceding = {name: earlier(total, F.lit(1))}
+    counted = Segments.of(rows, [], order).with_running(rows, **preceding)
+    return counted.withColumn(name, F.col(name) + 1)
+
+
+def _running(
+    columns: Mapping[str, Running], keys: Sequence[str], order: Sequence[str], *foremost: Column
+) -> dict[str, Column]:
+    def merged(name: str, running: Running) -> Column:
+        window = Window.partitionBy(*keys).orderBy(*foremost, *map(running.direction, order))
+        frame = window.rowsBetween(Window.unboundedPreceding, -1)
+        return running.merge(F.col(name), lambda aggregate: aggregate.over(frame))
+
+    return {name: merged(name, running) for name, running in columns.items()}

@@ -1,6 +1,5 @@
 """Walks along each meter's timeline: gaps, episodes of anomalies and incidents."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -10,7 +9,7 @@ from meterworks.functions.clock import duration, seconds_between
 from meterworks.models.threshold import exceeds
 from meterworks.operators.joins import attach
 from meterworks.operators.readings import corrected, timed
-from meterworks.operators.segments import earlier, greatest, into_segments, with_running
+from meterworks.operators.segments import Segments, earlier, greatest
 from meterworks.schema import POWER
 from meterworks.sources.scratch import materialize
 
@@ -25,12 +24,9 @@ def find_gaps(readings: DataFrame, tolerance: float = 2) -> DataFrame:
 
     The usual interval is the most frequent, and the shortest of equally frequent ones.
     """
-    instants = timed(readings).select("meter_id", "ts").distinct()
-    stepped = with_running(
-        into_segments(instants, _METER, ["ts"]),
-        _METER,
-        ["ts"],
-        gap_start=earlier(greatest, F.col("ts")),
+    instants = timed(readings).select("meter_id", "ts")
+    stepped = Segments.of(instants, _METER, ["ts"]).with_running(
+        instants.distinct(), gap_start=earlier(greatest, F.col("ts"))
     )
     intervals = materialize(
         stepped.where(F.col("gap_start").isNotNull()).select(
@@ -40,11 +36,12 @@ def find_gaps(readings: DataFrame, tolerance: float = 2) -> DataFrame:
             seconds_between(F.col("gap_start"), F.col("ts")).cast("double").alias("gap_seconds"),
         )
     )
+    rarity = F.struct(-F.col("count"), "gap_seconds")
     usual = (
         intervals.groupBy("meter_id", "gap_seconds")
         .count()
         .groupBy("meter_id")
-        .agg(F.min_by("gap_seconds", F.struct(-F.col("count"), "gap_seconds")).alias("usual_seconds"))
+        .agg(F.min_by("gap_seconds", rarity).alias("usual_seconds"))
     )
     return attach(intervals, materialize(usual), _METER).where(
         F.col("gap_seconds") > tolerance * F.col("usual_seconds")
@@ -59,17 +56,16 @@ def find_episodes(
     A normal reading or a pause longer than ``max_pause`` ends a run. Missing power does not.
     """
     ts, is_anomaly = F.col("ts"), exceeds(threshold)
-    stepped = with_running(
-        into_segments(corrected(readings).drop("reading_id"), _METER, ["ts"]),
-        _METER,
-        ["ts"],
+    segments = Segments.of(timed(readings), _METER, ["ts"])
+    stepped = segments.with_running(
+        corrected(readings).drop("reading_id"),
         last_reading=earlier(greatest, ts),
         last_anomaly=earlier(greatest, F.when(is_anomaly, ts)),
     )
     continues = (F.col("last_anomaly") == F.col("last_reading")) & (
         ts <= F.col("last_anomaly") + duration(max_pause)
     )
-    return _runs(stepped.where(is_anomaly), ["ts"], continues).agg(
+    return _runs(segments, stepped.where(is_anomaly), continues).agg(
         F.max("ts").alias("end_ts"),
         F.count("*").alias("readings"),
         F.max(POWER).alias("peak_power"),
@@ -86,27 +82,20 @@ def alerts_as_incidents(alerts: DataFrame) -> DataFrame:
 
 def join_incidents(incidents: DataFrame, max_pause: timedelta = INCIDENT_PAUSE) -> DataFrame:
     """Join a meter's incidents that overlap or lie at most ``max_pause`` apart."""
-    order = ["start_ts", "end_ts"]
-    stepped = with_running(
-        into_segments(incidents, _METER, order),
-        _METER,
-        order,
-        reached=earlier(greatest, F.col("end_ts")),
-    )
+    segments = Segments.of(incidents, _METER, ["start_ts"])
+    stepped = segments.with_running(incidents, reached=earlier(greatest, F.col("end_ts")))
     continues = F.col("start_ts") <= F.col("reached") + duration(max_pause)
-    return _runs(stepped, order, continues).agg(
+    return _runs(segments, stepped, continues).agg(
         F.max("end_ts").alias("end_ts"),
         F.sum("alerts").alias("alerts"),
         F.max("peak_power").alias("peak_power"),
     )
 
 
-def _runs(segments: DataFrame, order: Sequence[str], continues: Column) -> GroupedData:
-    """Group segmented rows by meter and ``start_ts``, the time of the row that opened their run."""
-    marked = materialize(segments.withColumn("continues", F.coalesce(continues, F.lit(False))))
-    opens_at = F.when(~F.col("continues"), F.col(order[0]))
-    # Of rows that tie in the order, the one that opens the run has to come first again.
-    labelled = with_running(
-        marked, _METER, [*order, "continues"], opened_at=earlier(greatest, opens_at)
-    )
+def _runs(segments: Segments, rows: DataFrame, continues: Column) -> GroupedData:
+    """Group rows by meter and ``start_ts``, the time of the row that opened their run."""
+    marked = materialize(rows.withColumn("continues", F.coalesce(continues, F.lit(False))))
+    opens_at = F.when(~F.col("continues"), F.col(segments.order[0]))
+    # Of rows that tie in time, the one that opens the run has to come first again.
+    labelled = segments.with_running(marked, ["continues"], opened_at=earlier(greatest, opens_at))
     return labelled.groupBy("meter_id", F.coalesce(opens_at, "opened_at").alias("start_ts"))

@@ -7,6 +7,7 @@ from meterworks.operators.exploration import correlation_matrix, histogram, powe
 from meterworks.plans.preprocess import preprocess
 from meterworks.plans.result import JobResult
 from meterworks.schema import POWER, VOLTAGE
+from meterworks.session import concurrently
 from meterworks.sources.tables import write_csv, write_table
 
 
@@ -24,8 +25,12 @@ def explore(
     """
     capped, report = preprocess(spark, raw_path, output, cap_kw, mixed_headers)
     charts = f"{output}/charts"
-    write_csv(correlation_matrix(capped), f"{charts}/correlation_matrix")
-    write_table(histogram(capped), f"{charts}/power_histogram")
     points = capped.select(VOLTAGE, POWER).sample(fraction=SAMPLE_FRACTION, seed=SEED)
-    write_table(points, f"{charts}/voltage_power_sample")
-    return JobResult(write_table(power_report(capped), f"{charts}/power_report"), report)
+    table, *_ = concurrently(
+        spark,
+        lambda: write_table(power_report(capped), f"{charts}/power_report"),
+        lambda: write_csv(correlation_matrix(capped), f"{charts}/correlation_matrix"),
+        lambda: write_table(histogram(capped), f"{charts}/power_histogram"),
+        lambda: write_table(points, f"{charts}/voltage_power_sample"),
+    )
+    return JobResult(table, report)

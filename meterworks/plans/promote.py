@@ -13,6 +13,7 @@ from meterworks.models.versions import Version, current_version
 from meterworks.operators.readings import complete, delivered_once, timed
 from meterworks.plans.result import JobResult, finish
 from meterworks.schema import MODEL_COLUMNS, POWER
+from meterworks.session import concurrently
 from meterworks.sources.tables import small_table
 
 _DECISION_SCHEMA = (
@@ -35,9 +36,13 @@ def retrain(
     """
     history, feed, versions = map(spark.read.parquet, (table_path, feed_path, versions_path))
     train = complete(history)
-    current, learned = current_version(versions), co_moments(train)
+    current, learned, threshold = concurrently(
+        spark,
+        lambda: current_version(versions),
+        lambda: co_moments(train),
+        lambda: fit_threshold(train).threshold,
+    )
     model = LinearModel.of(*learned.solve()) if learned else None
-    threshold = fit_threshold(train).threshold
     test_rows, current_rmse, candidate_rmse = _errors_on_unseen(
         history, feed, current.model if current else None, model
     )
@@ -73,16 +78,13 @@ def _errors_on_unseen(history: DataFrame, feed: DataFrame, *models: LinearModel
     """
     key = ["meter_id", "ts"]
     errors = {
-        f"squared_{index}": F.col(POWER) - model.prediction() if model else double(None)
+        f"error_{index}": F.col(POWER) - model.prediction() if model else double(None)
         for index, model in enumerate(models)
     }
     unseen = (
-        delivered_once(timed(feed, MODEL_COLUMNS), *key, *MODEL_COLUMNS)
+        delivered_once(timed(feed, MODEL_COLUMNS).withColumns(errors), *key, *errors)
         .groupBy(key)
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.sum(error * error).alias(name) for name, error in errors.items()),
-        )
+        .agg(F.count("*").alias("rows"), *(F.sum(F.pow(name, 2)).alias(name) for name in errors))
         .join(history.select(key).distinct(), key, "left_anti")
     )
     rows = F.sum("rows")

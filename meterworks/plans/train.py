@@ -7,9 +7,10 @@ from meterworks.functions.numeric import double
 from meterworks.functions.statistics import accuracy
 from meterworks.models.features import holdout
 from meterworks.models.forest import fit_forest, with_forest_prediction
-from meterworks.models.linear import LinearModel, fit_linear
+from meterworks.models.linear import LinearModel, fit_linear_ml
 from meterworks.plans.result import JobResult, finish
 from meterworks.schema import POWER
+from meterworks.session import concurrently
 from meterworks.sources.tables import small_table
 
 
@@ -22,20 +23,23 @@ def train_models(
     stay, and the figures are null.
     """
     train, test = holdout(spark.read.parquet(table_path))
-    train_rows, by_linear, by_forest = 0, double(None), double(None)
-    if linear := fit_linear(train):
-        forest = fit_forest(train)
-        linear.write().overwrite().save(linear_path)
-        forest.write().overwrite().save(forest_path)
+    train_rows, linear, forest = concurrently(
+        spark, train.count, lambda: fit_linear_ml(train), lambda: fit_forest(train)
+    )
+    by_linear, by_forest, saves = double(None), double(None), []
+    if train_rows:
         test = with_forest_prediction(test, forest)
-        train_rows = linear.summary.numInstances
         by_linear, by_forest = LinearModel.from_ml(linear).prediction(), F.col("prediction")
+        saves = [
+            lambda: linear.write().overwrite().save(linear_path),
+            lambda: forest.write().overwrite().save(forest_path),
+        ]
     comparison = test.agg(
         F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.count("*").alias("test_rows"),
         *accuracy(F.col(POWER), by_linear, "linear_"),
         *accuracy(F.col(POWER), by_forest, "forest_"),
     )
-    figures = comparison.first()
+    figures, *_ = concurrently(spark, comparison.first, *saves)
     table = small_table(spark, comparison.schema.toDDL(), [figures])
     return finish("train_models", table, **figures.asDict())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from meterworks.models import features, per_meter, validation
 from meterworks.models.forest import feature_importance, fit_forest, with_forest_prediction
-from meterworks.models.linear import TERMS_SCHEMA, LinearModel, fit_linear, load_linear
+from meterworks.models.linear import TERMS_SCHEMA, fit_linear, load_linear, save_linear
 from meterworks.models.next_hour import forecast_next_hour
 from meterworks.models.trimming import fit_trimmed
 from meterworks.operators.readings import complete
@@ -47,17 +47,20 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the linear model on the training part, and list its intercept and weights."""
     train, _ = features.holdout(load_table(spark, data_dir, "model_ready"))
-    model = _saved_linear(train)
-    return model.terms(spark) if model else small_table(spark, TERMS_SCHEMA)
+    model = fit_linear(train)
+    if model is None:
+        return small_table(spark, TERMS_SCHEMA)
+    return save_linear(spark, model, scratch_folder(spark, "linear-model"))
 
 
 def linear_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the hold-out with the linear model, after saving it and loading it again."""
     train, test = features.holdout(load_table(spark, data_dir, "model_ready"))
-    model = _saved_linear(train)
+    model, path = fit_linear(train), scratch_folder(spark, "linear-model")
     if model is None:
         return small_table(spark, _PREDICTIONS_SCHEMA)
-    return _labelled(test.withColumn("prediction", model.prediction()))
+    save_linear(spark, model, path)
+    return _labelled(test.withColumn("prediction", load_linear(spark, path).prediction()))
 
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +108,7 @@ def trimmed_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the linear model without its outliers until it settles, and save the last fit."""
     fits, model = fit_trimmed(load_table(spark, data_dir, "model_ready"))
     if model:
-        write_table(model.terms(spark), scratch_folder(spark, "trimmed-model"))
+        save_linear(spark, model, scratch_folder(spark, "trimmed-model"))
     return fits
 
 
@@ -116,15 +119,5 @@ def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _saved_linear(train: DataFrame) -> LinearModel | None:
-    """The linear model of the rows as it comes back from storage; None without rows."""
-    spark, fitted = train.sparkSession, fit_linear(train)
-    if fitted is None:
-        return None
-    path = scratch_folder(spark, "linear-model")
-    fitted.write().overwrite().save(path)
-    return load_linear(spark, path)
-
-
 def _labelled(predicted: DataFrame) -> DataFrame:
     return predicted.select("reading_id", F.col(POWER).alias("label"), "prediction")

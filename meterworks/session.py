@@ -1,8 +1,12 @@
-"""Creating a Spark session, and settings that single steps need for a while."""
+"""Creating a Spark session, and running steps on it with settings, a cache or side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -20,7 +24,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session suited to the jobs. They also run on any session of the caller's."""
-    builder = SparkSession.builder.appName("meterworks").config(map=_SETTINGS | dict(settings or {}))
+    chosen = _SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("meterworks").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark):
         for key, value in _unset(spark, _single_machine_settings(spark)).items():
@@ -60,6 +65,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that one's tasks fill the cores that another leaves.
+
+    Returns their results in order. If a step fails, its error is raised once all have ended.
+    """
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 

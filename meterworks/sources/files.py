@@ -23,6 +23,10 @@ class SharedPath:
         """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Remove the file or folder, if it exists."""
+        self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path)

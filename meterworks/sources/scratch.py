@@ -1,15 +1,21 @@
 """Working space in the shared folder that the session names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.session import is_local
+from meterworks.sources.files import SharedPath
 from meterworks.sources.tables import write_table
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[SharedPath]] = ContextVar("temporary_steps")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can read and write, and that outlives any of them."""
@@ -22,7 +28,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but the copy is compressed, can be read by column
     and can be counted from its footers.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "step"))
+    folder = scratch_folder(rows.sparkSession, "step")
+    if (steps := _temporary.get(None)) is not None:
+        steps.append(SharedPath(rows.sparkSession, folder))
+    return write_table(rows, folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` made in it, and no others.
+
+    Whatever the block computes from them has to be stored or shown before it ends.
+    """
+    steps: list[SharedPath] = []
+    token = _temporary.set(steps)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for step in steps:
+            step.remove()
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -11,7 +11,7 @@ from meterworks.operators.readings import with_power
 from meterworks.schema import POWER
 from meterworks.sources.incremental import AppendedTable, MergedTable
 from meterworks.streaming.feed import without_redeliveries
-from meterworks.streaming.runner import for_each_batch
+from meterworks.streaming.runner import computed_once, for_each_batch
 
 _ALERTS_SCHEMA = (
     f"reading_id bigint, meter_id bigint, ts timestamp_ntz, {POWER} double, "
@@ -38,6 +38,7 @@ class AdaptiveThreshold:
     ) -> StreamingQuery:
         """Judge what is new in a feed that comes in order of arrival, then learn from it."""
 
+        @computed_once
         def write(readings: DataFrame, batch_id: int) -> None:
             # Alerts come first: once the baselines hold the batch, it cannot be judged again.
             if not self.alerts.has(batch_id):

@@ -8,7 +8,7 @@ from meterworks.operators.readings import timed
 from meterworks.schema import POWER
 from meterworks.sources.incremental import AppendedTable
 from meterworks.streaming.feed import first_seen
-from meterworks.streaming.runner import append_each_batch
+from meterworks.streaming.runner import appending_to, for_each_batch
 
 _SCHEMA = (
     "meter_id bigint, ts timestamp_ntz, reading_id bigint, arrived_at timestamp_ntz, "
@@ -32,4 +32,4 @@ class FirstDeliveries:
         earliest = F.min(F.struct("arrived_at", "reading_id", POWER)).alias("earliest")
         usable = timed(feed).select(self.readings.columns)
         firsts = first_seen(usable, ["meter_id", "ts"], earliest).select("*", "earliest.*")
-        return append_each_batch(firsts, self.readings, self._checkpoint, interval)
+        return for_each_batch(firsts, appending_to(self.readings), self._checkpoint, interval)

@@ -9,16 +9,17 @@ from pyspark.sql.types import StructType
 from meterworks.functions.clock import wall_clock
 from meterworks.functions.numeric import all_finite
 from meterworks.models.forest import with_forest_prediction
-from meterworks.models.versions import VERDICT_TYPE, Version, versions_in_force
+from meterworks.models.linear import own_prediction
+from meterworks.models.versions import Version, versions_in_force
+from meterworks.operators.readings import complete, incomplete
 from meterworks.operators.scoring import (
     DISPLAY_FIELDS,
-    is_alert,
-    is_scored,
+    STATUS_OK,
     score,
     score_with,
     with_display_columns,
 )
-from meterworks.schema import FEED_SCHEMA, MODEL_COLUMNS, POWER
+from meterworks.schema import FEATURES, FEED_SCHEMA, POWER
 from meterworks.sources.files import SharedPath
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import small_table
@@ -40,9 +41,11 @@ class FeedScoring:
         self._spark, self._checkpoint = spark, f"{output}/checkpoint"
         self._predictions = f"{output}/predictions"
 
-    def start(self, feed: DataFrame, version: Version, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, feed: DataFrame, version: Version, interval: str | None = None
+    ) -> StreamingQuery:
         """Score what the checkpoint has not seen."""
-        scored = score_with(feed, version).where(is_scored())
+        scored = score_with(feed.where(all_finite(FEATURES)), version)
         writer = scored.select(StructType.fromDDL(self._SCHEMA).names).writeStream
         sink = writer.format("parquet").option("path", self._predictions)
         return start_query(sink, self._checkpoint, interval)
@@ -63,16 +66,18 @@ class AlertRouting:
         self.predictions = AppendedTable(spark, f"{output}/predictions", schema)
         self.alerts = AppendedTable(spark, f"{output}/alerts", schema)
 
-    def start(self, feed: DataFrame, version: Version, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, feed: DataFrame, version: Version, interval: str | None = None
+    ) -> StreamingQuery:
         """Score what the checkpoint has not seen. If either output fails, the query does."""
 
         def write(scored: DataFrame, batch_id: int) -> None:
             self.predictions.append(batch_id, scored)
-            self.alerts.append(batch_id, scored.where(is_alert()))
+            written = self.predictions.read(batch_id)
+            self.alerts.append(batch_id, written.where(F.col("status") != STATUS_OK))
 
-        displayed = with_display_columns(score_with(feed, version).where(is_scored()))
-        outputs = displayed.select(*self.predictions.columns, "prediction")
-        return for_each_batch(outputs, write, self._checkpoint, interval)
+        scored = score_with(feed.where(all_finite(FEATURES)), version)
+        return for_each_batch(with_display_columns(scored), write, self._checkpoint, interval)
 
 
 class VersionedScoring:
@@ -101,11 +106,14 @@ class VersionedScoring:
             if first is None:
                 return
             versions = versions_in_force(self._spark.read.parquet(versions_path), first, last)
-            chosen = readings.withColumn("chosen", _at_arrival(versions)).select("*", "chosen.*")
-            scored = score(chosen, F.col("prediction"), F.col("threshold"))
-            reason = F.when(F.isnull("version_id"), "no_version").otherwise("unscorable")
-            self.predictions.append(batch_id, scored.where(is_scored()))
-            self.quarantine.append(batch_id, scored.where(~is_scored()).withColumn("reason", reason))
+            placed = readings.withColumn("chosen", _index_at_arrival(versions))
+            is_scorable = F.isnotnull("chosen") & all_finite(FEATURES)
+            reason = F.when(F.isnull("chosen"), "no_version").otherwise("unscorable")
+            unscored = placed.where(~is_scorable).withColumn("reason", reason)
+            self.quarantine.append(batch_id, unscored)
+            if versions:
+                scored = _score_as_chosen(placed.where(is_scorable), versions)
+                self.predictions.append(batch_id, scored)
 
         return for_each_batch(feed, write, self._checkpoint, interval)
 
@@ -120,26 +128,34 @@ class ForestScoring:
         )
         self.quarantine = AppendedTable(spark, f"{output}/quarantine", FEED_SCHEMA)
 
-    def start(self, feed: DataFrame, forest_path: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, feed: DataFrame, forest_path: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Load the forest once, and score what the checkpoint has not seen."""
+        forest = RandomForestRegressionModel.load(forest_path)
 
-        def write(scored: DataFrame, batch_id: int) -> None:
-            self.predictions.append(batch_id, scored.where(is_scored()))
-            self.quarantine.append(batch_id, scored.where(~is_scored()))
+        def write(readings: DataFrame, batch_id: int) -> None:
+            self.predictions.append(batch_id, score_with_forest(readings, forest))
+            self.quarantine.append(batch_id, incomplete(readings))
 
-        scored = score_with_forest(feed, RandomForestRegressionModel.load(forest_path))
-        return for_each_batch(scored, write, self._checkpoint, interval)
+        return for_each_batch(feed, write, self._checkpoint, interval)
 
 
 def score_with_forest(readings: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
-    """Add ``label`` and the error rule's columns. Only complete readings get a prediction."""
-    prediction = F.when(all_finite(MODEL_COLUMNS), F.col("prediction"))
-    scored = score(with_forest_prediction(readings, forest), prediction, threshold=None)
-    return scored.withColumn("label", F.col(POWER))
+    """The complete readings with their ``label``, their prediction and the error rule's columns."""
+    predicted = with_forest_prediction(complete(readings), forest)
+    return score(predicted, F.col("prediction"), threshold=None).withColumn("label", F.col(POWER))
 
 
-def _at_arrival(newest_first: list[Version]) -> Column:
-    choice = F.when(F.lit(False), F.lit(None).cast(VERDICT_TYPE))
-    for version in newest_first:
-        choice = choice.when(F.col("arrived_at") >= wall_clock(version.saved_at), version.verdict())
+def _index_at_arrival(newest_first: list[Version]) -> Column:
+    """The index of the version in force when a reading arrived; null before the oldest."""
+    choice = F.when(F.lit(False), F.lit(None).cast("int"))
+    for index, version in enumerate(newest_first):
+        choice = choice.when(F.col("arrived_at") >= wall_clock(version.saved_at), index)
     return choice
+
+
+def _score_as_chosen(readings: DataFrame, versions: list[Version]) -> DataFrame:
+    settings = F.get(F.array(*map(Version.as_literal, versions)), "chosen")
+    carrying = readings.withColumn("settings", settings).select("*", "settings.*")
+    return score(carrying, own_prediction(), F.col("threshold"))

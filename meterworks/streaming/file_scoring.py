@@ -15,7 +15,7 @@ from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import LOSSLESS_CSV
 from meterworks.sources.text_files import read_data_lines
 from meterworks.streaming.lines import parse_lines
-from meterworks.streaming.runner import file_stream, for_each_batch
+from meterworks.streaming.runner import computed_once, file_stream, for_each_batch
 
 _log = logging.getLogger("meterworks")
 
@@ -35,6 +35,7 @@ class LineScreening:
     ) -> StreamingQuery:
         """Screen the files of the folder that the checkpoint has not seen."""
 
+        @computed_once
         def write(lines: DataFrame, batch_id: int) -> None:
             self.accepted.append(batch_id, lines.where(F.isnull("fault")))
             self.quarantine.append(batch_id, _faults(lines))
@@ -67,6 +68,7 @@ class FileScoring:
     ) -> StreamingQuery:
         """Score the files that the checkpoint has not seen, and log a few rows of each batch."""
 
+        @computed_once
         def write(lines: DataFrame, batch_id: int) -> None:
             scored = lines.where(F.isnull("fault")).drop("fault")
             self.predictions.append(batch_id, scored)

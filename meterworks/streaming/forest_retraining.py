@@ -12,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterworks.models.features import holdout
 from meterworks.models.forest import fit_forest
 from meterworks.models.validation import forest_rmse
-from meterworks.operators.readings import delivered_once
-from meterworks.operators.scoring import is_scored
+from meterworks.operators.readings import delivered_once, incomplete
 from meterworks.schema import FEED_SCHEMA, MODEL_COLUMNS, MODEL_FIELDS, POWER
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import small_table
@@ -86,8 +85,8 @@ class SelfRetrainingScoring:
             self._current, self._training = self._training.result(), None
         scored = score_with_forest(readings, self._current.forest)
         numbered = scored.withColumn("forest_no", F.lit(self._current.number))
-        self.predictions.append(batch_id, numbered.where(is_scored()))
-        self.quarantine.append(batch_id, numbered.where(~is_scored()))
+        self.predictions.append(batch_id, numbered)
+        self.quarantine.append(batch_id, incomplete(readings))
         if self._training is None:
             self._watch(self.predictions.read(batch_id))
 

@@ -11,7 +11,7 @@ from meterworks.operators.readings import timed
 from meterworks.schema import POWER
 from meterworks.sources.incremental import AppendedTable, MergedTable
 from meterworks.streaming.feed import without_redeliveries
-from meterworks.streaming.runner import for_each_batch
+from meterworks.streaming.runner import computed_once, for_each_batch
 
 MAX_LATENESS = timedelta(hours=24)
 
@@ -44,6 +44,7 @@ class HourlyLoad:
         ts = F.col("ts")
         is_late = F.col("arrived_at") > ts + duration(max_lateness)
 
+        @computed_once
         def write(readings: DataFrame, batch_id: int) -> None:
             self.late.append(batch_id, readings.where(is_late))
             additions = readings.where(~is_late).select(

@@ -13,7 +13,7 @@ from meterworks.operators.timelines import INCIDENT_PAUSE, alerts_as_incidents,
 from meterworks.schema import POWER
 from meterworks.sources.incremental import MergedTable
 from meterworks.streaming.feed import without_redeliveries
-from meterworks.streaming.runner import for_each_batch
+from meterworks.streaming.runner import computed_once, for_each_batch
 
 _SCHEMA = (
     "meter_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, alerts bigint, "
@@ -45,6 +45,7 @@ class Incidents:
             joined = join_incidents(stored.drop("month").unionByName(new), max_pause)
             return joined.withColumn("month", month_start(F.col("start_ts")))
 
+        @computed_once
         def write(alerts: DataFrame, batch_id: int) -> None:
             if self._incidents.not_applied([batch_id]) and not alerts.isEmpty():
                 months = self._months_in_reach(alerts, max_pause)

@@ -15,7 +15,7 @@ from meterworks.schema import MODEL_COLUMNS
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import small_table
 from meterworks.streaming.feed import without_redeliveries
-from meterworks.streaming.runner import for_each_batch
+from meterworks.streaming.runner import computed_once, for_each_batch
 
 _LEARNED_SCHEMA = (
     "rows bigint, mean array<double>, scatter array<array<double>>, low array<double>, "
@@ -46,6 +46,7 @@ class LinearRefit:
         if not self._learned.has(0):
             self._save(0, None)
 
+        @computed_once
         def write(readings: DataFrame, batch_id: int) -> None:
             before, new = self._load(batch_id), co_moments(readings)
             self._save(batch_id + 1, before + new if before and new else before or new)

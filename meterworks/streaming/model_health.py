@@ -10,7 +10,7 @@ from meterworks.models.versions import Version
 from meterworks.operators.scoring import is_alert, is_scored, score_with
 from meterworks.sources.incremental import MergedTable
 from meterworks.streaming.feed import ARRIVAL
-from meterworks.streaming.runner import for_each_batch
+from meterworks.streaming.runner import computed_once, for_each_batch
 
 WINDOW = "60 minutes"
 SLIDE = "15 minutes"
@@ -28,8 +28,15 @@ class ModelHealth:
         self._checkpoint = f"{output}/checkpoint"
         self._windows = MergedTable(spark, f"{output}/windows", _SCHEMA, "day")
 
-    def start(self, feed: DataFrame, version: Version, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, feed: DataFrame, version: Version, interval: str | None = None
+    ) -> StreamingQuery:
         """Update the windows with what the checkpoint has not seen."""
+
+        @computed_once
+        def write(updated: DataFrame, batch_id: int) -> None:
+            self._windows.merge([batch_id], updated, _replace)
+
         windows = (
             score_with(feed, version)
             .groupBy(F.window(ARRIVAL, WINDOW, SLIDE))
@@ -43,12 +50,7 @@ class ModelHealth:
             .withColumn("day", F.col("window_start").cast("date"))
             .drop("window")
         )
-        return for_each_batch(
-            windows,
-            lambda updated, batch_id: self._windows.merge([batch_id], updated, _replace),
-            self._checkpoint,
-            interval,
-        )
+        return for_each_batch(windows, write, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
         """The current figures of every window with readings."""

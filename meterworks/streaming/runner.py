@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from meterworks.session import cached, default_settings
 from meterworks.sources.incremental import AppendedTable
+from meterworks.sources.scratch import temporary_steps
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -16,6 +17,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No output waits for the watermark, so old state can wait for the next batch with data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -35,23 +38,33 @@ def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None)
 def for_each_batch(
     stream: DataFrame, write: BatchWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Compute each micro-batch once and hand it to ``write``, which may feed several outputs.
+    """Hand each micro-batch to ``write``, which may feed several outputs.
 
     After a failure Spark offers the same batch under the same id, and ``write`` must count it once.
     """
 
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps():
+            write(batch, batch_id)
+
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+        writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
+        return start_query(writer, checkpoint, interval)
+
+
+def computed_once(write: BatchWriter) -> BatchWriter:
+    """For a writer that reads its batch repeatedly, where that costs parsing or updates state."""
+
     def compute_and_write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
             _commit_state(rows)
             write(rows, batch_id)
 
-    return _start_batches(stream, compute_and_write, checkpoint, interval)
+    return compute_and_write
 
 
-def append_each_batch(
-    stream: DataFrame, table: AppendedTable, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Append each micro-batch to a single output, for which it need not be cached."""
+def appending_to(table: AppendedTable) -> BatchWriter:
+    """A writer for a stateful stream with a single output, for which no batch need be cached."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
@@ -59,17 +72,9 @@ def append_each_batch(
         else:
             table.append(batch_id, batch)
 
-    return _start_batches(stream, write, checkpoint, interval)
+    return write
 
 
 def _commit_state(batch: DataFrame) -> None:
     """State is committed by reading a batch to its end, even one that the outputs already hold."""
     batch.count()
-
-
-def _start_batches(
-    stream: DataFrame, write: BatchWriter, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
-        writer = stream.writeStream.outputMode("update").foreachBatch(write)
-        return start_query(writer, checkpoint, interval)

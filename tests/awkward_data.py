@@ -194,10 +194,10 @@ def _odd_files(header: str, lines: list[str], separator: str) -> list[str]:
     ragged = [lines[0] + separator, lines[1] + separator * 30_000, lines[2].rsplit(separator, 2)[0]]
     return [
         *(["\n".join([header, *lines]) + "\n"] * 4),
-        "﻿" + "\r\n".join([header, *lines]),
-        "﻿\n  \r" + "\r".join([header, "", *lines, "   "]),
+        "\ufeff" + "\r\n".join([header, *lines]),
+        "\ufeff\n  \r" + "\r".join([header, "", *lines, "   "]),
         "\n".join([header, *ragged, header, lines[3], lines[3], separator, lines[4][:25]]),
-        *("", "", "﻿", "\n \n", header),
+        *("", "", "\ufeff", "\n \n", header),
     ]
 
 

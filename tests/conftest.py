@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from meterworks.operators.segments import SEGMENT_SETTING
 from meterworks.session import build_session
 from tests import awkward_data
 from tests.building import SCHEMAS, store
@@ -17,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.shuffle.partitions": "8",
-        # Even a few rows are then cut into several segments, as a large table would be.
+        # Even a few rows are then cut into several segments and tasks, as a large table would be.
+        SEGMENT_SETTING: "1",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
         # A zone with daylight saving exposes any step that reads a wall-clock time as an instant.
         "spark.sql.session.timeZone": "Europe/Paris",

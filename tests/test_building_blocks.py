@@ -1,9 +1,13 @@
 """Parsers, summaries, segments, joins and scratch space, on a few hand-made rows."""
 
+import json
 import math
 import statistics
+import threading
+from bisect import bisect
 from datetime import datetime
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,19 +22,18 @@ from meterworks.operators.exploration import correlation_matrix, histogram
 from meterworks.operators.joins import BROADCAST_SETTING, attach
 from meterworks.operators.segments import (
     SEGMENT,
+    Segments,
     earlier,
     greatest,
-    into_segments,
     later,
     number_rows,
     total,
-    with_running,
 )
 from meterworks.operators.sets import distinct_difference
 from meterworks.operators.thresholds import flag_anomalies
 from meterworks.schema import POWER
-from meterworks.session import default_settings
-from meterworks.sources.scratch import SCRATCH_SETTING, scratch_folder
+from meterworks.session import concurrently, default_settings
+from meterworks.sources.scratch import SCRATCH_SETTING, materialize, scratch_folder, temporary_steps
 from meterworks.sources.tables import small_table
 from tests.building import raw_row, reading, table
 
@@ -122,13 +125,32 @@ def test_difference_tells_null_from_nan_and_keeps_the_sign_of_zero(spark):
     assert distinct_difference(powers(spark, -0.0), powers(spark, 0.0), [POWER]).isEmpty()
 
 
-def test_running_values_cross_the_segments_of_a_hot_key(spark):
-    rows = spark.range(900).select(F.greatest(F.col("id") % 9, F.lit(6)).alias("key"), "id")
-    segments = into_segments(rows, ["key"], ["id"])
-    assert max(column(segments.groupBy(SEGMENT).count(), "count")) < 300
-    value = F.col("id")
-    result = with_running(
-        segments, ["key"], ["id"], previous=earlier(greatest, value), rest=later(total, value)
+def crowded(spark, size: int):
+    """Rows of which seven in nine share a key."""
+    return spark.range(size).select(F.greatest(F.col("id") % 9, F.lit(6)).alias("key"), "id")
+
+
+def test_a_hot_key_is_spread_evenly_over_the_tasks(spark):
+    rows = crowded(spark, 90_000)
+    segments = Segments.of(rows, ["key"], ["id"])
+    result = segments.with_running(rows, previous=earlier(greatest, F.col("id")))
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("previous").alias("rows"))
+    assert max(column(tasks, "rows")) < 90_000 / 6
+
+
+@pytest.mark.parametrize("cuts", [[], [5], [2, 7], [1, 2, 3, 8], [0, 2, 4, 5, 6, 9]])
+def test_a_rows_segment_is_the_number_of_cuts_that_it_has_reached(spark, cuts):
+    segments = Segments([], ["id"], [json.dumps({"id": cut}) for cut in cuts])
+    assigned = segments.assign(spark.range(10)).orderBy("id")
+    assert column(assigned, SEGMENT) == [bisect(cuts, number) for number in range(10)]
+
+
+@pytest.mark.parametrize("drawn_from", [900, 20, 0], ids=["all rows", "other rows", "no rows"])
+def test_running_values_cross_the_segments_of_a_hot_key(spark, drawn_from):
+    rows, value = crowded(spark, 900), F.col("id")
+    segments = Segments.of(crowded(spark, drawn_from), ["key"], ["id"])
+    result = segments.with_running(
+        rows, previous=earlier(greatest, value), rest=later(total, value)
     ).toPandas()
     assert len(result) == 900
     for _, part in result.sort_values("id").groupby("key"):
@@ -158,6 +180,25 @@ def test_scratch_space_lies_in_the_sessions_folder(spark):
     assert first.startswith(spark.conf.get(SCRATCH_SETTING))
 
 
+def test_only_the_steps_made_inside_a_temporary_block_are_removed(spark):
+    root = Path(spark.conf.get(SCRATCH_SETTING))
+    kept = materialize(spark.range(3))
+    before = set(root.iterdir())
+    with pytest.raises(InterruptedError), temporary_steps():
+        steps = [materialize(kept), *concurrently(spark, lambda: materialize(kept))]
+        assert [step.count() for step in steps] == [3, 3]
+        raise InterruptedError
+    assert set(root.iterdir()) == before
+    assert kept.count() == 3
+
+
+def test_concurrent_steps_overlap_and_a_failure_is_not_lost(spark):
+    meeting = threading.Barrier(2, timeout=30)
+    assert sorted(concurrently(spark, meeting.wait, meeting.wait)) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SCRATCH_SETTING):

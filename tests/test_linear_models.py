@@ -5,9 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
 
-from meterworks.models.co_moments import co_moments
 from meterworks.models.features import assemble
-from meterworks.models.linear import LinearModel, fit_linear, load_linear
+from meterworks.models.linear import LinearModel, fit_linear, fit_linear_ml, load_linear
 from meterworks.operators.readings import complete
 from meterworks.queries import feed_streams, ingestion, releases, training
 from meterworks.schema import FEATURES, POWER
@@ -172,8 +171,8 @@ def collinear_rows() -> list[dict]:
 def test_both_solvers_handle_singular_systems(spark, rows):
     readings, plain = table(spark, "model_ready", rows), arrow_table("model_ready", rows).to_pandas()
     expected = plain[["reading_id"]].assign(prediction=fit(plain)(plain))
-    by_ml = LinearModel.from_ml(fit_linear(readings))
-    for model in (by_ml, LinearModel.of(*co_moments(readings).solve())):
+    by_ml = LinearModel.from_ml(fit_linear_ml(readings))
+    for model in (by_ml, fit_linear(readings)):
         assert model.weights["voltage"] == model.weights["global_reactive_power"] == 0
         predicted = readings.select("reading_id", model.prediction().alias("prediction"))
         assert_same_rows(predicted.toPandas(), expected, tolerance=1e-8)
@@ -181,13 +180,13 @@ def test_both_solvers_handle_singular_systems(spark, rows):
 
 def test_co_moments_keep_their_precision_far_from_zero(spark):
     rows = [reading(number, 3.0 * number, voltage=1e9 + number) for number in range(50)]
-    model = LinearModel.of(*co_moments(table(spark, "model_ready", rows)).solve())
+    model = fit_linear(table(spark, "model_ready", rows))
     assert model.weights["voltage"] == pytest.approx(3, abs=1e-12)
 
 
 def test_both_saved_forms_predict_like_spark_ml(spark, sample_dir, tmp_path):
     rows = complete(load_table(spark, sample_dir, "model_ready"))
-    fitted = fit_linear(rows)
+    fitted = fit_linear_ml(rows)
     fitted.save(f"{tmp_path}/ml")
     model = load_linear(spark, f"{tmp_path}/ml")
     write_table(model.terms(spark), f"{tmp_path}/terms")

@@ -28,10 +28,11 @@ def test_the_threshold_and_the_column_choice_reach_the_scan(plan):
     assert operators(text, "Exchange") == 0
 
 
-def test_cleaning_parses_in_one_projection_and_in_no_filter(plan):
-    text = plan(exploration.power_stats_sql)
-    assert sum("RLIKE" in line for line in text.splitlines()) == 1
-    assert operators(text, "Filter") == 0
+def test_cleaning_judges_rows_once_and_converts_only_the_cells_in_use(plan):
+    lines = plan(exploration.power_stats_sql).splitlines()
+    assert sum("RLIKE" in line for line in lines) == 1
+    converted = re.findall(r"try_cast\((\w+)", "".join(x for x in lines if "RLIKE" not in x))
+    assert converted == ["global_active_power"]
 
 
 def test_peaks_are_limited_before_the_shuffle_by_meter(plan):

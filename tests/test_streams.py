@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from meterworks.models.versions import Version, current_version
 from meterworks.plans.score_files import score_files
 from meterworks.queries import feed_streams
+from meterworks.session import default_settings
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import load_table, table_path, write_table
 from meterworks.streaming import forest_retraining
@@ -125,9 +126,11 @@ def test_lateness_is_decided_by_a_readings_own_times(spark, tmp_path, feed):
 
 def test_deliveries_are_forgotten_once_the_feed_has_moved_on(spark, tmp_path, feed):
     job = HourlyLoad(spark, f"{tmp_path}/job")
+    counting_state = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
     for day, ids in enumerate(batched(range(30), 10)):
         feed.land(*(reading(n, arrived_at=at(days=day), ts=at(days=day)) for n in ids))
-        query = feed.run(job.start, max_disorder="1 hour")
+        with default_settings(spark, counting_state):
+            query = feed.run(job.start, max_disorder="1 hour")
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 20
 
 
