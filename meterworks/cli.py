@@ -26,6 +26,7 @@ from meterworks.plans.promote import retrain
 from meterworks.plans.score_files import score_files
 from meterworks.plans.train import train_models
 from meterworks.session import build_session
+from meterworks.sources.scratch import temporary_steps
 from meterworks.sources.tables import write_table
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -37,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("meterworks").setLevel(logging.INFO)
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
-    options.pop("run")(spark, **options)
+    with temporary_steps():
+        options.pop("run")(spark, **options)
 
 
 def named_queries() -> dict[str, Query]:
@@ -103,7 +105,8 @@ def _parser() -> argparse.ArgumentParser:
     for added in (cleaning, exploring):
         added.add_argument("--cap-kw", type=float, help="leave out readings above this power")
         added.add_argument("--mixed-headers", action="store_true", help="files differ in header")
-    command("prepare", prepare, "cleaned_path", "table_path")
+    preparing = command("prepare", prepare, "cleaned_path", "table_path")
+    preparing.add_argument("--time-column", help="if the table does not call it ts")
     command("load-exports", load_exports, "folder", "table_path")
     detecting = command("detect", detect, "table_path", "output")
     detecting.add_argument("--sigmas", type=float, help="standard deviations above the mean")

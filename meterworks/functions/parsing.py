@@ -1,4 +1,4 @@
-"""Strict parsers for cells of text. Each gives null for what it cannot read and never raises."""
+"""Strict tests and parsers for cells of text. No content makes any of them raise."""
 
 import string
 
@@ -8,22 +8,16 @@ from pyspark.sql import functions as F
 from meterworks.functions.numeric import is_finite
 
 WHITE_SPACE = r" \t\n\x0B\f\r"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # How meters write a missing value, a d/M/yyyy date and an H:mm:ss time.
 MISSING_MARKER = "?"
 DATE = r"\d\d?/\d\d?/(?!0000)\d{4}"
 TIME = r"(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d"
 
-# Forms that are valid on sight: numbers without exponent or padding, and days that every year has.
-# Nearly all text is written like this, so one match of a whole row spares most rows the parsers.
-PLAIN_DECIMAL = r"-?\d+(?:\.\d+|)"
-PLAIN_INTEGER = r"\d\d?"
-PLAIN_DATE = (
-    r"(?:(?:0?[1-9]|1\d|2[0-8])/(?:0?[1-9]|1[0-2])|(?:29|30)/(?:0?[13-9]|1[0-2]))/[12]\d{3}"
-)
-
-# Without an exponent, a number needs more digits than this to overflow a double.
-_PLAIN_BYTES = 300
+# A cast checks a number's grammar. Limiting the alphabet rules out what else the cast would accept:
+# hexadecimal numbers, type suffixes such as 1d, and control characters.
+DECIMAL_ALPHABET = r"0123456789.eE+\-"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -31,29 +25,30 @@ def matches(text: Column, pattern: str) -> Column:
     return F.coalesce(text.rlike(rf"^{pattern}\z"), F.lit(False))
 
 
-def is_plain(row: Column, pattern: str) -> Column:
-    """Whether a row of text matches a pattern of plain forms and all its numbers are finite."""
-    return matches(row, pattern) & (F.octet_length(row) <= _PLAIN_BYTES)
+def is_decimal(text: Column, padding: str = WHITE_SPACE) -> Column:
+    """Whether the text is a finite number in ASCII, with optional sign, exponent and padding."""
+    return F.coalesce(is_finite(_number(text, padding)), F.lit(False))
 
 
 def parse_decimal(text: Column, padding: str = WHITE_SPACE) -> Column:
-    """A finite decimal number in ASCII, with optional sign, exponent and padding around it.
+    """The number in a text that ``is_decimal``, else null."""
+    number = _number(text, padding)
+    return F.when(is_finite(number), number)
+
 
-    The cast checks the grammar. Limiting the alphabet rules out what else it would accept:
-    hexadecimal numbers, type suffixes such as ``1d``, and control characters.
-    """
-    number = text.try_cast("double")
-    return F.when(matches(text, rf"[0123456789.eE+\-{padding}]*") & is_finite(number), number)
+def is_integer(text: Column) -> Column:
+    """Whether the text is a 32-bit integer in ASCII, with optional sign and spaces. 7.0 is none."""
+    return matches(text, r" *+[+-]?\d++ *+") & text.try_cast("int").isNotNull()
 
 
-def parse_integer(text: Column) -> Column:
-    """A 32-bit integer in ASCII, with optional sign and spaces around it. ``7.0`` is none."""
-    return F.when(matches(text, r" *+[+-]?\d++ *+"), text.try_cast("int"))
+def is_date(text: Column) -> Column:
+    """Whether the text is a date that exists, written d/M/yyyy without padding."""
+    return matches(text, DATE) & _year_first(text).try_cast("date").isNotNull()
 
 
-def parse_date(text: Column) -> Column:
-    """A date that exists, written d/M/yyyy without padding."""
-    return F.when(matches(text, DATE), _year_first(text).try_cast("date"))
+def is_time(text: Column) -> Column:
+    """Whether the text is a time of day, written H:mm:ss without padding."""
+    return matches(text, TIME)
 
 
 def join_timestamp(date_text: Column, time_text: Column) -> Column:
@@ -71,12 +66,23 @@ def is_missing_marker(text: Column) -> Column:
     return matches(text, rf"\s*+\Q{MISSING_MARKER}\E\s*+")
 
 
+def lines_of(body: Column) -> Column:
+    """The lines of a file's text that are not blank, without a leading byte-order mark."""
+    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    lines = F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
+    return F.filter(lines, lambda line: F.trim(line) != "")
+
+
 def header_names(header: Column, separator: str) -> Column:
     """The column names in a header line, without surrounding spaces and in ASCII lower case."""
     lowered = F.translate(header, string.ascii_uppercase, string.ascii_lowercase)
     return F.transform(F.split(lowered, separator), lambda name: F.trim(name))
 
 
+def _number(text: Column, padding: str) -> Column:
+    return F.when(matches(text, f"[{DECIMAL_ALPHABET}{padding}]*"), text.try_cast("double"))
+
+
 def _year_first(date_text: Column) -> Column:
     day = F.substring_index(date_text, "/", 1)
     month = F.substring_index(F.substring_index(date_text, "/", 2), "/", -1)

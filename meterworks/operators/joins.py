@@ -12,6 +12,8 @@ from meterworks.sources.scratch import materialize
 BROADCAST_SETTING = "spark.meterworks.broadcastRows"
 BROADCAST_ROWS = 500_000
 
+_SAMPLE_ROWS_PER_TASK = 200
+
 
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -22,11 +24,11 @@ def attach(
     one is joined by key and a salt, which spreads each hot key over as many tasks as it needs.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    keys = list(keys)
-    if per_key.count() <= limit:
+    keys, key_count = list(keys), per_key.count()
+    if key_count <= limit:
         return rows.join(F.broadcast(per_key), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(_hot_keys(rows, keys, key_count))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
@@ -37,10 +39,14 @@ def attach(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more than one task's share of the rows: fewer than there are tasks."""
-    counts = materialize(rows.groupBy(keys).agg(F.count("*").alias("_rows")))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    share = max(total / shuffle_partitions(rows.sparkSession), 1)
+def _hot_keys(rows: DataFrame, keys: list[str], key_count: int) -> DataFrame:
+    """The keys with more than one task's share of a sample: fewer than there are tasks.
+
+    The counts are stored, so that both sides of the join see the same salts.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    sample = rows.select(keys).sample(min(tasks * _SAMPLE_ROWS_PER_TASK / key_count, 1.0), seed=0)
+    counts = materialize(sample.groupBy(keys).agg(F.count("*").alias("_rows")))
+    share = max((counts.agg(F.sum("_rows")).first()[0] or 0) / tasks, 1)
     salts = F.ceil(F.col("_rows") / share)
     return counts.where(salts > 1).select(*keys, salts.alias("_salts"))

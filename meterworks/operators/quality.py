@@ -10,7 +10,7 @@ from meterworks.defaults import PEAK_CAP_KW
 from meterworks.functions import parsing
 from meterworks.functions.clock import calendar_features
 from meterworks.functions.numeric import double, percentage
-from meterworks.operators.cleaning import is_plain_row, is_valid_cell
+from meterworks.operators.cleaning import is_valid_cell
 from meterworks.operators.filters import filter_computed
 from meterworks.operators.joins import attach
 from meterworks.schema import MEASURES, POWER, RAW_CELLS
@@ -42,19 +42,20 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def column_quality(raw: DataFrame) -> DataFrame:
     """Per raw column, how many cells are valid, absent, marked missing or malformed."""
 
+    def number(name: str) -> Column:
+        return parsing.parse_decimal(F.col(name)) if name in MEASURES else double(None)
+
     def verdict(name: str) -> Column:
+        is_valid = F.isnotnull(f"{name}_value") if name in MEASURES else is_valid_cell(name)
         return (
-            F.when(F.col("is_plain"), _VALID)
-            .when(is_valid_cell(name), _VALID)
+            F.when(is_valid, _VALID)
             .when(parsing.is_blank(F.col(name)), _ABSENT)
             .when(parsing.is_missing_marker(F.col(name)), _MARKER)
             .otherwise(_MALFORMED)
         )
 
     def profile(name: str) -> Column:
-        found = F.col(f"{name}_verdict")
-        number = F.col(name).try_cast("double") if name in MEASURES else double(None)
-        value = F.when(found == _VALID, number)
+        value, found = F.col(f"{name}_value"), F.col(f"{name}_verdict")
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(found == _VALID).alias("valid_cells"),
@@ -66,7 +67,7 @@ def column_quality(raw: DataFrame) -> DataFrame:
         )
 
     return (
-        raw.withColumn("is_plain", is_plain_row())
+        raw.withColumns({f"{name}_value": number(name) for name in RAW_CELLS})
         .withColumns({f"{name}_verdict": verdict(name) for name in RAW_CELLS})
         .agg(F.array(*map(profile, RAW_CELLS)).alias("profiles"))
         .select(F.inline("profiles"))
@@ -99,13 +100,11 @@ def audit_files(files: DataFrame) -> DataFrame:
 
     Bodies are judged where they are read. Only their SHA-256 is shuffled to find the copies.
     """
-    text = F.regexp_replace("body", r"^\x{FEFF}", "")
-    lines = F.filter(F.split(text, r"[\r\n]"), lambda line: F.trim(line) != "")
     names = parsing.header_names(F.coalesce(F.get("lines", 0), F.lit("")), SEPARATOR)
     ragged = F.filter("lines", lambda line: F.size(F.split(line, SEPARATOR)) != F.size("names"))
     lacking = F.array_except(F.lit([name.lower() for name in HEADER]), "names")
     audited = materialize(
-        files.withColumn("lines", lines)
+        files.withColumn("lines", parsing.lines_of(F.col("body")))
         .withColumn("names", names)
         .select(
             "file_id",
@@ -152,7 +151,5 @@ def audit_calendar(readings: DataFrame) -> DataFrame:
 
 def _leading_valid_cells() -> Column:
     """How many cells of a raw row come before its first invalid one."""
-    count = F.when(is_plain_row(), len(RAW_CELLS))
-    for position, name in enumerate(RAW_CELLS):
-        count = count.when(~is_valid_cell(name), position)
-    return count.otherwise(len(RAW_CELLS))
+    faults = (F.when(~is_valid_cell(name), position) for position, name in enumerate(RAW_CELLS))
+    return F.coalesce(*faults, F.lit(len(RAW_CELLS)))

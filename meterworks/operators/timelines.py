@@ -1,11 +1,13 @@
 """Walks along each meter's timeline: gaps, episodes of anomalies and incidents."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.clock import duration, seconds_between
+from meterworks.functions.numeric import flag
 from meterworks.models.threshold import exceeds
 from meterworks.operators.joins import attach
 from meterworks.operators.readings import corrected, timed
@@ -55,17 +57,7 @@ def find_episodes(
 
     A normal reading or a pause longer than ``max_pause`` ends a run. Missing power does not.
     """
-    ts, is_anomaly = F.col("ts"), exceeds(threshold)
-    segments = Segments.of(timed(readings), _METER, ["ts"])
-    stepped = segments.with_running(
-        corrected(readings).drop("reading_id"),
-        last_reading=earlier(greatest, ts),
-        last_anomaly=earlier(greatest, F.when(is_anomaly, ts)),
-    )
-    continues = (F.col("last_anomaly") == F.col("last_reading")) & (
-        ts <= F.col("last_anomaly") + duration(max_pause)
-    )
-    return _runs(segments, stepped.where(is_anomaly), continues).agg(
+    return _runs(readings, [POWER], exceeds(threshold), max_pause).agg(
         F.max("ts").alias("end_ts"),
         F.count("*").alias("readings"),
         F.max(POWER).alias("peak_power"),
@@ -73,29 +65,57 @@ def find_episodes(
     )
 
 
-def alerts_as_incidents(alerts: DataFrame) -> DataFrame:
-    """One incident of no length per meter and instant with alerts, ready for ``join_incidents``."""
-    return alerts.groupBy(
-        "meter_id", F.col("ts").alias("start_ts"), F.col("ts").alias("end_ts")
-    ).agg(F.count("*").alias("alerts"), F.max(POWER).alias("peak_power"))
+def alerts_as_incidents(alerts: DataFrame, max_pause: timedelta = INCIDENT_PAUSE) -> DataFrame:
+    """Pieces for ``join_incidents``. A meter's alerts in one slot of ``max_pause`` are one."""
+    slot = F.window("ts", f"{max_pause // timedelta(microseconds=1)} microseconds").alias("slot")
+    return (
+        alerts.groupBy("meter_id", slot)
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("alerts"),
+            F.max(POWER).alias("peak_power"),
+        )
+        .drop("slot")
+    )
 
 
 def join_incidents(incidents: DataFrame, max_pause: timedelta = INCIDENT_PAUSE) -> DataFrame:
-    """Join a meter's incidents that overlap or lie at most ``max_pause`` apart."""
-    segments = Segments.of(incidents, _METER, ["start_ts"])
-    stepped = segments.with_running(incidents, reached=earlier(greatest, F.col("end_ts")))
-    continues = F.col("start_ts") <= F.col("reached") + duration(max_pause)
-    return _runs(segments, stepped, continues).agg(
-        F.max("end_ts").alias("end_ts"),
-        F.sum("alerts").alias("alerts"),
-        F.max("peak_power").alias("peak_power"),
+    """Join a meter's incidents and new pieces that overlap or lie at most ``max_pause`` apart."""
+    # However fast a meter alerts, this window holds at most two of its rows per ``max_pause``.
+    in_order = Window.partitionBy(_METER).orderBy("start_ts")
+    reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        incidents.withColumn("opens", 1 - flag(F.col("start_ts") <= reached + duration(max_pause)))
+        .withColumn("incident_no", F.sum("opens").over(in_order))
+        .groupBy("meter_id", "incident_no")
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("alerts").alias("alerts"),
+            F.max("peak_power").alias("peak_power"),
+        )
+        .drop("incident_no")
     )
 
 
-def _runs(segments: Segments, rows: DataFrame, continues: Column) -> GroupedData:
-    """Group rows by meter and ``start_ts``, the time of the row that opened their run."""
-    marked = materialize(rows.withColumn("continues", F.coalesce(continues, F.lit(False))))
-    opens_at = F.when(~F.col("continues"), F.col(segments.order[0]))
-    # Of rows that tie in time, the one that opens the run has to come first again.
-    labelled = segments.with_running(marked, ["continues"], opened_at=earlier(greatest, opens_at))
-    return labelled.groupBy("meter_id", F.coalesce(opens_at, "opened_at").alias("start_ts"))
+def _runs(
+    readings: DataFrame, measures: Sequence[str], is_marked: Column, max_pause: timedelta
+) -> GroupedData:
+    """The marked readings, grouped by meter and ``start_ts``, the time at which their run opened.
+
+    Corrections apply first. An unmarked reading or a longer pause ends a run.
+    """
+    ts, segments = F.col("ts"), Segments.of(readings, _METER, ["ts"])
+    stepped = segments.with_running(
+        corrected(readings, measures),
+        last_reading=earlier(greatest, ts),
+        last_marked=earlier(greatest, F.when(is_marked, ts)),
+    )
+    continues = (F.col("last_marked") == F.col("last_reading")) & (
+        ts <= F.col("last_marked") + duration(max_pause)
+    )
+    opens_at = F.when(continues, None).otherwise(ts).alias("opens_at")
+    marked = materialize(stepped.where(is_marked).select("meter_id", "ts", *measures, opens_at))
+    labelled = segments.with_running(marked, opened_at=earlier(greatest, F.col("opens_at")))
+    return labelled.groupBy("meter_id", F.coalesce("opens_at", "opened_at").alias("start_ts"))

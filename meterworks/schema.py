@@ -19,6 +19,9 @@ MODEL_COLUMNS = (POWER, *FEATURES)
 # The unparsed cells of one line of raw text.
 RAW_CELLS = ("date_text", "time_text", *MEASURES)
 
+# The export of a single household does not say which meter it is from.
+UNNAMED_METER = 0
+
 MEASURE_FIELDS = ", ".join(f"{name} double" for name in MEASURES)
 MODEL_FIELDS = ", ".join([MEASURE_FIELDS, *(f"{name} int" for name in CALENDAR)])
 

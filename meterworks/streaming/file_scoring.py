@@ -14,11 +14,12 @@ from meterworks.sources.files import SharedPath
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import LOSSLESS_CSV
 from meterworks.sources.text_files import read_data_lines
-from meterworks.streaming.lines import parse_lines
+from meterworks.streaming.lines import faulty_lines, judge_lines, scorable_lines
 from meterworks.streaming.runner import computed_once, file_stream, for_each_batch
 
 _log = logging.getLogger("meterworks")
 
+_ACCEPTED_SCHEMA = f"ts_text string, {MODEL_FIELDS}"
 _QUARANTINE_SCHEMA = "source_file string, line_text string, bad_position int, reason string"
 
 
@@ -27,7 +28,7 @@ class LineScreening:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._spark, self._checkpoint = spark, f"{output}/checkpoint"
-        self.accepted = AppendedTable(spark, f"{output}/accepted", f"ts_text string, {MODEL_FIELDS}")
+        self.accepted = AppendedTable(spark, f"{output}/accepted", _ACCEPTED_SCHEMA)
         self.quarantine = AppendedTable(spark, f"{output}/quarantine", _QUARANTINE_SCHEMA)
 
     def start(
@@ -37,8 +38,8 @@ class LineScreening:
 
         @computed_once
         def write(lines: DataFrame, batch_id: int) -> None:
-            self.accepted.append(batch_id, lines.where(F.isnull("fault")))
-            self.quarantine.append(batch_id, _faults(lines))
+            self.accepted.append(batch_id, scorable_lines(lines))
+            self.quarantine.append(batch_id, faulty_lines(lines))
 
         lines = _watch(self._spark, folder, max_files)
         return for_each_batch(lines, write, self._checkpoint, interval)
@@ -70,28 +71,22 @@ class FileScoring:
 
         @computed_once
         def write(lines: DataFrame, batch_id: int) -> None:
-            scored = lines.where(F.isnull("fault")).drop("fault")
-            self.predictions.append(batch_id, scored)
-            self.quarantine.append(batch_id, _faults(lines))
-            if preview_rows and _log.isEnabledFor(logging.INFO):
-                shown = scored.where(F.col("status") != STATUS_OK) if preview_alerts_only else scored
-                preview = shown.limit(preview_rows).toPandas().to_string(index=False)
-                _log.info("batch %d\n%s", batch_id, preview)
+            scored = score(scorable_lines(lines), model.prediction(), threshold, error_limit)
+            self.predictions.append(batch_id, with_display_columns(scored))
+            self.quarantine.append(batch_id, faulty_lines(lines))
+            if preview_rows:
+                self._preview(batch_id, preview_rows, preview_alerts_only)
 
         lines = _watch(self._spark, folder, max_files)
-        displayed = with_display_columns(score(lines, model.prediction(), threshold, error_limit))
-        outputs = displayed.select(*self.predictions.columns, "fault")
-        return for_each_batch(outputs, write, self._checkpoint, interval)
+        return for_each_batch(lines, write, self._checkpoint, interval)
+
+    def _preview(self, batch_id: int, rows: int, alerts_only: bool) -> None:
+        if _log.isEnabledFor(logging.INFO):
+            written = self.predictions.read(batch_id)
+            shown = written.where(F.col("status") != STATUS_OK) if alerts_only else written
+            _log.info("batch %d\n%s", batch_id, shown.limit(rows).toPandas().to_string(index=False))
 
 
 def _watch(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
-    """The twelve fields of each arriving line and, only if it cannot be scored, its ``fault``."""
     SharedPath(spark, folder).make_folder()
-    lines = parse_lines(read_data_lines(file_stream(spark, max_files), folder))
-    details = ("source_file", "line_text", "bad_position", "reason")
-    fault = F.when(F.isnotnull("bad_position"), F.struct(*details))
-    return lines.withColumn("fault", fault).drop(*details)
-
-
-def _faults(lines: DataFrame) -> DataFrame:
-    return lines.where(F.isnotnull("fault")).select("fault.*")
+    return judge_lines(read_data_lines(file_stream(spark, max_files), folder))

@@ -47,9 +47,11 @@ class Incidents:
 
         @computed_once
         def write(alerts: DataFrame, batch_id: int) -> None:
-            if self._incidents.not_applied([batch_id]) and not alerts.isEmpty():
-                months = self._months_in_reach(alerts, max_pause)
-                self._incidents.merge([batch_id], alerts_as_incidents(alerts), join, months)
+            if not self._incidents.not_applied([batch_id]):
+                return
+            if months := self._months_in_reach(alerts, max_pause):
+                pieces = alerts_as_incidents(alerts, max_pause)
+                self._incidents.merge([batch_id], pieces, join, months)
 
         alerts = score_with(feed, version).where(is_alert() & F.col("ts").isNotNull())
         distinct = without_redeliveries(alerts, "meter_id", "ts", POWER)
@@ -61,8 +63,8 @@ class Incidents:
 
     def _months_in_reach(self, alerts: DataFrame, max_pause: timedelta) -> list[str]:
         """The months near an alert, and those in which an incident starts that lasts into one."""
-        ts, pause = F.col("ts"), duration(max_pause)
-        around = F.sequence(month_start(ts - pause), month_start(ts + pause), F.expr("INTERVAL 1 MONTH"))
+        ts, pause, monthly = F.col("ts"), duration(max_pause), F.expr("INTERVAL 1 MONTH")
+        around = F.sequence(month_start(ts - pause), month_start(ts + pause), monthly)
         near = {row[0] for row in alerts.select(F.explode(around)).distinct().collect()}
         spans = self._incidents.read().groupBy("month").agg(month_start(F.max("end_ts"))).collect()
         lasting = {first for first, last in spans if any(first <= month <= last for month in near)}

@@ -1,42 +1,59 @@
-"""The comma-separated lines that land in the watched folder."""
+"""The comma-separated lines that land in the watched folder.
+
+A line has twelve fields: the time as text, the seven measures and the four calendar columns. Only
+position counts, never the header, and further fields are ignored.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.parsing import parse_decimal, parse_integer
-from meterworks.schema import CALENDAR, FEATURES, MEASURES
+from meterworks.functions import parsing
+from meterworks.schema import CALENDAR, FEATURES, MEASURES, MODEL_COLUMNS, POWER
+
+_POSITIONS = {name: position for position, name in enumerate(("ts_text", *MODEL_COLUMNS), start=1)}
 
-# The twelve fields of a line and how each is read. Only position counts, never the header.
-LINE_FIELDS = {
-    "ts_text": lambda cell: F.nullif(cell, F.lit("")),
-    **dict.fromkeys(MEASURES, lambda cell: parse_decimal(cell, padding=" ")),
-    **dict.fromkeys(CALENDAR, parse_integer),
-}
+# Nearly all lines look like this, and such a line is valid. Only others are judged field by field.
+_ORDINARY_LINE = "[^,]*,[^,]*" + r",-?\d\d?\d?\.\d+" * 6 + r",\d\d?" * 4
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the twelve fields of ``line_text``, each null where it cannot be read.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add ``bad_position``: that of the first unreadable feature, counted from 1, if there is one.
 
-    A line with an unreadable feature also gets the first such ``bad_position``, counted from 1,
-    and a ``reason``: 'short_line', 'empty' or 'malformed'.
+    Only such lines keep their ``source_file``, which is longer than the line itself.
     """
-    positions = {name: position for position, name in enumerate(LINE_FIELDS, start=1)}
+    bad_position = F.when(parsing.matches(F.col("line_text"), _ORDINARY_LINE), None)
+    for name in FEATURES:
+        cell = F.split_part("line_text", F.lit(","), F.lit(_POSITIONS[name]))
+        is_valid = parsing.is_integer(cell) if name in CALENDAR else parsing.is_decimal(cell, " ")
+        bad_position = bad_position.when(~is_valid, _POSITIONS[name])
+    return lines.withColumn("bad_position", bad_position).withColumn(
+        "source_file", F.when(F.isnotnull("bad_position"), F.col("source_file"))
+    )
 
-    def cell(position: Column | int) -> Column:
-        return F.get("cells", position - 1)
 
-    bad_position = F.coalesce(*(F.when(F.isnull(name), positions[name]) for name in FEATURES))
-    bad_cell = cell(F.col("bad_position"))
-    reason = (
-        F.when(F.isnull("bad_position"), None)
-        .when(bad_cell.isNull(), "short_line")
-        .when(F.trim(bad_cell) == "", "empty")
-        .otherwise("malformed")
+def scorable_lines(judged: DataFrame) -> DataFrame:
+    """The twelve fields of the lines whose features can all be read. Power may still be null."""
+
+    def cell(name: str) -> Column:
+        return F.get("cells", _POSITIONS[name] - 1)
+
+    return _with_cells(judged.where(F.isnull("bad_position"))).select(
+        F.nullif(cell("ts_text"), F.lit("")).alias("ts_text"),
+        parsing.parse_decimal(cell(POWER), " ").alias(POWER),
+        *(cell(name).try_cast("double").alias(name) for name in MEASURES[1:]),
+        *(cell(name).try_cast("int").alias(name) for name in CALENDAR),
     )
-    return (
-        lines.withColumn("cells", F.split("line_text", ",", len(LINE_FIELDS) + 1))
-        .withColumns({name: read(cell(positions[name])) for name, read in LINE_FIELDS.items()})
-        .withColumn("bad_position", bad_position)
-        .withColumn("reason", reason)
-        .drop("cells")
+
+
+def faulty_lines(judged: DataFrame) -> DataFrame:
+    """The other lines, each with a ``reason``: 'short_line', 'empty' or 'malformed'."""
+    cell = F.get("cells", F.col("bad_position") - 1)
+    reason = (
+        F.when(cell.isNull(), "short_line").when(F.trim(cell) == "", "empty").otherwise("malformed")
     )
+    faulty = _with_cells(judged.where(F.isnotnull("bad_position")))
+    return faulty.withColumn("reason", reason).drop("cells")
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("cells", F.split("line_text", ",", len(_POSITIONS) + 1))
