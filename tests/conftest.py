@@ -1,7 +1,8 @@
-"""The shared session and data folders."""
+"""The shared session, the data folders and the answers of queries."""
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,13 +10,16 @@ from pyspark.sql import SparkSession
 from meterworks.operators.segments import SEGMENT_SETTING
 from meterworks.session import build_session
 from tests import awkward_data
-from tests.building import SCHEMAS, store
+from tests.asking import Answer, Query
+from tests.building import SCHEMAS, store, version
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.shuffle.partitions": "8",
         # Even a few rows are then cut into several segments and tasks, as a large table would be.
@@ -52,6 +56,33 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return store(tmp_path_factory.mktemp("empty"), **tables)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def unreleased_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Readings and files, but no usable version."""
+    tables = awkward_data.tables() | {"scoring_versions": [version(1, intercept=float("nan"))]}
+    return store(tmp_path_factory.mktemp("unreleased"), **tables)
+
+
+@pytest.fixture(scope="module")
+def answers(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
+    """Starts the queries that the module's selected tests ask, each in a session of its own."""
+
+    def ask(query: Query, data_dir: str) -> Answer:
+        return Answer(query, data_dir, query(spark.newSession(), data_dir).toArrow())
+
+    cases = dict.fromkeys(
+        test.callspec.params["answer"]
+        for test in request.session.items
+        if test.module is request.module and "answer" in test.fixturenames
+    )
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (query, folder): pool.submit(ask, query, request.getfixturevalue(folder))
+        for query, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def answer(answers: dict[tuple, Future], request: pytest.FixtureRequest) -> Answer:
+    return answers[request.param].result()

@@ -11,12 +11,12 @@ from meterworks.plans.backfill import backfill_scores
 from meterworks.plans.detect import detect, threshold_path
 from meterworks.plans.explore import explore
 from meterworks.plans.export_batches import export_batches
-from meterworks.plans.model_ready import load_exports
+from meterworks.plans.model_ready import load_exports, prepare
 from meterworks.plans.preprocess import preprocess
 from meterworks.plans.promote import retrain
 from meterworks.schema import MODEL_COLUMNS, POWER, SUPPLY_MEASURES
 from meterworks.session import default_settings
-from meterworks.sources.raw_text import HEADER
+from meterworks.sources.raw_text import HEADER, WHOLE_FILE_SETTING
 from meterworks.sources.tables import load_table, table_path, write_table
 from tests.building import at, reading, store, table, version
 
@@ -77,13 +77,23 @@ def test_files_with_different_headers_are_never_misread(spark, tmp_path):
 def test_a_large_export_is_split_over_tasks_and_keeps_its_header(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw/large.txt").write_text("\n".join(["", ";".join(HEADER), *LINES * 200]))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+    limits = {"spark.sql.files.maxPartitionBytes": "8k", WHOLE_FILE_SETTING: "8000"}
+    with default_settings(spark, limits):
         loaded, report = load_exports(spark, f"{tmp_path}/raw", f"{tmp_path}/table")
     assert report == {"lines_read": 1000, "lines_kept": 600}
     assert len(loaded.inputFiles()) > 3
     assert loaded.select("reading_id").distinct().count() == 600
 
 
+def test_a_table_cleaned_elsewhere_needs_only_a_time_and_the_measures(spark, tmp_path):
+    measures = (f"1.5 AS {name}" for name in HEADER[2:])
+    foreign = spark.range(1).selectExpr("timestamp '2025-01-05 23:30:00' AS taken", *measures)
+    write_table(foreign, f"{tmp_path}/foreign")
+    prepared = prepare(spark, f"{tmp_path}/foreign", f"{tmp_path}/table", "taken").table
+    assert prepared.columns == ["reading_id", "meter_id", "ts", *MODEL_COLUMNS]
+    assert prepared.first()[1:] == (0, at(minutes=-30), *[1.5] * 7, 23, 1, 1, 1)
+
+
 def test_detection_stores_its_record_and_reports_the_highest(spark, tmp_path):
     rows = [reading(number) for number in range(98)] + [reading(98, 30.0), reading(99, None)]
     history = table_path(store(tmp_path, model_ready=rows), "model_ready")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions import moments
 from meterworks.functions.clock import as_instant, as_wall_clock, hour_start
-from meterworks.functions.parsing import parse_decimal, parse_integer
+from meterworks.functions.parsing import is_decimal, is_integer, parse_decimal
 from meterworks.models.threshold import ThresholdRecord, fit_threshold
 from meterworks.operators.cleaning import cap_peaks, clean
 from meterworks.operators.exploration import correlation_matrix, histogram
@@ -46,25 +46,25 @@ def powers(spark, *values):
     return table(spark, "model_ready", map(reading, range(len(values)), values))
 
 
-# The malformed cells in these tests are made up.
-@pytest.mark.parametrize(
-    ("parse", "valid", "invalid"),
-    [
-        (
-            parse_decimal,
-            {" 1.5\t": 1.5, "+2": 2, "-.5": -0.5, "5.": 5, "1E-2": 0.01, "7\n": 7},
-            [None, "", "?", "NaN", "Infinity", "1e999", "1,5", "1d", "0x1p3", "１", "1 kW", "."],
-        ),
-        (
-            parse_integer,
-            {" +7 ": 7, "007": 7, "-2147483648": -(2**31)},
-            [None, "", "7.0", "1e1", "2147483648", "\t7", "７"],
-        ),
-    ],
-)
-def test_numbers_are_parsed_strictly(spark, parse, valid, invalid):
-    cells = small_table(spark, "cell string", zip([*valid, *invalid]))
-    assert dict(cells.select("cell", parse(F.col("cell"))).collect()) == valid | dict.fromkeys(invalid)
+def judged(spark, expression, *cells) -> dict:
+    rows = small_table(spark, "cell string", zip(cells))
+    return dict(rows.select("cell", expression(F.col("cell"))).collect())
+
+
+# The malformed cells in the next two tests are made up.
+def test_decimals_are_parsed_strictly(spark):
+    valid = {" 1.5\t": 1.5, "+2": 2, "-.5": -0.5, "5.": 5, "1E-2": 0.01, "7\n": 7}
+    invalid = [None, "", "?", "NaN", "Infinity", "1e999", "1,5", "1d", "0x1p3", "１", "1 kW", "."]
+    assert judged(spark, parse_decimal, *valid, *invalid) == valid | dict.fromkeys(invalid)
+    assert set(judged(spark, is_decimal, *valid).values()) == {True}
+    assert set(judged(spark, is_decimal, *invalid).values()) == {False}
+
+
+def test_integers_are_parsed_strictly(spark):
+    valid = {" +7 ": 7, "007": 7, "-2147483648": -(2**31)}
+    invalid = [None, "", "7.0", "1e1", "2147483648", "\t7", "７"]
+    assert judged(spark, lambda cell: F.when(is_integer(cell), cell.cast("int")), *valid) == valid
+    assert set(judged(spark, is_integer, *invalid).values()) == {False}
 
 
 def test_weeks_start_on_sunday(spark):

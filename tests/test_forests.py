@@ -4,23 +4,25 @@ import pytest
 
 from meterworks.queries import feed_streams, training
 from meterworks.schema import FEATURES, POWER
+from tests.asking import asking
 from tests.brute_force import accuracy, bucket, finite, fit, holdout
-from tests.building import frame
 from tests.comparing import assert_same_rows
 
 
-def test_holdout_accuracy_is_near_the_linear_models(spark, awkward_dir):
-    train, test = holdout(frame(awkward_dir, "model_ready"))
-    result = training.forest_holdout_predictions(spark, awkward_dir).toPandas()
+@asking(training.forest_holdout_predictions, over=["awkward_dir"])
+def test_holdout_accuracy_is_near_the_linear_models(answer):
+    train, test = holdout(answer.source("model_ready"))
+    result = answer.frame
     assert_same_rows(result[["reading_id", "label"]], test[["reading_id"]].assign(label=test[POWER]))
     assert result["prediction"].between(train[POWER].min(), train[POWER].max()).all()
     linear_r2 = accuracy(test[POWER], fit(train)(test))["r2"]
     assert accuracy(result["label"], result["prediction"])["r2"] >= linear_r2 - 0.2
 
 
-def test_current_is_the_most_important_feature(spark, awkward_dir):
-    rows = finite(frame(awkward_dir, "model_ready"))
-    result = training.forest_feature_importance(spark, awkward_dir).toPandas().set_index("feature")
+@asking(training.forest_feature_importance, over=["awkward_dir"])
+def test_current_is_the_most_important_feature(answer):
+    rows = finite(answer.source("model_ready"))
+    result = answer.frame.set_index("feature")
     assert result["importance"].sum() == pytest.approx(1)
     assert result.sort_values("importance_rank")["importance"].is_monotonic_decreasing
     assert result.loc["global_intensity", "importance_rank"] == 1
@@ -29,11 +31,12 @@ def test_current_is_the_most_important_feature(spark, awkward_dir):
     assert result["label_correlation"].to_dict() == pytest.approx(expected, nan_ok=True)
 
 
-def test_tuning_tests_only_the_winner(spark, sample_dir):
-    rows = finite(frame(sample_dir, "model_ready"))
+@asking(training.forest_tuning, over=["sample_dir"])
+def test_tuning_tests_only_the_winner(answer):
+    rows = finite(answer.source("model_ready"))
     tenth = bucket(rows, 10)
     train, validation = rows[tenth < 6], rows[tenth.isin([6, 7])]
-    result = training.forest_tuning(spark, sample_dir).toPandas()
+    result = answer.frame
     assert result[["trees", "max_depth"]].values.tolist() == [[20, 5], [20, 10], [50, 5], [50, 10]]
     assert set(result["train_rows"]) == {len(train)}
     assert set(result["validation_rows"]) == {len(validation)}
@@ -44,17 +47,19 @@ def test_tuning_tests_only_the_winner(spark, sample_dir):
     assert (result["test_rmse"].notna() == is_winner).all()
 
 
-def test_streamed_predictions_beat_the_mean(spark, sample_dir):
-    train, live = (finite(frame(sample_dir, name)) for name in ("model_ready", "live_readings"))
-    result = feed_streams.stream_score_forest(spark, sample_dir).toPandas()
+@asking(feed_streams.stream_score_forest, over=["sample_dir"])
+def test_streamed_predictions_beat_the_mean(answer):
+    train, live = (finite(answer.source(name)) for name in ("model_ready", "live_readings"))
+    result = answer.frame
     assert sorted(result["reading_id"]) == sorted(live["reading_id"])
     error = result["label"] - result["prediction"]
     assert (result["anom_err"] == (error.abs() > 1.5)).all()
     assert (error**2).mean() <= ((live[POWER] - train[POWER].mean()) ** 2).mean() / 2
 
 
-def test_self_retraining_scores_every_complete_reading_once(spark, sample_dir):
-    live = finite(frame(sample_dir, "live_readings"))
-    result = feed_streams.stream_forest_retrain_on_drift(spark, sample_dir).toPandas()
+@asking(feed_streams.stream_forest_retrain_on_drift, over=["sample_dir"])
+def test_self_retraining_scores_every_complete_reading_once(answer):
+    live = finite(answer.source("live_readings"))
+    result = answer.frame
     assert sorted(result["reading_id"]) == sorted(live["reading_id"])
     assert accuracy(result["label"], result["prediction"])["r2"] > 0.5

@@ -11,8 +11,9 @@ from meterworks.operators.readings import complete
 from meterworks.queries import feed_streams, ingestion, releases, training
 from meterworks.schema import FEATURES, POWER
 from meterworks.sources.tables import load_table, write_table
+from tests.asking import asking
 from tests.brute_force import accuracy, bucket, coefficients, finite, fit, holdout
-from tests.building import arrow_table, frame, reading, table
+from tests.building import arrow_table, reading, table
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -20,21 +21,24 @@ def as_terms(terms: pd.Series) -> pd.DataFrame:
     return terms.rename_axis("term").reset_index(name="coefficient")
 
 
-def test_coefficients(spark, data_dir):
-    train, _ = holdout(frame(data_dir, "model_ready"))
-    result = training.linear_model_coefficients(spark, data_dir).toPandas()
+@asking(training.linear_model_coefficients)
+def test_coefficients(answer):
+    train, _ = holdout(answer.source("model_ready"))
+    result = answer.frame
     assert_same_rows(result, as_terms(coefficients(train)), tolerance=1e-8)
 
 
-def test_holdout_predictions(spark, data_dir):
-    train, test = holdout(frame(data_dir, "model_ready"))
+@asking(training.linear_holdout_predictions)
+def test_holdout_predictions(answer):
+    train, test = holdout(answer.source("model_ready"))
     expected = test[["reading_id"]].assign(label=test[POWER], prediction=fit(train)(test))
-    result = training.linear_holdout_predictions(spark, data_dir).toPandas()
+    result = answer.frame
     assert_same_rows(result, expected, tolerance=1e-8)
 
 
-def test_ridge_cross_validation(spark, data_dir):
-    rows = finite(frame(data_dir, "model_ready"))
+@asking(training.ridge_cross_validation)
+def test_ridge_cross_validation(answer):
+    rows = finite(answer.source("model_ready"))
     folds = bucket(rows, 5)
     trials = []
     for number, penalty in enumerate([0.0, 0.001, 0.01, 0.1, 1.0], start=1):
@@ -45,23 +49,25 @@ def test_ridge_cross_validation(spark, data_dir):
         trials.append((number, penalty, np.mean(errors), max(errors)))
     expected = pd.DataFrame(trials, columns=["penalty_no", "penalty", "mean_rmse", "worst_rmse"])
     expected["is_best"] = (expected.index == expected["mean_rmse"].idxmin()).astype(int)
-    assert_same_rows(training.ridge_cross_validation(spark, data_dir).toPandas(), expected)
+    assert_same_rows(answer.frame, expected)
 
 
-def test_models_per_meter(spark, data_dir):
+@asking(training.per_meter_linear_models)
+def test_models_per_meter(answer):
     expected = []
-    for meter_id, rows in finite(frame(data_dir, "model_ready")).groupby("meter_id"):
+    for meter_id, rows in finite(answer.source("model_ready")).groupby("meter_id"):
         if len(rows) >= 100 and rows[POWER].nunique() > 1:
             prediction = fit(rows)(rows)
             alerts = {"error_alerts": ((rows[POWER] - prediction).abs() > 1.5).sum()}
             counts = {"meter_id": meter_id, "fit_rows": len(rows)}
             expected.append(counts | accuracy(rows[POWER], prediction) | alerts)
-    result = training.per_meter_linear_models(spark, data_dir).toPandas()
+    result = answer.frame
     assert_same_rows(result, pd.DataFrame(expected))
 
 
-def test_trimmed_refit(spark, data_dir):
-    rows = finite(frame(data_dir, "model_ready"))
+@asking(training.trimmed_linear_refit)
+def test_trimmed_refit(answer):
+    rows = finite(answer.source("model_ready"))
     fitted, expected = rows, []
     for number in range(1, 11):
         predict = fit(fitted)
@@ -72,25 +78,27 @@ def test_trimmed_refit(spark, data_dir):
         if kept.empty or kept.index.equals(fitted.index):
             break
         fitted = kept
-    result = training.trimmed_linear_refit(spark, data_dir).toPandas()
+    result = answer.frame
     assert len(expected) > 1
     assert_same_rows(result, pd.DataFrame(expected, columns=result.columns))
 
 
-def test_backtest(spark, data_dir):
-    rows = finite(frame(data_dir, "model_ready")).dropna(subset="ts")
+@asking(training.walk_forward_backtest)
+def test_backtest(answer):
+    rows = finite(answer.source("model_ready")).dropna(subset="ts")
     months, expected = rows["ts"].dt.to_period("M"), []
     for month in sorted(months.unique())[6:]:
         past, now = rows[months < month], rows[months == month]
         counts = {"month_start": month.start_time.date(), "train_rows": len(past)}
         expected.append(counts | {"test_rows": len(now)} | accuracy(now[POWER], fit(past)(now)))
-    result = training.walk_forward_backtest(spark, data_dir).toPandas()
+    result = answer.frame
     assert_same_rows(result, pd.DataFrame(expected))
 
 
-def test_next_hour_forecast(spark, data_dir):
+@asking(training.next_hour_forecast)
+def test_next_hour_forecast(answer):
     def loads(name):
-        rows = finite(frame(data_dir, name), [POWER]).drop_duplicates("reading_id")
+        rows = finite(answer.source(name), [POWER]).drop_duplicates("reading_id")
         hours = rows.groupby(["meter_id", rows["ts"].dt.floor("h").rename("hour_start")])
         return hours[POWER].mean().reset_index(name="actual_kw")
 
@@ -107,15 +115,16 @@ def test_next_hour_forecast(spark, data_dir):
     live = examples(loads("live_readings"))
     expected = live[["meter_id", "hour_start", "actual_kw"]].assign(forecast_kw=predict(live))
     assert len(expected) > 0
-    assert_same_rows(training.next_hour_forecast(spark, data_dir).toPandas(), expected)
+    assert_same_rows(answer.frame, expected)
 
 
-def test_retraining_decision(spark, data_dir):
-    history = frame(data_dir, "model_ready")
-    feed = finite(frame(data_dir, "live_readings")).dropna(subset="ts").drop_duplicates("reading_id")
+@asking(releases.retrain_and_promote)
+def test_retraining_decision(answer):
+    history = answer.source("model_ready")
+    feed = finite(answer.source("live_readings")).dropna(subset="ts").drop_duplicates("reading_id")
     known = set(zip(history["meter_id"], history["ts"], strict=True))
     test = feed[[key not in known for key in zip(feed["meter_id"], feed["ts"], strict=True)]]
-    versions = frame(data_dir, "scoring_versions")
+    versions = answer.source("scoring_versions")
     current = finite(versions, versions.columns[2:]).sort_values("version_id").iloc[-1]
     by_current = current["intercept"] + sum(current[f"w_{name}"] * test[name] for name in FEATURES)
     train = finite(history)
@@ -128,26 +137,28 @@ def test_retraining_decision(spark, data_dir):
         "candidate_threshold": train[POWER].mean() + 3 * train[POWER].std(),
     }
     expected["promoted"] = int(expected["candidate_rmse"] < expected["current_rmse"])
-    result = releases.retrain_and_promote(spark, data_dir).toPandas()
+    result = answer.frame
     assert_same_rows(result, pd.DataFrame([expected]))
 
 
-def test_streamed_refit_equals_one_fit(spark, data_dir):
-    feed = frame(data_dir, "live_readings").drop_duplicates("reading_id")
-    rows = finite(pd.concat([frame(data_dir, "model_ready"), feed]))
+@asking(feed_streams.stream_linear_refit)
+def test_streamed_refit_equals_one_fit(answer):
+    feed = answer.source("live_readings").drop_duplicates("reading_id")
+    rows = finite(pd.concat([answer.source("model_ready"), feed]))
     expected = as_terms(coefficients(rows)).assign(fit_rows=len(rows))
-    assert_same_rows(feed_streams.stream_linear_refit(spark, data_dir).toPandas(), expected)
+    assert_same_rows(answer.frame, expected)
 
 
-def test_alerts_of_the_whole_chain(spark, data_dir):
-    rows = run_sql(ingestion.CLEANED_READINGS_SQL, data_dir).to_pandas()
+@asking(ingestion.raw_to_alerts_end_to_end)
+def test_alerts_of_the_whole_chain(answer):
+    rows = run_sql(ingestion.CLEANED_READINGS_SQL, answer.data_dir).to_pandas()
     power, prediction = rows[POWER], fit(rows)(rows)
     scored = rows[["meter_id", "ts", POWER]].assign(
         prediction=prediction,
         anom_thr=(power > power.mean() + 3 * power.std()).astype(int),
         anom_err=((power - prediction).abs() > 1.5).astype(int),
     )
-    result = ingestion.raw_to_alerts_end_to_end(spark, data_dir).toPandas()
+    result = answer.frame
     assert len(result) > 0
     assert_same_rows(result, scored.query("anom_thr + anom_err > 0"), tolerance=1e-8)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from meterworks.queries import anomalies, audits, consumption, exploration, history, training
+from meterworks.schema import MEASURES
 
 
 @pytest.fixture
@@ -28,11 +29,11 @@ def test_the_threshold_and_the_column_choice_reach_the_scan(plan):
     assert operators(text, "Exchange") == 0
 
 
-def test_cleaning_judges_rows_once_and_converts_only_the_cells_in_use(plan):
-    lines = plan(exploration.power_stats_sql).splitlines()
-    assert sum("RLIKE" in line for line in lines) == 1
-    converted = re.findall(r"try_cast\((\w+)", "".join(x for x in lines if "RLIKE" not in x))
-    assert converted == ["global_active_power"]
+def test_cleaning_matches_each_row_once_and_converts_each_cell_once(plan):
+    text = plan(exploration.power_stats_sql)
+    (condition,) = re.findall(r"^Condition : .*", text, re.MULTILINE)
+    assert condition.count("RLIKE") == 1
+    assert re.findall(r"try_cast\((\w+)#", text) == list(MEASURES)
 
 
 def test_peaks_are_limited_before_the_shuffle_by_meter(plan):

@@ -1,101 +1,33 @@
-"""Streaming jobs give the same result for any batch cuts, and after failures and restarts."""
+"""How streaming jobs treat failures, late readings, releases and drift."""
 
 import logging
 import threading
-from collections.abc import Callable
 from itertools import batched
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from meterworks.models.versions import Version, current_version
+from meterworks.models.versions import Version
 from meterworks.plans.score_files import score_files
-from meterworks.queries import feed_streams
 from meterworks.session import default_settings
 from meterworks.sources.incremental import AppendedTable
-from meterworks.sources.tables import load_table, table_path, write_table
+from meterworks.sources.tables import table_path, write_table
 from meterworks.streaming import forest_retraining
-from meterworks.streaming.adaptive_threshold import AdaptiveThreshold
-from meterworks.streaming.deduplication import FirstDeliveries
-from meterworks.streaming.feed import read_feed
-from meterworks.streaming.feed_scoring import AlertRouting, FeedScoring, VersionedScoring
+from meterworks.streaming.feed_scoring import AlertRouting, VersionedScoring
 from meterworks.streaming.hourly_load import HourlyLoad
 from meterworks.streaming.incidents import Incidents
 from meterworks.streaming.linear_refit import LinearRefit
-from meterworks.streaming.model_health import ModelHealth
-from tests.building import arrow_table, at, reading, store, table, version
-from tests.comparing import assert_same_table, run_sql
+from tests.building import at, reading, store, table, version
+from tests.feeding import Feed, lose_last_commit
 
 PLAIN_VERSION = Version.from_row(version(1))
 
 
-class Feed:
-    """A watched folder into which a test lands one file at a time."""
-
-    def __init__(self, spark, folder: Path):
-        self._spark, self._folder, self._files = spark, folder, 0
-        folder.mkdir()
-
-    def land(self, *rows: dict) -> None:
-        self._files += 1
-        hidden = self._folder / "_landing"
-        pq.write_table(arrow_table("live_readings", rows), hidden)
-        hidden.rename(self._folder / f"{self._files}.parquet")
-
-    def stream(self, max_disorder: str | None = None):
-        return read_feed(self._spark, str(self._folder), max_disorder)
-
-    def run(self, start: Callable, *inputs, max_disorder: str | None = None):
-        query = start(self.stream(max_disorder), *inputs)
-        query.awaitTermination()
-        return query
-
-
 @pytest.fixture
 def feed(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path / "feed")
 
 
-def lose_last_commit(output: Path) -> None:
-    """Leave the checkpoint as if the job had died right after writing its outputs."""
-    commits = output / "checkpoint/commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
-@pytest.mark.parametrize(
-    ("kind", "needs_version", "result", "statement"),
-    [
-        (FeedScoring, True, lambda job: job, feed_streams.FEED_SCORES_SQL),
-        (FirstDeliveries, False, lambda job: job.readings, feed_streams.FIRST_DELIVERIES_SQL),
-        (HourlyLoad, False, lambda job: job, feed_streams.HOURLY_LOAD_SQL),
-        (ModelHealth, True, lambda job: job, feed_streams.MODEL_HEALTH_SQL),
-        (Incidents, True, lambda job: job, feed_streams.INCIDENTS_SQL),
-        (AdaptiveThreshold, False, lambda job: job.alerts, feed_streams.ADAPTIVE_ALERTS_SQL),
-    ],
-    ids=["scores", "first deliveries", "hourly load", "health", "incidents", "adaptive"],
-)
-def test_cuts_between_copies_and_a_repeated_batch_change_nothing(
-    spark, awkward_dir, tmp_path, feed, kind, needs_version, result, statement
-):
-    rows = pq.read_table(table_path(awkward_dir, "live_readings"))
-    rows = rows.sort_by([("arrived_at", "ascending"), ("reading_id", "ascending")]).to_pylist()
-    cuts = [index for index in range(1, len(rows)) if rows[index] == rows[index - 1]]
-    first, second = cuts[5], cuts[-5]
-    versions = load_table(spark, awkward_dir, "scoring_versions")
-    inputs = [current_version(versions)] if needs_version else []
-    job = kind(spark, f"{tmp_path}/job")
-    for number, load in enumerate([rows[:first], rows[first:second], rows[second:]]):
-        if number == 2:
-            lose_last_commit(tmp_path / "job")
-        feed.land(*load)
-        feed.run(job.start, *inputs, max_disorder="1 hour")
-    assert_same_table(result(job).read().toArrow(), run_sql(statement, awkward_dir))
-
-
 def test_a_failing_output_fails_the_query_and_a_restart_repairs_it(spark, tmp_path, feed, monkeypatch):
     job, append = AlertRouting(spark, f"{tmp_path}/job"), AppendedTable.append
 
