@@ -54,7 +54,11 @@ def named_queries() -> dict[str, Query]:
 
 
 def run_query(
-    spark: SparkSession, name: str, data_dir: str, output: str | None = None, rows: int = PREVIEW_ROWS
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output: str | None = None,
+    rows: int = PREVIEW_ROWS,
 ) -> None:
     """Run a ready-made query over a data folder."""
     _deliver(named_queries()[name](spark, data_dir), output, rows)
@@ -137,7 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh-averages", refresh_averages, "table_path", "feed_path", "output")
 
     querying = command("query", run_query)
-    querying.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    names = sorted(named_queries())
+    querying.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     querying.add_argument("data_dir")
     for added in (querying, command("sql", run_sql, "cleaned_path", "statement")):
         added.add_argument("--output", help="also store the whole result as a Parquet table")

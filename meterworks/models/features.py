@@ -19,9 +19,8 @@ def labelled_vectors(readings: DataFrame) -> DataFrame:
 
 
 def assemble(readings: DataFrame) -> DataFrame:
-    """Add the ``features`` vector that Spark ML reads. A null feature becomes NaN in it."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-    return assembler.transform(readings)
+    """Add to complete readings the ``features`` vector that Spark ML reads."""
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(readings)
 
 
 def random_split(

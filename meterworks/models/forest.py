@@ -51,7 +51,7 @@ def fit_forest(
 
 
 def with_forest_prediction(readings: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
-    """Add the forest's ``prediction`` to a table or stream. It means nothing for incomplete rows."""
+    """Add the forest's ``prediction`` to a table or stream of complete readings."""
     return forest.transform(assemble(readings)).drop("features")
 
 

@@ -27,7 +27,10 @@ def mahalanobis_outliers(
     axes = pooled.whitening() if pooled else None
     distance = double(None)
     if axes is not None:
-        scores = (linear_combination(-axis @ pooled.mean, dict(zip(measures, axis))) for axis in axes)
+        scores = (
+            linear_combination(-axis @ pooled.mean, dict(zip(measures, axis, strict=True)))
+            for axis in axes
+        )
         distance = sum(F.pow(score, 2) for score in scores)
     measured = rows.select("reading_id", "meter_id", "ts", distance.alias("squared_distance"))
     return measured.where(F.col("squared_distance") > limit)

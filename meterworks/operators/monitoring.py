@@ -42,12 +42,12 @@ def rule_agreement(feed: DataFrame, version: Version | None) -> DataFrame:
     )
 
 
-def errors_by_hour(feed: DataFrame, version: Version | None) -> DataFrame:
-    """Bias and accuracy per stored hour and weekend flag. Positive bias: the model is too low."""
-    slot, error = ("hour_of_day", "is_weekend"), F.col(POWER) - F.col("prediction")
+def errors_by(feed: DataFrame, version: Version | None, *keys: str) -> DataFrame:
+    """Bias and accuracy per value of the key columns. Positive bias: the model is too low."""
+    error = F.col(POWER) - F.col("prediction")
     return (
-        _scored_once(feed, version, *slot, POWER, "prediction", "anom_err")
-        .groupBy(*slot)
+        _scored_once(feed, version, *keys, POWER, "prediction", "anom_err")
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("readings"),
             F.avg(error).alias("bias"),

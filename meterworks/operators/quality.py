@@ -1,5 +1,7 @@
 """Audits that say what cleaning drops and which senders deliver faulty data."""
 
+from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -8,15 +10,22 @@ from pyspark.sql import functions as F
 
 from meterworks.defaults import PEAK_CAP_KW
 from meterworks.functions import parsing
-from meterworks.functions.clock import calendar_features
+from meterworks.functions.clock import calendar_features, duration
 from meterworks.functions.numeric import double, percentage
+from meterworks.functions.statistics import varies
 from meterworks.operators.cleaning import is_valid_cell
 from meterworks.operators.filters import filter_computed
 from meterworks.operators.joins import attach
+from meterworks.operators.readings import corrected, delivered_once
 from meterworks.schema import MEASURES, POWER, RAW_CELLS
 from meterworks.sources.raw_text import HEADER, SEPARATOR
 from meterworks.sources.scratch import materialize
 
+MIN_STUCK_READINGS = 30
+
+# Allowances for lateness worth comparing, in minutes: from none to a month.
+ALLOWANCES = (0, 1, 5, 15, 60, 6 * 60, 24 * 60, 7 * 24 * 60, 30 * 24 * 60)
+
 _VALID, _ABSENT, _MARKER, _MALFORMED = range(4)
 
 _CALENDAR_FAULTS = {
@@ -149,6 +158,44 @@ def audit_calendar(readings: DataFrame) -> DataFrame:
     )
 
 
+def stuck_days(readings: DataFrame, min_readings: int = MIN_STUCK_READINGS) -> DataFrame:
+    """The dates on which a meter reported often enough, after corrections, but only one power."""
+    return (
+        corrected(readings)
+        .groupBy("meter_id", F.col("ts").cast("date").alias("reading_date"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.when(~varies(F.col(POWER)), F.max(POWER)).alias("stuck_kw"),
+        )
+        .where((F.col("readings") >= min_readings) & F.isnotnull("stuck_kw"))
+    )
+
+
+def lateness_profile(feed: DataFrame, allowances: Sequence[int] = ALLOWANCES) -> DataFrame:
+    """Per allowance in minutes, the timed readings that arrive even later, and their meters."""
+    delays = feed.where(F.isnotnull("ts")).withColumn("delay", F.col("arrived_at") - F.col("ts"))
+    late = (
+        F.count_if(F.col("delay") > duration(timedelta(minutes=minutes))).alias(f"after_{minutes}")
+        for minutes in allowances
+    )
+    outcomes = (
+        F.struct(
+            F.lit(minutes).alias("allowed_minutes"),
+            F.zeroifnull(F.sum(f"after_{minutes}")).alias("late_readings"),
+            F.count_if(F.col(f"after_{minutes}") > 0).alias("late_meters"),
+            percentage(F.sum(f"after_{minutes}"), F.sum("readings")).alias("late_pct"),
+        )
+        for minutes in allowances
+    )
+    return (
+        delivered_once(delays, "meter_id", "delay")
+        .groupBy("meter_id")
+        .agg(F.count("*").alias("readings"), *late)
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+    )
+
+
 def _leading_valid_cells() -> Column:
     """How many cells of a raw row come before its first invalid one."""
     faults = (F.when(~is_valid_cell(name), position) for position, name in enumerate(RAW_CELLS))

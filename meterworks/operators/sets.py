@@ -25,5 +25,6 @@ def distinct_difference(left: DataFrame, right: DataFrame, columns: Sequence[str
         sides.groupBy(*columns)
         .agg(F.bool_or("_known").alias("_known"), *(F.max(name).alias(name) for name in own))
         .where(~F.col("_known"))
-        .select(*(F.col(f"_own_{name}" if name in doubles else name).alias(name) for name in columns))
+        .withColumns({name: F.col(f"_own_{name}") for name in doubles})
+        .select(*columns)
     )

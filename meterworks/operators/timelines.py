@@ -1,4 +1,4 @@
-"""Walks along each meter's timeline: gaps, episodes of anomalies and incidents."""
+"""Walks along each meter's timeline: gaps, episodes of anomalies, voltage sags and incidents."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -12,12 +12,15 @@ from meterworks.models.threshold import exceeds
 from meterworks.operators.joins import attach
 from meterworks.operators.readings import corrected, timed
 from meterworks.operators.segments import Segments, earlier, greatest
-from meterworks.schema import POWER
+from meterworks.schema import POWER, VOLTAGE
 from meterworks.sources.scratch import materialize
 
 EPISODE_PAUSE = timedelta(minutes=15)
 INCIDENT_PAUSE = timedelta(minutes=30)
 
+# A tenth below the nominal 230 V of a European household supply.
+SAG_VOLTAGE = 207.0
+
 _METER = ["meter_id"]
 
 
@@ -65,6 +68,20 @@ def find_episodes(
     )
 
 
+def find_sags(
+    readings: DataFrame, limit: float = SAG_VOLTAGE, max_pause: timedelta = EPISODE_PAUSE
+) -> DataFrame:
+    """Runs of consecutive readings whose voltage is strictly below the limit, after corrections.
+
+    A normal voltage or a pause longer than ``max_pause`` ends a run. A missing voltage does not.
+    """
+    return _runs(readings, [VOLTAGE], F.col(VOLTAGE) < limit, max_pause).agg(
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("readings"),
+        F.min(VOLTAGE).alias("lowest_voltage"),
+    )
+
+
 def alerts_as_incidents(alerts: DataFrame, max_pause: timedelta = INCIDENT_PAUSE) -> DataFrame:
     """Pieces for ``join_incidents``. A meter's alerts in one slot of ``max_pause`` are one."""
     slot = F.window("ts", f"{max_pause // timedelta(microseconds=1)} microseconds").alias("slot")

@@ -1 +1 @@
-"""Batch jobs: each reads stored input, writes its output under a path and reports on it."""
+"""Whole jobs: each reads stored input, writes its output under a path and reports on it."""

@@ -43,7 +43,9 @@ class HourlyAverages:
         )
 
 
-def refresh_averages(spark: SparkSession, table_path: str, feed_path: str, output: str) -> JobResult:
+def refresh_averages(
+    spark: SparkSession, table_path: str, feed_path: str, output: str
+) -> JobResult:
     """Add the feed's new arrival dates to the stored averages, which the first run creates."""
     averages = HourlyAverages(spark, output)
     averages.create(spark.read.parquet(table_path))

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from meterworks.models.outliers import mahalanobis_outliers
 from meterworks.models.threshold import fit_threshold, read_threshold, save_threshold
 from meterworks.operators import baselines, thresholds
-from meterworks.operators.timelines import find_episodes
+from meterworks.operators.timelines import find_episodes, find_sags
 from meterworks.plans.detect import detect
 from meterworks.queries import shared_sql as sql
-from meterworks.schema import POWER
+from meterworks.schema import POWER, VOLTAGE
 from meterworks.sources.scratch import scratch_folder
 from meterworks.sources.tables import load_table, table_path, write_table
 
@@ -69,20 +69,26 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EPISODES_SQL = f"""
-WITH {sql.corrected()},
-flagged AS (SELECT *, global_active_power > {sql.THRESHOLD} AS high FROM corrected),
-linked AS (
-    SELECT *, lag(high) OVER walk AND ts <= lag(ts) OVER walk + INTERVAL 15 MINUTE AS continues
-    FROM flagged WINDOW walk AS (PARTITION BY meter_id ORDER BY ts)),
-numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY meter_id ORDER BY ts) AS run
-    FROM linked WHERE high)
+WITH {sql.runs(POWER, f"{POWER} > {sql.THRESHOLD}")}
 SELECT meter_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings,
     max(global_active_power) AS peak_power, avg(global_active_power) AS mean_power
 FROM numbered GROUP BY meter_id, run
 """
 
 
+def voltage_sag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each meter's spells below 207 V, which neither rule on power can see."""
+    return find_sags(load_table(spark, data_dir, "model_ready"))
+
+
+SAGS_SQL = f"""
+WITH {sql.runs(VOLTAGE, "voltage < 207")}
+SELECT meter_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings,
+    min(voltage) AS lowest_voltage
+FROM numbered GROUP BY meter_id, run
+"""
+
+
 def approx_alerting_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per day and month, how many meters reported and how many had an anomaly."""
     return thresholds.alerting_meters(*_history_and_threshold(spark, data_dir))
@@ -106,7 +112,7 @@ FROM levels LEFT JOIN present ON kw > threshold GROUP BY sigmas, threshold
 
 
 def sigma_clipped_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the threshold without its anomalies until large surges no longer hide small ones."""
+    """Recompute the threshold without its anomalies, so that large surges hide no small ones."""
     return thresholds.clip_threshold(load_table(spark, data_dir, "model_ready"))
 
 
@@ -136,7 +142,8 @@ def robust_meter_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROBUST_THRESHOLDS_SQL = f"""
 WITH centred AS (
-    SELECT meter_id, global_active_power AS kw, median(kw) OVER (PARTITION BY meter_id) AS median_power
+    SELECT meter_id, global_active_power AS kw,
+        median(kw) OVER (PARTITION BY meter_id) AS median_power
     FROM model_ready WHERE {sql.HAS_POWER}),
 spread AS (
     SELECT *, median(abs(kw - median_power)) OVER (PARTITION BY meter_id) AS mad,

@@ -105,8 +105,10 @@ def calendar_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 CALENDAR_AUDIT_SQL = f"""
 WITH checked AS (
     SELECT source, meter_id, ts,
-        hour_of_day IS DISTINCT FROM {sql.HOUR} AS h, day_of_week IS DISTINCT FROM {sql.WEEKDAY} AS d,
-        month_of_year IS DISTINCT FROM {sql.MONTH} AS m, is_weekend IS DISTINCT FROM {sql.WEEKEND} AS w
+        hour_of_day IS DISTINCT FROM {sql.HOUR} AS h,
+        day_of_week IS DISTINCT FROM {sql.WEEKDAY} AS d,
+        month_of_year IS DISTINCT FROM {sql.MONTH} AS m,
+        is_weekend IS DISTINCT FROM {sql.WEEKEND} AS w
     FROM (SELECT 'model_ready' AS source, * FROM model_ready
           UNION ALL BY NAME SELECT 'live_readings' AS source, * FROM live_readings))
 SELECT source, meter_id, count(*) AS readings, count(*) - count(ts) AS untimed,
@@ -136,6 +138,32 @@ SELECT * FROM intervals JOIN usual USING (meter_id) WHERE gap_seconds > 2 * usua
 """
 
 
+def stuck_meter_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dates on which a meter sent 30 or more readings that all had the same power."""
+    return quality.stuck_days(load_table(spark, data_dir, "model_ready"))
+
+
+STUCK_DAYS_SQL = f"""
+WITH {sql.corrected()}
+SELECT meter_id, ts::DATE AS reading_date, count(*) AS readings,
+    any_value(global_active_power) AS stuck_kw
+FROM corrected GROUP BY 1, 2 HAVING readings >= 30 AND count(DISTINCT global_active_power) = 1
+"""
+
+
+def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of the feed each allowance for lateness would set aside, to help choose one."""
+    return quality.lateness_profile(load_table(spark, data_dir, "live_readings"))
+
+
+LATENESS_SQL = f"""
+SELECT allowed_minutes, count(ts) AS late_readings, count(DISTINCT meter_id) AS late_meters,
+    100 * count(ts) / (SELECT nullif(count(ts), 0) FROM {sql.FEED_ONCE}) AS late_pct
+FROM (SELECT unnest([0, 1, 5, 15, 60, 360, 1440, 10080, 43200]) AS allowed_minutes)
+LEFT JOIN {sql.FEED_ONCE} ON arrived_at > ts + allowed_minutes * INTERVAL 1 MINUTE GROUP BY 1
+"""
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each measure of the feed lies from the history that models learn from."""
     return drift(

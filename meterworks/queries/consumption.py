@@ -22,7 +22,8 @@ def meter_top_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 METER_PEAKS_SQL = f"""
 WITH {sql.corrected()}
 SELECT meter_id,
-    (row_number() OVER (PARTITION BY meter_id ORDER BY global_active_power DESC, ts))::INT AS peak_no,
+    (row_number() OVER (PARTITION BY meter_id ORDER BY global_active_power DESC, ts))::INT
+        AS peak_no,
     reading_id, ts, global_active_power
 FROM corrected QUALIFY peak_no <= 10
 """

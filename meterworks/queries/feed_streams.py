@@ -30,11 +30,11 @@ from meterworks.streaming.model_health import ModelHealth
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score part of the feed, resume with the rest and once more with nothing; return the output."""
-    job, folder = FeedScoring(spark, scratch_folder(spark, "scoring")), scratch_folder(spark, "feed")
+    """Score part of the feed, resume with the rest and again with nothing; return the output."""
+    job = FeedScoring(spark, scratch_folder(spark, "scoring"))
     if version := _version(spark, data_dir):
-        readings = load_table(spark, data_dir, "live_readings")
-        for _ in deliver(readings, folder):
+        folder = scratch_folder(spark, "feed")
+        for _ in deliver(load_table(spark, data_dir, "live_readings"), folder):
             job.start(read_feed(spark, folder), version).awaitTermination()
         job.start(read_feed(spark, folder), version).awaitTermination()
     return job.read()
@@ -78,8 +78,9 @@ QUALIFY rank() OVER (PARTITION BY reading_id ORDER BY saved_at DESC, version_id
 
 def stream_score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest of the history, score the feed with it, and flag the large errors."""
-    job, path = ForestScoring(spark, scratch_folder(spark, "scoring")), scratch_folder(spark, "forest")
+    job = ForestScoring(spark, scratch_folder(spark, "scoring"))
     if forest := fit_forest(complete(load_table(spark, data_dir, "model_ready"))):
+        path = scratch_folder(spark, "forest")
         forest.write().overwrite().save(path)
         _replay(spark, data_dir, lambda feed: job.start(feed, path), loads=1)
     return job.predictions.read()
@@ -162,10 +163,10 @@ def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 INCIDENTS_SQL = f"""
 WITH {sql.scoring(sql.FEED_ONCE)},
 linked AS (
-    SELECT *, ts <= lag(ts) OVER (PARTITION BY meter_id ORDER BY ts) + INTERVAL 30 MINUTE AS continues
+    SELECT *, ts <= lag(ts) OVER (PARTITION BY meter_id ORDER BY ts) + INTERVAL 30 MINUTE AS goes_on
     FROM scored WHERE is_alert AND ts IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY meter_id ORDER BY ts) AS run
+    SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY meter_id ORDER BY ts) AS run
     FROM linked)
 SELECT meter_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS alerts,
     max(global_active_power) AS peak_power
@@ -209,4 +210,5 @@ def _replay(
     start: Callable[[DataFrame], StreamingQuery],
     loads: int = REPLAY_LOADS,
 ) -> None:
-    replay(load_table(spark, data_dir, "live_readings"), scratch_folder(spark, "feed"), start, loads)
+    readings = load_table(spark, data_dir, "live_readings")
+    replay(readings, scratch_folder(spark, "feed"), start, loads)

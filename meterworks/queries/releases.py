@@ -16,7 +16,8 @@ _JUDGED_FEED = f"(SELECT * FROM {sql.FEED_ONCE} WHERE {sql.finite(MODEL_COLUMNS)
 
 def backfill_history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole history with the current version, and return the stored scores."""
-    history, versions = table_path(data_dir, "model_ready"), table_path(data_dir, "scoring_versions")
+    history = table_path(data_dir, "model_ready")
+    versions = table_path(data_dir, "scoring_versions")
     return backfill_scores(spark, history, versions, scratch_folder(spark, "scores")).table
 
 
@@ -45,29 +46,43 @@ WHERE EXISTS {sql.CURRENT_VERSION} GROUP BY 1, 2
 def prediction_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at which hours, on working days and weekends, the current model is off on the feed."""
     version = current_version(load_table(spark, data_dir, "scoring_versions"))
-    return monitoring.errors_by_hour(load_table(spark, data_dir, "live_readings"), version)
+    feed = load_table(spark, data_dir, "live_readings")
+    return monitoring.errors_by(feed, version, "hour_of_day", "is_weekend")
 
 
-ERRORS_BY_HOUR_SQL = f"""
+def _errors_sql(keys: str) -> str:
+    return f"""
 WITH {sql.scoring(_JUDGED_FEED)}
-SELECT hour_of_day, is_weekend, count(*) AS readings, avg(global_active_power - prediction) AS bias,
+SELECT {keys}, count(*) AS readings, avg(global_active_power - prediction) AS bias,
     avg(abs_error) AS mae, sqrt(avg(abs_error ** 2)) AS rmse, sum(anom_err)::BIGINT AS error_alerts
-FROM scored GROUP BY 1, 2
+FROM scored GROUP BY {keys}
 """
 
 
+ERRORS_BY_HOUR_SQL = _errors_sql("hour_of_day, is_weekend")
+
+
+def prediction_error_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for which meters the current model is off, as it is for a miscalibrated sensor."""
+    version = current_version(load_table(spark, data_dir, "scoring_versions"))
+    return monitoring.errors_by(load_table(spark, data_dir, "live_readings"), version, "meter_id")
+
+
+ERRORS_BY_METER_SQL = _errors_sql("meter_id")
+
+
 def scoring_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every usable version on the same feed, by accuracy and by alert volume."""
-    return monitoring.compare_versions(
-        load_table(spark, data_dir, "live_readings"), load_table(spark, data_dir, "scoring_versions")
-    )
+    versions = load_table(spark, data_dir, "scoring_versions")
+    return monitoring.compare_versions(load_table(spark, data_dir, "live_readings"), versions)
 
 
 VERSION_COMPARISON_SQL = f"""
 WITH {sql.scoring(_JUDGED_FEED, sql.USABLE_VERSIONS)}
 SELECT version_id, count(reading_id) AS readings, sqrt(avg(abs_error ** 2)) AS rmse,
     avg(abs_error) AS mae, 1 - avg(abs_error ** 2) / nullif(var_pop(global_active_power), 0) AS r2,
-    count(*) FILTER (anom_thr = 1) AS threshold_alerts, count(*) FILTER (anom_err = 1) AS error_alerts
+    count(*) FILTER (anom_thr = 1) AS threshold_alerts,
+    count(*) FILTER (anom_err = 1) AS error_alerts
 FROM (SELECT version_id FROM {sql.USABLE_VERSIONS}) LEFT JOIN scored USING (version_id) GROUP BY 1
 """
 

@@ -39,6 +39,17 @@ def corrected(measures: Iterable[str] = (POWER,)) -> str:
     QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY reading_id DESC) = 1)"""
 
 
+def runs(measure: str, condition: str) -> str:
+    """``numbered``: the corrected readings that meet the condition, each with its ``run``."""
+    return f"""{corrected([measure])},
+linked AS (
+    SELECT *, lag({condition}) OVER walk AND ts <= lag(ts) OVER walk + INTERVAL 15 MINUTE AS goes_on
+    FROM corrected WINDOW walk AS (PARTITION BY meter_id ORDER BY ts)),
+numbered AS (
+    SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY meter_id ORDER BY ts) AS run
+    FROM linked WHERE {condition})"""
+
+
 def file_lines(table: str) -> str:
     """Each file with the list of its non-blank ``lines``."""
     return rf"""files AS (

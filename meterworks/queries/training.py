@@ -38,7 +38,7 @@ FROM model_ready WHERE {sql.finite(MODEL_COLUMNS)}
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign the complete readings, at random but repeatably, 80% to training and 20% to testing."""
+    """Split the complete readings, at random but repeatably, into 80% to train and 20% to test."""
     split = features.random_split(complete(load_table(spark, data_dir, "model_ready")))
     sizes = {"train": 0, "test": 0} | dict(split.groupBy("split_name").count().collect())
     return finish("split", split.select("reading_id", "meter_id", "split_name"), **sizes).table
@@ -113,7 +113,7 @@ def trimmed_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each meter's hourly load in the feed from its two hours before and the usual load."""
+    """Forecast each meter's hourly load in the feed from its last two hours and the usual load."""
     return forecast_next_hour(
         load_table(spark, data_dir, "model_ready"), load_table(spark, data_dir, "live_readings")
     )

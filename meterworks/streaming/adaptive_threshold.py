@@ -44,8 +44,8 @@ class AdaptiveThreshold:
             if not self.alerts.has(batch_id):
                 alerts = above_running_baseline(readings, self._baselines.read(), sigmas)
                 self.alerts.append(batch_id, alerts)
-            learned = readings.groupBy("meter_id").agg(moments.summarize(F.col(POWER)).alias("power"))
-            self._baselines.merge([batch_id], learned, _add_up)
+            power = moments.summarize(F.col(POWER)).alias("power")
+            self._baselines.merge([batch_id], readings.groupBy("meter_id").agg(power), _add_up)
 
         readings = without_redeliveries(with_power(feed), "meter_id", "arrived_at", "ts", POWER)
         return for_each_batch(readings, write, self._checkpoint, interval)

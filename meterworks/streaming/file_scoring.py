@@ -68,6 +68,10 @@ class FileScoring:
         interval: str | None = None,
     ) -> StreamingQuery:
         """Score the files that the checkpoint has not seen, and log a few rows of each batch."""
+        is_resumed = SharedPath(self._spark, f"{self._checkpoint}/offsets").exists()
+        if self.predictions.has(0) and not is_resumed:
+            # A new checkpoint numbers its batches from 0 again, and they would pass as written.
+            raise ValueError(f"{self.predictions.path} was written under another checkpoint")
 
         @computed_once
         def write(lines: DataFrame, batch_id: int) -> None:

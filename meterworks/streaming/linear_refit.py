@@ -67,6 +67,7 @@ class LinearRefit:
         rows = []
         if learned:
             terms = LinearModel.of(*learned.solve()).terms(self._spark)
-            self.models.append(step, terms.withColumn("fit_rows", F.lit(learned.rows).cast("bigint")))
+            fit_rows = F.lit(learned.rows).cast("bigint")
+            self.models.append(step, terms.withColumn("fit_rows", fit_rows).coalesce(1))
             rows.append([np.asarray(part).tolist() for part in astuple(learned)])
         self._learned.append(step, small_table(self._spark, _LEARNED_SCHEMA, rows))

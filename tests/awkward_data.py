@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All of it, the corrupted text included, is made up for the tests."""
+"""Small tables full of odd rows. All of it, corrupted text included, is made up for the tests."""
 
 import math
 import random
@@ -17,7 +17,8 @@ MISSING = (None, math.nan, math.inf, -math.inf)
 ODD_NUMBERS = (
     *(None, "", " ", "?", " ? ", "??", "NaN", "Infinity", "-inf", "1e999", "1,5", "1.2.3", "1 5"),
     *("1.5 kW", "１.５", "1d", "2f", "0x1p3", "1_0", ".", "+", "e5", "1e", "\x011", "\xa01", '"1"'),
-    *("\\", "FAULT " * 900, "9" * 400, " 1.5 ", "\t2\x0b", "+3", "-0", ".5", "5.", "1E-2", "1e-999"),
+    *("\\", "FAULT " * 900, "9" * 400, " 1.5 ", "\t2\x0b", "+3", "-0", ".5", "5.", "1E-2"),
+    "1e-999",
 )
 ODD_DATES = (
     *(None, "", "?", "31/4/2024", "29/2/2023", "29/2/2024", "01/02/2024", " 1/2/2024", "1/2/2024 "),
@@ -135,9 +136,10 @@ def incoming_files(chance: random.Random) -> list[dict]:
     def with_cell(position: int, text: str) -> str:
         return ",".join([*cells[0][:position], text, *cells[0][position + 1 :]])
 
+    numbers = [text for text in ODD_NUMBERS if text is not None]
     integers = ("7.0", " +7 ", "-0", "2147483647", "2147483648", "1e1", "", "\t7", "７", "007")
     odd = [
-        *(with_cell(place, text) for place in (1, 2, 7) for text in ODD_NUMBERS if text is not None),
+        *(with_cell(place, text) for place in (1, 2, 7) for text in numbers),
         *(with_cell(place, text) for place in (8, 11) for text in integers),
         *(with_cell(0, text) for text in ("", " ", " noon ", '"', '""', 'a"b\\', "#", "null")),
         *(with_cell(1, text) for text in ("6.5625", "-6.5625", "-0.0001", "12345678.9", "5")),
@@ -202,7 +204,7 @@ def _odd_files(header: str, lines: list[str], separator: str) -> list[str]:
 
 
 def _as_files(bodies: list[str]) -> list[dict]:
-    """The first two files tie in arrival, the third comes earlier, the fourth from another meter."""
+    """The first two tie in arrival, the third comes earlier, the fourth from another meter."""
     return [
         {
             "file_id": number,

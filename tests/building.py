@@ -15,14 +15,15 @@ from meterworks.schema import CALENDAR, FEATURES, MEASURES, POWER, RAW_CELLS
 START = datetime(2025, 1, 6)
 
 _ID, _TIME = pa.int64(), pa.timestamp("us")
+_IDS = {"reading_id": _ID, "meter_id": _ID}
 _VALUES = dict.fromkeys(MEASURES, pa.float64()) | dict.fromkeys(CALENDAR, pa.int32())
 _FILES = {"file_id": _ID, "meter_id": _ID, "arrived_at": _TIME, "body": pa.string()}
 _NUMBERS = ("threshold", "intercept", *(f"w_{name}" for name in FEATURES))
 SCHEMAS = {
     "raw_readings": {"meter_id": _ID} | dict.fromkeys(RAW_CELLS, pa.string()),
     "raw_exports": _FILES,
-    "model_ready": {"reading_id": _ID, "meter_id": _ID, "ts": _TIME} | _VALUES,
-    "live_readings": {"reading_id": _ID, "meter_id": _ID, "arrived_at": _TIME, "ts": _TIME} | _VALUES,
+    "model_ready": _IDS | {"ts": _TIME} | _VALUES,
+    "live_readings": _IDS | {"arrived_at": _TIME, "ts": _TIME} | _VALUES,
     "incoming_files": _FILES,
     "scoring_versions": {"version_id": _ID, "saved_at": _TIME}
     | dict.fromkeys(_NUMBERS, pa.float64()),

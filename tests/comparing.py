@@ -29,7 +29,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns of the same types, and the same rows in any order."""
 
     def layout(table: pa.Table) -> list[tuple]:
-        return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+        kinds = (getattr(kind, "value_type", kind) for kind in table.schema.types)
+        return list(zip(table.column_names, kinds, strict=True))
 
     assert layout(actual) == layout(expected), f"{layout(actual)} != {layout(expected)}"
     assert_same_rows(actual.to_pandas(), expected.to_pandas())
@@ -56,7 +57,7 @@ def _in_order(frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.astype(times).reset_index(drop=True)
     fractional = frame.select_dtypes("floating")
     exact = frame.drop(columns=fractional.columns)
-    exact = exact.assign(**{name: exact[name].map(_sortable) for name in exact.select_dtypes(object)})
+    exact = exact.assign(**exact.select_dtypes(object).map(_sortable))
     keys = pd.concat([exact, fractional.round(6)], axis=1)
     return frame.loc[keys.sort_values(list(keys.columns)).index].reset_index(drop=True)
 

@@ -101,7 +101,8 @@ def test_detection_stores_its_record_and_reports_the_highest(spark, tmp_path):
     assert (report["total_rows"], report["anomalies"], report["anomaly_pct"]) == (100, 1, 1.0)
     assert [row["reading_id"] for row in report["highest"]] == [98]
     (record,) = Path(threshold_path(f"{tmp_path}/out")).glob("*.json")
-    assert json.loads(record.read_text()) == {name: report[name] for name in ThresholdRecord._fields}
+    stored = json.loads(record.read_text())
+    assert stored == {name: report[name] for name in ThresholdRecord._fields}
 
 
 def test_threshold_records_lose_no_precision_and_may_be_written_by_hand(spark, tmp_path):

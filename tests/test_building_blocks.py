@@ -106,7 +106,7 @@ def test_threshold_of_few_or_equal_values(spark, values, expected):
 
 def test_merged_summaries_keep_their_precision_far_from_zero(spark):
     values = [1e8 + (number * 7 % 13) / 4 for number in range(200)]
-    rows = small_table(spark, "part int, x double", [(math.isqrt(n), x) for n, x in enumerate(values)])
+    rows = small_table(spark, "part int, x double", zip(map(math.isqrt, range(200)), values))
     parts = rows.groupBy("part").agg(moments.summarize(F.col("x")).alias("summary"))
     (deviation,) = parts.agg(moments.std(moments.merge(F.col("summary")))).first()
     assert deviation == pytest.approx(statistics.stdev(values), rel=1e-6)
@@ -167,8 +167,8 @@ def test_rows_are_numbered_in_order_when_most_of_them_tie_at_first(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_the_plain_one(spark, how):
-    rows = spark.range(600).select("id", F.when(F.col("id") > 3, F.least("id", F.lit(50))).alias("key"))
-    per_key = spark.range(10, 70).select(F.col("id").alias("key"), (F.col("id") * 2).alias("figure"))
+    rows = spark.range(600).selectExpr("id", "CASE WHEN id > 3 THEN least(id, 50) END AS key")
+    per_key = spark.range(10, 70).selectExpr("id AS key", "id * 2 AS figure")
     with default_settings(spark, {BROADCAST_SETTING: "0"}):
         salted = attach(rows, per_key, ["key"], how)
     assert salted.orderBy("id").collect() == rows.join(per_key, "key", how).orderBy("id").collect()

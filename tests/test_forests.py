@@ -13,7 +13,8 @@ from tests.comparing import assert_same_rows
 def test_holdout_accuracy_is_near_the_linear_models(answer):
     train, test = holdout(answer.source("model_ready"))
     result = answer.frame
-    assert_same_rows(result[["reading_id", "label"]], test[["reading_id"]].assign(label=test[POWER]))
+    labels = test[["reading_id"]].assign(label=test[POWER])
+    assert_same_rows(result[["reading_id", "label"]], labels)
     assert result["prediction"].between(train[POWER].min(), train[POWER].max()).all()
     linear_r2 = accuracy(test[POWER], fit(train)(test))["r2"]
     assert accuracy(result["label"], result["prediction"])["r2"] >= linear_r2 - 0.2

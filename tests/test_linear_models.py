@@ -178,9 +178,10 @@ def collinear_rows() -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("rows", [collinear_rows(), [reading(1, 2.5)]], ids=["collinear", "one row"])
+@pytest.mark.parametrize("rows", [collinear_rows(), [reading(1, 2.5)]], ids=["collinear", "single"])
 def test_both_solvers_handle_singular_systems(spark, rows):
-    readings, plain = table(spark, "model_ready", rows), arrow_table("model_ready", rows).to_pandas()
+    readings = table(spark, "model_ready", rows)
+    plain = arrow_table("model_ready", rows).to_pandas()
     expected = plain[["reading_id"]].assign(prediction=fit(plain)(plain))
     by_ml = LinearModel.from_ml(fit_linear_ml(readings))
     for model in (by_ml, fit_linear(readings)):

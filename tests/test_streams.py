@@ -28,7 +28,9 @@ def feed(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path / "feed")
 
 
-def test_a_failing_output_fails_the_query_and_a_restart_repairs_it(spark, tmp_path, feed, monkeypatch):
+def test_a_failing_output_fails_the_query_and_a_restart_repairs_it(
+    spark, tmp_path, feed, monkeypatch
+):
     job, append = AlertRouting(spark, f"{tmp_path}/job"), AppendedTable.append
 
     def failing(output, load, rows):
@@ -42,7 +44,8 @@ def test_a_failing_output_fails_the_query_and_a_restart_repairs_it(spark, tmp_pa
         feed.run(job.start, PLAIN_VERSION)
     feed.run(job.start, PLAIN_VERSION)
     alert = (2, "ALERT: anomaly detected (real=6.550)")
-    assert sorted(job.predictions.read().select("reading_id", "status").collect()) == [(1, "OK"), alert]
+    predictions = job.predictions.read().select("reading_id", "status")
+    assert sorted(predictions.collect()) == [(1, "OK"), alert]
     assert job.alerts.read().select("reading_id", "status").collect() == [alert]
 
 
@@ -52,7 +55,8 @@ def test_lateness_is_decided_by_a_readings_own_times(spark, tmp_path, feed):
     feed.run(job.start, max_disorder="1 hour")
     feed.land(reading(2, arrived_at=at(hours=24)), reading(3, arrived_at=at(hours=24, seconds=1)))
     feed.run(job.start, max_disorder="1 hour")
-    assert sorted(job.read().select("hour_start", "readings").collect()) == [(at(), 1), (at(days=900), 1)]
+    hours = job.read().select("hour_start", "readings")
+    assert sorted(hours.collect()) == [(at(), 1), (at(days=900), 1)]
     assert job.late.read().select("reading_id").collect() == [(3,)]
 
 
@@ -140,8 +144,9 @@ def test_scoring_goes_on_while_a_drifted_forest_is_replaced(spark, tmp_path, fee
         query.stop()
     scored = job.predictions.read().toPandas()
     assert scored["forest_no"].value_counts().to_dict() == {1: 480, 2: 100}
-    error = (scored["global_active_power"] - scored["prediction"]).abs().groupby(scored["forest_no"])
-    assert error.mean()[2] < error.mean()[1] / 2
+    error = (scored["global_active_power"] - scored["prediction"]).abs()
+    by_forest = error.groupby(scored["forest_no"]).mean()
+    assert by_forest[2] < by_forest[1] / 2
 
     restarted = forest_retraining.SelfRetrainingScoring(history, f"{tmp_path}/job")
     feed.land(reading(4000))
@@ -156,7 +161,8 @@ def test_the_file_stream_reads_each_file_once_and_previews_alerts(spark, tmp_pat
 
     def run():
         paths = (str(folder), versions, str(output), f"{tmp_path}/checkpoint")
-        return sorted(row["ts_text"] for row in score_files(spark, *paths, preview_alerts_only=True).collect())
+        predictions = score_files(spark, *paths, preview_alerts_only=True)
+        return sorted(row["ts_text"] for row in predictions.collect())
 
     assert run() == []
     # The lines are made up, and the second has a corrupted voltage.
@@ -169,3 +175,5 @@ def test_the_file_stream_reads_each_file_once_and_previews_alerts(spark, tmp_pat
         "ts_text,real,pred,error,anom_thr,anom_err,status"
     }
     assert "surge" in caplog.text and "calm" not in caplog.text
+    with pytest.raises(ValueError, match="another checkpoint"):
+        score_files(spark, str(folder), versions, str(output), f"{tmp_path}/new-checkpoint")
