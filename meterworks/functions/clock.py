@@ -14,7 +14,7 @@ from meterworks.functions.numeric import flag
 # Days of the week count from 1 for Sunday to 7 for Saturday.
 WEEKEND_DAYS = (1, 7)
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def calendar_features(ts: str = "ts") -> dict[str, Column]:
@@ -55,9 +55,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def as_instant(ts: Column) -> Column:
     """A wall-clock time read as UTC, for watermarks, which accept only instants."""
-    return F.timestamp_seconds(seconds_between(wall_clock(_EPOCH), ts))
+    return F.timestamp_seconds(seconds_between(wall_clock(EPOCH), ts))
 
 
 def as_wall_clock(instant: Column) -> Column:
     """The inverse of ``as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(_EPOCH))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(EPOCH))

@@ -1,5 +1,6 @@
 """Strict tests and parsers for cells of text. No content makes any of them raise."""
 
+import math
 import string
 
 from pyspark.sql import Column
@@ -32,8 +33,8 @@ def is_decimal(text: Column, padding: str = WHITE_SPACE) -> Column:
 
 def parse_decimal(text: Column, padding: str = WHITE_SPACE) -> Column:
     """The number in a text that ``is_decimal``, else null."""
-    number = _number(text, padding)
-    return F.when(is_finite(number), number)
+    # The alphabet cannot spell NaN. Unlike ``when``, ``nullif`` evaluates its input only once.
+    return F.nullif(F.nullif(_number(text, padding), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def is_integer(text: Column) -> Column:
@@ -41,18 +42,13 @@ def is_integer(text: Column) -> Column:
     return matches(text, r" *+[+-]?\d++ *+") & text.try_cast("int").isNotNull()
 
 
-def is_date(text: Column) -> Column:
-    """Whether the text is a date that exists, written d/M/yyyy without padding."""
-    return matches(text, DATE) & _year_first(text).try_cast("date").isNotNull()
-
-
-def is_time(text: Column) -> Column:
-    """Whether the text is a time of day, written H:mm:ss without padding."""
-    return matches(text, TIME)
+def to_date(text: Column) -> Column:
+    """The date in a text that matches ``DATE``; null if there is no such day."""
+    return _year_first(text).try_cast("date")
 
 
 def join_timestamp(date_text: Column, time_text: Column) -> Column:
-    """The wall-clock time of a valid date and time cell, whatever the session's time zone."""
+    """The wall-clock time in texts that match ``DATE`` and ``TIME``, in any session time zone."""
     return F.concat(_year_first(date_text), F.lit(" "), time_text).try_cast("timestamp_ntz")
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.statistics import accuracy, mae, rmse
 from meterworks.models.linear import own_prediction
-from meterworks.models.versions import Version, usable_versions
+from meterworks.models.versions import Version, score_with, usable_versions
 from meterworks.operators.readings import complete, delivered_once
-from meterworks.operators.scoring import score, score_with
+from meterworks.operators.scoring import score
 from meterworks.schema import MODEL_COLUMNS, POWER
 from meterworks.sources.tables import small_table
 

@@ -9,9 +9,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.defaults import ERROR_LIMIT_KW
 from meterworks.functions.clock import wall_clock
 from meterworks.functions.numeric import all_finite, double_sql
 from meterworks.models.linear import WEIGHT_COLUMNS, LinearModel
+from meterworks.operators.scoring import score
 from meterworks.sources.tables import small_table
 
 _NUMBERS = ("threshold", "intercept", *WEIGHT_COLUMNS)
@@ -84,5 +86,17 @@ def versions_in_force(versions: DataFrame, start: datetime, end: datetime) -> li
     return [Version.from_row(row) for row in (*released.collect(), *opening)]
 
 
+def score_with(
+    readings: DataFrame, version: Version | None, error_limit: float = ERROR_LIMIT_KW
+) -> DataFrame:
+    """Score with a released version and add its ``version_id``. Without one, no row is scored."""
+    if version is None:
+        scored, version_id = score(readings.limit(0), F.lit(0.0), None), None
+    else:
+        scored = score(readings, version.model.prediction(), version.threshold, error_limit)
+        version_id = version.version_id
+    return scored.withColumn("version_id", F.lit(version_id).cast("bigint"))
+
+
 def _usable(versions: DataFrame) -> DataFrame:
     return versions.where(all_finite(_NUMBERS))

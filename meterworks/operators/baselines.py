@@ -9,12 +9,12 @@ from meterworks.defaults import SIGMAS
 from meterworks.functions import moments
 from meterworks.functions.clock import calendar_features, duration
 from meterworks.functions.numeric import finite_or_null, flag, percentage
-from meterworks.models.threshold import exceeds
 from meterworks.operators.distributions import medians
 from meterworks.operators.filters import filter_computed
 from meterworks.operators.joins import attach
 from meterworks.operators.readings import delivered_once, timed, with_power
 from meterworks.operators.segments import Segments, earlier, later
+from meterworks.operators.thresholds import exceeds
 from meterworks.schema import POWER
 from meterworks.sources.scratch import materialize
 

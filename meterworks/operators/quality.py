@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 from meterworks.defaults import PEAK_CAP_KW
 from meterworks.functions import parsing
 from meterworks.functions.clock import calendar_features, duration
-from meterworks.functions.numeric import double, percentage
+from meterworks.functions.numeric import double, finite_or_null, percentage
 from meterworks.functions.statistics import varies
-from meterworks.operators.cleaning import is_valid_cell
+from meterworks.operators.cleaning import judge_cells
 from meterworks.operators.filters import filter_computed
-from meterworks.operators.joins import attach
 from meterworks.operators.readings import corrected, delivered_once
 from meterworks.schema import MEASURES, POWER, RAW_CELLS
-from meterworks.sources.raw_text import HEADER, SEPARATOR
-from meterworks.sources.scratch import materialize
 
 MIN_STUCK_READINGS = 30
 
@@ -40,7 +37,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that cleaning drops, unchanged, with their first ``bad_column`` and a ``reason``."""
     cell = F.get(F.array(*RAW_CELLS), "valid_cells")
     is_missing = parsing.is_blank(cell) | parsing.is_missing_marker(cell)
-    judged = raw.withColumn("valid_cells", _leading_valid_cells())
+    judged = judge_cells(raw).select(*raw.columns, _leading_valid_cells().alias("valid_cells"))
     return filter_computed(judged, F.col("valid_cells") < len(RAW_CELLS)).select(
         *raw.columns,
         F.get(F.lit(list(RAW_CELLS)), "valid_cells").alias("bad_column"),
@@ -51,20 +48,17 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def column_quality(raw: DataFrame) -> DataFrame:
     """Per raw column, how many cells are valid, absent, marked missing or malformed."""
 
-    def number(name: str) -> Column:
-        return parsing.parse_decimal(F.col(name)) if name in MEASURES else double(None)
-
     def verdict(name: str) -> Column:
-        is_valid = F.isnotnull(f"{name}_value") if name in MEASURES else is_valid_cell(name)
         return (
-            F.when(is_valid, _VALID)
+            F.when(F.col(f"{name}_valid"), _VALID)
             .when(parsing.is_blank(F.col(name)), _ABSENT)
             .when(parsing.is_missing_marker(F.col(name)), _MARKER)
             .otherwise(_MALFORMED)
         )
 
     def profile(name: str) -> Column:
-        value, found = F.col(f"{name}_value"), F.col(f"{name}_verdict")
+        found = F.col(f"{name}_verdict")
+        value = finite_or_null(f"{name}_number") if name in MEASURES else double(None)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(found == _VALID).alias("valid_cells"),
@@ -76,7 +70,7 @@ def column_quality(raw: DataFrame) -> DataFrame:
         )
 
     return (
-        raw.withColumns({f"{name}_value": number(name) for name in RAW_CELLS})
+        judge_cells(raw)
         .withColumns({f"{name}_verdict": verdict(name) for name in RAW_CELLS})
         .agg(F.array(*map(profile, RAW_CELLS)).alias("profiles"))
         .select(F.inline("profiles"))
@@ -91,7 +85,8 @@ def stage_counts(raw: DataFrame, cap_kw: float = PEAK_CAP_KW) -> DataFrame:
 
     is_clean = is_valid_through(RAW_CELLS[-1])
     return (
-        raw.withColumn("valid_cells", _leading_valid_cells())
+        judge_cells(raw)
+        .withColumn("valid_cells", _leading_valid_cells())
         .groupBy("meter_id")
         .agg(
             F.count("*").alias("raw_rows"),
@@ -104,45 +99,6 @@ def stage_counts(raw: DataFrame, cap_kw: float = PEAK_CAP_KW) -> DataFrame:
     )
 
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """Per uploaded file: its lines, its ragged lines, the columns it lacks and what it repeats.
-
-    Bodies are judged where they are read. Only their SHA-256 is shuffled to find the copies.
-    """
-    names = parsing.header_names(F.coalesce(F.get("lines", 0), F.lit("")), SEPARATOR)
-    ragged = F.filter("lines", lambda line: F.size(F.split(line, SEPARATOR)) != F.size("names"))
-    lacking = F.array_except(F.lit([name.lower() for name in HEADER]), "names")
-    audited = materialize(
-        files.withColumn("lines", parsing.lines_of(F.col("body")))
-        .withColumn("names", names)
-        .select(
-            "file_id",
-            "meter_id",
-            "arrived_at",
-            F.sha2("body", 256).alias("digest"),
-            F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint").alias("data_lines"),
-            F.size(ragged).cast("bigint").alias("ragged_lines"),
-            F.size(lacking).alias("missing_columns"),
-        )
-    )
-    originals = (
-        audited.groupBy("meter_id", "digest")
-        .agg(
-            F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("original_id"),
-            F.count("*").alias("uploads"),
-        )
-        .where(F.col("uploads") > 1)
-    )
-    return attach(audited, materialize(originals), ["meter_id", "digest"], "left").select(
-        "file_id",
-        "meter_id",
-        "data_lines",
-        "ragged_lines",
-        "missing_columns",
-        F.nullif("original_id", "file_id").alias("copy_of"),
-    )
-
-
 def audit_calendar(readings: DataFrame) -> DataFrame:
     """Per meter, how often the stored calendar columns disagree with the timestamp."""
     has_time, derived = F.col("ts").isNotNull(), calendar_features()
@@ -198,5 +154,5 @@ def lateness_profile(feed: DataFrame, allowances: Sequence[int] = ALLOWANCES) ->
 
 def _leading_valid_cells() -> Column:
     """How many cells of a raw row come before its first invalid one."""
-    faults = (F.when(~is_valid_cell(name), position) for position, name in enumerate(RAW_CELLS))
+    faults = (F.when(~F.col(f"{name}_valid"), position) for position, name in enumerate(RAW_CELLS))
     return F.coalesce(*faults, F.lit(len(RAW_CELLS)))

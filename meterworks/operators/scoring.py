@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from meterworks.defaults import ERROR_LIMIT_KW
 from meterworks.functions.numeric import finite_or_null, flag
-from meterworks.models.threshold import exceeds
-from meterworks.models.versions import Version
+from meterworks.operators.thresholds import exceeds
 from meterworks.schema import POWER
 
 # How a scored reading is presented: the decimals kept, and the two texts of its status.
@@ -43,18 +42,6 @@ def score(
     )
 
 
-def score_with(
-    readings: DataFrame, version: Version | None, error_limit: float = ERROR_LIMIT_KW
-) -> DataFrame:
-    """Score with a released version and add its ``version_id``. Without one, no row is scored."""
-    if version is None:
-        scored, version_id = score(readings.limit(0), F.lit(0.0), None), None
-    else:
-        scored = score(readings, version.model.prediction(), version.threshold, error_limit)
-        version_id = version.version_id
-    return scored.withColumn("version_id", F.lit(version_id).cast("bigint"))
-
-
 def is_scored() -> Column:
     """Whether a row had all that a prediction needs."""
     return F.col("prediction").isNotNull()

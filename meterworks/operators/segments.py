@@ -27,6 +27,8 @@ MIN_SEGMENT_ROWS = 20_000
 
 # Cuts are chosen from so many rows per segment, which sizes the segments to within about a tenth.
 _SAMPLE_ROWS = 200
+_MAX_SAMPLE_ROWS = 1_000_000
+
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # An aggregate that also accepts its own results as input. Its second argument binds each
@@ -83,9 +85,8 @@ class Segments:
         segments = min(shuffle_partitions(spark), math.ceil(size / min_rows))
         if segments < 2:
             return cls(keys, order)
-        sample = rows.select(F.struct(*keys, *order).alias("position")).sample(
-            fraction=min(segments * _SAMPLE_ROWS / size, 1.0), seed=0
-        )
+        fraction = min(segments * _SAMPLE_ROWS, _MAX_SAMPLE_ROWS, size) / size
+        sample = rows.select(F.struct(*keys, *order).alias("position")).sample(fraction, seed=0)
 
         def cut(number: Column) -> Column:
             index = (number / segments * F.size("sorted")).cast("int")

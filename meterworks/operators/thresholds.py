@@ -4,15 +4,14 @@ The rule is one-sided and strict. Low outliers, missing power and power equal to
 are never anomalies. The threshold enters each plan as a literal, which Parquet can skip by.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.defaults import SIGMAS, TOP_ANOMALIES
 from meterworks.functions import moments
-from meterworks.functions.numeric import double, finite_or_null, flag, percentage
-from meterworks.models.threshold import exceeds, fit_threshold
+from meterworks.functions.numeric import all_finite, double, finite_or_null, flag, percentage
 from meterworks.operators.readings import timed, with_power
 from meterworks.schema import POWER
 from meterworks.sources.scratch import materialize
@@ -27,6 +26,12 @@ _CLIPPING_SCHEMA = (
 _SKETCH_BITS = 14
 
 
+def exceeds(threshold: Column | float | None) -> Column:
+    """Whether power is present and strictly above a threshold; false if that is undefined."""
+    level = threshold if isinstance(threshold, Column) else double(threshold)
+    return all_finite([POWER]) & level.isNotNull() & (F.col(POWER) > level)
+
+
 def flag_anomalies(readings: DataFrame, threshold: float | None) -> DataFrame:
     """Every reading with its power, null where missing, and ``is_anomaly``."""
     return readings.select(
@@ -59,10 +64,8 @@ def highest_anomalies(
     return highest.select(F.row_number().over(Window.orderBy(*order)).alias("anomaly_no"), "*")
 
 
-def sensitivity(readings: DataFrame, choices: Sequence[int] = range(1, 7)) -> DataFrame:
-    """The threshold and the alert volume that each number of deviations would give."""
-    fitted = fit_threshold(readings)
-    levels = {sigmas: fitted.at(sigmas) for sigmas in choices}
+def sensitivity(readings: DataFrame, levels: Mapping[int, float | None]) -> DataFrame:
+    """The alert volume at each of some thresholds, given by their number of deviations."""
     per_meter = readings.groupBy("meter_id").agg(
         F.count("*").alias("total_rows"),
         *(F.count_if(exceeds(level)).alias(f"above_{sigmas}") for sigmas, level in levels.items()),

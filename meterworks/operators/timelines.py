@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.clock import duration, seconds_between
 from meterworks.functions.numeric import flag
-from meterworks.models.threshold import exceeds
 from meterworks.operators.joins import attach
 from meterworks.operators.readings import corrected, timed
 from meterworks.operators.segments import Segments, earlier, greatest
+from meterworks.operators.thresholds import exceeds
 from meterworks.schema import POWER, VOLTAGE
 from meterworks.sources.scratch import materialize
 

@@ -2,8 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from meterworks.models.versions import current_version
-from meterworks.operators.scoring import score_with
+from meterworks.models.versions import current_version, score_with
 from meterworks.plans.result import JobResult, finish
 from meterworks.sources.tables import write_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterworks.functions.clock import month_start
 from meterworks.functions.numeric import all_finite
 from meterworks.plans.result import JobResult, finish
-from meterworks.schema import FEED_SCHEMA, MEASURE_FIELDS, MEASURES
+from meterworks.schema import FEED_SCHEMA, MEASURES, MEASURE_FIELDS
 from meterworks.sources.incremental import AppendedTable, MergedTable
 
 _SCHEMA = (

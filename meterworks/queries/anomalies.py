@@ -96,7 +96,9 @@ def approx_alerting_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the alert volume for one to six standard deviations, to help choose a threshold."""
-    return thresholds.sensitivity(load_table(spark, data_dir, "model_ready"))
+    history = load_table(spark, data_dir, "model_ready")
+    fitted = fit_threshold(history)
+    return thresholds.sensitivity(history, {sigmas: fitted.at(sigmas) for sigmas in range(1, 7)})
 
 
 SENSITIVITY_SQL = f"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators import quality
 from meterworks.operators.distributions import drift
+from meterworks.operators.exports import audit_files
 from meterworks.operators.timelines import find_gaps
 from meterworks.queries import shared_sql as sql
 from meterworks.schema import MEASURES, RAW_CELLS
@@ -74,7 +75,7 @@ FROM marked GROUP BY meter_id
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each uploaded export for missing columns, ragged lines and being sent twice."""
-    return quality.audit_files(load_table(spark, data_dir, "raw_exports"))
+    return audit_files(load_table(spark, data_dir, "raw_exports"))
 
 
 FILE_AUDIT_SQL = f"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterworks.models import monitoring
 from meterworks.models.versions import current_version
-from meterworks.operators import monitoring
 from meterworks.plans.backfill import backfill_scores
 from meterworks.plans.promote import retrain
 from meterworks.queries import shared_sql as sql

@@ -27,9 +27,8 @@ def build_session(
     chosen = _SETTINGS | dict(settings or {})
     builder = SparkSession.builder.appName("meterworks").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark):
-        for key, value in _unset(spark, _single_machine_settings(spark)).items():
-            spark.conf.set(key, value)
+    for key, value in _unset(spark, single_machine_settings(spark)).items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -38,9 +37,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits one machine better than Spark's defaults do; nothing on a cluster."""
+    if not is_local(spark):
+        return {}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's width of a shuffle, for steps that must not be coalesced by data size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = "spark.sql.shuffle.partitions"
+    return int(_unset(spark, single_machine_settings(spark)).get(key) or spark.conf.get(key))
 
 
 @contextmanager
@@ -78,12 +90,3 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-
-
-def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
-    cores = str(spark.sparkContext.defaultParallelism)
-    return {
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.files.openCostInBytes": "256k",
-    }

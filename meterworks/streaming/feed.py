@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterworks.functions.clock import as_instant, wall_clock
+from meterworks.functions.clock import EPOCH, as_instant, wall_clock
 from meterworks.schema import FEED_SCHEMA
 from meterworks.sources.files import SharedPath
 from meterworks.streaming.runner import file_stream
@@ -84,5 +84,8 @@ def replay(
     loads: int = REPLAY_LOADS,
 ) -> None:
     """Run a streaming job over a stored feed, resuming it from its checkpoint after each load."""
+    # A watermark starts at the epoch, and would drop what an unset clock dated then or earlier.
+    unset = readings.where(F.col("arrived_at") < wall_clock(EPOCH.replace(day=2))).count()
+    max_disorder = None if unset else _REPLAY_DISORDER
     for _ in deliver(readings, folder, loads):
-        start(read_feed(readings.sparkSession, folder, _REPLAY_DISORDER)).awaitTermination()
+        start(read_feed(readings.sparkSession, folder, max_disorder)).awaitTermination()

@@ -10,15 +10,9 @@ from meterworks.functions.clock import wall_clock
 from meterworks.functions.numeric import all_finite
 from meterworks.models.forest import with_forest_prediction
 from meterworks.models.linear import own_prediction
-from meterworks.models.versions import Version, versions_in_force
+from meterworks.models.versions import Version, score_with, versions_in_force
 from meterworks.operators.readings import complete, incomplete
-from meterworks.operators.scoring import (
-    DISPLAY_FIELDS,
-    STATUS_OK,
-    score,
-    score_with,
-    with_display_columns,
-)
+from meterworks.operators.scoring import DISPLAY_FIELDS, STATUS_OK, score, with_display_columns
 from meterworks.schema import FEATURES, FEED_SCHEMA, POWER
 from meterworks.sources.files import SharedPath
 from meterworks.sources.incremental import AppendedTable

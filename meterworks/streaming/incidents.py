@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.functions.clock import duration, month_start
-from meterworks.models.versions import Version
-from meterworks.operators.scoring import is_alert, score_with
+from meterworks.models.versions import Version, score_with
+from meterworks.operators.scoring import is_alert
 from meterworks.operators.timelines import INCIDENT_PAUSE, alerts_as_incidents, join_incidents
 from meterworks.schema import POWER
 from meterworks.sources.incremental import MergedTable
@@ -62,10 +62,25 @@ class Incidents:
         return self._incidents.read().drop("month")
 
     def _months_in_reach(self, alerts: DataFrame, max_pause: timedelta) -> list[str]:
-        """The months near an alert, and those in which an incident starts that lasts into one."""
-        ts, pause, monthly = F.col("ts"), duration(max_pause), F.expr("INTERVAL 1 MONTH")
-        around = F.sequence(month_start(ts - pause), month_start(ts + pause), monthly)
-        near = {row[0] for row in alerts.select(F.explode(around)).distinct().collect()}
-        spans = self._incidents.read().groupBy("month").agg(month_start(F.max("end_ts"))).collect()
-        lasting = {first for first, last in spans if any(first <= month <= last for month in near)}
-        return sorted(month.isoformat() for month in near | lasting)
+        """The months of the alerts, and those with an incident that an alert may join."""
+        ts, pause = F.col("ts"), duration(max_pause)
+        reached = _spans(alerts, month_start(ts), ts - pause, ts + pause)
+        stored = _spans(self._incidents.read(), *map(F.col, ("month", "start_ts", "end_ts")))
+        touched = (
+            span
+            for span in stored
+            if any(span.first <= near.last and near.first <= span.last for near in reached)
+        )
+        return sorted({span.month for span in (*reached, *touched)})
+
+
+def _spans(rows: DataFrame, month: Column, start: Column, end: Column) -> list[Row]:
+    """One row per calendar month, with the numbers of the first and last day its rows cover."""
+    return (
+        rows.groupBy(month.cast("string").alias("month"))
+        .agg(
+            F.unix_date(F.min(start).cast("date")).alias("first"),
+            F.unix_date(F.max(end).cast("date")).alias("last"),
+        )
+        .collect()
+    )

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.functions.clock import as_wall_clock
 from meterworks.functions.statistics import rmse
-from meterworks.models.versions import Version
-from meterworks.operators.scoring import is_alert, is_scored, score_with
+from meterworks.models.versions import Version, score_with
+from meterworks.operators.scoring import is_alert, is_scored
 from meterworks.sources.incremental import MergedTable
 from meterworks.streaming.feed import ARRIVAL
 from meterworks.streaming.runner import computed_once, for_each_batch

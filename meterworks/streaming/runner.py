@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from meterworks.session import cached, default_settings
+from meterworks.session import cached, default_settings, single_machine_settings
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.scratch import temporary_steps
 
@@ -47,7 +47,8 @@ def for_each_batch(
         with temporary_steps():
             write(batch, batch_id)
 
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with default_settings(spark, _STATE_SETTINGS | single_machine_settings(spark)):
         writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
         return start_query(writer, checkpoint, interval)
 

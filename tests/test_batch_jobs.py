@@ -16,8 +16,9 @@ from meterworks.plans.preprocess import preprocess
 from meterworks.plans.promote import retrain
 from meterworks.schema import MODEL_COLUMNS, POWER, SUPPLY_MEASURES
 from meterworks.session import default_settings
-from meterworks.sources.raw_text import HEADER, WHOLE_FILE_SETTING
+from meterworks.sources.raw_text import HEADER
 from meterworks.sources.tables import load_table, table_path, write_table
+from meterworks.sources.text_files import WHOLE_FILE_SETTING
 from tests.building import at, reading, store, table, version
 
 # A made-up export of one household: three good lines, an outage and a date that does not exist.

@@ -36,6 +36,10 @@ def test_cleaning_matches_each_row_once_and_converts_each_cell_once(plan):
     assert re.findall(r"try_cast\((\w+)#", text) == list(MEASURES)
 
 
+def test_profiling_converts_each_cell_once(plan):
+    assert re.findall(r"try_cast\((\w+)#", plan(audits.raw_column_quality)) == list(MEASURES)
+
+
 def test_peaks_are_limited_before_the_shuffle_by_meter(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(consumption.meter_top_peaks))
 
