@@ -117,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     command("train", train_models, "table_path", "linear_path", "forest_path")
     exporting = command("export-batches", export_batches, "table_path", "archive")
     exporting.add_argument("--max-batches", type=int, help="export only the first so many")
+    exporting.add_argument("--paced", action="store_true", help="date files for an orderly replay")
     for added in (exporting, command("run-all", raw_to_alerts, "raw_path", "output")):
         added.add_argument("--batch-rows", type=int, help="rows per batch file")
 

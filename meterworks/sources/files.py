@@ -23,6 +23,10 @@ class SharedPath:
         """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
+    def set_modified(self, milliseconds: int) -> None:
+        """Set the file's modification time, counted from the epoch."""
+        self._system.setTimes(self._path, milliseconds, -1)
+
     def remove(self) -> None:
         """Remove the file or folder, if it exists."""
         self._system.delete(self._path, True)

@@ -129,6 +129,13 @@ def test_export_writes_one_file_per_batch_and_replaces_the_archive(spark, tmp_pa
     assert (first.count(), report) == (6, {"rows": 6, "batches": 3})
 
 
+def test_a_paced_export_dates_its_files_in_order(spark, tmp_path):
+    history = table_path(store(tmp_path, model_ready=map(reading, range(12))), "model_ready")
+    export_batches(spark, history, f"{tmp_path}/archive", 1, paced=True)
+    files = sorted(tmp_path.glob("archive/*/*.csv"), key=lambda file: file.stat().st_mtime)
+    assert [file.parent.name for file in files] == [f"batch_no={n}" for n in range(1, 13)]
+
+
 def test_a_second_backfill_replaces_the_first(spark, sample_dir, tmp_path):
     paths = [table_path(sample_dir, name) for name in ("model_ready", "scoring_versions")]
     for _ in range(2):
