@@ -60,7 +60,7 @@ def robust_thresholds(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     meter, power = ["meter_id"], F.col(POWER)
     counts = materialize(with_power(readings).groupBy("meter_id", POWER).count())
     centres = medians(counts, meter, POWER).withColumnRenamed("median", "median_power")
-    centred = attach(counts, materialize(centres), meter)
+    centred = materialize(attach(counts, materialize(centres), meter))
     distances = centred.withColumn("distance", F.abs(power - F.col("median_power")))
     spreads = medians(distances, meter, "distance", POWER).withColumnRenamed("median", "mad")
     return (
@@ -143,9 +143,10 @@ def above_running_baseline(
 
     ``known`` summarizes, in ``power``, what each meter delivered before the first of the readings.
     """
+    needed = known.join(readings.select("meter_id").distinct(), "meter_id", "left_semi")
     # A meter's known summary has no arrival time, so it sorts before the meter's readings.
     rows = readings.withColumn("power", moments.repeated(F.col(POWER))).unionByName(
-        known.select("meter_id", "power"), allowMissingColumns=True
+        needed.select("meter_id", "power"), allowMissingColumns=True
     )
     judged = Segments.of(readings, ["meter_id"], ["arrived_at", "reading_id"]).with_running(
         rows, baseline=earlier(moments.merge, F.col("power"))

@@ -12,7 +12,9 @@ from meterworks.sources.scratch import materialize
 BROADCAST_SETTING = "spark.meterworks.broadcastRows"
 BROADCAST_ROWS = 500_000
 
-_SAMPLE_ROWS_PER_TASK = 200
+# Hot keys are cut into pieces well below a task's share, as several may hash to the same task.
+_PIECES_PER_TASK = 16
+_SAMPLE_ROWS_PER_PIECE = 20
 
 
 def attach(
@@ -40,13 +42,14 @@ def attach(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], key_count: int) -> DataFrame:
-    """The keys with more than one task's share of a sample: fewer than there are tasks.
+    """The keys with more than one piece's share of a sample: fewer than there are pieces.
 
     The counts are stored, so that both sides of the join see the same salts.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(keys).sample(min(tasks * _SAMPLE_ROWS_PER_TASK / key_count, 1.0), seed=0)
+    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
+    fraction = min(pieces * _SAMPLE_ROWS_PER_PIECE / key_count, 1.0)
+    sample = rows.select(keys).sample(fraction, seed=0)
     counts = materialize(sample.groupBy(keys).agg(F.count("*").alias("_rows")))
-    share = max((counts.agg(F.sum("_rows")).first()[0] or 0) / tasks, 1)
+    share = max((counts.agg(F.sum("_rows")).first()[0] or 0) / pieces, 1)
     salts = F.ceil(F.col("_rows") / share)
     return counts.where(salts > 1).select(*keys, salts.alias("_salts"))

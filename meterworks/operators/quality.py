@@ -93,7 +93,7 @@ def stage_counts(raw: DataFrame, cap_kw: float = PEAK_CAP_KW) -> DataFrame:
             F.count_if(is_valid_through("time_text")).alias("timed_rows"),
             F.count_if(is_valid_through(POWER)).alias("power_rows"),
             F.count_if(is_clean).alias("clean_rows"),
-            F.count_if(is_clean & (F.col(POWER).try_cast("double") <= cap_kw)).alias("capped_rows"),
+            F.count_if(is_clean & (F.col(f"{POWER}_number") <= cap_kw)).alias("capped_rows"),
         )
         .withColumn("clean_pct", percentage(F.col("clean_rows"), F.col("raw_rows")))
     )

@@ -23,11 +23,10 @@ def train_models(
     stay, and the figures are null.
     """
     train, test = holdout(spark.read.parquet(table_path))
-    train_rows, linear, forest = concurrently(
-        spark, train.count, lambda: fit_linear_ml(train), lambda: fit_forest(train)
-    )
-    by_linear, by_forest, saves = double(None), double(None), []
-    if train_rows:
+    linear, forest = concurrently(spark, lambda: fit_linear_ml(train), lambda: fit_forest(train))
+    train_rows, by_linear, by_forest, saves = 0, double(None), double(None), []
+    if linear:
+        train_rows = linear.summary.numInstances
         test = with_forest_prediction(test, forest)
         by_linear, by_forest = LinearModel.from_ml(linear).prediction(), F.col("prediction")
         saves = [

@@ -147,4 +147,5 @@ FROM range(1, 51) AS bins(n), span
 
 def _stored_average(spark: SparkSession, data_dir: str, per: str) -> DataFrame:
     averages = exploration.average_power(clean(load_table(spark, data_dir, "raw_readings")), per)
-    return write_table(averages, scratch_folder(spark, f"avg-by-{per}"))
+    stored = write_table(averages, scratch_folder(spark, f"avg-by-{per}"))
+    return stored.orderBy(stored.columns[0])

@@ -174,6 +174,15 @@ def test_salted_join_equals_the_plain_one(spark, how):
     assert salted.orderBy("id").collect() == rows.join(per_key, "key", how).orderBy("id").collect()
 
 
+def test_salted_join_spreads_a_hot_key_over_the_tasks(spark):
+    no_broadcast = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with default_settings(spark, no_broadcast):
+        joined = attach(crowded(spark, 90_000), spark.range(9).toDF("key"), ["key"])
+        tasks = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 90_000
+    assert max(tasks) < 90_000 / 4
+
+
 def test_scratch_space_lies_in_the_sessions_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
