@@ -11,29 +11,49 @@ from meterworks.sources.scratch import materialize
 # The most rows of a per-key table that are sent to every executor.
 BROADCAST_SETTING = "spark.meterworks.broadcastRows"
 BROADCAST_ROWS = 500_000
+_BYTES_PER_ROW = 64
 
 # Hot keys are cut into pieces well below a task's share, as several may hash to the same task.
 _PIECES_PER_TASK = 16
 _SAMPLE_ROWS_PER_PIECE = 20
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be broadcast. It is measured in narrow rows.
+
+    Each element of an array counts as a row more, and so does every stretch of a long string.
+    """
+    rows = F.lit(1)
+    for name, kind in table.dtypes:
+        if kind.startswith("array"):
+            rows += F.coalesce(F.array_size(name), F.lit(0))
+        elif kind in ("string", "binary"):
+            rows += F.coalesce(F.floor(F.octet_length(name) / _BYTES_PER_ROW), F.lit(0))
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
+    return (table.agg(F.sum(rows)).first()[0] or 0) <= limit
+
+
 def attach(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Inner or left join of rows to a stored table with one narrow row per key.
+    """Inner or left join of rows to a stored table with one or a few rows per key.
 
-    The table is counted. A small one is broadcast, so the rows are not shuffled at all. A large
+    The table is measured. A small one is broadcast, so the rows are not shuffled at all. A large
     one is joined by key and a salt, which spreads each hot key over as many tasks as it needs.
+    The salt is a hash of the columns ``salt_by``, by default of the whole row.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    keys, key_count = list(keys), per_key.count()
-    if key_count <= limit:
+    keys = list(keys)
+    if is_small(per_key):
         return rows.join(F.broadcast(per_key), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys, key_count))
+    hot = F.broadcast(_hot_keys(rows, keys, per_key.count()))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
+        "_salt", F.pmod(F.xxhash64(*(salt_by or rows.columns)), salts)
     )
     copies = per_key.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))

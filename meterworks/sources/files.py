@@ -14,6 +14,11 @@ class SharedPath:
         """Whether a file or folder lies at the path."""
         return self._system.exists(self._path)
 
+    def is_file_within(self, size: int) -> bool:
+        """Whether what lies at the path is a single file of at most so many bytes."""
+        status = self._system.getFileStatus(self._path)
+        return status.isFile() and status.getLen() <= size
+
     def matches(self) -> list[str]:
         """The paths that match this one, read as a glob pattern."""
         found = self._system.globStatus(self._path) or []

@@ -1,9 +1,10 @@
 """Working space in the shared folder that the session names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,21 +23,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new scratch path for an intermediate table, which ``temporary_steps`` may remove."""
+    folder = scratch_folder(spark, "step")
+    if (steps := _temporary.get(None)) is not None:
+        steps.append(SharedPath(spark, folder))
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them from a scratch table.
 
     This cuts the lineage like ``checkpoint()``, but the copy is compressed, can be read by column
     and can be counted from its footers.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    if (steps := _temporary.get(None)) is not None:
-        steps.append(SharedPath(rows.sparkSession, folder))
-    return write_table(rows, folder)
+    return write_table(rows, step_folder(rows.sparkSession))
+
+
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result and remove the steps that led to it."""
+
+    @wraps(operator)
+    def storing(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        folder = step_folder(rows.sparkSession)
+        with temporary_steps():
+            return write_table(operator(rows, *arguments, **options), folder)
+
+    return storing
 
 
 @contextmanager
 def temporary_steps() -> Iterator[None]:
-    """At the end of the block, remove the folders that ``materialize`` made in it, and no others.
+    """At the end of the block, remove the intermediate tables that were made in it, and no others.
 
     Whatever the block computes from them has to be stored or shown before it ends.
     """
