@@ -22,6 +22,7 @@ from meterworks.llm.neighbours.vectors import (
     BLOCK_BYTES,
     as_matrix,
     as_nodes,
+    by_block,
     count_blocks,
     places_in,
 )
@@ -30,7 +31,7 @@ from meterworks.sources.scratch import materialize
 
 DEGREE = 32
 # The descent ends with the first round that replaces less than this share of the links.
-TOLERANCE = 0.15
+TOLERANCE = 0.3
 
 _GRAPH = "node long, links array<long>, scores array<double>, fresh array<boolean>"
 _INTRODUCERS_AT_ONCE = 128
@@ -64,8 +65,8 @@ def _descend(
     rows: DataFrame, dimensions: int, degree: int, tolerance: float, block_bytes: int
 ) -> DataFrame:
     nodes = materialize(rows.select("node", "vector").dropDuplicates(["node"]))
-    blocks = count_blocks(nodes, nodes.count() * 2 * degree, dimensions, block_bytes)
-    block = F.pmod("node", F.lit(blocks)).alias("block")
+    blocks = count_blocks(nodes, nodes.count() * 2 * degree * 4 * dimensions, block_bytes)
+    home = F.pmod("node", F.lit(blocks))
 
     def improved(graph: DataFrame, round_number: int) -> DataFrame | None:
         changed = F.size(F.filter("fresh", lambda fresh: fresh))
@@ -74,23 +75,24 @@ def _descend(
             return None
 
         # At first nearly every introduction beats a random link, so only the best are passed on.
-        def introduced(key: tuple[pa.Scalar], supplied: pa.Table) -> pa.Table:
-            is_own = supplied["node"].to_numpy() % blocks == key[0].as_py()
-            return _introduce(supplied, is_own, dimensions, degree, 2 << round_number)
+        def introduced(supplied: pa.Table) -> pa.Table:
+            return _introduce(supplied.sort_by("node"), dimensions, degree, 2 << round_number)
 
         def merged(current: pa.Table, offers: pa.Table) -> pa.Table:
             return _merge(current, offers, degree)
 
         circle = F.concat(F.array("node"), "links")
         needing = F.array_distinct(F.transform(circle, lambda node: F.pmod(node, F.lit(blocks))))
-        supplied = _with_incoming(graph, degree).join(nodes, "node")
-        offers = (
-            supplied.withColumn("block", F.explode(needing))
-            .groupBy("block")
-            .applyInArrow(introduced, _GRAPH)
+        at_home = {name: F.when(F.col("block") == home, F.col(name)) for name in ("links", "fresh")}
+        supplied = (
+            _with_incoming(graph, degree)
+            .join(nodes, "node")
+            .withColumn("block", F.explode(needing))
+            .withColumns(at_home)
         )
-        current, offers = (side.select("*", block).groupBy("block") for side in (graph, offers))
-        return current.cogroup(offers).applyInArrow(merged, _GRAPH)
+        offers = by_block(supplied, blocks).applyInArrow(introduced, _GRAPH)
+        old, new = (by_block(side.withColumn("block", home), blocks) for side in (graph, offers))
+        return old.cogroup(new).applyInArrow(merged, _GRAPH)
 
     start = materialize(_random_graph(nodes, degree, blocks))
     graph = iterate(start.drop("far"), improved)
@@ -127,7 +129,7 @@ def _with_incoming(graph: DataFrame, degree: int) -> DataFrame:
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= degree)
         .groupBy("target")
-        .agg(F.collect_list(F.struct("node", "is_fresh")).alias("incoming"))
+        .agg(F.sort_array(F.collect_list(F.struct("node", "is_fresh"))).alias("incoming"))
         .withColumnRenamed("target", "node")
     )
     sources, fresh = (F.coalesce(f"incoming.{name}", F.array()) for name in ("node", "is_fresh"))
@@ -139,14 +141,13 @@ def _with_incoming(graph: DataFrame, degree: int) -> DataFrame:
     )
 
 
-def _introduce(
-    supplied: pa.Table, is_own: np.ndarray, dimensions: int, degree: int, most: int
-) -> pa.Table:
+def _introduce(supplied: pa.Table, dimensions: int, degree: int, most: int) -> pa.Table:
     """Score the pairs in the circle of each of the block's own nodes, unless they have met before.
 
     Returns each supplied node's best offers, of which one circle makes no more than ``most``.
     """
     nodes, floors = supplied["node"].to_numpy(), supplied["floor"].to_numpy()
+    is_own = pc.is_valid(supplied["links"]).to_numpy()
     vectors, own = as_matrix(supplied["vector"], dimensions), supplied.filter(is_own)
     circles = places_in(nodes, as_matrix(own["links"], 2 * degree + 1))
     freshness = as_matrix(own["fresh"], 2 * degree + 1)
@@ -192,7 +193,8 @@ def _best_links(
 ) -> pa.Table:
     """For each node its best links, best first. Of a link given twice the first counts."""
     chosen = np.flatnonzero(~pd.Index(others + takers).duplicated())
-    chosen = chosen[np.lexsort((others[chosen], -scores[chosen], takers[chosen]))]
+    chosen = chosen[np.argsort(-scores[chosen])]
+    chosen = chosen[np.sort(takers[chosen] * len(chosen) + np.arange(len(chosen))) % len(chosen)]
     counts = np.bincount(takers[chosen], minlength=len(nodes))
     chosen = chosen[np.arange(len(chosen)) - (counts.cumsum() - counts).repeat(counts) < degree]
     counts = counts.clip(max=degree)

@@ -1,8 +1,8 @@
 """Greedy search of a neighbour graph for many queries at once.
 
-A query keeps a beam of the best nodes that it has seen. In each hop it follows the links of the
-best ones that it has not followed yet, until there are none. A hop joins those nodes to the graph
-for their links, and the links for their vectors, once for each block of queries.
+A query keeps a beam of the best nodes that it has seen. In each hop it follows the links of those
+that have just entered the beam, until a hop no longer improves its best quarter. A hop joins these
+nodes to the graph for their links, and the links for their vectors, once per block of queries.
 """
 
 import numpy as np
@@ -17,6 +17,7 @@ from meterworks.llm.neighbours.vectors import (
     BLOCK_BYTES,
     as_matrix,
     as_nodes,
+    by_block,
     count_blocks,
     places_in,
 )
@@ -25,9 +26,7 @@ from meterworks.operators.joins import attach
 from meterworks.sources.scratch import materialize
 
 NEIGHBOURS = 20
-BEAM = 160
-
-_NODES_PER_HOP = 48
+BEAM = 224
 
 
 @stored
@@ -63,8 +62,9 @@ def _walk(
 ) -> DataFrame:
     """Each query's final beam. It sets out from random nodes, and from its own if it is indexed."""
     graph, dimensions = index.graph, index.dimensions
-    vectors_needed = queries.count() * _NODES_PER_HOP * 2 * index.degree
-    blocks = count_blocks(queries, vectors_needed, dimensions, block_bytes)
+    # The queries of a block share what they fetch, so a small index adds nothing per query.
+    fan_out = 2 * index.degree if graph.count() * 4 * dimensions > block_bytes else 1
+    blocks = count_blocks(queries, queries.count() * beam * fan_out * 4 * dimensions, block_bytes)
     is_walking = F.size("frontier") > 0
 
     def stepped(walking: pa.Table, fetched: pa.Table) -> pa.Table:
@@ -78,7 +78,7 @@ def _walk(
         links = followed.join(graph.drop("vector"), "node")
         reached = links.select("block", F.explode("links").alias("node")).distinct()
         fetched = reached.join(graph.drop("links"), "node").unionByName(links, True)
-        sides = walking.groupBy("block").cogroup(fetched.toDF(*fetched.columns).groupBy("block"))
+        sides = by_block(walking, blocks).cogroup(by_block(fetched, blocks))
         return sides.applyInArrow(stepped, beams.schema).union(beams.where(~is_walking))
 
     random_nodes = [row.node for row in graph.select("node").orderBy("node").take(entries)]
@@ -87,7 +87,6 @@ def _walk(
             "block": F.pmod("query", F.lit(blocks)),
             "found": F.array().cast("array<long>"),
             "scores": F.array().cast("array<double>"),
-            "waiting": F.array().cast("array<boolean>"),
             "frontier": F.array("query", *map(F.lit, random_nodes)),
         }
     )
@@ -103,7 +102,7 @@ def _step(walking: pa.Table, fetched: pa.Table, dimensions: int, beam: int) -> p
     links = dict(zip(followed["node"].to_numpy().tolist(), np.split(places, ends)))
 
     def advance(query: np.ndarray, *state: np.ndarray) -> tuple[np.ndarray, ...]:
-        found, scores, waiting, frontier = state
+        found, scores, frontier = state
         seen = pd.unique(np.concatenate([links.get(node, places[:0]) for node in frontier]))
         shared = min(len(query), dimensions)
         gains = np.einsum("ij,j", vectors[seen, :shared], query[:shared].astype(np.float64))
@@ -113,12 +112,11 @@ def _step(walking: pa.Table, fetched: pa.Table, dimensions: int, beam: int) -> p
 
         found, scores = np.append(found, added), np.append(scores, gains[better])
         kept = np.lexsort((found, -scores))[:beam]
-        waiting = np.append(waiting, ~np.isin(added, frontier))[kept]
-        chosen = np.flatnonzero(waiting)[:_NODES_PER_HOP]
-        waiting[chosen] = False
-        return found[kept], scores[kept], waiting, found[kept[chosen]]
+        entered = (kept >= len(found) - len(added)) & ~np.isin(found[kept], frontier)
+        goes_on = entered[: max(beam // 4, 1)].any()
+        return found[kept], scores[kept], found[kept[entered & goes_on]]
 
-    state = ("found", "scores", "waiting", "frontier")
+    state = ("found", "scores", "frontier")
     advanced = map(advance, *(walking[name].to_numpy() for name in ("vector", *state)))
     for name, column in zip(state, zip(*advanced, strict=True), strict=True):
         place = walking.column_names.index(name)

@@ -4,11 +4,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-# Work is dealt out in blocks, each so small that it cannot need more bytes of vectors than this.
-BLOCK_BYTES = 96 * 2**20
+# Work is dealt out in blocks, each so small that it needs no more bytes of vectors than this.
+BLOCK_BYTES = 160 * 2**20
 
 
 def as_nodes(vectors: DataFrame) -> DataFrame:
@@ -24,10 +24,16 @@ def as_nodes(vectors: DataFrame) -> DataFrame:
     return usable.select("vec_id", vector, node)
 
 
-def count_blocks(rows: DataFrame, vectors_needed: int, dimensions: int, block_bytes: int) -> int:
-    """Into how many blocks work must be cut that needs so many vectors, and to busy all cores."""
-    fitting = vectors_needed * dimensions * 4 // block_bytes + 1
-    return max(fitting, rows.sparkSession.sparkContext.defaultParallelism)
+def count_blocks(rows: DataFrame, needed_bytes: int, block_bytes: int) -> int:
+    """Into how many blocks to cut work that needs so many bytes: as many for each core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * (needed_bytes // (block_bytes * cores) + 1)
+
+
+def by_block(rows: DataFrame, blocks: int) -> GroupedData:
+    """The rows grouped by ``block``, each block in a task of its own."""
+    numbered = rows.withColumn("block", F.col("block").cast("int"))
+    return numbered.repartitionById(blocks, "block").groupBy("block")
 
 
 def as_matrix(lists: pa.ChunkedArray, width: int, padding: float = 0) -> np.ndarray:
