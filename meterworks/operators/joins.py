@@ -7,32 +7,13 @@ from pyspark.sql import functions as F
 
 from meterworks.session import shuffle_partitions
 from meterworks.sources.scratch import materialize
-
-# The most rows of a per-key table that are sent to every executor.
-BROADCAST_SETTING = "spark.meterworks.broadcastRows"
-BROADCAST_ROWS = 500_000
-_BYTES_PER_ROW = 64
+from meterworks.sources.sizes import is_small
 
 # Hot keys are cut into pieces well below a task's share, as several may hash to the same task.
 _PIECES_PER_TASK = 16
 _SAMPLE_ROWS_PER_PIECE = 20
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether a stored table may be broadcast. It is measured in narrow rows.
-
-    Each element of an array counts as a row more, and so does every stretch of a long string.
-    """
-    rows = F.lit(1)
-    for name, kind in table.dtypes:
-        if kind.startswith("array"):
-            rows += F.coalesce(F.array_size(name), F.lit(0))
-        elif kind in ("string", "binary"):
-            rows += F.coalesce(F.floor(F.octet_length(name) / _BYTES_PER_ROW), F.lit(0))
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    return (table.agg(F.sum(rows)).first()[0] or 0) <= limit
-
-
 def attach(
     rows: DataFrame,
     per_key: DataFrame,
@@ -50,7 +31,7 @@ def attach(
     if is_small(per_key):
         return rows.join(F.broadcast(per_key), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys, per_key.count()))
+    hot = F.broadcast(hot_keys(rows, keys, per_key.count()))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*(salt_by or rows.columns)), salts)
@@ -61,13 +42,14 @@ def attach(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], key_count: int) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
     """The keys with more than one piece's share of a sample: fewer than there are pieces.
 
-    The counts are stored, so that both sides of the join see the same salts.
+    The table has at least ``min_rows`` rows. The counts are stored, so that every use of the result
+    sees the same keys and salts.
     """
     pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
-    fraction = min(pieces * _SAMPLE_ROWS_PER_PIECE / key_count, 1.0)
+    fraction = min(pieces * _SAMPLE_ROWS_PER_PIECE / max(min_rows, 1), 1.0)
     sample = rows.select(keys).sample(fraction, seed=0)
     counts = materialize(sample.groupBy(keys).agg(F.count("*").alias("_rows")))
     share = max((counts.agg(F.sum("_rows")).first()[0] or 0) / pieces, 1)

@@ -6,22 +6,12 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 
-TABLES = (
-    "raw_readings",
-    "raw_exports",
-    "model_ready",
-    "live_readings",
-    "incoming_files",
-    "scoring_versions",
-)
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL in which the folder's tables are views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
