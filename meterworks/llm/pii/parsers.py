@@ -7,6 +7,8 @@ No parser looks at a character more than a bounded number of times, so a text ta
 
 import re
 from collections.abc import Callable
+from contextlib import suppress
+from ipaddress import AddressValueError, IPv6Address
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -22,8 +24,10 @@ _LOGIN = re.compile(r"[^\s/?#@:]*+:[^\s/?#@]++(?=@)")
 
 # What may stand between a cue and its value, as in "account no.: " or in 'token = "'.
 _LABEL = r"(?i:[ _]?(?:number|no\.?|nr\.?|id))?[ \t\"':=#.]{1,6}+"
+# A secret is assigned, and is either quoted or more than a plain word.
 _ASSIGNED = re.compile(
-    r"[\"']?[ \t]{0,4}+[:=][ \t]{0,4}+[\"']?(?P<value>[^\s\"'<>&,;]{5,}[^\s\"'<>&,;.])"
+    r"""["']?[ \t]{0,4}+[:=][ \t]{0,4}+(?:["']|(?=[A-Za-z]*+[0-9_!#$%*+/@]))"""
+    r"""(?P<value>[^\s"'<>&,;]{5,}[^\s"'<>&,;.])"""
 )
 _IBAN = re.compile(_LABEL + r"(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
 _ACCOUNT = re.compile(_LABEL + r"(?P<value>[0-9](?:[ -]?[0-9]){5,19}+)(?![0-9A-Za-z])")
@@ -31,6 +35,11 @@ _SOCIAL = re.compile(
     _LABEL + r"(?P<value>(?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?(?!0000)[0-9]{4})(?![0-9])"
 )
 _LOCAL_PHONE = re.compile(_LABEL + r"(?P<value>\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}+)(?![0-9])")
+_STREET = re.compile(
+    _LABEL + r"(?P<value>[0-9]{1,5}[A-Z]? (?:[A-Z][a-z]{1,20} ){1,4}"
+    r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Way|Court|Place))\b"
+)
+_HEX_GROUPS = re.compile(r":? (?P<value>[0-9A-Fa-f:]{3,39})(?![0-9A-Za-z:])")
 
 
 def _email(text: str, start: int, end: int, floor: int) -> Reading:
@@ -86,6 +95,14 @@ def _iban(text: str, start: int, end: int, floor: int) -> Reading:
     return None, end
 
 
+def _ipv6_address(text: str, start: int, end: int, floor: int) -> Reading:
+    if found := _HEX_GROUPS.match(text, end):
+        with suppress(AddressValueError):
+            IPv6Address(found["value"])
+            return found.span("value")
+    return None, end
+
+
 def _digits_of(text: str) -> list[int]:
     return [int(character) for character in text if character in digits]
 
@@ -116,4 +133,6 @@ KINDS = {
     "account": Kind(("account", "acct", "konto", "compte", "cuenta"), _after_cue(_ACCOUNT)),
     "ssn": Kind(("ssn", "social security"), _after_cue(_SOCIAL)),
     "local_phone": Kind(("tel", "telephone", "phone", "mobile", "fax"), _after_cue(_LOCAL_PHONE)),
+    "street": Kind(("address", "lives at", "ship to"), _after_cue(_STREET)),
+    "ipv6": Kind(("ipv6", "inet6", "address"), _ipv6_address),
 }
