@@ -61,7 +61,8 @@ class _FilledTemplate:
         own, boxes = Counter(), {}
         for block in blocks:
             element = self._parents[block]
-            own[self._keys[element]] += self._prose[block]
+            printed = self._template.get(self._keys[block])
+            own[self._keys[element]] += printed.volume if printed else self._prose[block]
             is_line = self._kinds[element] in (PARAGRAPH, HEADLINE) or self._repeats(element) > 1
             box = self._parents[element] if is_line and element != scope else element
             boxes.setdefault(self._keys[element], box)

@@ -36,7 +36,7 @@ class Member(NamedTuple):
     key: int
     group: int
     repeats: float
-    volume: float  # for the start of an element, the characters of distinct prose directly in it
+    volume: float  # characters of distinct prose: a block's own, or those directly in an element
 
 
 Template = dict[int, Member]
@@ -140,7 +140,7 @@ def _frequent_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> D
         attach(common, sizes, ["host"])
         .where(F.col("pages") >= min_share * F.col("host_pages"))
         .join(volumes, ["host", "key"], "left")
-        .withColumn("volume", F.coalesce(F.col("all") / F.col("pages"), F.lit(0.0)))
+        .withColumn("volume", F.coalesce("all", "prose") / F.col("pages"))
     )
 
 
