@@ -22,6 +22,7 @@ from meterworks.llm.neighbours.vectors import (
     BLOCK_BYTES,
     as_matrix,
     as_nodes,
+    block_of,
     by_block,
     count_blocks,
     places_in,
@@ -66,7 +67,7 @@ def _descend(
 ) -> DataFrame:
     nodes = materialize(rows.select("node", "vector").dropDuplicates(["node"]))
     blocks = count_blocks(nodes, nodes.count() * 2 * degree * 4 * dimensions, block_bytes)
-    home = F.pmod("node", F.lit(blocks))
+    home = block_of(F.col("node"), blocks)
 
     def improved(graph: DataFrame, round_number: int) -> DataFrame | None:
         changed = F.size(F.filter("fresh", lambda fresh: fresh))
@@ -82,7 +83,7 @@ def _descend(
             return _merge(current, offers, degree)
 
         circle = F.concat(F.array("node"), "links")
-        needing = F.array_distinct(F.transform(circle, lambda node: F.pmod(node, F.lit(blocks))))
+        needing = F.array_distinct(F.transform(circle, lambda node: block_of(node, blocks)))
         at_home = {name: F.when(F.col("block") == home, F.col(name)) for name in ("links", "fresh")}
         supplied = (
             _with_incoming(graph, degree)
@@ -107,7 +108,7 @@ def _random_graph(nodes: DataFrame, degree: int, blocks: int) -> DataFrame:
 
     def following(seed: int) -> Column:
         shuffled = F.xxhash64(F.lit(seed), "node")
-        order = Window.partitionBy(F.pmod(shuffled, F.lit(blocks))).orderBy(shuffled)
+        order = Window.partitionBy(block_of(shuffled, blocks)).orderBy(shuffled)
         return F.collect_list("node").over(order.rowsBetween(1, degree // 2))
 
     links = F.array_union("one", "other")

@@ -17,6 +17,7 @@ from meterworks.llm.neighbours.vectors import (
     BLOCK_BYTES,
     as_matrix,
     as_nodes,
+    block_of,
     by_block,
     count_blocks,
     places_in,
@@ -84,7 +85,7 @@ def _walk(
     random_nodes = [row.node for row in graph.select("node").orderBy("node").take(entries)]
     start = queries.withColumns(
         {
-            "block": F.pmod("query", F.lit(blocks)),
+            "block": block_of(F.col("query"), blocks),
             "found": F.array().cast("array<long>"),
             "scores": F.array().cast("array<double>"),
             "frontier": F.array("query", *map(F.lit, random_nodes)),

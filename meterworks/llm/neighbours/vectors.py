@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # Work is dealt out in blocks, each so small that it needs no more bytes of vectors than this.
@@ -30,10 +30,14 @@ def count_blocks(rows: DataFrame, needed_bytes: int, block_bytes: int) -> int:
     return cores * (needed_bytes // (block_bytes * cores) + 1)
 
 
+def block_of(node: Column, blocks: int) -> Column:
+    """The block of a node. Nodes are hashes, so all blocks are about the same size."""
+    return F.pmod(node, F.lit(blocks)).cast("int")
+
+
 def by_block(rows: DataFrame, blocks: int) -> GroupedData:
     """The rows grouped by ``block``, each block in a task of its own."""
-    numbered = rows.withColumn("block", F.col("block").cast("int"))
-    return numbered.repartitionById(blocks, "block").groupBy("block")
+    return rows.repartitionById(blocks, "block").groupBy("block")
 
 
 def as_matrix(lists: pa.ChunkedArray, width: int, padding: float = 0) -> np.ndarray:
