@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterworks.models.versions import current_version
 from meterworks.plans.export_batches import export_batches
+from meterworks.plans.score_files import score_files
 from meterworks.queries import shared_sql as sql
 from meterworks.schema import CALENDAR, FEATURES, MEASURES
 from meterworks.sources.scratch import scratch_folder
@@ -28,11 +29,11 @@ typed AS (
 
 def stream_score_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the incoming files through the current version, and return the CSV predictions."""
-    job = FileScoring(spark, scratch_folder(spark, "file-scoring"))
-    if version := current_version(load_table(spark, data_dir, "scoring_versions")):
-        folder = _watched_folder(spark, data_dir)
-        job.start(folder, version.model, version.threshold).awaitTermination()
-    return job.predictions.read()
+    output, versions = scratch_folder(spark, "scoring"), table_path(data_dir, "scoring_versions")
+    if not current_version(spark.read.parquet(versions)):
+        return FileScoring(spark, output).predictions.read()
+    folder, checkpoint = _watched_folder(spark, data_dir), scratch_folder(spark, "checkpoint")
+    return score_files(spark, folder, versions, output, checkpoint)
 
 
 SCORED_LINES_SQL = f"""

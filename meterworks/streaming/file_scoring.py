@@ -1,7 +1,5 @@
 """Jobs on the watched folder of CSV files. One bad cell never stops them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,14 +8,13 @@ from meterworks.defaults import ERROR_LIMIT_KW, PREVIEW_ROWS
 from meterworks.models.linear import LinearModel
 from meterworks.operators.scoring import DISPLAY_FIELDS, STATUS_OK, score, with_display_columns
 from meterworks.schema import MODEL_FIELDS
+from meterworks.session import cached
 from meterworks.sources.files import SharedPath
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import LOSSLESS_CSV
-from meterworks.sources.text_files import read_data_lines
+from meterworks.sources.text_files import numbered, read_lines, without_headers
 from meterworks.streaming.lines import faulty_lines, judge_lines, scorable_lines
-from meterworks.streaming.runner import computed_once, file_stream, for_each_batch
-
-_log = logging.getLogger("meterworks")
+from meterworks.streaming.runner import BatchWriter, bounded_file_stream, for_each_batch
 
 _ACCEPTED_SCHEMA = f"ts_text string, {MODEL_FIELDS}"
 _QUARANTINE_SCHEMA = "source_file string, line_text string, bad_position int, reason string"
@@ -36,7 +33,7 @@ class LineScreening:
     ) -> StreamingQuery:
         """Screen the files of the folder that the checkpoint has not seen."""
 
-        @computed_once
+        @_on_data_lines
         def write(lines: DataFrame, batch_id: int) -> None:
             self.accepted.append(batch_id, scorable_lines(lines))
             self.quarantine.append(batch_id, faulty_lines(lines))
@@ -67,13 +64,13 @@ class FileScoring:
         max_files: int | None = None,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Score the files that the checkpoint has not seen, and log a few rows of each batch."""
+        """Score the files that the checkpoint has not seen, and show a few rows of each batch."""
         is_resumed = SharedPath(self._spark, f"{self._checkpoint}/offsets").exists()
         if self.predictions.has(0) and not is_resumed:
             # A new checkpoint numbers its batches from 0 again, and they would pass as written.
             raise ValueError(f"{self.predictions.path} was written under another checkpoint")
 
-        @computed_once
+        @_on_data_lines
         def write(lines: DataFrame, batch_id: int) -> None:
             scored = score(scorable_lines(lines), model.prediction(), threshold, error_limit)
             self.predictions.append(batch_id, with_display_columns(scored))
@@ -85,12 +82,21 @@ class FileScoring:
         return for_each_batch(lines, write, self._checkpoint, interval)
 
     def _preview(self, batch_id: int, rows: int, alerts_only: bool) -> None:
-        if _log.isEnabledFor(logging.INFO):
-            written = self.predictions.read(batch_id)
-            shown = written.where(F.col("status") != STATUS_OK) if alerts_only else written
-            _log.info("batch %d\n%s", batch_id, shown.limit(rows).toPandas().to_string(index=False))
+        written = self.predictions.read(batch_id)
+        shown = written.where(F.col("status") != STATUS_OK) if alerts_only else written
+        shown.select(F.lit(batch_id).alias("batch"), "*").show(rows, truncate=False)
 
 
 def _watch(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
     SharedPath(spark, folder).make_folder()
-    return judge_lines(read_data_lines(file_stream(spark, max_files), folder))
+    return judge_lines(read_lines(bounded_file_stream(spark, max_files), folder))
+
+
+def _on_data_lines(write: BatchWriter) -> BatchWriter:
+    """A file comes whole in one micro-batch, so its header can be found and left out there."""
+
+    def write_data_lines(batch: DataFrame, batch_id: int) -> None:
+        with cached(numbered(batch)) as lines:
+            write(without_headers(lines), batch_id)
+
+    return write_data_lines

@@ -11,6 +11,10 @@ from meterworks.sources.scratch import temporary_steps
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# The most bytes of files in a micro-batch. By default that follows the size of the cluster.
+BATCH_BYTES_SETTING = "spark.meterworks.batchBytes"
+BATCH_BYTES_PER_CORE = 64 * 2**20
+
 # State lives on disk and is checkpointed as changes, so its size is not bound to the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,6 +33,18 @@ def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStream
     return spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
 
 
+def bounded_file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in several micro-batches, oldest files first.
+
+    Every file is still read. Files written together come in no particular order.
+    """
+    if max_files:
+        return file_stream(spark, max_files)
+    usual = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(usual))
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
+
 def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start or resume a query: once over what is waiting, or every ``interval``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
