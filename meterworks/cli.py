@@ -116,7 +116,6 @@ def _parser() -> argparse.ArgumentParser:
     detecting.add_argument("--sigmas", type=float, help="standard deviations above the mean")
     command("train", train_models, "table_path", "linear_path", "forest_path")
     exporting = command("export-batches", export_batches, "table_path", "archive")
-    exporting.add_argument("--max-batches", type=int, help="export only the first so many")
     exporting.add_argument("--paced", action="store_true", help="date files for an orderly replay")
     for added in (exporting, command("run-all", raw_to_alerts, "raw_path", "output")):
         added.add_argument("--batch-rows", type=int, help="rows per batch file")
@@ -131,15 +130,17 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("job", choices=FEED_JOBS)
     for name in ("folder", "output", "--versions-path", "--history-path", "--forest-path"):
         following.add_argument(name)
-    following.add_argument("--max-disorder", help="how far out of arrival order files may land")
+    following.add_argument("--redelivery-window", help="how long to remember ids, as in '7 days'")
     for added in (scoring, following):
         added.add_argument("--max-files", type=int, help="files per micro-batch")
         added.add_argument("--interval", help="keep polling this often, such as '5 seconds'")
 
     command("backfill", backfill_scores, "table_path", "versions_path", "output")
     command("retrain", retrain, "table_path", "feed_path", "versions_path")
-    command("merge-history", merge_history, "table_path", "feed_path", "load", "output")
-    command("refresh-averages", refresh_averages, "table_path", "feed_path", "output")
+    merging = command("merge-history", merge_history, "table_path", "feed_path", "load", "output")
+    refreshing = command("refresh-averages", refresh_averages, "table_path", "feed_path", "output")
+    for added in (merging, refreshing):
+        added.add_argument("--compact", action="store_true", help="fold pending loads in at once")
 
     querying = command("query", run_query)
     names = sorted(named_queries())

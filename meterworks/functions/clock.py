@@ -53,11 +53,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20, 6)")
 
 
-def as_instant(ts: Column) -> Column:
-    """A wall-clock time read as UTC, for watermarks, which accept only instants."""
-    return F.timestamp_seconds(seconds_between(wall_clock(EPOCH), ts))
+def to_microseconds(ts: Column) -> Column:
+    """A time as microseconds since the epoch, a number that Python can hold for any year."""
+    return (seconds_between(wall_clock(EPOCH), ts) * 1_000_000).cast("bigint")
 
 
-def as_wall_clock(instant: Column) -> Column:
-    """The inverse of ``as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(EPOCH))
+def at_microseconds(count: int) -> Column:
+    """A timestamp literal without a zone: the inverse of ``to_microseconds``."""
+    return wall_clock(EPOCH) + duration(timedelta(microseconds=count))

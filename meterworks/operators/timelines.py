@@ -13,7 +13,7 @@ from meterworks.operators.readings import corrected, timed
 from meterworks.operators.segments import Segments, earlier, greatest
 from meterworks.operators.thresholds import exceeds
 from meterworks.schema import POWER, VOLTAGE
-from meterworks.sources.scratch import materialize
+from meterworks.sources.scratch import materialize, stores_result
 
 EPISODE_PAUSE = timedelta(minutes=15)
 INCIDENT_PAUSE = timedelta(minutes=30)
@@ -21,9 +21,10 @@ INCIDENT_PAUSE = timedelta(minutes=30)
 # A tenth below the nominal 230 V of a European household supply.
 SAG_VOLTAGE = 207.0
 
-_METER = ["meter_id"]
+_METER = ("meter_id",)
 
 
+@stores_result
 def find_gaps(readings: DataFrame, tolerance: float = 2) -> DataFrame:
     """The intervals between readings that exceed ``tolerance`` times the meter's usual one.
 
@@ -97,15 +98,17 @@ def alerts_as_incidents(alerts: DataFrame, max_pause: timedelta = INCIDENT_PAUSE
     )
 
 
-def join_incidents(incidents: DataFrame, max_pause: timedelta = INCIDENT_PAUSE) -> DataFrame:
+def join_incidents(
+    incidents: DataFrame, max_pause: timedelta = INCIDENT_PAUSE, within: Sequence[str] = _METER
+) -> DataFrame:
     """Join a meter's incidents and new pieces that overlap or lie at most ``max_pause`` apart."""
     # However fast a meter alerts, this window holds at most two of its rows per ``max_pause``.
-    in_order = Window.partitionBy(_METER).orderBy("start_ts")
+    in_order = Window.partitionBy(*within).orderBy("start_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         incidents.withColumn("opens", 1 - flag(F.col("start_ts") <= reached + duration(max_pause)))
         .withColumn("incident_no", F.sum("opens").over(in_order))
-        .groupBy("meter_id", "incident_no")
+        .groupBy(*within, "incident_no")
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),

@@ -1,36 +1,61 @@
 """Each meter's mean and deviation by hour of day, kept current without rereading any reading."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions import moments
+from meterworks.functions.clock import at_microseconds, to_microseconds
 from meterworks.operators.readings import delivered_once, timed
 from meterworks.plans.result import JobResult, finish
 from meterworks.schema import POWER
+from meterworks.sources.files import SharedPath
 from meterworks.sources.incremental import MergedTable
+from meterworks.sources.tables import small_table
 
 _SCHEMA = f"meter_id bigint, power {moments.TYPE}, hour_of_day int"
 _KEY = ("meter_id", "hour_of_day")
 
 
+class _Arrivals(NamedTuple):
+    """What a load adds to a date: its first and last time, and the date's rows so far."""
+
+    date: str
+    first: int
+    last: int
+    rows: int
+
+
 class HourlyAverages:
-    """A stored table of mergeable summaries, to which the feed is added by whole arrival dates."""
+    """A stored table of mergeable summaries, which knows how far it has each arrival date."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, _SCHEMA)
+        self._spark, self._notes = spark, f"{path}/arrivals"
+        self._table = MergedTable(spark, path, _SCHEMA, _KEY, _add_up)
 
     def create(self, history: DataFrame) -> None:
         """Store the summary of the history, unless that has been done."""
         self._table.create(_summarize(timed(history)))
 
     def add(self, load: DataFrame) -> list[str]:
-        """Add those of a load's whole arrival dates that no earlier load brought; return them."""
-        arrival_date = F.col("arrived_at").cast("date").cast("string")
-        offered = [row[0] for row in load.select(arrival_date).distinct().collect()]
-        dates = self._table.not_applied(sorted(offered))
-        new = timed(load).where(arrival_date.isin(dates))
-        self._table.merge(dates, _summarize(delivered_once(new, "meter_id", "ts", POWER)), _add_up)
-        return dates
+        """Add the rows that arrived after the last one added for their date; return those dates.
+
+        Of a date's earlier rows a load must hold all or none. Otherwise it is refused, since it
+        cannot be told which of them are new.
+        """
+        new = self._new_arrivals(load)
+        if new:
+            name = f"{new[0].first}_{new[-1].last}"
+            SharedPath(self._spark, f"{self._notes}/{name}").write_text(json.dumps(new))
+            added = delivered_once(timed(load).where(_arrived_in(new)), "meter_id", "ts", POWER)
+            self._table.merge(name, _summarize(added))
+        return [arrivals.date for arrivals in new]
+
+    def compact(self) -> None:
+        """Fold the pending loads into the stored summaries."""
+        self._table.compact()
 
     def read(self) -> DataFrame:
         """The count, mean and sample deviation of power per meter and hour of day."""
@@ -42,21 +67,60 @@ class HourlyAverages:
             moments.std(power).alias("std_power"),
         )
 
+    def _new_arrivals(self, load: DataFrame) -> list[_Arrivals]:
+        """Compare the load's arrival times, and no other column, with the notes on each date."""
+        noted = (
+            _Arrivals(*arrivals)
+            for path in SharedPath(self._spark, f"{self._notes}/*").matches()
+            if self._table.has(path.rpartition("/")[2])
+            for arrivals in SharedPath(self._spark, path).read_json()
+        )
+        known = {arrivals.date: arrivals for arrivals in sorted(noted)}
+        # One short row per calendar date.
+        marks = ((arrivals.date, arrivals.last) for arrivals in known.values())
+        marks = F.broadcast(small_table(self._spark, "date string, mark bigint", marks))
+
+        time = to_microseconds(F.col("arrived_at"))
+        is_known = F.coalesce(time <= F.col("mark"), F.lit(False))
+        offered = (
+            load.withColumn("date", F.col("arrived_at").cast("date").cast("string"))
+            .join(marks, "date", "left")
+            .groupBy("date")
+            .agg(F.min(F.when(~is_known, time)), F.max(time), F.count("*"), F.count_if(is_known))
+        )
+        new = []
+        for date, first, last, rows, known_rows in offered.collect():
+            before = known[date].rows if date in known else 0
+            if known_rows not in (0, before):
+                raise ValueError(f"{known_rows} rows fall among the {before} added for {date}")
+            if first is not None:
+                new.append(_Arrivals(date, first, last, before + rows - known_rows))
+        return sorted(new, key=lambda arrivals: arrivals.first)
+
 
 def refresh_averages(
-    spark: SparkSession, table_path: str, feed_path: str, output: str
+    spark: SparkSession, table_path: str, feed_path: str, output: str, compact: bool = False
 ) -> JobResult:
-    """Add the feed's new arrival dates to the stored averages, which the first run creates."""
+    """Add the feed's new arrivals to the stored averages, which the first run creates."""
     averages = HourlyAverages(spark, output)
     averages.create(spark.read.parquet(table_path))
     dates = averages.add(spark.read.parquet(feed_path))
+    if compact:
+        averages.compact()
     return finish("refresh_averages", averages.read(), dates_added=dates)
 
 
+def _arrived_in(spans: list[_Arrivals]) -> Column:
+    """Plain ranges of the arrival time, which unlike a test of its date reach the scan."""
+    if len(spans) > 1:
+        return _arrived_in(spans[::2]) | _arrived_in(spans[1::2])
+    return F.col("arrived_at").between(*map(at_microseconds, (spans[0].first, spans[0].last)))
+
+
 def _summarize(readings: DataFrame) -> DataFrame:
     groups = readings.groupBy("meter_id", F.hour("ts").alias("hour_of_day"))
     return groups.agg(moments.summarize(F.col(POWER)).alias("power"))
 
 
-def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy(*_KEY).agg(moments.merge(F.col("power")).alias("power"))
+def _add_up(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy(*_KEY).agg(moments.merge(F.col("power")).alias("power"))

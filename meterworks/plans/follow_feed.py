@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterworks.models.versions import load_current_version
 from meterworks.streaming.adaptive_threshold import AdaptiveThreshold
 from meterworks.streaming.deduplication import FirstDeliveries
-from meterworks.streaming.feed import read_feed
+from meterworks.streaming.feed import REDELIVERY_WINDOW, read_feed
 from meterworks.streaming.feed_scoring import (
     AlertRouting,
     FeedScoring,
@@ -25,6 +25,7 @@ _NEED_CURRENT_VERSION = {
     "health": ModelHealth,
     "incidents": Incidents,
 }
+_NEED_ARRIVAL_ORDER = ("dedup", "adaptive")
 FEED_JOBS = (*_NEED_NOTHING, *_NEED_CURRENT_VERSION, "rollover", "forest", "retraining", "refit")
 
 
@@ -37,7 +38,7 @@ def follow_feed(
     versions_path: str | None = None,
     history_path: str | None = None,
     forest_path: str | None = None,
-    max_disorder: str | None = None,
+    redelivery_window: str = REDELIVERY_WINDOW,
     max_files: int | None = None,
     interval: str | None = None,
 ) -> None:
@@ -66,5 +67,5 @@ def follow_feed(
             stream, inputs = _NEED_CURRENT_VERSION[job](spark, output), [version]
         case _:
             stream, inputs = _NEED_NOTHING[job](spark, output), []
-    feed = read_feed(spark, folder, max_disorder, max_files)
+    feed = read_feed(spark, folder, redelivery_window, max_files, job not in _NEED_ARRIVAL_ORDER)
     stream.start(feed, *inputs, interval=interval).awaitTermination()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.clock import month_start
 from meterworks.functions.numeric import all_finite
+from meterworks.operators.readings import corrected
 from meterworks.plans.result import JobResult, finish
 from meterworks.schema import FEED_SCHEMA, MEASURES, MEASURE_FIELDS
 from meterworks.sources.incremental import AppendedTable, MergedTable
@@ -13,10 +14,11 @@ _SCHEMA = (
     "meter_id bigint, ts timestamp_ntz, arrived_at timestamp_ntz, reading_id bigint, "
     f"{MEASURE_FIELDS}, in_history boolean, month date"
 )
+_KEY = ("month", "meter_id", "ts")
 
 
 class ReadingHistory:
-    """A table partitioned by month, of which a merge rewrites only the months that it touches.
+    """A table partitioned by month. A merge writes the feed's winners, and rewrites nothing.
 
     The latest arrival wins, then the greatest id, and any feed reading beats the initial history.
     A winner keeps these marks, so the feed may be merged again, or in pieces in any order.
@@ -24,22 +26,23 @@ class ReadingHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, _SCHEMA, "month")
+        self._table = MergedTable(spark, path, _SCHEMA, _KEY, _winners, "month")
         self.quarantine = AppendedTable(spark, f"{path}/quarantine", FEED_SCHEMA)
 
     def create(self, history: DataFrame) -> None:
         """Store the model-ready table as the initial history, unless that has been done."""
-        undelivered = history.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz"))
-        self._table.create(_winners(_candidates(undelivered, in_history=True)))
+        never = F.lit(None).cast("timestamp_ntz")
+        undelivered = corrected(history, MEASURES).withColumn("arrived_at", never)
+        self._table.create(_candidates(undelivered, in_history=True))
 
     def merge(self, load: str, feed: DataFrame) -> None:
         """Merge a named load of the feed, and quarantine its unusable rows."""
         self.quarantine.append(load, feed.where(~_is_usable()))
-        self._table.merge(
-            [load],
-            _candidates(feed, in_history=False),
-            lambda stored, new: _winners(stored.unionByName(new)),
-        )
+        self._table.merge(load, _candidates(feed.where(_is_usable()), in_history=False))
+
+    def compact(self) -> None:
+        """Fold the pending loads into the months that they concern."""
+        self._table.compact()
 
     def read(self) -> DataFrame:
         """The current readings, each with its ``outcome``: 'kept', 'inserted' or 'updated'."""
@@ -53,12 +56,19 @@ class ReadingHistory:
 
 
 def merge_history(
-    spark: SparkSession, table_path: str, feed_path: str, load: str, output: str
+    spark: SparkSession,
+    table_path: str,
+    feed_path: str,
+    load: str,
+    output: str,
+    compact: bool = False,
 ) -> JobResult:
     """Merge a named load of the feed into the stored history, which the first run creates."""
     history = ReadingHistory(spark, output)
     history.create(spark.read.parquet(table_path))
     history.merge(load, spark.read.parquet(feed_path))
+    if compact:
+        history.compact()
     quarantined = history.quarantine.read(load).count()
     return finish("merge_history", history.read(), load=load, quarantined=quarantined)
 
@@ -68,7 +78,7 @@ def _is_usable() -> Column:
 
 
 def _candidates(readings: DataFrame, in_history: bool) -> DataFrame:
-    return readings.where(_is_usable()).select(
+    return readings.select(
         "meter_id",
         "ts",
         "arrived_at",
@@ -81,7 +91,7 @@ def _candidates(readings: DataFrame, in_history: bool) -> DataFrame:
 
 def _winners(candidates: DataFrame) -> DataFrame:
     return (
-        candidates.groupBy("month", "meter_id", "ts")
+        candidates.groupBy(*_KEY)
         .agg(
             F.max(F.struct("arrived_at", "reading_id", *MEASURES)).alias("winner"),
             F.bool_or("in_history").alias("in_history"),

@@ -1,5 +1,8 @@
 """Markers and small notes on whatever file system a path names, through Hadoop's client."""
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +47,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        """What a small JSON file holds; None if it is missing, or a stop cut its writing short."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except json.JSONDecodeError:
+            return None
+
     def write_text(self, text: str) -> None:
         """Create or replace a small file."""
         stream = self._system.create(self._path, True)

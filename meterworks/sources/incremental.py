@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterworks.sources.files import SharedPath
+from meterworks.sources.sizes import broadcast_if_small
 from meterworks.sources.tables import replacing, small_table
 
+# A merged table is compacted once so many loads are pending.
+MAX_PENDING_LOADS = 32
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 Load = int | str
@@ -64,69 +68,88 @@ class AppendedTable:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A Parquet table in ``<path>/current`` whose partitions are rewritten as loads touch them.
+    """Rows per key that loads add to, such as sums. ``combine`` merges the rows of each key.
 
-    The new partitions are first written in full beside the table, then copied into it, and only
-    then is the load marked as applied. A merge that was stopped has therefore either changed
-    nothing, or is finished from the staged copy before the next one begins. A table without a
-    partition column is rewritten as a whole.
+    A load is only appended, under ``pending``, so it costs what it holds and rewrites nothing.
+    Reading combines the pending rows with those rows of ``current`` that have the same keys. Now
+    and then that result replaces the partitions of ``current`` that it concerns. The partition
+    column, if there is one, is among the keys.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
     partition: str | None = None
+    max_pending: int = MAX_PENDING_LOADS
 
     def create(self, rows: DataFrame) -> None:
-        """Write the table's first rows. Does nothing once any load has been applied."""
-        self._recover()
-        if not self._marker("*").matches():
+        """Write the table's first rows, combined already. Does nothing to a table in use."""
+        if not (self._marker("initial").exists() or self._note.exists() or self._pending().loads()):
             self._write(rows, self._current)
             self._marker("initial").write_text("")
 
+    def has(self, load: Load) -> bool:
+        """Whether a load is in the table."""
+        return self._pending().has(load) or self._marker(load).exists()
+
+    def merge(self, load: Load, rows: DataFrame) -> None:
+        """Add the rows of a load, unless the table has it."""
+        pending = self._pending()
+        if not self._marker(load).exists():
+            pending.append(load, self.combine(rows).to(StructType.fromDDL(self.schema)))
+        if len(pending.loads()) >= self.max_pending:
+            self.compact()
+
     def read(self) -> DataFrame:
-        """The current rows."""
-        if not SharedPath(self.spark, self._current).exists():
-            return small_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._current)
+        """The current rows. Those that no pending load concerns are not aggregated."""
+        pending = self._pending()
+        return self._with(self._stored(), pending.read()) if pending.loads() else self._stored()
+
+    def compact(self) -> None:
+        """Fold the pending loads into ``current``, which any Parquet reader then reads right.
 
-    def not_applied(self, loads: Sequence[Load]) -> list[Load]:
-        """Those of the loads that are not in the table, once a stopped merge is finished."""
-        self._recover()
-        return self._unmarked(loads)
-
-    def merge(
-        self,
-        loads: Sequence[Load],
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        partitions: Sequence[str] = (),
-    ) -> None:
-        """Replace the touched partitions by ``combine(their rows, changes)``, once per load.
-
-        The touched partitions are those of the changes, unless the caller names them.
+        The new partitions are first written in full beside the table. A compaction that was stopped
+        has therefore either changed nothing, or is finished from that copy at the next access.
         """
-        if not self.not_applied(loads):
+        pending = self._pending()
+        if not (loads := sorted(pending.loads())):
             return
-        stored = self.read()
+        stored, changes = self._stored(), pending.read(*loads)
         if self.partition:
             name = F.col(self.partition).cast("string")
-            partitions = partitions or [row[0] for row in changes.select(name).distinct().collect()]
-            stored = stored.where(name.isin(list(partitions)))
-        self._write(combine(stored, changes), self._staged)
-        self._note.write_text(json.dumps({"loads": list(loads), "partitions": list(partitions)}))
-        self._publish(loads, partitions)
-
-    def _recover(self) -> None:
-        if not self._note.exists():
-            return
-        try:
-            staged = json.loads(self._note.read_text())
-        except json.JSONDecodeError:
-            # The stop came while the note was being written, so the table is untouched.
-            return
-        if self._unmarked(staged["loads"]):
-            self._publish(staged["loads"], staged["partitions"])
+            partitions = [row[0] for row in changes.select(name).distinct().collect()]
+            stored = stored.where(name.isin(partitions))
+        self._write(self._with(stored, changes), self._staged)
+        staged = {"number": self._compactions(), "loads": loads}
+        self._note.write_text(json.dumps(staged))
+        self._publish(**staged)
+
+    def _with(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        if not SharedPath(self.spark, self._current).exists():
+            return self.combine(changes).select(stored.columns)
+        keys = list(self.keys)
+        changed = broadcast_if_small(changes.select(keys))
+        combined = self.combine(stored.join(changed, keys, "left_semi").unionByName(changes))
+        return stored.join(changed, keys, "left_anti").unionByName(combined).select(stored.columns)
+
+    def _stored(self) -> DataFrame:
+        if not SharedPath(self.spark, self._current).exists():
+            return small_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._current)
+
+    def _pending(self) -> AppendedTable:
+        """The loads since the last compaction. Older ones lie elsewhere, and are never listed."""
+        return AppendedTable(self.spark, f"{self.path}/pending/{self._compactions()}", self.schema)
+
+    def _compactions(self) -> int:
+        """How many there have been, once a stopped one is finished."""
+        if not (staged := self._note.read_json()):
+            return len(self._compaction("*").matches())
+        if not self._compaction(staged["number"]).exists():
+            self._publish(**staged)
+        return staged["number"] + 1
 
     def _write(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
@@ -134,23 +157,20 @@ class MergedTable:
         writer = replacing(columns.hint("rebalance", *self._partition_columns))
         writer.parquet(path, partitionBy=self._partition_columns)
 
-    def _publish(self, loads: Sequence[Load], partitions: Sequence[str]) -> None:
+    def _publish(self, number: int, loads: Sequence[Load]) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._staged)
         writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._current, partitionBy=self._partition_columns)
-        # A dynamic overwrite passes over a partition that has no rows left.
-        for folder in (f"{self.partition}={name}" for name in partitions):
-            if not SharedPath(self.spark, f"{self._staged}/{folder}").exists():
-                replacing(staged.drop(self.partition).limit(0)).parquet(f"{self._current}/{folder}")
         for load in loads:
             self._marker(load).write_text("")
-
-    def _unmarked(self, loads: Sequence[Load]) -> list[Load]:
-        return [load for load in loads if not self._marker(load).exists()]
+        self._compaction(number).write_text("")
 
     def _marker(self, load: Load) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/applied/{load}")
 
+    def _compaction(self, number: int | str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/compacted/{number}")
+
     @property
     def _partition_columns(self) -> list[str]:
         return [self.partition] if self.partition else []

@@ -28,9 +28,8 @@ class AdaptiveThreshold:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._checkpoint = f"{output}/checkpoint"
-        self._baselines = MergedTable(
-            spark, f"{output}/baselines", f"meter_id bigint, power {moments.TYPE}"
-        )
+        schema = f"meter_id bigint, power {moments.TYPE}"
+        self._baselines = MergedTable(spark, f"{output}/baselines", schema, ["meter_id"], _add_up)
         self.alerts = AppendedTable(spark, f"{output}/alerts", _ALERTS_SCHEMA)
 
     def start(
@@ -45,12 +44,11 @@ class AdaptiveThreshold:
                 alerts = above_running_baseline(readings, self._baselines.read(), sigmas)
                 self.alerts.append(batch_id, alerts)
             power = moments.summarize(F.col(POWER)).alias("power")
-            self._baselines.merge([batch_id], readings.groupBy("meter_id").agg(power), _add_up)
+            self._baselines.merge(batch_id, readings.groupBy("meter_id").agg(power))
 
         readings = without_redeliveries(with_power(feed), "meter_id", "arrived_at", "ts", POWER)
         return for_each_batch(readings, write, self._checkpoint, interval)
 
 
-def _add_up(stored: DataFrame, learned: DataFrame) -> DataFrame:
-    both = stored.unionByName(learned)
-    return both.groupBy("meter_id").agg(moments.merge(F.col("power")).alias("power"))
+def _add_up(baselines: DataFrame) -> DataFrame:
+    return baselines.groupBy("meter_id").agg(moments.merge(F.col("power")).alias("power"))

@@ -7,34 +7,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterworks.functions.clock import EPOCH, as_instant, wall_clock
+from meterworks.functions.clock import wall_clock
 from meterworks.schema import FEED_SCHEMA
 from meterworks.sources.files import SharedPath
-from meterworks.streaming.runner import file_stream
+from meterworks.streaming.runner import bounded_file_stream, file_stream
 
-ARRIVAL = "arrival_instant"
+REDELIVERY_WINDOW = "7 days"
 REPLAY_LOADS = 2
 
-# A replay delivers its loads in order of arrival, so any allowance at all is enough.
-_REPLAY_DISORDER = "1 hour"
+_READ_AT = "read_at"
 
 
 def read_feed(
     spark: SparkSession,
     folder: str,
-    max_disorder: str | None = None,
+    redelivery_window: str = REDELIVERY_WINDOW,
     max_files: int | None = None,
+    in_any_order: bool = False,
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder.
 
-    A reading's own time may be years old or lie in the future, so only its arrival can bound
-    state. ``max_disorder`` promises that files never land further out of arrival order than this,
-    and lets jobs forget older deliveries. Without it they forget nothing and accept any order.
+    Jobs recognise a repeated delivery for ``redelivery_window`` after they first read it. That
+    goes by the stream's own clock, so no reading is ever too late to count, and no time in the data
+    can hold back or advance the forgetting.
+
+    A micro-batch takes all waiting files, because those of one load are not in order of arrival.
+    For a job that accepts readings ``in_any_order``, a backlog is cut into bounded batches.
     """
     SharedPath(spark, folder).make_folder()
-    feed = file_stream(spark, max_files).schema(FEED_SCHEMA).parquet(folder)
-    feed = feed.withColumn(ARRIVAL, as_instant(F.col("arrived_at")))
-    return feed.withWatermark(ARRIVAL, max_disorder) if max_disorder else feed
+    reader = (bounded_file_stream if in_any_order else file_stream)(spark, max_files)
+    feed = reader.schema(FEED_SCHEMA).parquet(folder).withColumn(_READ_AT, F.current_timestamp())
+    return feed.withWatermark(_READ_AT, redelivery_window)
 
 
 def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -54,9 +57,9 @@ def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
 
 
 def without_redeliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    """``reading_id`` and the given columns of a streaming feed, each delivery once."""
-    copies = (F.first(name).alias(name) for name in columns)
-    return first_seen(feed, ["reading_id", ARRIVAL], *copies).drop(ARRIVAL)
+    """``reading_id`` and the given columns, each delivery once. The state holds only the ids."""
+    narrow = feed.select("reading_id", _READ_AT, *columns)
+    return narrow.dropDuplicatesWithinWatermark(["reading_id"]).drop(_READ_AT)
 
 
 def arrival_loads(readings: DataFrame, loads: int = REPLAY_LOADS) -> list[DataFrame]:
@@ -84,8 +87,5 @@ def replay(
     loads: int = REPLAY_LOADS,
 ) -> None:
     """Run a streaming job over a stored feed, resuming it from its checkpoint after each load."""
-    # A watermark starts at the epoch, and would drop what an unset clock dated then or earlier.
-    unset = readings.where(F.col("arrived_at") < wall_clock(EPOCH.replace(day=2))).count()
-    max_disorder = None if unset else _REPLAY_DISORDER
     for _ in deliver(readings, folder, loads):
-        start(read_feed(readings.sparkSession, folder, max_disorder)).awaitTermination()
+        start(read_feed(readings.sparkSession, folder)).awaitTermination()

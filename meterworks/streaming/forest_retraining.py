@@ -1,5 +1,6 @@
 """Forest scoring that replaces its forest when the stream's error drifts."""
 
+import json
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from meterworks.models.forest import fit_forest
 from meterworks.models.validation import forest_rmse
 from meterworks.operators.readings import delivered_once, incomplete
 from meterworks.schema import FEED_SCHEMA, MODEL_COLUMNS, MODEL_FIELDS, POWER
+from meterworks.sources.files import SharedPath
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import small_table
 from meterworks.streaming.feed_scoring import score_with_forest
@@ -41,7 +43,7 @@ class SelfRetrainingScoring:
 
     A new forest learns from the history and from all of the feed scored so far. It is saved, then
     entered in ``releases``, and takes over with the next batch. Scoring never waits for it, and a
-    restart goes on with the last forest entered.
+    restart goes on with the last forest entered and the errors gathered for it.
     """
 
     def __init__(
@@ -60,7 +62,7 @@ class SelfRetrainingScoring:
         self._trainer = ThreadPoolExecutor(max_workers=1, thread_name_prefix="retraining")
         self._training: Future[_Release] | None = None
         self._current: _Release | None = None
-        self._watched_rows, self._squared_error = 0, 0.0
+        self._watched = SharedPath(spark, f"{output}/watched.json")
 
     def prepare(self) -> bool:
         """Load the last released forest, or train the first. False if there is nothing to learn."""
@@ -88,21 +90,22 @@ class SelfRetrainingScoring:
         self.predictions.append(batch_id, numbered)
         self.quarantine.append(batch_id, incomplete(readings))
         if self._training is None:
-            self._watch(self.predictions.read(batch_id))
+            self._watch(batch_id)
 
-    def _watch(self, predictions: DataFrame) -> None:
+    def _watch(self, batch_id: int) -> None:
         """Gather errors until there are enough to judge, and retrain if they have drifted."""
-        error = F.col(POWER) - F.col("prediction")
-        own = predictions.where(F.col("forest_no") == self._current.number)
-        rows, squared_error = own.agg(F.count("*"), F.sum(error * error)).first()
-        self._watched_rows += rows
-        self._squared_error += squared_error or 0.0
-        if self._watched_rows < self._drift_rows:
+        last_batch, rows, squared_error = self._watched.read_json() or (-1, 0, 0.0)
+        if batch_id <= last_batch:
             return
-        rmse = math.sqrt(self._squared_error / self._watched_rows)
-        self._watched_rows, self._squared_error = 0, 0.0
-        if rmse > self._drift_ratio * (self._current.holdout_rmse or 0.0):
-            self._training = self._trainer.submit(self._retrain, self._current.number + 1, rmse)
+        error = F.col(POWER) - F.col("prediction")
+        own = self.predictions.read(batch_id).where(F.col("forest_no") == self._current.number)
+        added_rows, added_error = own.agg(F.count("*"), F.sum(error * error)).first()
+        rows, squared_error = rows + added_rows, squared_error + (added_error or 0.0)
+        if rows >= self._drift_rows:
+            rmse, rows, squared_error = math.sqrt(squared_error / rows), 0, 0.0
+            if rmse > self._drift_ratio * (self._current.holdout_rmse or 0.0):
+                self._training = self._trainer.submit(self._retrain, self._current.number + 1, rmse)
+        self._watched.write_text(json.dumps([batch_id, rows, squared_error]))
 
     def _retrain(self, number: int, drifted_rmse: float) -> _Release:
         # Under fair scheduling, a pool of its own keeps the training from starving the stream.

@@ -19,6 +19,7 @@ _HOURS_SCHEMA = (
     "meter_id bigint, hour_start timestamp_ntz, readings bigint, total_power double, "
     "max_power double, day date"
 )
+_KEY = ("day", "meter_id", "hour_start")
 _LATE_SCHEMA = (
     "reading_id bigint, meter_id bigint, arrived_at timestamp_ntz, ts timestamp_ntz, "
     f"{POWER} double"
@@ -34,13 +35,13 @@ class HourlyLoad:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._checkpoint = f"{output}/checkpoint"
-        self._hours = MergedTable(spark, f"{output}/hours", _HOURS_SCHEMA, "day")
+        self._hours = MergedTable(spark, f"{output}/hours", _HOURS_SCHEMA, _KEY, _add_up, "day")
         self.late = AppendedTable(spark, f"{output}/late", _LATE_SCHEMA)
 
     def start(
         self, feed: DataFrame, max_lateness: timedelta = MAX_LATENESS, interval: str | None = None
     ) -> StreamingQuery:
-        """Add what the checkpoint has not seen. A batch rewrites only the days that it touches."""
+        """Add what the checkpoint has not seen. A batch writes only its own sums."""
         ts = F.col("ts")
         is_late = F.col("arrived_at") > ts + duration(max_lateness)
 
@@ -55,7 +56,7 @@ class HourlyLoad:
                 F.col(POWER).alias("max_power"),
                 ts.cast("date").alias("day"),
             )
-            self._hours.merge([batch_id], additions, _add_up)
+            self._hours.merge(batch_id, additions)
 
         readings = without_redeliveries(timed(feed), "meter_id", "arrived_at", "ts", POWER)
         return for_each_batch(readings, write, self._checkpoint, interval)
@@ -66,13 +67,9 @@ class HourlyLoad:
         return self._hours.read().select("meter_id", "hour_start", "readings", mean, "max_power")
 
 
-def _add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(additions)
-        .groupBy("day", "meter_id", "hour_start")
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.sum("total_power").alias("total_power"),
-            F.max("max_power").alias("max_power"),
-        )
+def _add_up(hours: DataFrame) -> DataFrame:
+    return hours.groupBy(*_KEY).agg(
+        F.sum("readings").alias("readings"),
+        F.sum("total_power").alias("total_power"),
+        F.max("max_power").alias("max_power"),
     )

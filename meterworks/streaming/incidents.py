@@ -1,12 +1,13 @@
 """Grouping a meter's alerts into incidents, so that a long surge is reported once."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterworks.functions.clock import duration, month_start
+from meterworks.functions.clock import month_start
 from meterworks.models.versions import Version, score_with
 from meterworks.operators.scoring import is_alert
 from meterworks.operators.timelines import INCIDENT_PAUSE, alerts_as_incidents, join_incidents
@@ -19,39 +20,34 @@ _SCHEMA = (
     "meter_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, alerts bigint, "
     "peak_power double, month date"
 )
+_KEY = ("meter_id", "month")
 
 
 class Incidents:
-    """Keeps a table of incidents, partitioned by the month in which they start.
+    """Keeps a table of incidents, partitioned by month.
 
     An alert counts however late it is, and may extend an old incident or join two. Session windows
-    would close incidents for good, so each batch is joined to the stored incidents instead.
+    would close incidents for good, so new pieces are joined to the stored incidents of their meter
+    and month instead. An incident that crosses the turn of a month is put together on reading.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self._checkpoint = f"{output}/checkpoint"
-        self._incidents = MergedTable(spark, f"{output}/incidents", _SCHEMA, "month")
+    def __init__(
+        self, spark: SparkSession, output: str, max_pause: timedelta = INCIDENT_PAUSE
+    ) -> None:
+        self._checkpoint, self._max_pause = f"{output}/checkpoint", max_pause
+        join = partial(join_incidents, max_pause=max_pause, within=_KEY)
+        self._incidents = MergedTable(spark, f"{output}/incidents", _SCHEMA, _KEY, join, "month")
 
     def start(
-        self,
-        feed: DataFrame,
-        version: Version,
-        max_pause: timedelta = INCIDENT_PAUSE,
-        interval: str | None = None,
+        self, feed: DataFrame, version: Version, interval: str | None = None
     ) -> StreamingQuery:
-        """Add the alerts that the checkpoint has not seen."""
-
-        def join(stored: DataFrame, new: DataFrame) -> DataFrame:
-            joined = join_incidents(stored.drop("month").unionByName(new), max_pause)
-            return joined.withColumn("month", month_start(F.col("start_ts")))
+        """Add the alerts that the checkpoint has not seen. A batch reads no stored incident."""
 
         @computed_once
         def write(alerts: DataFrame, batch_id: int) -> None:
-            if not self._incidents.not_applied([batch_id]):
-                return
-            if months := self._months_in_reach(alerts, max_pause):
-                pieces = alerts_as_incidents(alerts, max_pause)
-                self._incidents.merge([batch_id], pieces, join, months)
+            pieces = alerts_as_incidents(alerts, self._max_pause)
+            dated = pieces.withColumn("month", month_start(F.col("start_ts")))
+            self._incidents.merge(batch_id, dated)
 
         alerts = score_with(feed, version).where(is_alert() & F.col("ts").isNotNull())
         distinct = without_redeliveries(alerts, "meter_id", "ts", POWER)
@@ -59,28 +55,4 @@ class Incidents:
 
     def read(self) -> DataFrame:
         """All incidents, open ones included."""
-        return self._incidents.read().drop("month")
-
-    def _months_in_reach(self, alerts: DataFrame, max_pause: timedelta) -> list[str]:
-        """The months of the alerts, and those with an incident that an alert may join."""
-        ts, pause = F.col("ts"), duration(max_pause)
-        reached = _spans(alerts, month_start(ts), ts - pause, ts + pause)
-        stored = _spans(self._incidents.read(), *map(F.col, ("month", "start_ts", "end_ts")))
-        touched = (
-            span
-            for span in stored
-            if any(span.first <= near.last and near.first <= span.last for near in reached)
-        )
-        return sorted({span.month for span in (*reached, *touched)})
-
-
-def _spans(rows: DataFrame, month: Column, start: Column, end: Column) -> list[Row]:
-    """One row per calendar month, with the numbers of the first and last day its rows cover."""
-    return (
-        rows.groupBy(month.cast("string").alias("month"))
-        .agg(
-            F.unix_date(F.min(start).cast("date")).alias("first"),
-            F.unix_date(F.max(end).cast("date")).alias("last"),
-        )
-        .collect()
-    )
+        return join_incidents(self._incidents.read(), self._max_pause)

@@ -4,58 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterworks.functions.clock import as_wall_clock
-from meterworks.functions.statistics import rmse
 from meterworks.models.versions import Version, score_with
 from meterworks.operators.scoring import is_alert, is_scored
 from meterworks.sources.incremental import MergedTable
-from meterworks.streaming.feed import ARRIVAL
-from meterworks.streaming.runner import computed_once, for_each_batch
+from meterworks.streaming.runner import for_each_batch
 
 WINDOW = "60 minutes"
 SLIDE = "15 minutes"
 
+_KEY = ("day", "window_start")
+_COUNTS = ("readings", "unscorable", "alerts")
 _SCHEMA = (
-    "window_start timestamp_ntz, readings bigint, unscorable bigint, alerts bigint, rmse double, "
-    "day date"
+    "window_start timestamp_ntz, readings bigint, unscorable bigint, alerts bigint, "
+    "errors bigint, squared_error double, day date"
 )
 
 
 class ModelHealth:
-    """Keeps one current row per window of arrival time, open windows included."""
+    """Keeps one current row per window of arrival time, open windows included.
+
+    The windows are sums in a table, not state, so none is ever closed to a file that lands late.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._checkpoint = f"{output}/checkpoint"
-        self._windows = MergedTable(spark, f"{output}/windows", _SCHEMA, "day")
+        self._windows = MergedTable(spark, f"{output}/windows", _SCHEMA, _KEY, _add_up, "day")
 
     def start(
         self, feed: DataFrame, version: Version, interval: str | None = None
     ) -> StreamingQuery:
         """Update the windows with what the checkpoint has not seen."""
 
-        @computed_once
-        def write(updated: DataFrame, batch_id: int) -> None:
-            self._windows.merge([batch_id], updated, _replace)
-
-        windows = (
-            score_with(feed, version)
-            .groupBy(F.window(ARRIVAL, WINDOW, SLIDE))
-            .agg(
+        def write(scored: DataFrame, batch_id: int) -> None:
+            window_start = F.col("window.start")
+            sums = scored.groupBy(F.window("arrived_at", WINDOW, SLIDE)).agg(
                 F.count("*").alias("readings"),
                 F.count_if(~is_scored()).alias("unscorable"),
                 F.count_if(is_alert()).alias("alerts"),
-                rmse(F.col("abs_error")).alias("rmse"),
+                F.count("abs_error").alias("errors"),
+                F.sum(F.pow("abs_error", 2)).alias("squared_error"),
             )
-            .withColumn("window_start", as_wall_clock(F.col("window.start")))
-            .withColumn("day", F.col("window_start").cast("date"))
-            .drop("window")
-        )
-        return for_each_batch(windows, write, self._checkpoint, interval)
+            keys = {"window_start": window_start, "day": window_start.cast("date")}
+            self._windows.merge(batch_id, sums.withColumns(keys))
+
+        return for_each_batch(score_with(feed, version), write, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
         """The current figures of every window with readings."""
-        return self._windows.read().drop("day")
+        rmse = F.sqrt(F.try_divide("squared_error", "errors")).alias("rmse")
+        return self._windows.read().select("window_start", *_COUNTS, rmse)
 
 
-def _replace(stored: DataFrame, updated: DataFrame) -> DataFrame:
-    return stored.join(updated, "window_start", "left_anti").unionByName(updated)
+def _add_up(windows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in (*_COUNTS, "errors", "squared_error"))
+    return windows.groupBy(*_KEY).agg(*sums)

@@ -22,11 +22,11 @@ class Feed:
         pq.write_table(arrow_table("live_readings", rows), hidden)
         hidden.rename(self._folder / f"{self._files}.parquet")
 
-    def stream(self, max_disorder: str | None = None):
-        return read_feed(self._spark, str(self._folder), max_disorder)
+    def stream(self, **options):
+        return read_feed(self._spark, str(self._folder), **options)
 
-    def run(self, start: Callable, *inputs, max_disorder: str | None = None):
-        query = start(self.stream(max_disorder), *inputs)
+    def run(self, start: Callable, *inputs, **options):
+        query = start(self.stream(**options), *inputs)
         query.awaitTermination()
         return query
 

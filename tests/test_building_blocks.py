@@ -14,12 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks.functions import moments
-from meterworks.functions.clock import as_instant, as_wall_clock, hour_start
+from meterworks.functions.clock import at_microseconds, hour_start, to_microseconds
 from meterworks.functions.parsing import is_decimal, is_integer, parse_decimal
 from meterworks.models.threshold import ThresholdRecord, fit_threshold
 from meterworks.operators.cleaning import cap_peaks, clean
 from meterworks.operators.exploration import correlation_matrix, histogram
-from meterworks.operators.joins import BROADCAST_SETTING, attach
+from meterworks.operators.joins import attach
 from meterworks.operators.segments import (
     SEGMENT,
     Segments,
@@ -34,6 +34,7 @@ from meterworks.operators.thresholds import flag_anomalies
 from meterworks.schema import POWER
 from meterworks.session import concurrently, default_settings
 from meterworks.sources.scratch import SCRATCH_SETTING, materialize, scratch_folder, temporary_steps
+from meterworks.sources.sizes import BROADCAST_SETTING
 from meterworks.sources.tables import small_table
 from tests.building import raw_row, reading, table
 
@@ -81,7 +82,8 @@ def test_times_in_a_daylight_saving_gap_stay_as_they_are(spark):
     skipped = datetime(2024, 3, 31, 2, 30, 0, 123456)
     ts = F.col("ts")
     rows = small_table(spark, "ts timestamp_ntz", [(skipped,)])
-    result = rows.select(hour_start(ts), as_wall_clock(as_instant(ts))).first()
+    (count,) = rows.select(to_microseconds(ts)).first()
+    result = rows.select(hour_start(ts), at_microseconds(count)).first()
     assert result == (datetime(2024, 3, 31, 2), skipped)
 
 

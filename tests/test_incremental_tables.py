@@ -1,8 +1,13 @@
 """Tables that grow by loads count each load once, wherever a run is stopped."""
 
+import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meterworks.models.versions import Version
 from meterworks.plans.averages import HourlyAverages
 from meterworks.plans.history import ReadingHistory
 from meterworks.queries.history import HOURLY_AVERAGES_SQL, MERGED_HISTORY_SQL
@@ -10,48 +15,63 @@ from meterworks.schema import MEASURES
 from meterworks.sources.files import SharedPath
 from meterworks.sources.incremental import AppendedTable, MergedTable
 from meterworks.sources.tables import load_table, small_table
+from meterworks.streaming.adaptive_threshold import AdaptiveThreshold
 from meterworks.streaming.feed import arrival_loads
+from meterworks.streaming.hourly_load import HourlyLoad
+from meterworks.streaming.incidents import Incidents
 from tests.brute_force import finite
-from tests.building import frame
+from tests.building import at, frame, reading, table, version
 from tests.comparing import assert_same_table, run_sql
+from tests.feeding import Feed
 
 SCHEMA = "total bigint, part int"
 
 
-def add_up(stored, changes):
-    return stored.unionByName(changes).groupBy("part").agg(F.sum("total").alias("total"))
+def add_up(rows):
+    return rows.groupBy("part").agg(F.sum("total").alias("total"))
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
+def rows_in(files: set[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
 
 
-def totals(table) -> dict[int, int]:
-    return {row["part"]: row["total"] for row in table.read().collect()}
+def totals(stored) -> dict[int, int]:
+    return {row["part"]: row["total"] for row in stored.read().collect()}
 
 
 def test_an_unfinished_load_is_invisible_and_written_again(spark, tmp_path):
-    table = AppendedTable(spark, str(tmp_path), SCHEMA)
+    appended = AppendedTable(spark, str(tmp_path), SCHEMA)
     for load in (1, 2):
-        table.append(load, small_table(spark, SCHEMA, [(10, load)]))
+        appended.append(load, small_table(spark, SCHEMA, [(10, load)]))
     (tmp_path / "load=2/_SUCCESS").unlink()
-    assert totals(table) == {1: 10}
+    assert totals(appended) == {1: 10}
     for load in (1, 2):
-        table.append(load, small_table(spark, SCHEMA, [(99, load)]))
-    assert sorted(table.read().collect()) == [(10, 1), (99, 2)]
+        appended.append(load, small_table(spark, SCHEMA, [(99, load)]))
+    assert sorted(appended.read().collect()) == [(10, 1), (99, 2)]
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), SCHEMA, "part")
-    table.create(small_table(spark, SCHEMA, [(1, 1), (1, 2)]))
-    untouched = set((tmp_path / "current/part=1").iterdir())
-    table.merge(["a"], small_table(spark, SCHEMA, [(5, 2), (5, 3)]), add_up)
-    table.create(small_table(spark, SCHEMA))
-    assert totals(table) == {1: 1, 2: 6, 3: 5}
-    assert set((tmp_path / "current/part=1").iterdir()) == untouched
+def test_only_a_compaction_rewrites_partitions_and_only_those_concerned(spark, tmp_path):
+    sums = MergedTable(spark, str(tmp_path), SCHEMA, ["part"], add_up, "part", max_pending=2)
+    sums.create(small_table(spark, SCHEMA, [(1, 1), (1, 2)]))
+    initial = data_files(tmp_path / "current")
+    sums.merge("a", small_table(spark, SCHEMA, [(5, 2), (5, 3)]))
+    sums.create(small_table(spark, SCHEMA))
+    assert totals(sums) == {1: 1, 2: 6, 3: 5}
+    assert data_files(tmp_path / "current") == initial
+    sums.merge("b", small_table(spark, SCHEMA, [(10, 3)]))
+    assert sorted(spark.read.parquet(f"{tmp_path}/current").collect()) == [(1, 1), (6, 2), (15, 3)]
+    assert initial & data_files(tmp_path / "current") == data_files(tmp_path / "current/part=1")
 
 
 @pytest.mark.parametrize("partition", ["part", None])
 @pytest.mark.parametrize("stop", ["before the note", "in the note", "before the marker"])
 def test_a_stopped_merge_is_counted_once(spark, tmp_path, monkeypatch, partition, stop):
-    table = MergedTable(spark, str(tmp_path), SCHEMA, partition)
-    table.create(small_table(spark, SCHEMA, [(1, 1)]))
+    sums = MergedTable(spark, str(tmp_path), SCHEMA, ["part"], add_up, partition, max_pending=1)
+    sums.merge("first", small_table(spark, SCHEMA, [(1, 1)]))
     write_text = SharedPath.write_text
 
     def stopping(path, text):
@@ -63,10 +83,34 @@ def test_a_stopped_merge_is_counted_once(spark, tmp_path, monkeypatch, partition
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(SharedPath, "write_text", stopping)
-        table.merge(["a"], small_table(spark, SCHEMA, [(10, 1)]), add_up)
-    for load, amount in (("b", 100), ("a", 10), ("a", 10)):
-        table.merge([load], small_table(spark, SCHEMA, [(amount, 1)]), add_up)
-    assert totals(table) == {1: 111}
+        sums.merge("a", small_table(spark, SCHEMA, [(10, 1)]))
+    for load, amount in (("b", 100), ("a", 10), ("a", 10), ("first", 1)):
+        sums.merge(load, small_table(spark, SCHEMA, [(amount, 1)]))
+    assert totals(sums) == {1: 111}
+
+
+def test_corrections_all_over_the_history_leave_its_files_untouched(spark, tmp_path):
+    rows = [reading(number, ts=at(days=3 * number)) for number in range(120)]
+    history = ReadingHistory(spark, str(tmp_path))
+    history.create(table(spark, "model_ready", rows))
+    initial = data_files(tmp_path)
+    history.merge("corrections", table(spark, "live_readings", rows[::10]))
+    assert initial < data_files(tmp_path)
+    assert rows_in(data_files(tmp_path) - initial) == 12
+    assert dict(history.read().groupBy("outcome").count().collect()) == {"kept": 108, "updated": 12}
+
+
+@pytest.mark.parametrize("kind", [HourlyLoad, AdaptiveThreshold, Incidents])
+def test_a_batch_of_one_meter_writes_one_row(spark, tmp_path, kind):
+    job, feed = kind(spark, f"{tmp_path}/job"), Feed(spark, tmp_path / "feed")
+    inputs = [Version.from_row(version(1))] if kind is Incidents else []
+    feed.land(*(reading(number, 9.0, meter_id=number) for number in range(50)))
+    feed.run(job.start, *inputs)
+    earlier = data_files(tmp_path / "job")
+    feed.land(reading(50, 9.0, meter_id=7))
+    feed.run(job.start, *inputs)
+    assert earlier < data_files(tmp_path / "job")
+    assert rows_in(data_files(tmp_path / "job") - earlier) == 1
 
 
 def test_history_is_the_same_for_any_order_of_the_feed(spark, awkward_dir, tmp_path):
@@ -80,6 +124,7 @@ def test_history_is_the_same_for_any_order_of_the_feed(spark, awkward_dir, tmp_p
     rows = frame(awkward_dir, "live_readings")
     unusable = len(rows) - len(finite(rows, MEASURES).dropna(subset="ts"))
     assert history.quarantine.read().count() == unusable > 0
+    history.compact()
     history.merge("all-again", feed)
     assert_same_table(history.read().toArrow(), expected)
 
@@ -92,3 +137,24 @@ def test_averages_count_an_arrival_date_once_however_loads_overlap(spark, awkwar
     added = [averages.add(load) for load in (last, last, feed)]
     assert [bool(dates) for dates in added] == [True, False, True]
     assert_same_table(averages.read().toArrow(), run_sql(HOURLY_AVERAGES_SQL, awkward_dir))
+
+
+def test_averages_add_later_rows_of_a_date_and_refuse_rows_among_earlier_ones(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def explaining(stored, load, rows):
+        rows.explain("formatted")
+        merge(stored, load, rows)
+
+    def offer(*hours: float) -> list[str]:
+        rows = [reading(int(10 * hour), arrived_at=at(hours=hour)) for hour in hours]
+        table(spark, "live_readings", rows).write.mode("append").parquet(f"{tmp_path}/feed")
+        return averages.add(spark.read.parquet(f"{tmp_path}/feed"))
+
+    averages, merge = HourlyAverages(spark, f"{tmp_path}/averages"), MergedTable.merge
+    monkeypatch.setattr(MergedTable, "merge", explaining)
+    assert offer(1, 2, 3) == offer(4, 5, 6) == ["2025-01-06"]
+    assert re.search(r"PushedFilters: .*OrEqual\(arrived_at,2025-01-06T04", capsys.readouterr().out)
+    with pytest.raises(ValueError, match="7 rows fall among the 6"):
+        offer(2.5)
+    assert averages.read().select("readings").collect() == [(6,)]

@@ -1,22 +1,23 @@
 """How streaming jobs treat failures, late readings, releases and drift."""
 
-import logging
 import threading
 from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterworks.models.forest import fit_forest
 from meterworks.models.versions import Version
 from meterworks.plans.score_files import score_files
 from meterworks.session import default_settings
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import table_path, write_table
 from meterworks.streaming import forest_retraining
-from meterworks.streaming.feed_scoring import AlertRouting, VersionedScoring
+from meterworks.streaming.feed_scoring import AlertRouting, ForestScoring, VersionedScoring
 from meterworks.streaming.hourly_load import HourlyLoad
 from meterworks.streaming.incidents import Incidents
 from meterworks.streaming.linear_refit import LinearRefit
+from meterworks.streaming.model_health import ModelHealth
 from tests.building import at, reading, store, table, version
 from tests.feeding import Feed, lose_last_commit
 
@@ -52,21 +53,32 @@ def test_a_failing_output_fails_the_query_and_a_restart_repairs_it(
 def test_lateness_is_decided_by_a_readings_own_times(spark, tmp_path, feed):
     job = HourlyLoad(spark, f"{tmp_path}/job")
     feed.land(reading(1, ts=at(days=900)))
-    feed.run(job.start, max_disorder="1 hour")
+    feed.run(job.start)
     feed.land(reading(2, arrived_at=at(hours=24)), reading(3, arrived_at=at(hours=24, seconds=1)))
-    feed.run(job.start, max_disorder="1 hour")
+    feed.run(job.start)
     hours = job.read().select("hour_start", "readings")
     assert sorted(hours.collect()) == [(at(), 1), (at(days=900), 1)]
     assert job.late.read().select("reading_id").collect() == [(3,)]
 
 
-def test_deliveries_are_forgotten_once_the_feed_has_moved_on(spark, tmp_path, feed):
+def test_every_reading_is_accounted_for_however_far_out_of_order_it_lands(spark, tmp_path, feed):
+    load, health = HourlyLoad(spark, f"{tmp_path}/load"), ModelHealth(spark, f"{tmp_path}/health")
+    for number, days in enumerate((900, 0, -30_000)):
+        feed.land(*[reading(number, arrived_at=at(days=days))] * 2)
+        feed.run(load.start, redelivery_window="1 hour")
+        feed.run(health.start, PLAIN_VERSION, redelivery_window="1 hour")
+    assert load.read().select("readings").collect() == [(2,)]
+    assert load.late.read().select("reading_id").collect() == [(0,)]
+    assert health.read().select("readings").collect() == [(2,)] * 12
+
+
+def test_deliveries_are_forgotten_once_their_window_has_passed(spark, tmp_path, feed):
     job = HourlyLoad(spark, f"{tmp_path}/job")
     counting_state = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
-    for day, ids in enumerate(batched(range(30), 10)):
-        feed.land(*(reading(n, arrived_at=at(days=day), ts=at(days=day)) for n in ids))
+    for ids in batched(range(30), 10):
+        feed.land(*(reading(number, arrived_at=at(days=-30_000)) for number in ids))
         with default_settings(spark, counting_state):
-            query = feed.run(job.start, max_disorder="1 hour")
+            query = feed.run(job.start, redelivery_window="1 millisecond")
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 20
 
 
@@ -127,7 +139,7 @@ def test_scoring_goes_on_while_a_drifted_forest_is_replaced(spark, tmp_path, fee
     history = table(spark, "model_ready", load(0, 0.25, 230.0))
     job = forest_retraining.SelfRetrainingScoring(history, f"{tmp_path}/job")
     query = job.start(feed.stream(), interval="0 seconds")
-    may_finish, fit_forest = threading.Event(), forest_retraining.fit_forest
+    may_finish = threading.Event()
     monkeypatch.setattr(
         forest_retraining, "fit_forest", lambda rows: may_finish.wait(120) and fit_forest(rows)
     )
@@ -154,10 +166,28 @@ def test_scoring_goes_on_while_a_drifted_forest_is_replaced(spark, tmp_path, fee
     assert restarted.predictions.read().where("reading_id = 4000").first()["forest_no"] == 2
 
 
-def test_the_file_stream_reads_each_file_once_and_previews_alerts(spark, tmp_path, caplog):
+def test_errors_gathered_before_a_restart_still_count_as_drift(spark, tmp_path, feed):
+    history = table(spark, "model_ready", map(reading, range(20)))
+    for first in (100, 200):
+        job = forest_retraining.SelfRetrainingScoring(history, f"{tmp_path}/job", drift_rows=5)
+        feed.land(*(reading(number, 9.0) for number in range(first, first + 3)))
+        feed.run(job.start)
+        job.await_training()
+        assert len(job.releases.loads()) == first // 100
+
+
+def test_forest_scoring_quarantines_incomplete_readings(spark, tmp_path, feed):
+    fit_forest(table(spark, "model_ready", [reading(1)]), trees=2).save(f"{tmp_path}/forest")
+    job = ForestScoring(spark, f"{tmp_path}/job")
+    feed.land(reading(2), reading(3, None), reading(4, voltage=float("nan")))
+    feed.run(job.start, f"{tmp_path}/forest")
+    assert job.predictions.read().select("reading_id").collect() == [(2,)]
+    assert sorted(job.quarantine.read().select("reading_id").collect()) == [(3,), (4,)]
+
+
+def test_the_file_stream_reads_each_file_once_and_previews_alerts(spark, tmp_path, capsys):
     versions = table_path(store(tmp_path, scoring_versions=[version(1)]), "scoring_versions")
     folder, output = tmp_path / "incoming", tmp_path / "out"
-    caplog.set_level(logging.INFO, "meterworks")
 
     def run():
         paths = (str(folder), versions, str(output), f"{tmp_path}/checkpoint")
@@ -174,6 +204,7 @@ def test_the_file_stream_reads_each_file_once_and_previews_alerts(spark, tmp_pat
     assert {file.read_text().split("\n")[0] for file in output.glob("predictions/*/*.csv")} == {
         "ts_text,real,pred,error,anom_thr,anom_err,status"
     }
-    assert "surge" in caplog.text and "calm" not in caplog.text
+    shown = capsys.readouterr().out
+    assert "surge" in shown and "calm" not in shown
     with pytest.raises(ValueError, match="another checkpoint"):
         score_files(spark, str(folder), versions, str(output), f"{tmp_path}/new-checkpoint")
