@@ -16,7 +16,7 @@ from meterworks.operators.readings import delivered_once, timed, with_power
 from meterworks.operators.segments import Segments, earlier, later
 from meterworks.operators.thresholds import exceeds
 from meterworks.schema import POWER
-from meterworks.sources.scratch import materialize
+from meterworks.sources.scratch import materialize, stores_result
 
 MIN_BASELINE_ROWS = 30
 
@@ -55,6 +55,7 @@ def count_meter_anomalies(readings: DataFrame, thresholds: DataFrame) -> DataFra
     )
 
 
+@stores_result
 def robust_thresholds(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Each meter's threshold from its exact median and median absolute deviation."""
     meter, power = ["meter_id"], F.col(POWER)

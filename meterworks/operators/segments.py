@@ -24,10 +24,13 @@ _CARRIED = "_carried"
 # There are as many segments as shuffle partitions, unless they would hold fewer rows than this.
 SEGMENT_SETTING = "spark.meterworks.minSegmentRows"
 MIN_SEGMENT_ROWS = 20_000
+# Or more rows than this, which a task sorts without spilling much.
+MAX_SEGMENT_ROWS = 5_000_000
 
 # Cuts are chosen from so many rows per segment, which sizes the segments to within about a tenth.
 _SAMPLE_ROWS = 200
 _MAX_SAMPLE_ROWS = 1_000_000
+_MAX_SEGMENTS = _MAX_SAMPLE_ROWS // 20
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -83,6 +86,7 @@ class Segments:
         spark, size = rows.sparkSession, rows.count()
         min_rows = int(spark.conf.get(SEGMENT_SETTING, str(MIN_SEGMENT_ROWS)))
         segments = min(shuffle_partitions(spark), math.ceil(size / min_rows))
+        segments = max(segments, min(math.ceil(size / MAX_SEGMENT_ROWS), _MAX_SEGMENTS))
         if segments < 2:
             return cls(keys, order)
         fraction = min(segments * _SAMPLE_ROWS, _MAX_SAMPLE_ROWS, size) / size
@@ -139,11 +143,23 @@ class Segments:
         )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in a total order."""
-    preceding = {name: earlier(total, F.lit(1))}
-    counted = Segments.of(rows, [], order).with_running(rows, **preceding)
-    return counted.withColumn(name, F.col(name) + 1)
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, together: int = 1) -> DataFrame:
+    """Number all rows from 1 in a total order. Each run of ``together`` rows shares a partition.
+
+    For that, the order's columns alone are numbered first, to move the cuts to the starts of runs.
+    """
+
+    def numbered(segments: Segments, chosen: DataFrame) -> DataFrame:
+        return segments.with_running(chosen, **{name: earlier(total, F.lit(1))})
+
+    segments = Segments.of(rows, [], order)
+    if together > 1 and segments.cuts:
+        stride = together * math.ceil(rows.count() / together / (len(segments.cuts) + 1))
+        opens = (F.col(name) % stride == 0) & (F.col(name) > 0)
+        firsts = numbered(segments, rows.select(*order)).where(opens)
+        cuts = firsts.select(name, F.to_json(F.struct(*order), _EXACT_JSON)).collect()
+        segments = Segments([], order, list(dict.fromkeys(cut for _, cut in sorted(cuts))))
+    return numbered(segments, rows).withColumn(name, F.col(name) + 1)
 
 
 def _running(

@@ -1,8 +1,10 @@
 """Exploration without the extreme peaks: a report and the tables behind its charts."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from meterworks.defaults import PEAK_CAP_KW, SAMPLE_FRACTION, SEED
+from meterworks.defaults import PEAK_CAP_KW, SAMPLE_FRACTION
+from meterworks.functions.chance import uniform
 from meterworks.operators.exploration import correlation_matrix, histogram, power_report
 from meterworks.plans.preprocess import preprocess
 from meterworks.plans.result import JobResult
@@ -25,7 +27,8 @@ def explore(
     """
     capped, report = preprocess(spark, raw_path, output, cap_kw, mixed_headers)
     charts = f"{output}/charts"
-    points = capped.select(VOLTAGE, POWER).sample(fraction=SAMPLE_FRACTION, seed=SEED)
+    keyed = capped.withColumn("row_key", F.xxhash64("meter_id", "ts"))
+    points = keyed.where(uniform("row_key", "sample") < SAMPLE_FRACTION).select(VOLTAGE, POWER)
     table, *_ = concurrently(
         spark,
         lambda: write_table(power_report(capped), f"{charts}/power_report"),

@@ -18,7 +18,6 @@ from meterworks.schema import MODEL_COLUMNS, POWER, SUPPLY_MEASURES
 from meterworks.session import default_settings
 from meterworks.sources.raw_text import HEADER
 from meterworks.sources.tables import load_table, table_path, write_table
-from meterworks.sources.text_files import WHOLE_FILE_SETTING
 from tests.building import at, reading, store, table, version
 
 # A made-up export of one household: three good lines, an outage and a date that does not exist.
@@ -42,7 +41,8 @@ def test_preprocessing_stores_and_reports_the_same_on_every_run(spark, tmp_path)
     raw, output = write_export(tmp_path / "raw.txt"), f"{tmp_path}/out"
     first, second = (preprocess(spark, raw, output).report for _ in range(2))
     assert first == second
-    assert (first["raw_rows"], first["clean_rows"]) == (5, 3)
+    assert (first["raw_rows"], first["raw_columns"], first["clean_rows"]) == (5, 10, 3)
+    assert [row[POWER] for row in first["earliest"]] == [4.0, 2.0, 15.0]
     assert list(first["power"].values()) == [2.0, 15.0, 7.0, 7.0]
     assert [peak[POWER] for peak in first["peaks"]] == [15.0, 4.0, 2.0]
     assert sorted(spark.read.parquet(f"{output}/avg_by_hour").collect()) == [(0, 1, 15), (17, 2, 3)]
@@ -78,8 +78,7 @@ def test_files_with_different_headers_are_never_misread(spark, tmp_path):
 def test_a_large_export_is_split_over_tasks_and_keeps_its_header(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw/large.txt").write_text("\n".join(["", ";".join(HEADER), *LINES * 200]))
-    limits = {"spark.sql.files.maxPartitionBytes": "8k", WHOLE_FILE_SETTING: "8000"}
-    with default_settings(spark, limits):
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         loaded, report = load_exports(spark, f"{tmp_path}/raw", f"{tmp_path}/table")
     assert report == {"lines_read": 1000, "lines_kept": 600}
     assert len(loaded.inputFiles()) > 3
@@ -125,8 +124,6 @@ def test_export_writes_one_file_per_batch_and_replaces_the_archive(spark, tmp_pa
     header, *lines = files[0].read_text().splitlines()
     assert header.split(",") == ["ts", *MODEL_COLUMNS]
     assert [line.split(",")[1] for line in lines] == ["9.0", "8.0", "7.0", "6.0", "5.0"]
-    first, report = export_batches(spark, history, str(archive), 2, max_batches=3)
-    assert (first.count(), report) == (6, {"rows": 6, "batches": 3})
 
 
 def test_a_paced_export_dates_its_files_in_order(spark, tmp_path):

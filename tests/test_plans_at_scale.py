@@ -1,11 +1,15 @@
 """The physical plans have the shapes that large tables need."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from meterworks.operators import segments
+from meterworks.operators.batching import into_batches
 from meterworks.queries import anomalies, audits, consumption, exploration, history, training
 from meterworks.schema import MEASURES
+from meterworks.sources.tables import load_table
 
 
 @pytest.fixture
@@ -44,6 +48,26 @@ def test_peaks_are_limited_before_the_shuffle_by_meter(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(consumption.meter_top_peaks))
 
 
+def test_batches_are_whole_after_one_shuffle_of_the_wide_rows(spark, sample_dir, plan):
+    batches = into_batches(load_table(spark, sample_dir, "model_ready"), 100)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan(lambda *_: batches))
+    assert sum("voltage" in columns for columns in shuffled) == 1
+    places = batches.selectExpr("batch_no", "spark_partition_id() AS task").distinct().toPandas()
+    assert places["batch_no"].is_unique and places["task"].nunique() > 1
+
+
+def test_more_rows_make_more_segments_than_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_SEGMENT_ROWS", 100)
+    assert len(segments.Segments.of(spark.range(5000), [], ["id"]).cuts) == 49
+
+
+def test_finding_gaps_leaves_only_its_result_behind(spark, sample_dir):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("step-*"))
+    audits.reading_gaps(spark, sample_dir)
+    assert len(set(scratch.glob("step-*")) - before) == 1
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
