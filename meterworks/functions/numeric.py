@@ -40,11 +40,6 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A literal array of doubles."""
-    return F.expr(f"array({', '.join(map(double_sql, values))})")
-
-
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it does not or is unknown."""
     return F.when(condition, 1).otherwise(0)

@@ -1,7 +1,7 @@
 """Kinds of meters, by the shape of their day."""
 
-import math
 from collections.abc import Sequence
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 from meterworks.defaults import SEED
 from meterworks.functions import moments
 from meterworks.functions.chance import uniform
-from meterworks.functions.numeric import double_array
+from meterworks.functions.numeric import double_sql
 from meterworks.operators.readings import timed
 from meterworks.schema import POWER
-from meterworks.sources.scratch import materialize
+from meterworks.sources.scratch import materialize, stores_result
 
 HOURS = 24
 
-_MAX_PASSES = 300
+_PROFILE = [f"hour_{hour}" for hour in range(HOURS)]
+
+# The clusters have settled once no more than this share of the meters is nearer to another centre.
+_RESTLESS_SHARE = 0.005
 
 # Profiles nearer to each other than this differ only by rounding.
 _SAME_PROFILE = 1e-9
 
 Centre = Sequence[float]
+Centres = dict[int, Centre]
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -33,8 +37,8 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     means = F.map_values("means")
     peak = F.array_max(F.transform(means, lambda mean: F.abs(mean)))
 
-    def scaled(hour: Column) -> Column:
-        mean = F.coalesce(F.try_element_at("means", hour), F.col("average"))
+    def scaled(hour: int) -> Column:
+        mean = F.coalesce(F.try_element_at("means", F.lit(hour)), F.col("average"))
         return F.coalesce(F.try_divide(mean, F.col("peak")), F.lit(0.0))
 
     return (
@@ -47,11 +51,12 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
         .select(
             "meter_id",
             F.size("means").alias("hours_covered"),
-            F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), scaled).alias("profile"),
+            *(scaled(hour).alias(name) for hour, name in enumerate(_PROFILE)),
         )
     )
 
 
+@stores_result
 def cluster_meters(readings: DataFrame, clusters: int = 4, seed: int = SEED) -> DataFrame:
     """Group the meters by k-means, and give each its ``distance`` to its cluster's mean profile.
 
@@ -59,46 +64,62 @@ def cluster_meters(readings: DataFrame, clusters: int = 4, seed: int = SEED) ->
     are fewer distinct profiles.
     """
     profiles = materialize(daily_profiles(readings))
-    return _assign(profiles, _find_centres(profiles, clusters, seed)).drop("profile")
+    dividers, centres = _settle(profiles, clusters, seed)
+    number = F.array_position(F.lit(list(centres)), _nearest(dividers)).cast("int")
+    distances = F.array(*map(_distance, centres.values()))
+    return (
+        profiles.withColumn("cluster_no", number)
+        .withColumn("distance", F.get(distances, F.col("cluster_no") - 1))
+        .drop(*_PROFILE)
+    )
 
 
-def _find_centres(profiles: DataFrame, wanted: int, seed: int) -> list[Centre]:
-    """Lloyd's iteration, one aggregation a pass, until every centre is the mean of its members.
+def _settle(profiles: DataFrame, wanted: int, seed: int) -> tuple[Centres, Centres]:
+    """Lloyd's iteration, one aggregation a pass, for as many passes as it takes to settle.
 
+    Returns the centres that divide the meters, and the exact mean of each part, by smallest meter.
     While a cluster is lacking, each pass also draws a new centre with a chance that grows with the
     squared distance, as in k-means++. Spark ML's k-means may leave clusters empty, and fails when
     there are fewer distinct points than clusters.
     """
-    lot = F.pow("distance", 2) / -F.log(uniform("meter_id", "centre", seed))
+    distance, label = F.col("distance"), F.col("label")
+    chance = F.pow(distance, 2) / -F.log(uniform("meter_id", "centre", seed))
+    lot = F.when(distance > _SAME_PROFILE, chance)
     figures = (
         F.min("meter_id").alias("first_meter"),
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS))).alias("mean"),
-        F.max(F.when(F.col("distance") > _SAME_PROFILE, F.struct(lot, "profile"))).alias("drawn"),
+        F.count("*").alias("meters"),
+        F.count_if(label != F.col("before")).alias("restless"),
+        F.array(*map(F.avg, _PROFILE)).alias("mean"),
+        F.max("lot").alias("lot"),
+        F.array(*(F.max_by(name, "lot") for name in _PROFILE)).alias("drawn"),
     )
-    centres = [[0.0] * HOURS]
-    for _ in range(_MAX_PASSES):
-        groups = _assign(profiles, centres).groupBy("cluster_no").agg(*figures).collect()
-        if not groups:
-            break
-        groups.sort(key=lambda group: group["first_meter"])
-        moved = max(math.dist(group["mean"], centres[group["cluster_no"] - 1]) for group in groups)
-        drawn = [group["drawn"] for group in groups if group["drawn"]]
-        centres = [group["mean"] for group in groups]
-        if drawn and len(centres) < wanted:
-            centres.append(max(drawn)["profile"])
-        elif moved <= _SAME_PROFILE:
-            break
-    return centres
-
-
-def _assign(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    def choice(number: int, centre: Centre) -> Column:
-        squares = F.zip_with("profile", double_array(centre), lambda a, b: (a - b) * (a - b))
-        return F.struct(F.sqrt(_sum(squares)).alias("distance"), F.lit(number).alias("cluster_no"))
-
-    choices = F.array(*(choice(*numbered) for numbered in enumerate(centres, start=1)))
-    nearest = profiles.withColumn("nearest", F.array_min(choices))
-    return nearest.select(*profiles.columns, "nearest.cluster_no", "nearest.distance")
+    dividers, centres, are_means = {0: [0.0] * HOURS}, {0: [0.0] * HOURS}, False
+    while True:
+        nearest = F.array_min(F.array(*map(_distance, centres.values())))
+        placed = {"label": _nearest(centres), "before": _nearest(dividers), "distance": nearest}
+        grouped = profiles.withColumns(placed).withColumn("lot", lot).groupBy(label)
+        parts = sorted(grouped.agg(*figures).collect(), key=attrgetter("first_meter"))
+        drawn = [(part.lot, part.drawn) for part in parts if part.lot and len(parts) < wanted]
+        restless = sum(part.restless - _RESTLESS_SHARE * part.meters for part in parts)
+        if not parts or (are_means and not drawn and restless <= 0):
+            return dividers, centres
+        dividers, centres, are_means = centres, {part.label: part.mean for part in parts}, not drawn
+        if drawn:
+            centres[max(dividers) + 1] = max(drawn)[1]
+
+
+def _nearest(centres: Centres) -> Column:
+    """The label of the centre nearest to a profile."""
+    choices = (
+        F.struct(_distance(centre).alias("distance"), F.lit(label).alias("label"))
+        for label, centre in centres.items()
+    )
+    return F.array_min(F.array(*choices))["label"]
+
+
+def _distance(centre: Centre) -> Column:
+    gaps = (f"({name} - {double_sql(value)})" for name, value in zip(_PROFILE, centre, strict=True))
+    return F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
 
 
 def _sum(numbers: Column) -> Column:

@@ -16,9 +16,11 @@ _IMPORTANCE_SCHEMA = (
 )
 
 # Every task sends statistics of every open node, however few rows it has. So tasks are few and
-# large, up to a size that still fits in memory.
+# large, up to a size that still fits in memory. Their number shapes the bootstrap, and so follows
+# from the rows alone and never from the cluster.
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 2_000_000
+_USUAL_TASKS = 8
 
 
 def fit_forest(
@@ -26,18 +28,25 @@ def fit_forest(
 ) -> RandomForestRegressionModel | None:
     """Fit a regression forest on complete readings; None without any."""
     rows = train.count()
-    if not rows:
-        return None
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
-    # Bootstrap weights are drawn by position. With rows placed by their ids, a partition that is
-    # recomputed after the loss of an executor gets the weights that it had before. Neighbours in
-    # power take the same branches, which keeps the statistics of those in the processor's cache.
-    placed = (
-        train.select("reading_id", *MODEL_COLUMNS)
-        .repartition(tasks, "reading_id")
-        .sortWithinPartitions(POWER, "reading_id")
-    )
+    return grow_forest(forest_input(train, rows), trees, depth, seed) if rows else None
+
+
+def forest_input(train: DataFrame, rows: int) -> DataFrame:
+    """So many complete readings, placed for ``grow_forest``. Cache them to grow several forests.
+
+    Bootstrap weights are drawn by position. With rows placed by their ids, a partition that is
+    recomputed after the loss of an executor gets the weights that it had before. Neighbours in
+    power take the same branches, which keeps the statistics of those in the processor's cache.
+    """
+    tasks = max(min(_USUAL_TASKS, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
+    placed = train.select("reading_id", *MODEL_COLUMNS).repartition(tasks, "reading_id")
+    return placed.sortWithinPartitions(POWER, "reading_id")
+
+
+def grow_forest(
+    placed: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED
+) -> RandomForestRegressionModel:
+    """Fit a regression forest on what ``forest_input`` returned."""
     forest = RandomForestRegressor(
         labelCol=POWER,
         numTrees=trees,

@@ -24,8 +24,8 @@ def fit_trimmed(
     """Refit without the last fit's outliers until the fitted rows stop changing.
 
     Outliers are judged among all complete readings, so a row can return. Returns one row per fit,
-    and the last model. A fit costs one pass: grouping the rows by whether they are in this fit and
-    in the next one gives the outliers, the test for a change and the next co-moments at once.
+    and the last model. Grouping the rows by whether they are in this fit and in the next one
+    gives the outliers, the test for a change and the next co-moments at once.
     """
     rows = complete(readings)
     fitted, is_fitted = co_moments(rows), F.lit(True)

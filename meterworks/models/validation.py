@@ -15,11 +15,11 @@ from meterworks.functions.clock import month_start
 from meterworks.functions.statistics import accuracy, rmse
 from meterworks.models.co_moments import co_moments_by
 from meterworks.models.features import fixed_split
-from meterworks.models.forest import fit_forest, with_forest_prediction
+from meterworks.models.forest import forest_input, grow_forest, with_forest_prediction
 from meterworks.models.linear import MODEL_ROW_FIELDS, own_prediction
 from meterworks.operators.readings import complete, timed
 from meterworks.schema import MODEL_COLUMNS, POWER
-from meterworks.session import concurrently
+from meterworks.session import cached, concurrently
 from meterworks.sources.tables import small_table
 
 PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
@@ -35,7 +35,7 @@ _TUNING_SCHEMA = (
 def cross_validate_ridge(
     readings: DataFrame, penalties: Sequence[float] = PENALTIES, folds: int = 5
 ) -> DataFrame:
-    """The mean and worst held-out error of each ridge penalty. All fits share one pass."""
+    """The mean and worst held-out error of each ridge penalty. All fits share their sums."""
     by_fold = co_moments_by(complete(readings), [digest_bucket("reading_id", folds)])
     splits = [
         (reduce(add, others), held_out)
@@ -58,7 +58,7 @@ def cross_validate_ridge(
 def backtest_by_month(readings: DataFrame, warm_up_months: int = 6) -> DataFrame:
     """The accuracy in each month of a linear model fitted on all the months before it.
 
-    One pass summarizes the months and a second one scores them, however many there are.
+    Two passes summarize the months and a third one scores them, however many there are.
     """
     rows = timed(readings, MODEL_COLUMNS).withColumn("month_start", month_start(F.col("ts")))
     by_month = dict(sorted(co_moments_by(rows, [F.col("month_start")]).items()))
@@ -95,12 +95,15 @@ def tune_forest(
     shapes = sorted(product(sizes, depths))
     forests, errors = {}, {}
 
-    def try_shape(shape: tuple[int, int]) -> None:
-        forests[shape] = fit_forest(train, *shape)
+    def try_shape(placed: DataFrame, shape: tuple[int, int]) -> None:
+        forests[shape] = grow_forest(placed, *shape)
         errors[shape] = forest_rmse(forests[shape], validation)
 
     if all(counts):
-        concurrently(readings.sparkSession, *(partial(try_shape, shape) for shape in shapes))
+        with cached(forest_input(train, counts[0])) as placed:
+            placed.count()
+            trials = (partial(try_shape, placed, shape) for shape in shapes)
+            concurrently(readings.sparkSession, *trials)
     best = min(sorted(errors), key=errors.get, default=None)
     tested = {best: forest_rmse(forests[best], test)} if best else {}
     rows = [

@@ -2,10 +2,12 @@
 
 import pytest
 
+from meterworks.models.forest import forest_input
 from meterworks.queries import feed_streams, training
 from meterworks.schema import FEATURES, POWER
 from tests.asking import asking
 from tests.brute_force import accuracy, bucket, finite, fit, holdout
+from tests.building import reading, table
 from tests.comparing import assert_same_rows
 
 
@@ -64,3 +66,12 @@ def test_self_retraining_scores_every_complete_reading_once(answer):
     result = answer.frame
     assert sorted(result["reading_id"]) == sorted(live["reading_id"])
     assert accuracy(result["label"], result["prediction"])["r2"] > 0.5
+    assert set(result["forest_no"]) == {1, 2}
+
+
+def test_rows_are_placed_for_a_forest_alike_on_any_number_of_cores(spark, monkeypatch):
+    rows, tasks = table(spark, "model_ready", map(reading, range(100))), set()
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        tasks.add(forest_input(rows, 1_000_000).rdd.getNumPartitions())
+    assert tasks == {8}
