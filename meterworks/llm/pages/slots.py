@@ -42,6 +42,7 @@ class _FilledTemplate:
             elif page.kinds[at] != END:
                 self._visible.append(at)
             at += 1
+        self._printed = {at for at in self._within(0, TEXT) if page.keys[at] in template}
 
     def article(self) -> list[int]:
         """The blocks of text that belong to the article."""
@@ -52,9 +53,10 @@ class _FilledTemplate:
         if not (blocks := self._within(scope, TEXT)):
             return []
         box, body = self._body(blocks, scope)
+        self._printed -= self._copied(body)
         region = self._region(box, scope)
-        printed, records = self._printed(body), self._records(region, after=body[-1])
-        return [at for at in self._within(region, TEXT) if at not in printed and at not in records]
+        dropped = self._printed | self._records(region, after=body[-1])
+        return [at for at in self._within(region, TEXT) if at not in dropped]
 
     def _body(self, blocks: list[int], scope: int) -> tuple[int, list[int]]:
         """The box with the richest slots, and the blocks of its richest slot."""
@@ -87,22 +89,18 @@ class _FilledTemplate:
         headed = [at for at in single[:3] if at and self._headlines(at)]
         return [*reversed(articles), *headed, *single][0]
 
-    def _printed(self, body: list[int]) -> set[int]:
-        """The blocks that the template prints.
+    def _copied(self, body: list[int]) -> set[int]:
+        """The blocks that only seem printed by the template.
 
-        The body is never among them, nor is the rest of a class that holds most of the body:
-        such a class comes from copies of one article.
+        Those are the body's, and all of a class that holds most of the body: such a class comes
+        from copies of one article.
         """
-        groups = {
-            at: self._template[self._keys[at]].group
-            for at in self._within(0, TEXT)
-            if self._keys[at] in self._template
-        }
+        groups = {at: self._template[self._keys[at]].group for at in self._printed}
         shares = Counter()
         for block in body:
             shares[groups.get(block)] += self._prose[block]
-        copied = max(shares, key=shares.get)
-        return {at for at, group in groups.items() if group != copied} - set(body)
+        largest = max(shares, key=shares.get)
+        return {*body, *(at for at, group in groups.items() if group == largest)}
 
     def _records(self, region: int, after: int) -> set[int]:
         """The tokens of a list of records, such as comments, that begins after the body."""
@@ -118,8 +116,7 @@ class _FilledTemplate:
 
     def _headlines(self, element: int) -> list[int]:
         """The headlines within an element, but for one that the template prints on every page."""
-        found = self._within(element, HEADLINE)
-        return [at for at in found if self._keys[at + 1] not in self._template]
+        return [at for at in self._within(element, HEADLINE) if at + 1 not in self._printed]
 
     def _within(self, element: int, kind: int) -> list[int]:
         end = self._ends[element]
