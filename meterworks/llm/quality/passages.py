@@ -14,6 +14,10 @@ PASSAGE_WORDS = 64
 _BYTE_VALUES, _WORD_BUCKETS, _WORD_LENGTHS, _RATES = 256, 512, 16, 3
 FEATURES = _BYTE_VALUES + _WORD_BUCKETS + _WORD_LENGTHS + _RATES
 
+# Single words are easily learned by heart and so count less. Repetition has few features and so
+# counts more.
+_WORD_SCALE, _REPETITION_SCALE = 0.3, 2
+
 # A long text is described stretch by stretch, so that only one stretch's vectors are in memory.
 _STRETCH_WORDS = 1024 * PASSAGE_WORDS
 
@@ -41,12 +45,12 @@ def _describe(words: list[bytes]) -> np.ndarray:
     sizes = np.bincount(passages)
     columns = [
         shares(passages.repeat(lengths), np.frombuffer(b"".join(words), np.uint8), _BYTE_VALUES),
-        shares(passages, hashes % _WORD_BUCKETS, _WORD_BUCKETS),
+        _WORD_SCALE * shares(passages, hashes % _WORD_BUCKETS, _WORD_BUCKETS),
         shares(passages, np.minimum(lengths, _WORD_LENGTHS - 1), _WORD_LENGTHS),
     ]
     rates = [
-        np.bincount(passages, _recurs(passages << 32 | hashes)) / sizes,
-        np.bincount(passages[2:], _recurs(phrases), count) / sizes,
+        _REPETITION_SCALE * np.bincount(passages, _recurs(passages << 32 | hashes)) / sizes,
+        _REPETITION_SCALE * np.bincount(passages[2:], _recurs(phrases), count) / sizes,
         sizes / PASSAGE_WORDS,
     ]
     return np.hstack([*columns, np.array(rates, np.float32).T])
