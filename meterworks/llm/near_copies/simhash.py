@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meterworks.llm.batches import utf8, with_computed
-from meterworks.llm.documents import (
-    ROW_KEY,
-    broadcast_if_small,
-    drop_repeated_rows,
-    row_key,
-    whole_text,
-)
+from meterworks.llm.documents import ROW_KEY, drop_repeated_rows, row_key, whole_text
 from meterworks.llm.near_copies.anchors import link_fingerprints
 from meterworks.llm.near_copies.components import connected_components
 from meterworks.llm.steps import stored
 from meterworks.operators.joins import attach
 from meterworks.sources.scratch import materialize
+from meterworks.sources.sizes import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3

@@ -75,10 +75,11 @@ def _walk(
         walking = beams.where(is_walking)
         if walking.isEmpty():
             return None
-        followed = walking.select("block", F.explode("frontier").alias("node")).distinct()
+        followed = walking.select("block", F.explode("frontier")).toDF("block", "node").distinct()
         links = followed.join(graph.drop("vector"), "node")
         reached = links.select("block", F.explode("links").alias("node")).distinct()
-        fetched = reached.join(graph.drop("links"), "node").unionByName(links, True)
+        fetched = reached.join(graph.drop("links"), "node")
+        fetched = fetched.unionByName(links, allowMissingColumns=True)
         sides = by_block(walking, blocks).cogroup(by_block(fetched, blocks))
         return sides.applyInArrow(stepped, beams.schema).union(beams.where(~is_walking))
 

@@ -5,6 +5,8 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embed
 """
 
 import os
+import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,8 @@ BLOCKED_PATTERNS = (
 # A task reads at least one row group, so a lone file up to this size would keep one core busy.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+_ASCII_LOWER_SQL = f"translate({{}}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text encoded and decoded again: its number of tokens, and digests of both results."""
@@ -85,12 +89,33 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, and the site rule or pattern that says so."""
+    """Whether each page's URL is allowed, and the site rule, if any, that says so."""
     sites = small_table(spark, "verdict string, host string, path string", SITE_RULES)
     patterns = small_table(spark, "pattern string", zip(BLOCKED_PATTERNS))
     rules = site_rules(sites).union(pattern_rules(patterns.withColumn("verdict", F.lit(BLOCK))))
     pages = load_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, rules).drop("url")
+    return judge_urls(pages, rules).drop("url", "pattern")
+
+
+_BLOCKED = "|".join(
+    re.escape(pattern)
+    .replace(r"\|\|", r"://([^/?#]*\.)?")
+    .replace(r"\^", "([^a-z0-9]|$)")
+    .replace(r"\|", "$")
+    for pattern in BLOCKED_PATTERNS
+)
+URL_VERDICTS_SQL = f"""
+WITH sites(verdict, site, prefix) AS (VALUES {", ".join(map(str, SITE_RULES))}),
+parts AS (
+    SELECT row_number() OVER () AS row_no, page_id, url,
+        {_ASCII_LOWER_SQL.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, site || prefix AS rule,
+    coalesce(verdict, if(regexp_matches(url, '(?i){_BLOCKED}'), 'block', 'allow')) AS verdict
+FROM parts LEFT JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1
+"""
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +144,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (
+    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+windows AS (
+    SELECT *, if(count(*) OVER ahead = 50, md5(string_agg(word, ' ') OVER ahead), NULL) AS phrase
+    FROM placed
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+judged AS (
+    SELECT *, phrase IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS repeats
+    FROM windows),
+kept AS (
+    SELECT row_no, word, place FROM judged
+    WINDOW behind AS (PARTITION BY row_no ORDER BY place ROWS 49 PRECEDING)
+    QUALIFY bool_or(repeats) OVER behind IS NOT TRUE)
+SELECT doc_id, n_words, n_words - count(word) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place), '')) AS kept_sha256
+FROM (SELECT row_no, doc_id, len(words) AS n_words FROM docs) LEFT JOIN kept USING (row_no)
+GROUP BY row_no, doc_id, n_words
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     docs = read_table(spark, data_dir, "documents")
@@ -133,6 +183,30 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_TERMS_SQL = rf"""regexp_extract_all(
+    {_ASCII_LOWER_SQL.format("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+BENCHMARK_LEAKS_SQL = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_TERMS_SQL} AS words FROM documents),
+items AS (
+    SELECT *, least(len(words), 10) AS size
+    FROM (SELECT item_id, {_TERMS_SQL} AS words FROM benchmark)),
+sought AS (
+    SELECT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) w
+    FROM items WHERE size > 0),
+sizes AS (SELECT DISTINCT size FROM sought),
+hits AS (
+    SELECT row_no, item_id::VARCHAR AS item, unnest(range(i, i + size)) AS place
+    FROM (SELECT *, generate_subscripts(words, 1) AS i FROM docs, sizes)
+    JOIN sought USING (size) WHERE w = words[i:i + size - 1])
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM (SELECT row_no, doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (row_no)
+GROUP BY row_no, doc_id, n_words
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every text, by a model learned from the labels that are not held out."""
     scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))

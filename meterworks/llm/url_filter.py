@@ -79,8 +79,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         F.unhex(F.sha2(url, 256)).alias("url_key"),
     )
     decisions = _decisions(keyed.select("url_key", "url"), rules)
+    salt = "_row.page_id" if "page_id" in pages.columns else "url"
     parts = r"://([^/?#]*)([^?#]*)"
-    return attach(keyed, decisions, ["url_key"], "left", salt_by=["_row.page_id"]).select(
+    return attach(keyed, decisions, ["url_key"], "left", salt_by=[salt]).select(
         "_row.*",
         ascii_lower(F.regexp_extract("url", parts, 1)).alias("host"),
         F.regexp_extract("url", parts, 2).alias("path"),
