@@ -1,3 +1,3 @@
 """Clean, explore, monitor and forecast electricity meter readings on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

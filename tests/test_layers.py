@@ -7,10 +7,10 @@ import pytest
 
 import meterworks
 
-LAYERS = ["functions", "sources", "operators", "models", "streaming", "plans", "queries"]
+LAYERS = ["functions", "sources", "operators", "models", "streaming", "plans", "queries", "llm"]
 
 
-@pytest.mark.parametrize("layer", LAYERS)
+@pytest.mark.parametrize("layer", LAYERS[:-1])
 def test_no_package_imports_a_later_one(layer):
     later = set(LAYERS[LAYERS.index(layer) + 1 :])
     for module in Path(meterworks.__file__).with_name(layer).glob("*.py"):
