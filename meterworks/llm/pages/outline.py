@@ -25,6 +25,8 @@ _KINDS = {"h1": HEADLINE, "article": ARTICLE, "main": MAIN, "div": DIVISION}
 
 # A box with several links is a menu if less than this share of its text is outside them.
 _MENU_PROSE = 0.2
+# A box with a headline and so many characters of prose is no furniture, whatever it is called.
+_WRAPPER_PROSE = 300
 
 OUTLINE_FIELDS = (
     "keys array<long>, kinds array<byte>, parents array<int>, furniture array<boolean>,"
@@ -128,7 +130,7 @@ class _Builder:
         elif tag == "a":
             self._in_link = True
             self._blocks[-1].links += 1
-        elif tag in FURNITURE_TAGS or (attributes and describe(attributes)[2]):
+        elif tag in FURNITURE_TAGS or (attributes and describe(attributes)[2] - {"comment"}):
             self._muted = tag, 1, self._blocks[-1]
 
     def _start_block(self, tag: str, attributes: str) -> None:
@@ -170,13 +172,16 @@ class _Builder:
 
     def _is_furniture(self, block: _Block, kind: int) -> bool:
         """Marks do not count on what wraps the main text, nor on the header of an article."""
-        if block.has_main and block.tag not in ("nav", "aside", "footer", "article"):
+        wraps = block.has_main or (block.has_headline and block.prose >= _WRAPPER_PROSE)
+        if wraps and block.marks.isdisjoint(("aside", "article")):
             return False
+        if kind in (HEADLINE, PARAGRAPH):
+            return bool(block.marks - {"header"})
         if block.has_headline:
             within = self._open["article"] or self._open["main"]
             return bool(block.marks - ({"form", "header"} if within else {"form"}))
         is_menu = block.links > 1 and block.prose < _MENU_PROSE * (block.prose + block.linked)
-        return bool(block.marks) or (is_menu and kind in (DIVISION, BOX))
+        return bool(block.marks) or (is_menu and kind != ARTICLE)
 
     def _flush(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):

@@ -6,6 +6,7 @@ are a box that repeats. Where the template lacks an element, the page's own figu
 """
 
 from collections import Counter
+from itertools import accumulate
 
 from meterworks.llm.pages.outline import (
     ARTICLE,
@@ -105,13 +106,13 @@ class _FilledTemplate:
     def _records(self, region: int, after: int) -> set[int]:
         """The tokens of a list of records, such as comments, that begins after the body."""
         records, earlier = set(), set()
+        blocks_until = list(accumulate(kind == TEXT for kind in self._kinds))
         for at in self._within(region, DIVISION):
             if at < after:
                 earlier.add(self._keys[at])
             elif at not in records and self._keys[at] not in earlier and self._repeats(at) > 1:
-                inside = range(at, self._ends[at])
-                if sum(self._kinds[token] == TEXT for token in inside) > 1:
-                    records.update(inside)
+                if blocks_until[self._ends[at]] - blocks_until[at] > 1:
+                    records.update(range(at, self._ends[at]))
         return records
 
     def _headlines(self, element: int) -> list[int]:

@@ -38,6 +38,9 @@ def alone(page: str) -> str:
         (f"<main><p>a</p><section class=comments><article><p>{LONG}</section></main>", "a"),
         ("<div class='page has-sidebar'><p>a</div><div class=sidebar><p>b</div>", "a"),
         ("<div class=sidebar-layout><main><p>a</main><aside>b</aside></div>", "a"),
+        ("<article class=comments-open><h1>Title</h1><h2 class=sub-header>a</h2>", "Title\na"),
+        (f"<div class=sidebar-wrap><h1>Title</h1><p>{LONG}</div>", f"Title\n{LONG}"),
+        ("<nav><a>Home</a><main><p>a", "a"),
         ("<form><div><h1>Title</h1><p>a</div></form><form><p>Sign up today</form>", "Title\na"),
         ("<article><p><a>a link</a><ul><li><a>Next</a><li><a>Previous</a></ul><p>b", "a link\nb"),
         ("<table><tr><td><a>A</a> <a>B</a><td>first<br>second<td>aside</table>", "first\nsecond"),
