@@ -4,13 +4,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterworks.llm.batches import utf8, with_computed
 from meterworks.llm.documents import ROW_KEY, keep_where, row_key, whole_text
 from meterworks.llm.quality.attention import Network, train
 from meterworks.llm.quality.passages import FEATURES, describe_passages
+from meterworks.operators.joins import attach
+from meterworks.sources.scratch import materialize, temporary_steps
 from meterworks.sources.tables import small_table
 
 THRESHOLD = 0.3
@@ -28,22 +30,13 @@ def fit_quality(
 ) -> Network:
     """Learn from whole texts and the ``quality``, 0 or 1, that the labels give their ``doc_id``.
 
-    The driver fits on a sample of at most ``max_documents`` documents and ``max_bytes`` of text,
-    drawn by a hash of the id. Repeated documents count once, and with the mean of their labels.
-    Other labels than 0 and 1 are ignored. Without any label, every score will be 0.5.
+    The fit runs in one process, on a sample of at most ``max_documents`` documents and
+    ``max_bytes`` of text, drawn by a hash of the id. Repeated documents count once, and with the
+    mean of their labels. Other labels than 0 and 1 are ignored. Without any, every score is 0.5.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     keyed = docs.select("doc_id", *row_key(), whole_text().alias("text"))
-    drawn = (
-        keyed.select("doc_id", *ROW_KEY, F.octet_length("text").alias("bytes"))
-        .distinct()
-        .join(known.agg(F.avg("quality").alias("label")), "doc_id")
-        .select(*ROW_KEY, "label", "bytes")
-        .orderBy(ROW_KEY)
-        .take(max_documents)
-    )
     fitting, room = [], max_bytes
-    for *example, size in drawn:
+    for *example, size in _draw(keyed, labels, max_documents):
         if size <= room:
             fitting.append(example)
             room -= size
@@ -81,3 +74,13 @@ def drop_low_quality(docs: DataFrame, model: Network, threshold: float = THRESHO
     """Keep the documents that score the threshold or more."""
     accepted = F.col("predicted") == 1
     return keep_where(docs, lambda texts: score_quality(texts, model, threshold), accepted)
+
+
+def _draw(keyed: DataFrame, labels: DataFrame, count: int) -> list[Row]:
+    """The key, label and size of so many labelled documents. No text is shuffled to find them."""
+    by_document = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
+    sized = keyed.select("doc_id", *ROW_KEY, F.octet_length("text").alias("bytes"))
+    with temporary_steps():
+        known = materialize(by_document.agg(F.avg("quality").alias("label")))
+        labelled = attach(sized, known, ["doc_id"]).select(*ROW_KEY, "label", "bytes")
+        return labelled.distinct().orderBy(ROW_KEY).take(count)
