@@ -1,6 +1,6 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014).
 
-A link leads from a ``node`` to a smaller ``root``. The rounds grow with the logarithm of a
+A link leads from a ``node`` to a smaller ``root``. The passes grow with the logarithm of a
 component's size, and never add to the number of links.
 """
 
@@ -55,7 +55,7 @@ def _stars(ends: np.ndarray) -> pa.RecordBatch:
 
 
 def _tighten(links: DataFrame, _: int) -> DataFrame | None:
-    """The next round's links, or None if they are stars already.
+    """The next pass's links, or None if they are stars already.
 
     A node's neighbours are reduced to their minimum before the shuffle, and that is joined back
     with salts, so the centre of a huge star is no hot key.

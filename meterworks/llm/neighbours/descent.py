@@ -1,10 +1,10 @@
 """Building a graph of nearest neighbours by NN-descent (Dong, Charikar and Li, 2011).
 
-Nodes start with random neighbours. In each round a node introduces those that it links to, and
+Nodes start with random neighbours. In each pass a node introduces those that it links to, and
 those that link to it, to one another, and every node keeps the best neighbours it was offered.
 
-A round joins the graph to its reverse, sends each vector once to every block of nodes that
-introduces it, and joins the offers back to the graph. A node introduces only its best incoming
+A pass joins each node's circle of neighbours to the vectors, sends a vector once to every block
+that introduces it, and joins the offers back to the graph. Circles take only a node's best incoming
 links, chosen before the shuffle, so a vector that all others link to is no hot key.
 """
 
@@ -31,10 +31,11 @@ from meterworks.llm.steps import iterate, stored
 from meterworks.sources.scratch import materialize
 
 DEGREE = 32
-# The descent ends with the first round that replaces less than this share of the links.
+# The descent ends with the first pass that replaces less than this share of the links.
 TOLERANCE = 0.3
 
 _GRAPH = "node long, links array<long>, scores array<double>, fresh array<boolean>"
+_RANDOM_GROUP = 4096
 _INTRODUCERS_AT_ONCE = 128
 
 
@@ -67,9 +68,10 @@ def _descend(
 ) -> DataFrame:
     nodes = materialize(rows.select("node", "vector").dropDuplicates(["node"]))
     blocks = count_blocks(nodes, nodes.count() * 2 * degree * 4 * dimensions, block_bytes)
-    home = block_of(F.col("node"), blocks)
+    node = F.col("node")
+    home = block_of(node, blocks)
 
-    def improved(graph: DataFrame, round_number: int) -> DataFrame | None:
+    def improved(graph: DataFrame, done: int) -> DataFrame | None:
         changed = F.size(F.filter("fresh", lambda fresh: fresh))
         share = graph.agg(F.try_divide(F.sum(changed), F.sum(F.size("links")))).first()[0]
         if (share or 0) <= tolerance:
@@ -77,38 +79,45 @@ def _descend(
 
         # At first nearly every introduction beats a random link, so only the best are passed on.
         def introduced(supplied: pa.Table) -> pa.Table:
-            return _introduce(supplied.sort_by("node"), dimensions, degree, 2 << round_number)
+            return _introduce(supplied.sort_by("node"), degree, 2 << done)
 
         def merged(current: pa.Table, offers: pa.Table) -> pa.Table:
             return _merge(current, offers, degree)
 
-        circle = F.concat(F.array("node"), "links")
-        needing = F.array_distinct(F.transform(circle, lambda node: block_of(node, blocks)))
-        at_home = {name: F.when(F.col("block") == home, F.col(name)) for name in ("links", "fresh")}
+        needing = F.transform(F.array_append("circle", node), lambda one: block_of(one, blocks))
+        # An offer has to beat the worst link of a node that has all its links.
+        floor = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("floor")
+        is_home = F.col("block") == home
         supplied = (
-            _with_incoming(graph, degree)
+            _circles(graph, degree)
+            .join(graph.select(node, floor), "node")
             .join(nodes, "node")
-            .withColumn("block", F.explode(needing))
-            .withColumns(at_home)
+            .withColumn("block", F.explode(F.array_distinct(needing)))
+            .withColumns({name: F.when(is_home, F.col(name)) for name in ("circle", "is_fresh")})
         )
         offers = by_block(supplied, blocks).applyInArrow(introduced, _GRAPH)
         old, new = (by_block(side.withColumn("block", home), blocks) for side in (graph, offers))
         return old.cogroup(new).applyInArrow(merged, _GRAPH)
 
-    start = materialize(_random_graph(nodes, degree, blocks))
+    start = materialize(_random_graph(nodes, degree))
     graph = iterate(start.drop("far"), improved)
     # A few of the random links stay, so that a search can leave a tight cluster.
-    links = F.array_distinct(F.concat(F.array("node"), "links", "far")).alias("links")
-    joined = _with_incoming(graph, degree).join(start.select("node", "far"), "node")
-    return joined.join(nodes, "node").select("node", "vector", links)
+    links = F.concat(F.array(node), "links", F.coalesce("circle", F.array()), "far")
+    return (
+        graph.join(_circles(graph, degree), "node", "left")
+        .join(start.select(node, "far"), "node")
+        .join(nodes, "node")
+        .select(node, "vector", F.array_distinct(links).alias("links"))
+    )
 
 
-def _random_graph(nodes: DataFrame, degree: int, blocks: int) -> DataFrame:
-    """Link each node to those that follow it in two random orders. The links have no score yet."""
+def _random_graph(nodes: DataFrame, degree: int) -> DataFrame:
+    """Link each node to those that follow it in two random groups. The links have no score yet."""
+    groups = nodes.count() // _RANDOM_GROUP + 1
 
     def following(seed: int) -> Column:
         shuffled = F.xxhash64(F.lit(seed), "node")
-        order = Window.partitionBy(block_of(shuffled, blocks)).orderBy(shuffled)
+        order = Window.partitionBy(block_of(shuffled, groups)).orderBy(shuffled)
         return F.collect_list("node").over(order.rowsBetween(1, degree // 2))
 
     links = F.array_union("one", "other")
@@ -121,37 +130,38 @@ def _random_graph(nodes: DataFrame, degree: int, blocks: int) -> DataFrame:
     )
 
 
-def _with_incoming(graph: DataFrame, degree: int) -> DataFrame:
-    """Each node's links in both directions, and the ``floor`` that an offer has to beat."""
-    edge = F.inline(F.arrays_zip("links", "scores", "fresh")).alias("target", "score", "is_fresh")
+def _circles(graph: DataFrame, degree: int) -> DataFrame:
+    """For each node, the nodes that it introduces, and whether its link to each ``is_fresh``.
+
+    Only a node's best incoming links count, for both of their ends. So no node has more than twice
+    the degree in its ``circle``, or stands in more circles than that.
+    """
+    edge = F.inline(F.arrays_zip("links", "scores", "fresh")).alias("target", "score", "fresh")
     best_first = Window.partitionBy("target").orderBy(F.desc("score"), "node")
-    incoming = (
+    ends = (
+        F.struct(F.col(one).alias("node"), F.col(other).alias("other"), "fresh")
+        for one, other in (("node", "target"), ("target", "node"))
+    )
+    return (
         graph.select("node", edge)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= degree)
-        .groupBy("target")
-        .agg(F.sort_array(F.collect_list(F.struct("node", "is_fresh"))).alias("incoming"))
-        .withColumnRenamed("target", "node")
-    )
-    sources, fresh = (F.coalesce(f"incoming.{name}", F.array()) for name in ("node", "is_fresh"))
-    return graph.join(incoming, "node", "left").select(
-        "node",
-        F.concat("links", sources).alias("links"),
-        F.concat("fresh", fresh).alias("fresh"),
-        F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("floor"),
+        .select(F.inline(F.array(*ends)))
+        .groupBy("node")
+        .agg(F.collect_list("other").alias("circle"), F.collect_list("fresh").alias("is_fresh"))
     )
 
 
-def _introduce(supplied: pa.Table, dimensions: int, degree: int, most: int) -> pa.Table:
+def _introduce(supplied: pa.Table, degree: int, most: int) -> pa.Table:
     """Score the pairs in the circle of each of the block's own nodes, unless they have met before.
 
     Returns each supplied node's best offers, of which one circle makes no more than ``most``.
     """
     nodes, floors = supplied["node"].to_numpy(), supplied["floor"].to_numpy()
-    is_own = pc.is_valid(supplied["links"]).to_numpy()
-    vectors, own = as_matrix(supplied["vector"], dimensions), supplied.filter(is_own)
-    circles = places_in(nodes, as_matrix(own["links"], 2 * degree + 1))
-    freshness = as_matrix(own["fresh"], 2 * degree + 1)
+    is_own = pc.is_valid(supplied["circle"]).to_numpy()
+    vectors, own = as_matrix(supplied["vector"]), supplied.filter(is_own)
+    circles = places_in(nodes, as_matrix(own["circle"], 2 * degree + 1))
+    freshness = as_matrix(own["is_fresh"], 2 * degree + 1)
     circles[:, -1] = np.flatnonzero(is_own)
 
     offers = [(nodes[:0], nodes[:0], floors[:0])]
@@ -195,6 +205,7 @@ def _best_links(
     """For each node its best links, best first. Of a link given twice the first counts."""
     chosen = np.flatnonzero(~pd.Index(others + takers).duplicated())
     chosen = chosen[np.argsort(-scores[chosen])]
+    # A stable sort by taker, several times faster than ``argsort``.
     chosen = chosen[np.sort(takers[chosen] * len(chosen) + np.arange(len(chosen))) % len(chosen)]
     counts = np.bincount(takers[chosen], minlength=len(nodes))
     chosen = chosen[np.arange(len(chosen)) - (counts.cumsum() - counts).repeat(counts) < degree]

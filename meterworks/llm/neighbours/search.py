@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.llm.neighbours.descent import VectorIndex
@@ -52,10 +52,16 @@ def nearest_neighbours(
     # Of equal vectors only the smallest ids can be among the best, even if one is the query's own.
     members = materialize(_first(index.members.distinct(), "node", [F.col("vec_id")], k + 1))
     found = beams.select("query", F.inline(F.arrays_zip("found", "scores")).alias("node", "score"))
-    best = materialize(_best(attach(found, members.drop("rank"), ["node"]), "query", k + 1))
+    best = materialize(best_rows(attach(found, members.drop("rank"), ["node"]), "query", k + 1))
     answers = attach(asked.drop("vector").distinct(), best.drop("rank"), ["query"])
     others = answers.where(F.col("vec_id") != F.col("query_id"))
-    return _best(others, "query_id", k).select("query_id", "rank", "vec_id", "score")
+    return best_rows(others, "query_id", k).select("query_id", "rank", "vec_id", "score")
+
+
+def best_rows(scored: DataFrame, asker: str, count: int) -> DataFrame:
+    """Per asker, so many distinct ``vec_id`` with the highest ``score``, and their ``rank``."""
+    once = scored.groupBy(asker, "vec_id").agg(F.max("score").alias("score"))
+    return _first(once, asker, [F.desc("score"), F.col("vec_id")], count)
 
 
 def _walk(
@@ -126,12 +132,7 @@ def _step(walking: pa.Table, fetched: pa.Table, dimensions: int, beam: int) -> p
     return walking
 
 
-def _best(scored: DataFrame, asker: str, count: int) -> DataFrame:
-    once = scored.groupBy(asker, "vec_id").agg(F.max("score").alias("score"))
-    return _first(once, asker, [F.desc("score"), F.col("vec_id")], count)
-
-
-def _first(rows: DataFrame, key: str, order: list, count: int) -> DataFrame:
+def _first(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFrame:
     """The first rows per key, with their ``rank``. Spark picks them before the shuffle as well."""
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)

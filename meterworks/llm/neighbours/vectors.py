@@ -21,7 +21,7 @@ def as_nodes(vectors: DataFrame) -> DataFrame:
     nonzero = F.exists("embedding", lambda value: value != 0)
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & nonzero)
     node, vector = F.xxhash64("embedding").alias("node"), F.col("embedding").alias("vector")
-    return usable.select("vec_id", vector, node)
+    return usable.select(F.col("vec_id").cast("long"), vector, node)
 
 
 def count_blocks(rows: DataFrame, needed_bytes: int, block_bytes: int) -> int:
@@ -40,11 +40,11 @@ def by_block(rows: DataFrame, blocks: int) -> GroupedData:
     return rows.repartitionById(blocks, "block").groupBy("block")
 
 
-def as_matrix(lists: pa.ChunkedArray, width: int, padding: float = 0) -> np.ndarray:
-    """The lists as rows, padded on the right."""
-    values = pc.list_flatten(lists).to_numpy()
-    matrix = np.full((len(lists), width), padding, values.dtype)
-    matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = values
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
+    """The lists as rows of at least the given width, padded with zeros on the right."""
+    values, lengths = pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()
+    matrix = np.zeros((len(lists), lengths.max(initial=width)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
 
 

@@ -30,10 +30,10 @@ def stored(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def iterate(start: DataFrame, advance: Callable[[DataFrame, int], DataFrame | None]) -> DataFrame:
-    """Advance a table round by round, counted from 0, until ``advance`` returns None.
+    """Advance a table pass by pass, counted from 0, until ``advance`` returns None.
 
-    Each round reads the stored table of the one before, so a lost executor costs a part of one
-    round, and no more than two tables exist at a time.
+    Each pass reads the stored table of the one before, so a lost executor costs a part of one
+    pass, and no more than two tables exist at a time.
     """
     spark = start.sparkSession
     folder = step_folder(spark)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from meterworks.llm.neighbours.descent import build_index
+from meterworks.llm.neighbours.recall import measure_recall
 from meterworks.llm.neighbours.search import nearest_neighbours
 from meterworks.session import concurrently
 from meterworks.sources.tables import small_table
@@ -54,3 +55,11 @@ def test_a_table_of_fewer_rows_than_asked_for_returns_all_the_others(spark):
     vectors = as_table(spark, np.array([[1.0], [-2.0], [3.0]]), 0)
     found = nearest_neighbours(vectors.where("vec_id = 0"), build_index(vectors))
     assert sorted(found.collect()) == [(0, 1, 2, 3.0), (0, 2, 1, -2.0)]
+
+
+def test_recall_is_the_share_of_true_neighbours_among_those_found(spark):
+    vectors = as_table(spark, np.array([[9.0], [-1.0], [2.0], [3.0], [4.0]]), 0)
+    pairs = [(0, 1, 4), (0, 2, 2), (1, 1, 2), (1, 2, 3)]
+    found = small_table(spark, "query_id long, rank int, vec_id long", pairs)
+    assert measure_recall(found, vectors.where("vec_id < 2"), vectors, k=2) == 0.75
+    assert measure_recall(found, vectors.limit(0), vectors) is None

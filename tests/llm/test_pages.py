@@ -13,6 +13,7 @@ from meterworks.sources.sizes import BROADCAST_SETTING
 from meterworks.sources.tables import small_table
 from tests.llm.corpus import by_id, prose
 
+# All pages here are made up, and many are deliberately broken.
 LONG = prose(0, 200)
 
 

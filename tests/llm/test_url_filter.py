@@ -7,6 +7,7 @@ from meterworks.session import default_settings
 from meterworks.sources.sizes import BROADCAST_SETTING
 from meterworks.sources.tables import small_table
 
+# All rules and addresses here are made up.
 SITES = [
     ("block", "Shop.test", "/ca"),
     ("allow", "shop.test", "/cart"),
