@@ -13,14 +13,15 @@ document, so one that a third of the corpus shares is no hot key.
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meterworks.llm.batches import as_lists, utf8, with_computed
-from meterworks.llm.documents import ROW_KEY, broadcast_if_small, covered, merge_spans
-from meterworks.operators.joins import attach
+from meterworks.llm.documents import ROW_KEY, covered, merge_spans
+from meterworks.operators.joins import hot_keys
 from meterworks.sources.scratch import materialize
+from meterworks.sources.sizes import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -90,21 +91,27 @@ def _cut(words: list[bytes], factors: np.ndarray, seed_words: int) -> np.ndarray
 def _meet_first(passages: DataFrame) -> DataFrame:
     """The passages with a shared seed, and the piece of its first document as their ``owner``."""
     piece = F.xxhash64(*ROW_KEY, F.floor(F.col("start") / _PIECE_WINDOWS))
-    pieces = passages.withColumn("piece", piece)
-    firsts = pieces.groupBy("seed").agg(
-        F.min("doc_id").alias("first"),
-        F.max("doc_id").alias("last"),
-        F.min_by("piece", "doc_id").alias("owner"),
-        F.min_by("wording", "doc_id").alias("first_wording"),
-    )
-    shared = materialize(firsts.where(F.col("first") < F.col("last")).drop("last"))
+    figures = {
+        "first": F.min("doc_id"),
+        "last": F.max("doc_id"),
+        "owner": F.min_by(piece, "doc_id"),
+        "first_wording": F.min_by("wording", "doc_id"),
+    }
+    # The few hot seeds are aggregated and sent to their passages. All others meet in one shuffle.
+    hot = F.broadcast(hot_keys(passages, ["seed"], passages.count()))
+    crowded = passages.join(hot, "seed", "left_semi").groupBy("seed")
+    firsts = materialize(crowded.agg(*(figure.alias(name) for name, figure in figures.items())))
+    by_seed = {name: figure.over(Window.partitionBy("seed")) for name, figure in figures.items()}
+    others = passages.join(hot, "seed", "left_anti").repartition("seed").withColumns(by_seed)
     return materialize(
-        attach(pieces, shared, ["seed"]).select(
+        others.unionByName(passages.join(F.broadcast(firsts), "seed"))
+        .where(F.col("first") < F.col("last"))
+        .select(
             *ROW_KEY,
             "start",
             "end",
             "owner",
-            (F.col("piece") == F.col("owner")).alias("is_reference"),
+            (piece == F.col("owner")).alias("is_reference"),
             (F.col("doc_id") > F.col("first")).alias("is_later"),
             (F.col("wording") != F.col("first_wording")).alias("differs"),
         )
