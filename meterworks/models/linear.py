@@ -69,13 +69,16 @@ def fit_linear(train: DataFrame) -> LinearModel | None:
     return LinearModel.of(*learned.solve()) if learned else None
 
 
-def fit_linear_ml(train: DataFrame) -> LinearRegressionModel | None:
-    """The same fit as a model that any Spark ML application can load. It takes three passes."""
+def take_stock(train: DataFrame) -> tuple[int, list[str]]:
+    """The number of readings, and the features that are the same in all of them."""
     rows, *varying = train.agg(F.count("*"), *(varies(F.col(name)) for name in FEATURES)).first()
-    if not rows:
-        return None
+    return rows, [name for name, used in zip(FEATURES, varying, strict=True) if not used]
+
+
+def fit_linear_ml(train: DataFrame, constant: Sequence[str]) -> LinearRegressionModel:
+    """The same fit as a model that any Spark ML application can load, after ``take_stock``."""
     # Rounding can give a constant a tiny variance and with it an arbitrary weight. Zeros cannot.
-    zeros = {name: F.lit(0.0) for name, used in zip(FEATURES, varying, strict=True) if not used}
+    zeros = dict.fromkeys(constant, F.lit(0.0))
     # The limits only govern the iterative solver that Spark ML turns to for collinear features.
     regression = LinearRegression(
         labelCol=POWER, solver="normal", regParam=_VANISHING_PENALTY, maxIter=1000, tol=1e-15

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from meterworks.functions.numeric import double
 from meterworks.functions.statistics import accuracy
 from meterworks.models.features import holdout
-from meterworks.models.forest import fit_forest, with_forest_prediction
-from meterworks.models.linear import LinearModel, fit_linear_ml
+from meterworks.models.forest import forest_input, grow_forest, with_forest_prediction
+from meterworks.models.linear import LinearModel, fit_linear_ml, take_stock
 from meterworks.plans.result import JobResult, finish
 from meterworks.schema import POWER
 from meterworks.session import concurrently
@@ -23,10 +23,14 @@ def train_models(
     stay, and the figures are null.
     """
     train, test = holdout(spark.read.parquet(table_path))
-    linear, forest = concurrently(spark, lambda: fit_linear_ml(train), lambda: fit_forest(train))
-    train_rows, by_linear, by_forest, saves = 0, double(None), double(None), []
-    if linear:
-        train_rows = linear.summary.numInstances
+    train_rows, constant = take_stock(train)
+    by_linear, by_forest, saves = double(None), double(None), []
+    if train_rows:
+        linear, forest = concurrently(
+            spark,
+            lambda: fit_linear_ml(train, constant),
+            lambda: grow_forest(forest_input(train, train_rows)),
+        )
         test = with_forest_prediction(test, forest)
         by_linear, by_forest = LinearModel.from_ml(linear).prediction(), F.col("prediction")
         saves = [

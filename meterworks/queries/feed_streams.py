@@ -110,7 +110,7 @@ def stream_forest_retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFr
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the first usable delivery of each meter and time, however late its copies come."""
     job = FirstDeliveries(spark, scratch_folder(spark, "first-deliveries"))
-    _replay(spark, data_dir, job.start)
+    _replay(spark, data_dir, job.start, in_any_order=False)
     return job.readings.read()
 
 
@@ -177,7 +177,7 @@ FROM numbered GROUP BY meter_id, run
 def stream_adaptive_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the readings that are far above all that their meter delivered before them."""
     job = AdaptiveThreshold(spark, scratch_folder(spark, "adaptive"))
-    _replay(spark, data_dir, job.start)
+    _replay(spark, data_dir, job.start, in_any_order=False)
     return job.alerts.read()
 
 
@@ -209,6 +209,7 @@ def _replay(
     data_dir: str,
     start: Callable[[DataFrame], StreamingQuery],
     loads: int = REPLAY_LOADS,
+    in_any_order: bool = True,
 ) -> None:
     readings = load_table(spark, data_dir, "live_readings")
-    replay(readings, scratch_folder(spark, "feed"), start, loads)
+    replay(readings, scratch_folder(spark, "feed"), start, loads, in_any_order)

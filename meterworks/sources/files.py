@@ -1,7 +1,7 @@
 """Markers and small notes on whatever file system a path names, through Hadoop's client."""
 
 import json
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +35,11 @@ class SharedPath:
         """Set the file's modification time, counted from the epoch."""
         self._system.setTimes(self._path, milliseconds, -1)
 
+    def rename(self, target: Self) -> None:
+        """Move the file or folder to a path at which nothing lies."""
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self._path} to {target._path}")
+
     def remove(self) -> None:
         """Remove the file or folder, if it exists."""
         self._system.delete(self._path, True)

@@ -19,7 +19,7 @@ from meterworks.sources.tables import replacing, small_table
 # A merged table is compacted once so many loads are pending.
 MAX_PENDING_LOADS = 32
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Load = int | str
 
@@ -40,10 +40,21 @@ class AppendedTable:
         return StructType.fromDDL(self.schema).names
 
     def append(self, load: Load, rows: DataFrame) -> None:
-        """Write the table's columns of a load, unless the load is already there in full."""
-        if not self.has(load):
-            writer = replacing(rows.select(self.columns))
-            writer.options(**self.options, **_MARK_SUCCESS).save(self.folder(load), self.format)
+        """Write the table's columns of a load, unless the load is already there in full.
+
+        Its folder appears by one rename, so a plain reader too sees a load whole or not at all.
+        Where renames are not atomic, a folder without its marker is written again in place.
+        """
+        if self.has(load):
+            return
+        folder, hidden = SharedPath(self.spark, self.folder(load)), f"{self.path}/_writing-{load}"
+        writer = replacing(rows.select(self.columns)).options(**self.options, **_UNMARKED)
+        if folder.exists():
+            writer.save(self.folder(load), self.format)
+        else:
+            writer.save(hidden, self.format)
+            SharedPath(self.spark, hidden).rename(folder)
+        SharedPath(self.spark, f"{self.folder(load)}/_SUCCESS").write_text("")
 
     def folder(self, load: Load) -> str:
         """Where a load's files lie."""

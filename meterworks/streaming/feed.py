@@ -85,7 +85,9 @@ def replay(
     folder: str,
     start: Callable[[DataFrame], StreamingQuery],
     loads: int = REPLAY_LOADS,
+    in_any_order: bool = False,
 ) -> None:
     """Run a streaming job over a stored feed, resuming it from its checkpoint after each load."""
     for _ in deliver(readings, folder, loads):
-        start(read_feed(readings.sparkSession, folder)).awaitTermination()
+        feed = read_feed(readings.sparkSession, folder, in_any_order=in_any_order)
+        start(feed).awaitTermination()

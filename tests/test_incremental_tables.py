@@ -1,7 +1,9 @@
 """Tables that grow by loads count each load once, wherever a run is stopped."""
 
 import re
+from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,6 +27,8 @@ from tests.comparing import assert_same_table, run_sql
 from tests.feeding import Feed
 
 SCHEMA = "total bigint, part int"
+# Where a merge may be stopped, and how many small files it has written by then.
+STOPS = {"in the append": 0, "before the note": 1, "in the note": 1, "before the marker": 2}
 
 
 def add_up(rows):
@@ -54,6 +58,15 @@ def test_an_unfinished_load_is_invisible_and_written_again(spark, tmp_path):
     assert sorted(appended.read().collect()) == [(10, 1), (99, 2)]
 
 
+def test_a_plain_reader_sees_nothing_of_a_load_that_was_stopped(spark, tmp_path, monkeypatch):
+    appended = AppendedTable(spark, str(tmp_path), SCHEMA, "csv")
+    appended.append(1, small_table(spark, SCHEMA, [(10, 1)]))
+    monkeypatch.setattr(SharedPath, "rename", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        appended.append(2, small_table(spark, SCHEMA, [(20, 2)]))
+    assert spark.read.csv(str(tmp_path)).collect() == [("10", "1", 1)]
+
+
 def test_only_a_compaction_rewrites_partitions_and_only_those_concerned(spark, tmp_path):
     sums = MergedTable(spark, str(tmp_path), SCHEMA, ["part"], add_up, "part", max_pending=2)
     sums.create(small_table(spark, SCHEMA, [(1, 1), (1, 2)]))
@@ -68,14 +81,14 @@ def test_only_a_compaction_rewrites_partitions_and_only_those_concerned(spark, t
 
 
 @pytest.mark.parametrize("partition", ["part", None])
-@pytest.mark.parametrize("stop", ["before the note", "in the note", "before the marker"])
+@pytest.mark.parametrize("stop", STOPS)
 def test_a_stopped_merge_is_counted_once(spark, tmp_path, monkeypatch, partition, stop):
     sums = MergedTable(spark, str(tmp_path), SCHEMA, ["part"], add_up, partition, max_pending=1)
     sums.merge("first", small_table(spark, SCHEMA, [(1, 1)]))
-    write_text = SharedPath.write_text
+    write_text, writes = SharedPath.write_text, count()
 
     def stopping(path, text):
-        if text and stop == "before the marker":
+        if next(writes) < STOPS[stop]:
             return write_text(path, text)
         if stop == "in the note":
             write_text(path, text[:5])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.regression import LinearRegressionModel
 
 from meterworks.models.features import assemble
-from meterworks.models.linear import LinearModel, fit_linear, fit_linear_ml, load_linear
+from meterworks.models.linear import LinearModel, fit_linear, fit_linear_ml, load_linear, take_stock
 from meterworks.operators.readings import complete
 from meterworks.queries import feed_streams, ingestion, releases, training
 from meterworks.schema import FEATURES, POWER
@@ -183,7 +183,7 @@ def test_both_solvers_handle_singular_systems(spark, rows):
     readings = table(spark, "model_ready", rows)
     plain = arrow_table("model_ready", rows).to_pandas()
     expected = plain[["reading_id"]].assign(prediction=fit(plain)(plain))
-    by_ml = LinearModel.from_ml(fit_linear_ml(readings))
+    by_ml = LinearModel.from_ml(fit_linear_ml(readings, take_stock(readings)[1]))
     for model in (by_ml, fit_linear(readings)):
         assert model.weights["voltage"] == model.weights["global_reactive_power"] == 0
         predicted = readings.select("reading_id", model.prediction().alias("prediction"))
@@ -198,7 +198,7 @@ def test_co_moments_keep_their_precision_far_from_zero(spark):
 
 def test_both_saved_forms_predict_like_spark_ml(spark, sample_dir, tmp_path):
     rows = complete(load_table(spark, sample_dir, "model_ready"))
-    fitted = fit_linear_ml(rows)
+    fitted = fit_linear_ml(rows, take_stock(rows)[1])
     fitted.save(f"{tmp_path}/ml")
     model = load_linear(spark, f"{tmp_path}/ml")
     write_table(model.terms(spark), f"{tmp_path}/terms")
