@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.documents import ascii_lower, other_columns, whole_text
+from meterworks.llm.rarity import with_counts
 from meterworks.llm.steps import stored
 from meterworks.operators.joins import attach
-from meterworks.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -91,21 +91,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
 
 
+@stored
 def index_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:
     """Each distinct rule with the ``token`` to file it under: the one that the fewest URLs have."""
-    usage = urls.select(_url_token()).groupBy("token").count()
-    choices = rules.withColumn("token", F.explode_outer("tokens")).drop("tokens")
-    choices = choices.fillna(_ANY_URL, "token").join(usage, "token", "left")
-    rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
-    return choices.groupBy("name", "verdict", "is_site", "regex").agg(
-        F.min(rarity)["token"].alias("token")
+    choices = rules.withColumn("token", F.explode_outer("tokens")).fillna(_ANY_URL, "token")
+    rarity = F.struct("count", -F.length("token"), "token")
+    return (
+        with_counts(choices.drop("tokens"), urls.select(_url_token()), "token")
+        .groupBy("name", "verdict", "is_site", "regex")
+        .agg(F.min(rarity)["token"].alias("token"))
     )
 
 
 @stored
 def _decisions(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning rule of each URL that some rule fits."""
-    index = materialize(index_rules(rules, urls))
+    index = index_rules(rules, urls)
     candidates = attach(urls.select("*", _url_token()), index, ["token"], salt_by=["url_key"])
     precedence = F.struct("is_site", F.length("name"), F.col("verdict") == BLOCK, "name", "verdict")
     return (
