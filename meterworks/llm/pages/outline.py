@@ -20,8 +20,8 @@ from meterworks.llm.pages.markup import (
 )
 
 # The kinds of tokens: a block of text, the end of an element, and the start of one by what it is.
-TEXT, END, HEADLINE, PARAGRAPH, ARTICLE, MAIN, DIVISION, BOX = range(8)
-_KINDS = {"h1": HEADLINE, "article": ARTICLE, "main": MAIN, "div": DIVISION}
+TEXT, END, HEADLINE, PARAGRAPH, ARTICLE, MAIN, NAMED_DIV, UNNAMED_DIV, BOX = range(9)
+_KINDS = {"h1": HEADLINE, "article": ARTICLE, "main": MAIN, "div": NAMED_DIV}
 
 # A box with several links is a menu if less than this share of its text is outside them.
 _MENU_PROSE = 0.2
@@ -130,6 +130,7 @@ class _Builder:
         elif tag == "a":
             self._in_link = True
             self._blocks[-1].links += 1
+        # Within a line, "comment" is how highlighted source code marks its own comments.
         elif tag in FURNITURE_TAGS or (attributes and describe(attributes)[2] - {"comment"}):
             self._muted = tag, 1, self._blocks[-1]
 
@@ -145,7 +146,7 @@ class _Builder:
         if tag in ("div", "td") and not name:
             # Only their order tells the roles of unnamed boxes apart.
             parent.unnamed += 1
-            name = str(parent.unnamed)
+            name, kind = str(parent.unnamed), UNNAMED_DIV if tag == "div" else kind
         place = self.outline.add(self._key(parent, f"<{tag} {name}"), kind, parent.place)
         self._blocks.append(_Block(tag, place, marks))
         self._open[tag] += 1

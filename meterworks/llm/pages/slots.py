@@ -5,17 +5,18 @@ occurrence of the box. So a short article wins against a long advert, and agains
 are a box that repeats. Where the template lacks an element, the page's own figures stand in.
 """
 
+from bisect import bisect
 from collections import Counter
-from itertools import accumulate
 
 from meterworks.llm.pages.outline import (
     ARTICLE,
-    DIVISION,
     END,
     HEADLINE,
     MAIN,
+    NAMED_DIV,
     PARAGRAPH,
     TEXT,
+    UNNAMED_DIV,
     Outline,
 )
 from meterworks.llm.pages.templates import Template
@@ -56,7 +57,7 @@ class _FilledTemplate:
         box, body = self._body(blocks, scope)
         self._printed -= self._copied(body)
         region = self._region(box, scope)
-        dropped = self._printed | self._records(region, after=body[-1])
+        dropped = self._printed | self._appendages(region, box, after=body[-1])
         return [at for at in self._within(region, TEXT) if at not in dropped]
 
     def _body(self, blocks: list[int], scope: int) -> tuple[int, list[int]]:
@@ -66,8 +67,7 @@ class _FilledTemplate:
             element = self._parents[block]
             printed = self._template.get(self._keys[block])
             own[self._keys[element]] += printed.volume if printed else self._prose[block]
-            is_line = self._kinds[element] in (PARAGRAPH, HEADLINE) or self._repeats(element) > 1
-            box = self._parents[element] if is_line and element != scope else element
+            box = self._parents[element] if element != scope and self._is_line(element) else element
             boxes.setdefault(self._keys[element], box)
         known = own.keys() & self._template.keys()
         volumes = dict(own) | {key: self._template[key].volume for key in known}
@@ -103,25 +103,39 @@ class _FilledTemplate:
         largest = max(shares, key=shares.get)
         return {*body, *(at for at, group in groups.items() if group == largest)}
 
-    def _records(self, region: int, after: int) -> set[int]:
-        """The tokens of a list of records, such as comments, that begins after the body."""
-        records, earlier = set(), set()
-        blocks_until = list(accumulate(kind == TEXT for kind in self._kinds))
-        for at in self._within(region, DIVISION):
+    def _appendages(self, region: int, box: int, after: int) -> set[int]:
+        """The tokens of the boxes, such as comments, that follow the body and are no part of it.
+
+        Those are boxes that open with a printed label, named boxes that repeat as records, and
+        named boxes outside both the body's box and an article element.
+        """
+        appended, earlier = set(), set()
+        own_end = self._ends[region if self._kinds[region] == ARTICLE else box]
+        blocks = [at for at, kind in enumerate(self._kinds) if kind == TEXT]
+        for at in self._within(region, NAMED_DIV, UNNAMED_DIV):
             if at < after:
                 earlier.add(self._keys[at])
-            elif at not in records and self._keys[at] not in earlier and self._repeats(at) > 1:
-                if blocks_until[self._ends[at]] - blocks_until[at] > 1:
-                    records.update(range(at, self._ends[at]))
-        return records
+            elif at not in appended and self._keys[at] not in earlier:
+                first, last = bisect(blocks, at), bisect(blocks, self._ends[at])
+                is_labelled = first < last and blocks[first] in self._printed
+                is_record = last - first > 1 and self._repeats(at) > 1
+                if is_labelled or (self._kinds[at] == NAMED_DIV and (is_record or at > own_end)):
+                    appended.update(range(at, self._ends[at]))
+        return appended
 
     def _headlines(self, element: int) -> list[int]:
         """The headlines within an element, but for one that the template prints on every page."""
         return [at for at in self._within(element, HEADLINE) if at + 1 not in self._printed]
 
-    def _within(self, element: int, kind: int) -> list[int]:
+    def _within(self, element: int, *kinds: int) -> list[int]:
         end = self._ends[element]
-        return [at for at in self._visible if self._kinds[at] == kind and element < at < end]
+        return [at for at in self._visible if self._kinds[at] in kinds and element < at < end]
+
+    def _is_line(self, element: int) -> bool:
+        """Whether an element is a part of its parent's running text, and no box of its own."""
+        kind = self._kinds[element]
+        is_bare = kind == UNNAMED_DIV and self._ends[element] == element + 2
+        return kind in (PARAGRAPH, HEADLINE) or is_bare or self._repeats(element) > 1
 
     def _repeats(self, element: int) -> float:
         key = self._keys[element]

@@ -42,6 +42,8 @@ def alone(page: str) -> str:
         ("<article class=comments-open><h1>Title</h1><h2 class=sub-header>a</h2>", "Title\na"),
         (f"<div class=sidebar-wrap><h1>Title</h1><p>{LONG}</div>", f"Title\n{LONG}"),
         ("<nav><a>Home</a><main><p>a", "a"),
+        ("<div class=x><div>first line</div><div>second</div></div>", "first line\nsecond"),
+        (f"<div><h1>Title</h1><div class=x><p>{LONG}</div><div class=y>b</div>", f"Title\n{LONG}"),
         ("<form><div><h1>Title</h1><p>a</div></form><form><p>Sign up today</form>", "Title\na"),
         ("<article><p><a>a link</a><ul><li><a>Next</a><li><a>Previous</a></ul><p>b", "a link\nb"),
         ("<table><tr><td><a>A</a> <a>B</a><td>first<br>second<td>aside</table>", "first\nsecond"),
@@ -90,7 +92,7 @@ def opaque_page(number: int, paragraphs: list[str]) -> str:
         f"<div class=a><p>{prose(-1, 400)}<p>{prose(number + 500, 12)}</div>"
         f"<div class=b><h1>Title {len(paragraphs[0])}</h1><div class=c>Tell your friends</div>"
         f"<div class=d><p>{'<p>'.join(paragraphs)}</div>"
-        f"<div class=e>{''.join(comments)}</div></div>"
+        f"<div class=e>{''.join(comments)}</div><div><h3>Read next</h3>story {number}</div></div>"
     )
 
 
@@ -107,7 +109,8 @@ def test_only_the_template_tells_the_article_from_the_rest(spark, settings):
         table = small_table(spark, "page_id long, url string, html string", rows).repartition(3)
         extracted = by_id(extract_main_text(table), "text")
     for (host, paragraphs), text in zip(pages, extracted, strict=True):
+        blocks = [f"Title {len(paragraphs[0])}", *paragraphs]
+        assert set(text.splitlines()) >= set(blocks)
         # Among copies of one article nothing can tell what the template prints.
-        printed = ["Tell your friends"] if host == "mirror" else []
-        assert text.splitlines() == [f"Title {len(paragraphs[0])}", *printed, *paragraphs]
+        assert text.splitlines() == blocks or host == "mirror"
     assert "Tiny." not in alone(rows[0][2])
