@@ -7,17 +7,12 @@ no shuffle, and a frequent term is spread as evenly as any other. Store it to se
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.llm.documents import (
-    ROW_KEY,
-    ascii_lower,
-    broadcast_if_small,
-    drop_repeated_rows,
-    row_key,
-    whole_text,
-)
+from meterworks.llm.documents import ROW_KEY, ascii_lower, drop_repeated_rows, row_key, whole_text
+from meterworks.llm.rarity import narrowed, with_counts
 from meterworks.llm.steps import stored
-from meterworks.operators.joins import is_small
+from meterworks.operators.joins import attach
 from meterworks.sources.scratch import materialize
+from meterworks.sources.sizes import broadcast_if_small
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -53,7 +48,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     rank, shifts = F.col("rank"), F.explode(F.lit(list(range(slop + 1))))
 
     def starts(chosen: DataFrame) -> DataFrame:
-        hits = postings.join(broadcast_if_small(chosen), "term").withColumn("shift", shifts)
+        hits = attach(postings, chosen, ["term"]).withColumn("shift", shifts)
         start = F.col("position") - F.col("offset") - F.col("shift")
         return hits.withColumn("start", start).select(_CANDIDATE)
 
@@ -63,11 +58,11 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
 
     suspects = broadcast_if_small(materialize(candidates.select(ROW_KEY).distinct()))
     expected = (
-        candidates.join(broadcast_if_small(slots), "phrase_id")
+        attach(candidates, slots, ["phrase_id"])
         .withColumn("shift", shifts)
         .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     )
-    present = _narrowed(postings.join(suspects, ROW_KEY, "left_semi"), slots)
+    present = narrowed(postings.join(suspects, ROW_KEY, "left_semi"), slots, "term")
     return (
         expected.join(present, [*ROW_KEY, "position", "term"])
         .groupBy("doc_id", *_CANDIDATE, "length")
@@ -86,23 +81,16 @@ def _slots_by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each term of each phrase with its ``offset`` and ``rank``, if the corpus has all of them."""
     length, placed = F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     slots = materialize(phrases.select("phrase_id", length, placed))
-    frequencies = _narrowed(postings, slots).groupBy("term").count()
     phrase = Window.partitionBy("phrase_id")
     return materialize(
-        slots.join(frequencies, "term")
+        with_counts(slots, postings, "term")
         .withColumn("rank", F.row_number().over(phrase.orderBy("count", "offset")))
-        .withColumn("known", F.count("*").over(phrase))
-        .where(F.col("known") == F.col("length"))
+        .withColumn("least", F.min("count").over(phrase))
+        .where(F.col("least") > 0)
         .select(*slots.columns, "rank")
     )
 
 
-def _narrowed(postings: DataFrame, slots: DataFrame) -> DataFrame:
-    """Leave out the postings of other terms than the slots', if that takes no shuffle."""
-    terms = slots.select("term").distinct()
-    return postings.join(F.broadcast(terms), "term", "left_semi") if is_small(terms) else postings
-
-
 def _longest_chain(hits: Column) -> Column:
     """The last hit reached by taking, from the unshifted first term on, each next term earliest."""
 

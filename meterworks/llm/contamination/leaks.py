@@ -14,8 +14,8 @@ from meterworks.llm.documents import (
     whole_text,
 )
 from meterworks.llm.steps import stored
+from meterworks.operators.joins import attach
 from meterworks.sources.scratch import materialize
-from meterworks.sources.sizes import broadcast_if_small
 
 WINDOW_WORDS = 10
 
@@ -58,9 +58,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> Dat
     found = find_phrases(materialize(build_postings(docs)), phrases, slop)
 
     items = (
-        found.select(*ROW_KEY, "phrase_id")
-        .distinct()
-        .join(broadcast_if_small(windows.drop("terms")), "phrase_id")
+        attach(found.select(*ROW_KEY, "phrase_id").distinct(), windows.drop("terms"), ["phrase_id"])
         .groupBy(ROW_KEY)
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
