@@ -47,16 +47,16 @@ def extract_main_text(
 
 @stored
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``host``, the lists of its outline, and a ``tally`` of its distinct tokens."""
+    """A hash of each page's ``host``, the lists of its outline, and a ``tally`` of its tokens."""
 
     def outlined(batch: pa.Array) -> list[list]:
         parsed = [outline(page) for page in batch.to_pylist()]
         lists = [[getattr(page, name) for page in parsed] for name in _LISTS]
         return [*lists, [_tally(page) for page in parsed]]
 
-    host = ascii_lower(F.regexp_extract(whole_text("url"), "://([^/?#]*)", 1)).alias("host")
+    host = ascii_lower(F.regexp_extract(whole_text("url"), "://([^/?#]*)", 1))
     row = F.struct(*other_columns(pages, ["html", "text"])).alias("_row")
-    hosted = pages.select(row, host, "html")
+    hosted = pages.select(row, F.when(host != "", F.xxhash64(host)).alias("host"), "html")
     fields = f"{OUTLINE_FIELDS}, {_TALLY}"
     return with_computed(hosted, whole_text("html"), outlined, fields).drop("html")
 

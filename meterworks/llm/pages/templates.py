@@ -50,7 +50,7 @@ def deduce_templates(
     Only classes on at least ``min_pages`` pages and ``min_share`` of a host's pages count. A class
     without any markup is text that pages have copied from each other, and no part of a template.
     """
-    hosted = outlines.where(F.col("host") != "")
+    hosted = outlines.where(F.col("host").isNotNull())
     members = F.collect_list(F.struct(*Member._fields)).alias("members")
     classes = materialize(
         _frequent_tokens(hosted, min_pages, min_share)
@@ -77,7 +77,7 @@ def with_templates(outlines: DataFrame, templates: DataFrame) -> DataFrame:
 
 def templates_of(pages: pa.StructArray) -> Iterator[Template]:
     """The template of each page of a batch, by token. A host's is unpacked only once."""
-    known: dict[str, Template] = {}
+    known: dict[int | None, Template] = {}
     for host, members in zip(pages.field("host").to_pylist(), pages.field("template"), strict=True):
         if host not in known:
             known[host] = {member["key"]: Member(**member) for member in members.as_py() or ()}

@@ -91,6 +91,7 @@ def _cut(words: list[bytes], factors: np.ndarray, seed_words: int) -> np.ndarray
 def _meet_first(passages: DataFrame) -> DataFrame:
     """The passages with a shared seed, and the piece of its first document as their ``owner``."""
     piece = F.xxhash64(*ROW_KEY, F.floor(F.col("start") / _PIECE_WINDOWS))
+    # Both ``min_by`` see the rows in the same order, and so take the same one of equal ids.
     figures = {
         "first": F.min("doc_id"),
         "last": F.max("doc_id"),
