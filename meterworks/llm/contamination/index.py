@@ -40,21 +40,25 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     document, phrase and ``start`` gives the earliest ``end``, exclusive, and the number of other
     words as ``gaps``, which is 0 for an exact match. A phrase without terms occurs nowhere.
 
-    The postings of a phrase's rarest term, less its offset, say where the phrase can start. The
-    second rarest term thins these starts out, and the long lists of the other terms are then read
-    only for the documents that are left.
+    A term's postings, less its offset, say where a phrase can start. Those of the two rarest terms
+    are intersected first, and the long lists of the other terms are then joined only for the
+    documents that are left.
     """
     slots = _slots_by_rarity(postings, phrases)
     rank, shifts = F.col("rank"), F.explode(F.lit(list(range(slop + 1))))
-
-    def starts(chosen: DataFrame) -> DataFrame:
-        hits = attach(postings, chosen, ["term"]).withColumn("shift", shifts)
-        start = F.col("position") - F.col("offset") - F.col("shift")
-        return hits.withColumn("start", start).select(_CANDIDATE)
-
-    second_rarest = slots.where(rank == F.least("length", F.lit(2)))
-    agreed = starts(slots.where(rank == 1)).join(starts(second_rarest), _CANDIDATE, "left_semi")
-    candidates = materialize(agreed.distinct())
+    is_first, is_second = rank == 1, rank == F.least("length", F.lit(2))
+    candidates = materialize(
+        attach(postings, slots.where(rank <= 2), ["term"])
+        .withColumn("shift", shifts)
+        .withColumn("start", F.col("position") - F.col("offset") - F.col("shift"))
+        .select(*_CANDIDATE, is_first.alias("is_first"), is_second.alias("is_second"))
+        # A document's rows stay together, and so compress well in the shuffle.
+        .repartition(*ROW_KEY)
+        .groupBy(_CANDIDATE)
+        .agg((F.bool_or("is_first") & F.bool_or("is_second")).alias("agreed"))
+        .where("agreed")
+        .select(_CANDIDATE)
+    )
 
     suspects = broadcast_if_small(materialize(candidates.select(ROW_KEY).distinct()))
     expected = (
