@@ -12,6 +12,8 @@ from meterworks.llm.bpe.vocabulary import Vocabulary
 from meterworks.llm.bpe.words import split_words
 from meterworks.llm.documents import whole_text
 
+_IDS, _DECODED = "token_ids array<int>", "decoded string"
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``: the whole text's tokens, none for a null or empty text.
@@ -19,16 +21,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No token is added or cut off. The text of a special token becomes that token. Each distinct
     word of a batch is merged once, and a word of any length takes close to linear time.
     """
-    merger, special = Merger(vocabulary), list(vocabulary.special)
-
-    def encoded(texts: pa.Array) -> list[pa.Array]:
-        words, bounds = split_words(texts.to_pylist(), special)
-        distinct = words.dictionary_encode()
-        spelled = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        tokens = merger.merge(spelled).take(distinct.indices)
-        return [pa.ListArray.from_arrays(tokens.offsets.take(bounds), tokens.values)]
-
-    return with_computed(docs, whole_text(), encoded, "token_ids array<int>")
+    codec = _Codec(vocabulary)
+    return with_computed(docs, whole_text(), lambda texts: [codec.encode(texts)], _IDS)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -37,13 +31,36 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives the empty text, and null or unknown ids are skipped. Bytes that are not
     UTF-8, as at the edge of a cut sequence, become U+FFFD.
     """
-    unknown = len(vocabulary.pieces)
-    pieces = pa.array([*vocabulary.pieces, b""], pa.binary())
+    codec = _Codec(vocabulary)
+    return with_computed(rows, F.col("token_ids"), lambda ids: [codec.decode(ids)], _DECODED)
 
-    def decoded(lists: pa.Array) -> list[list[str]]:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        spelled = pieces.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        texts = pc.binary_join(as_lists(spelled, lists.value_lengths().fill_null(0)), b"")
-        return [[text.decode(errors="replace") for text in texts.to_pylist()]]
 
-    return with_computed(rows, F.col("token_ids"), decoded, "decoded string")
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    codec = _Codec(vocabulary)
+
+    def both(texts: pa.Array) -> tuple[pa.Array, list[str]]:
+        ids = codec.encode(texts)
+        return ids, codec.decode(ids)
+
+    return with_computed(docs, whole_text(), both, f"{_IDS}, {_DECODED}")
+
+
+class _Codec:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._merger, self._special = Merger(vocabulary), list(vocabulary.special)
+        self._unknown = len(vocabulary.pieces)
+        self._pieces = pa.array([*vocabulary.pieces, b""], pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        words, bounds = split_words(texts.to_pylist(), self._special)
+        distinct = words.dictionary_encode()
+        spelled = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        tokens = self._merger.merge(spelled).take(distinct.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(bounds), tokens.values)
+
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        spelled = self._pieces.take(np.where((ids < 0) | (ids > self._unknown), self._unknown, ids))
+        texts = pc.binary_join(as_lists(spelled, lists.value_lengths().fill_null(0)), b"")
+        return [text.decode(errors="replace") for text in texts.to_pylist()]

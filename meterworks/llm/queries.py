@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.llm.bpe.coding import decode, encode
+from meterworks.llm.bpe.coding import encode_and_decode
 from meterworks.llm.bpe.vocabulary import Vocabulary, load_vocabulary
 from meterworks.llm.contamination.leaks import mark_leaks
 from meterworks.llm.documents import held_out, whole_text
@@ -231,7 +231,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return decode(encode(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return encode_and_decode(docs, vocabulary).withColumns(digests).drop("decoded")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
