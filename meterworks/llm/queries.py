@@ -194,11 +194,14 @@ items AS (
 sought AS (
     SELECT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) w
     FROM items WHERE size > 0),
-sizes AS (SELECT DISTINCT size FROM sought),
+placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM docs),
+windows AS MATERIALIZED (
+    SELECT row_no, i, size, (list(word) OVER ten)[1:size] AS w
+    FROM placed, (SELECT DISTINCT size FROM sought)
+    WINDOW ten AS (PARTITION BY row_no, size ORDER BY i ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)),
 hits AS (
     SELECT row_no, item_id::VARCHAR AS item, unnest(range(i, i + size)) AS place
-    FROM (SELECT *, generate_subscripts(words, 1) AS i FROM docs, sizes)
-    JOIN sought USING (size) WHERE w = words[i:i + size - 1])
+    FROM windows JOIN sought USING (size, w))
 SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
     n_hit > 0 AS contaminated
