@@ -1,14 +1,11 @@
 """What a job hands back: its main table and a short report."""
 
 import json
-import logging
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-_log = logging.getLogger("meterworks")
-
 
 class JobResult(NamedTuple):
     """A job's main table, and figures of a size that does not depend on the input."""
@@ -34,8 +31,8 @@ class RowCounter:
 
 
 def finish(job: str, table: DataFrame, **report: Any) -> JobResult:
-    """Log a job's report, and return it with the table."""
-    _log.info("%s: %s", job, json.dumps(report, default=str))
+    """Show a job's report as one line on standard output, and return it with the table."""
+    print(f"{job}: {json.dumps(report, default=str)}", flush=True)
     return JobResult(table, report)
 
 
