@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.models.clusters import cluster_meters
+from meterworks.models.level_shifts import steady_periods
 from meterworks.operators import consumption
+from meterworks.plans.fill_series import fill_series
 from meterworks.queries import shared_sql as sql
 from meterworks.schema import CIRCUITS, POWER
-from meterworks.sources.tables import load_table
+from meterworks.sources.scratch import scratch_folder
+from meterworks.sources.tables import load_table, table_path
 
 
 def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +86,39 @@ QUALIFY row_number() OVER (PARTITION BY month_start ORDER BY round(load_kw, 9) D
 def load_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the meters into four kinds by the shape of their hourly averages."""
     return cluster_meters(load_table(spark, data_dir, "model_ready"))
+
+
+def load_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide each meter's history into periods of steady mean load, to find lasting changes."""
+    return steady_periods(load_table(spark, data_dir, "model_ready"))
+
+
+def fill_load_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each meter's quarter-hour loads, with outages of up to a day estimated."""
+    history = table_path(data_dir, "model_ready")
+    return fill_series(spark, history, scratch_folder(spark, "load-series")).table
+
+
+FILLED_SERIES_SQL = f"""
+WITH {sql.corrected()},
+measured AS (
+    SELECT meter_id, time_bucket(INTERVAL 15 MINUTE, ts) AS slot_start,
+        avg(global_active_power) AS load_kw, count(*) AS readings
+    FROM corrected GROUP BY 1, 2),
+holes AS (
+    SELECT *, lead(load_kw) OVER walk AS next_kw,
+        date_diff('minute', slot_start, lead(slot_start) OVER walk) // 15 - 1 AS slots
+    FROM measured WINDOW walk AS (PARTITION BY meter_id ORDER BY slot_start)
+    QUALIFY slots BETWEEN 1 AND 96),
+unmeasured AS (
+    SELECT *, slot_start + step * INTERVAL 15 MINUTE AS slot
+    FROM (SELECT *, unnest(range(1, slots + 1)) AS step FROM holes))
+SELECT *, 'measured' AS origin FROM measured
+UNION ALL
+SELECT meter_id, slot, load_kw + (next_kw - load_kw) * step / (slots + 1), 0, 'interpolated'
+FROM unmeasured WHERE slots <= 8
+UNION ALL
+SELECT u.meter_id, slot,
+    coalesce(avg(m.load_kw) FILTER (hour(m.slot_start) = hour(slot)), avg(m.load_kw)), 0, 'profile'
+FROM unmeasured u JOIN measured m USING (meter_id) WHERE slots > 8 GROUP BY 1, 2
+"""
