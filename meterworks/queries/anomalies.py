@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from meterworks.models.outliers import mahalanobis_outliers
 from meterworks.models.threshold import fit_threshold, read_threshold, save_threshold
 from meterworks.operators import baselines, thresholds
+from meterworks.operators.attribution import attribute_anomalies
 from meterworks.operators.timelines import find_episodes, find_sags
 from meterworks.plans.detect import detect
 from meterworks.queries import shared_sql as sql
-from meterworks.schema import POWER, VOLTAGE
+from meterworks.schema import CIRCUITS, POWER, VOLTAGE
 from meterworks.sources.scratch import scratch_folder
 from meterworks.sources.tables import load_table, table_path, write_table
 
@@ -201,6 +202,32 @@ def multivariate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mahalanobis_outliers(load_table(spark, data_dir, "model_ready"))
 
 
+def anomaly_circuit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, for each anomaly, the circuit or unmetered rest that rose most above its usual load."""
+    return attribute_anomalies(*_history_and_threshold(spark, data_dir))
+
+
+ATTRIBUTED_ANOMALIES_SQL = f"""
+WITH used AS (
+    SELECT *, global_active_power > {sql.THRESHOLD} AS is_anomaly, sub_metering_1 * 0.06 AS kw_1,
+        sub_metering_2 * 0.06 AS kw_2, sub_metering_3 * 0.06 AS kw_3
+    FROM model_ready WHERE {sql.finite([POWER, *CIRCUITS])}),
+parts AS (
+    SELECT *, unnest(['circuit_1', 'circuit_2', 'circuit_3', 'other']) AS main_part,
+        unnest([kw_1, kw_2, kw_3, global_active_power - kw_1 - kw_2 - kw_3]) AS part_kw
+    FROM used),
+compared AS (
+    SELECT *, coalesce(
+        avg(part_kw) FILTER (NOT is_anomaly) OVER (PARTITION BY meter_id, main_part), 0) AS usual_kw
+    FROM parts),
+tied AS (
+    SELECT * FROM compared WHERE is_anomaly
+    QUALIFY part_kw - usual_kw >= max(part_kw - usual_kw) OVER (PARTITION BY reading_id) - 1e-9)
+SELECT reading_id, meter_id, ts, global_active_power, main_part, part_kw, usual_kw
+FROM tied QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY main_part) = 1
+"""
+
+
 def _history_and_threshold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
     history = load_table(spark, data_dir, "model_ready")
     return history, fit_threshold(history).threshold
