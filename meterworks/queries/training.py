@@ -10,6 +10,7 @@ from meterworks.models.linear import TERMS_SCHEMA, fit_linear, load_linear, save
 from meterworks.models.next_hour import forecast_next_hour
 from meterworks.models.trimming import fit_trimmed
 from meterworks.operators.readings import complete
+from meterworks.plans.day_ahead import forecast_days
 from meterworks.plans.result import finish
 from meterworks.plans.train import train_models
 from meterworks.queries import shared_sql as sql
@@ -119,5 +120,35 @@ def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def day_ahead_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each reporting meter's next 24 hourly loads from what is known at midnight."""
+    history, feed = table_path(data_dir, "model_ready"), table_path(data_dir, "live_readings")
+    return forecast_days(spark, history, feed, scratch_folder(spark, "day-ahead")).table
+
+
+DAY_AHEAD_FORECASTS_SQL = f"""
+WITH pooled AS (
+    SELECT meter_id, ts, arrived_at, global_active_power AS kw
+    FROM (FROM model_ready UNION ALL BY NAME FROM {sql.FEED_ONCE})
+    WHERE ts IS NOT NULL AND {sql.HAS_POWER}),
+days AS (
+    SELECT DISTINCT meter_id, arrived_at::DATE + INTERVAL 1 DAY AS midnight
+    FROM pooled WHERE arrived_at IS NOT NULL),
+known AS (
+    SELECT meter_id, midnight, date_trunc('hour', ts) AS past_hour, avg(kw) AS kw, count(*) AS n
+    FROM days JOIN pooled USING (meter_id) WHERE greatest(ts, arrived_at) < midnight GROUP BY ALL),
+forecasts AS (
+    SELECT meter_id, midnight + h * INTERVAL 1 HOUR AS hour_start,
+        coalesce((coalesce(sum(kw) FILTER (hour(past_hour) = h), 0) + avg(kw))
+            / (count(kw) FILTER (hour(past_hour) = h) + 1), 0) AS forecast_kw,
+        sum(kw * n) / sum(n) AS baseline_kw
+    FROM days LEFT JOIN known USING (meter_id, midnight), range(24) AS hours(h) GROUP BY 1, 2),
+actuals AS (
+    SELECT meter_id, date_trunc('hour', ts) AS hour_start, avg(kw) AS actual_kw
+    FROM pooled GROUP BY 1, 2)
+SELECT * FROM forecasts LEFT JOIN actuals USING (meter_id, hour_start)
+"""
+
+
 def _labelled(predicted: DataFrame) -> DataFrame:
     return predicted.select("reading_id", F.col(POWER).alias("label"), "prediction")
