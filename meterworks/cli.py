@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -14,10 +13,13 @@ from meterworks.defaults import PREVIEW_ROWS
 from meterworks.operators.sql_view import offer_view
 from meterworks.plans.averages import refresh_averages
 from meterworks.plans.backfill import backfill_scores
+from meterworks.plans.compact_predictions import compact_predictions
+from meterworks.plans.day_ahead import forecast_days
 from meterworks.plans.detect import detect
 from meterworks.plans.end_to_end import raw_to_alerts
 from meterworks.plans.explore import explore
 from meterworks.plans.export_batches import export_batches
+from meterworks.plans.fill_series import fill_series
 from meterworks.plans.follow_feed import FEED_JOBS, follow_feed
 from meterworks.plans.history import merge_history
 from meterworks.plans.model_ready import load_exports, prepare
@@ -33,10 +35,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name. Its report is logged to standard error."""
+    """Run the job that the arguments name. Its report goes to standard output."""
     options = vars(_parser().parse_args(arguments))
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("meterworks").setLevel(logging.INFO)
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
     with temporary_steps():
         options.pop("run")(spark, **options)
@@ -135,6 +135,11 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--max-files", type=int, help="files per micro-batch")
         added.add_argument("--interval", help="keep polling this often, such as '5 seconds'")
 
+    command("compact-predictions", compact_predictions, "folder", "archive_path")
+    command("forecast-days", forecast_days, "table_path", "feed_path", "output")
+    filling = command("fill-series", fill_series, "table_path", "output")
+    filling.add_argument("--max-interpolated", type=int, help="most empty slots to interpolate")
+    filling.add_argument("--max-filled", type=int, help="most empty slots to fill at all")
     command("backfill", backfill_scores, "table_path", "versions_path", "output")
     command("retrain", retrain, "table_path", "feed_path", "versions_path")
     merging = command("merge-history", merge_history, "table_path", "feed_path", "load", "output")

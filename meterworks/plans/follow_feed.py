@@ -17,15 +17,23 @@ from meterworks.streaming.hourly_load import HourlyLoad
 from meterworks.streaming.incidents import Incidents
 from meterworks.streaming.linear_refit import LinearRefit
 from meterworks.streaming.model_health import ModelHealth
+from meterworks.streaming.prediction_log import PredictionLog
+from meterworks.streaming.silences import SilentMeters
 
-_NEED_NOTHING = {"dedup": FirstDeliveries, "hourly-load": HourlyLoad, "adaptive": AdaptiveThreshold}
+_NEED_NOTHING = {
+    "dedup": FirstDeliveries,
+    "hourly-load": HourlyLoad,
+    "adaptive": AdaptiveThreshold,
+    "silences": SilentMeters,
+}
 _NEED_CURRENT_VERSION = {
     "score": FeedScoring,
+    "score-csv": PredictionLog,
     "alerts": AlertRouting,
     "health": ModelHealth,
     "incidents": Incidents,
 }
-_NEED_ARRIVAL_ORDER = ("dedup", "adaptive")
+_NEED_ARRIVAL_ORDER = ("dedup", "adaptive", "silences")
 FEED_JOBS = (*_NEED_NOTHING, *_NEED_CURRENT_VERSION, "rollover", "forest", "retraining", "refit")
 
 

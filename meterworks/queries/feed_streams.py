@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterworks.models.forest import fit_forest
 from meterworks.models.versions import Version, current_version
 from meterworks.operators.readings import complete
+from meterworks.plans.compact_predictions import compact_predictions, predictions_by_date
 from meterworks.queries import shared_sql as sql
 from meterworks.schema import POWER
 from meterworks.sources.scratch import scratch_folder
@@ -27,6 +28,8 @@ from meterworks.streaming.hourly_load import HourlyLoad
 from meterworks.streaming.incidents import Incidents
 from meterworks.streaming.linear_refit import LinearRefit
 from meterworks.streaming.model_health import ModelHealth
+from meterworks.streaming.prediction_log import PredictionLog
+from meterworks.streaming.silences import SilentMeters
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +203,45 @@ def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def stream_silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alarm when a meter has sent nothing for over an hour, and close it on its return."""
+    job = SilentMeters(spark, scratch_folder(spark, "silences"))
+    _replay(spark, data_dir, job.start, in_any_order=False)
+    return job.read()
+
+
+SILENCES_SQL = """
+SELECT meter_id, arrived_at AS last_seen,
+    lead(arrived_at) OVER (PARTITION BY meter_id ORDER BY arrived_at) AS resumed_at,
+    (epoch_us(coalesce(resumed_at, max(arrived_at) OVER ())) - epoch_us(arrived_at)) / 1e6
+        AS silent_seconds
+FROM live_readings QUALIFY silent_seconds > 3600
+"""
+
+
+def compact_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the feed into CSV, archive it midway and at the end, and sum up each archived date."""
+    job = PredictionLog(spark, scratch_folder(spark, "scoring"))
+    archive = scratch_folder(spark, "archive")
+    if version := _version(spark, data_dir):
+        readings = load_table(spark, data_dir, "live_readings")
+        folder = scratch_folder(spark, "feed")
+        for load, _ in enumerate(deliver(readings, folder, loads=3)):
+            job.start(read_feed(spark, folder, in_any_order=True), version).awaitTermination()
+            if load == 0:
+                compact_predictions(spark, job.predictions.path, archive)
+    return predictions_by_date(compact_predictions(spark, job.predictions.path, archive).table)
+
+
+ARCHIVED_DATES_SQL = f"""
+WITH {sql.scoring("live_readings")}
+SELECT coalesce(ts, arrived_at)::DATE AS archive_date, count(*) AS predictions,
+    count(DISTINCT meter_id) AS meters, count(*) FILTER (is_alert) AS alerts,
+    avg(prediction) AS mean_prediction
+FROM scored WHERE prediction IS NOT NULL GROUP BY 1
+"""
+
+
 def _version(spark: SparkSession, data_dir: str) -> Version | None:
     return current_version(load_table(spark, data_dir, "scoring_versions"))
 
