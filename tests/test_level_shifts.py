@@ -1,12 +1,16 @@
 """Periods of steady load are the best division there is, not only a good one."""
 
 import math
+import subprocess
+import sys
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
-from meterworks.models.level_shifts import best_bounds, steady_periods
+from meterworks.models.change_points import best_bounds
+from meterworks.models.level_shifts import steady_periods
 from meterworks.queries.consumption import load_level_shifts
 from meterworks.schema import POWER
 from tests.asking import asking
@@ -73,3 +77,9 @@ def test_every_meter_gets_its_best_division(answer):
         assert list(periods.first_hour) == list(loads.index[bounds[:-1]])
         means = [loads.iloc[start:end].mean() for start, end in pairwise(bounds)]
         assert list(periods.mean_kw) == pytest.approx(means)
+
+
+def test_the_division_runs_where_the_package_is_not_installed(tmp_path):
+    task = "import pickle, sys; sys.modules['meterworks'] = None; pickle.load(sys.stdin.buffer)"
+    sent = cloudpickle.dumps(best_bounds)
+    subprocess.run([sys.executable, "-c", task], input=sent, cwd=tmp_path, check=True)
