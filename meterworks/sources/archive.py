@@ -8,12 +8,16 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.session import default_settings, single_machine_settings
 from meterworks.sources.files import SharedPath
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import small_table
 
 ARCHIVE_DATE = "archive_date"
 
+# Late rows touch many dates with few bytes. Tasks merged by size would write those one by one.
+_UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 class Compaction(NamedTuple):
     """What a compaction added: so many batches with so many rows, to so many dates."""
@@ -45,11 +49,14 @@ class DatedArchive:
 
         Raises ``OSError`` if the rows written differ in number from those read.
         """
-        archived = self._finish_stopped()
-        batches = [number for number in map(int, source.loads()) if number > archived]
-        if not batches:
-            return Compaction()
-        added = source.read(*batches).withColumn(ARCHIVE_DATE, date)
+        with default_settings(self.spark, _UNMERGED_TASKS | single_machine_settings(self.spark)):
+            archived = self._finish_stopped()
+            batches = [number for number in map(int, source.loads()) if number > archived]
+            if not batches:
+                return Compaction()
+            return self._add(batches, source.read(*batches).withColumn(ARCHIVE_DATE, date))
+
+    def _add(self, batches: list[int], added: DataFrame) -> Compaction:
         added_by_date = dict(added.groupBy(F.col(ARCHIVE_DATE).cast("string")).count().collect())
         dates, added_rows = sorted(added_by_date), sum(added_by_date.values())
         kept = self._read_dates(dates)
