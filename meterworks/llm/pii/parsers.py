@@ -22,6 +22,27 @@ _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _DIALLED = re.compile(r"[ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]*+:[^\s/?#@]++(?=@)")
 
+# How cards are printed: 16 digits in a row or in fours, or 15 as 4-6-5. Between spaces, only the
+# first digit of a card issuer tells a card from a list of years.
+_PRINTED_CARD = re.compile(
+    r"(?<![0-9]\.)(?:[0-9]{16}|[0-9]{4}(?:-[0-9]{4}){3}|[3-6][0-9]{3}(?: [0-9]{4}){3}"
+    r"|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})(?![0-9])"
+)
+_DIGITS = re.compile(r"[0-9]++")
+_PHONE_DIGITS = range(8, 16)
+_PHONE_CHARACTERS = 48
+_SPELLED_DOMAIN = re.compile(r"(?ai) ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)++")
+
+# The prefixes by which some services mark their access keys, each with what follows it.
+_KEY_FORMS = {
+    "AKIA": "[A-Z0-9]{16}",
+    "AIza": "[A-Za-z0-9_-]{35}",
+    "ghp_": "[A-Za-z0-9]{36}",
+    "sk_live_": "[A-Za-z0-9]{24,99}",
+    "xoxb-": "[A-Za-z0-9-]{24,99}",
+}
+_ACCESS_KEY = re.compile(rf"\b(?:{'|'.join(map(''.join, _KEY_FORMS.items()))})(?![A-Za-z0-9])")
+
 # What may stand between a cue and its value, as in "account no.: " or in 'token = "'.
 _LABEL = r"(?i:[ _]?(?:number|no\.?|nr\.?|id))?[ \t\"':=#.]{1,6}+"
 # A secret is assigned, and is either quoted or more than a plain word.
@@ -43,11 +64,22 @@ _HEX_GROUPS = re.compile(r":? (?P<value>[0-9A-Fa-f:]{3,39})(?![0-9A-Za-z:])")
 
 
 def _email(text: str, start: int, end: int, floor: int) -> Reading:
-    first = start
+    first, domain = _mailbox_start(text, start, floor), _DOMAIN.match(text, end)
+    return (first, domain.end()) if first < start and domain else (None, end)
+
+
+def _spelled_email(text: str, start: int, end: int, floor: int) -> Reading:
+    """An address that hides from crawlers, like ``name [at] host [dot] org``."""
+    last = start - (text[start - 1 : start] == " ")
+    first, domain = _mailbox_start(text, last, floor), _SPELLED_DOMAIN.match(text, end)
+    return (first, domain.end()) if first < last and domain else (None, end)
+
+
+def _mailbox_start(text: str, end: int, floor: int) -> int:
+    first = end
     while first > floor and text[first - 1] in _MAILBOX:
         first -= 1
-    domain = _DOMAIN.match(text, end)
-    return (first, domain.end()) if first < start and domain else (None, end)
+    return first
 
 
 def _ip_address(text: str, start: int, end: int, floor: int) -> Reading:
@@ -66,7 +98,31 @@ def _card(text: str, start: int, end: int, floor: int) -> Reading:
 def _phone(text: str, start: int, end: int, floor: int) -> Reading:
     if not (found := _DIALLED.match(text, end)):
         return None, end
-    return start if 8 <= len(_digits_of(text[start : found.end()])) <= 15 else None, found.end()
+    count = len(_digits_of(text[start : found.end()]))
+    return start if count in _PHONE_DIGITS else None, found.end()
+
+
+def _printed_card(text: str, start: int, end: int, floor: int) -> Reading:
+    """A card told by its layout, even where other numbers stand right beside it."""
+    found = _PRINTED_CARD.match(text, start)
+    if found and _passes_luhn(_digits_of(found[0])):
+        return found.span()
+    return None, _DIGITS.match(text, start).end()
+
+
+def _run_on_phone(text: str, start: int, end: int, floor: int) -> Reading:
+    """A phone number that other numbers follow. It takes as many of the groups as it can hold."""
+    if found := _DIALLED.match(text, end, start + _PHONE_CHARACTERS):
+        number = text[start : found.end()]
+        while len(_digits_of(number)) > max(_PHONE_DIGITS):
+            number = number.rpartition(" ")[0].rstrip(" ().-")
+            if len(_digits_of(number)) in _PHONE_DIGITS:
+                return start, start + len(number)
+    return None, end
+
+
+def _access_key(text: str, start: int, end: int, floor: int) -> Reading:
+    return found.span() if (found := _ACCESS_KEY.match(text, start)) else (None, end)
 
 
 def _login(text: str, start: int, end: int, floor: int) -> Reading:
@@ -121,14 +177,19 @@ class Kind(NamedTuple):
 
 _SCHEMES = ("http", "https", "ftp", "ssh", "mysql", "postgres", "postgresql", "mongodb", "redis")
 _SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "apikey", "access_key")
+_DIALLING_STARTS = tuple(f"+{digit}" for digit in digits)
 
 KINDS = {
     "email": Kind(("@",), _email),
     "ip": Kind(tuple(digits), _ip_address),
     "card": Kind(tuple(digits), _card),
-    "phone": Kind(tuple(f"+{digit}" for digit in digits), _phone),
+    "phone": Kind(_DIALLING_STARTS, _phone),
+    "spelled_email": Kind(("[at]", "(at)"), _spelled_email),
+    "printed_card": Kind(tuple(digits), _printed_card),
+    "run_on_phone": Kind(_DIALLING_STARTS, _run_on_phone),
     "login": Kind(tuple(f"{scheme}://" for scheme in _SCHEMES), _login),
     "secret": Kind(_SECRET_CUES, _after_cue(_ASSIGNED)),
+    "access_key": Kind(tuple(map(str.lower, _KEY_FORMS)), _access_key),
     "iban": Kind(("iban", "account"), _iban),
     "account": Kind(("account", "acct", "konto", "compte", "cuenta"), _after_cue(_ACCOUNT)),
     "ssn": Kind(("ssn", "social security"), _after_cue(_SOCIAL)),

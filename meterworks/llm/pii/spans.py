@@ -5,6 +5,7 @@ local parser look at the text more closely. Nothing is shuffled.
 """
 
 from collections import defaultdict
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -23,7 +24,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Offsets count code points, and the end is exclusive. Spans of one kind are leftmost and do not
     overlap, and a candidate that fails its check is not searched for a shorter one. Spans of
-    different kinds may overlap. A null or empty text has none.
+    different kinds may overlap, and one that several kinds find goes to the first of them. A null
+    or empty text has none.
     """
     scanner = Scanner()
 
@@ -75,7 +77,10 @@ class Scanner:
                     start, floors[name] = KINDS[name].parse(text, anchor, last + 1, floors[name])
                     if start is not None:
                         found[name].append((name, start, floors[name]))
-        return [span for spans in found.values() for span in spans]
+        distinct: dict[tuple[int, int], Span] = {}
+        for span in chain.from_iterable(found.values()):
+            distinct.setdefault(span[1:], span)
+        return list(distinct.values())
 
 
 def _redact(text: str, spans: list[Span]) -> str | None:

@@ -28,7 +28,14 @@ def test_anchors_find_what_scanning_with_regular_expressions_finds(text):
     [
         ("a@b.c@d.e", [("email", "a@b.c")]),
         ("1.2.3.4.5.6.7.999 or 0001.2.3.4", [("ip", "1.2.3.4"), ("ip", "0001.2.3.4")]),
-        ("7 4111 1111 1111 1111", []),
+        ("7 4111 1111 1111 1111", [("printed_card", "4111 1111 1111 1111")]),
+        ("7 4111 1111 1111 1112, 1999 2000 2001 2002 2001", []),
+        ("1.2.3.4 4111111111111111", [("ip", "1.2.3.4"), ("printed_card", "4111111111111111")]),
+        ("3782 822463 10005, 0.378282246310005", [("printed_card", "3782 822463 10005")]),
+        ("+1 555-010-0199 10.0.0.12", [("ip", "10.0.0.12"), ("run_on_phone", "+1 555-010-0199")]),
+        ("+12345678901234567890, +1 234", []),
+        ("to jo [at] mail (DOT) example.", [("spelled_email", "jo [at] mail (DOT) example")]),
+        (f"use AKIA{'X' * 16} in SLOVAKIA{'X' * 16}", [("access_key", f"AKIA{'X' * 16}")]),
         ("ftp://jo:hunter2@host/", [("login", "jo:hunter2")]),
         ('API_KEY = "abc123xyz",', [("secret", "abc123xyz")]),
         ("my_token: t0ps3cret.", [("secret", "t0ps3cret")]),
@@ -47,7 +54,9 @@ def test_parsers_expand_and_validate(text, spans):
     assert found(text) == spans
 
 
-@pytest.mark.parametrize("unit", ["a", "@", "a@", "1", "1.", "1 ", "+1", "+1(", "token", "http://"])
+@pytest.mark.parametrize(
+    "unit", ["a", "@", "a@", "1", "1.", "1 ", "+1", "+1(", "token", "http://", "a[at]", "AKIA"]
+)
 def test_hostile_text_takes_linear_time(unit):
     assert found(unit * 100_000 + " \n jo@mail.example")[0] == ("email", "jo@mail.example")
 
