@@ -5,9 +5,8 @@ import re
 from collections.abc import Iterator
 
 # Elements that hold running text, elements that hold other blocks, and those without content.
-PARAGRAPHS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote caption figcaption summary address".split()
-)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = _HEADINGS.union("p li dt dd pre blockquote caption figcaption summary address".split())
 BOXES = frozenset(
     "main article section div center nav aside header footer hgroup form fieldset dialog menu"
     " ul ol dl figure details table thead tbody tfoot tr td th".split()
@@ -68,9 +67,12 @@ def read_markup(page: str) -> Iterator[tuple[str, str, bool, str]]:
     yield _decoded(page[done:]), "", False, ""
 
 
-def describe(attributes: str) -> tuple[str, str, set[str]]:
+def describe(tag: str, attributes: str) -> tuple[str, str, set[str]]:
     """An element's name without digits, its role, and the marks of furniture that it bears."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if tag in _HEADINGS:
+        # A heading's id is a link target made from its words, as in "side-effects".
+        values.pop("id", None)
     role = "article" if values.get("itemprop") == "articleBody" else values.get("role", "")
     names = f"{values.get('class', '')} {values.get('id', '')} {role}".split()
     marks = set()

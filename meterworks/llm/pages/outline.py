@@ -131,7 +131,7 @@ class _Builder:
             self._in_link = True
             self._blocks[-1].links += 1
         # Within a line, "comment" is how highlighted source code marks its own comments.
-        elif tag in FURNITURE_TAGS or (attributes and describe(attributes)[2] - {"comment"}):
+        elif tag in FURNITURE_TAGS or (attributes and describe(tag, attributes)[2] - {"comment"}):
             self._muted = tag, 1, self._blocks[-1]
 
     def _start_block(self, tag: str, attributes: str) -> None:
@@ -139,7 +139,7 @@ class _Builder:
         while self._blocks[-1].tag == "p" or self._blocks[-1].tag in ENDED_BY.get(tag, ()):
             self._pop()
         parent = self._blocks[-1]
-        name, role, marks = describe(attributes) if attributes else ("", "", set())
+        name, role, marks = describe(tag, attributes) if attributes else ("", "", set())
         kind = _KINDS.get(role) or _KINDS.get(tag, PARAGRAPH if tag in PARAGRAPHS else BOX)
         if tag in FURNITURE_TAGS or (tag == "article" and self._open[tag]):
             marks.add(tag)

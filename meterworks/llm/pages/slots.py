@@ -58,7 +58,9 @@ class _FilledTemplate:
         self._printed -= self._copied(body)
         region = self._region(box, scope)
         dropped = self._printed | self._appendages(region, box, after=body[-1])
-        return [at for at in self._within(region, TEXT) if at not in dropped]
+        # Nothing marks where an article begins that lies loose in the page, except its headline.
+        first = self._loose_headline(box) if box and not region else 0
+        return [at for at in self._within(region, TEXT) if at > first and at not in dropped]
 
     def _body(self, blocks: list[int], scope: int) -> tuple[int, list[int]]:
         """The box with the richest slots, and the blocks of its richest slot."""
@@ -88,7 +90,13 @@ class _FilledTemplate:
         articles = [at for at in outward if self._kinds[at] == ARTICLE]
         single = [at for at in outward if self._repeats(at) <= 1 or at == scope]
         headed = [at for at in single[:3] if at and self._headlines(at)]
-        return [*reversed(articles), *headed, *single][0]
+        page = [0] if outward[1:] == [0] and self._loose_headline(box) else []
+        return [*reversed(articles), *headed, *page, *single][0]
+
+    def _loose_headline(self, box: int) -> int:
+        """The last headline before a box that lies in no box itself, or 0."""
+        loose = (at for at in self._headlines(0) if at < box and self._parents[at] == 0)
+        return max(loose, default=0)
 
     def _copied(self, body: list[int]) -> set[int]:
         """The blocks that only seem printed by the template.

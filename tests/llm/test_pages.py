@@ -49,6 +49,8 @@ def alone(page: str) -> str:
         ("<table><tr><td><a>A</a> <a>B</a><td>first<br>second<td>aside</table>", "first\nsecond"),
         (f"<div><h1>Title</h1><div class=x><p>{LONG}</div></div><div><p>b</div>", f"Title\n{LONG}"),
         ("<div class=x><section><h2>a</h2><p>b</section><section><p>c</section></div>", "a\nb\nc"),
+        ("<article><p>a<h2 id=side-effects>b</h2><p>c<h2 class=share>d</h2>", "a\nb\nc"),
+        (f"<p>x<h1>a</h1><div class=y><p>b</div><div class=z><p>{LONG}</div>", f"a\nb\n{LONG}"),
     ],
     ids=lambda value: value[:40],
 )
