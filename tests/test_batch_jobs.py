@@ -41,7 +41,7 @@ def test_preprocessing_stores_and_reports_the_same_on_every_run(spark, tmp_path)
     raw, output = write_export(tmp_path / "raw.txt"), f"{tmp_path}/out"
     first, second = (preprocess(spark, raw, output).report for _ in range(2))
     assert first == second
-    assert (first["raw_rows"], first["raw_columns"], first["clean_rows"]) == (5, 10, 3)
+    assert (first["raw_rows"], first["raw_columns"], first["clean_rows"]) == (5, 9, 3)
     assert [row[POWER] for row in first["earliest"]] == [4.0, 2.0, 15.0]
     assert list(first["power"].values()) == [2.0, 15.0, 7.0, 7.0]
     assert [peak[POWER] for peak in first["peaks"]] == [15.0, 4.0, 2.0]
