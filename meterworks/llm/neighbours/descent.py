@@ -32,7 +32,7 @@ from meterworks.sources.scratch import materialize
 
 DEGREE = 32
 # The descent ends with the first pass that replaces less than this share of the links.
-TOLERANCE = 0.3
+TOLERANCE = 0.01
 
 _GRAPH = "node long, links array<long>, scores array<double>, fresh array<boolean>"
 _RANDOM_GROUP = 4096

@@ -1,5 +1,6 @@
-"""Measuring a search against brute force, to choose its degree and beam for given data."""
+"""Measuring a search against brute force, and widening it until it finds enough."""
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,10 +8,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.llm.neighbours.search import NEIGHBOURS, best_rows
+from meterworks.llm.neighbours.descent import VectorIndex
+from meterworks.llm.neighbours.search import (
+    BEAM,
+    NEIGHBOURS,
+    best_rows,
+    first_members,
+    nearest_neighbours,
+)
 from meterworks.llm.neighbours.vectors import as_matrix, as_nodes
 
 SAMPLE_QUERIES = 100
+# Far enough above 0.9 that the error of the sample does not hide a recall below that.
+TARGET_RECALL = 0.95
+
+
+def search_to_recall(
+    queries: DataFrame,
+    vectors: DataFrame,
+    index: VectorIndex,
+    k: int = NEIGHBOURS,
+    beam: int = BEAM,
+    target: float = TARGET_RECALL,
+) -> DataFrame:
+    """``nearest_neighbours`` in the index of ``vectors``, with a sampled recall of ``target``.
+
+    A beam finds less the larger the table is, so it is doubled for as long as the result falls
+    short. Only a beam with room for every node is not widened further, and that gives a warning.
+    """
+    while True:
+        found = nearest_neighbours(queries, index, k, beam)
+        recall = measure_recall(found, queries, vectors, k)
+        if recall is None or recall >= target:
+            return found
+        if beam >= index.graph.count():
+            warnings.warn(f"recall is {recall:.3f} with the widest beam", stacklevel=2)
+            return found
+        beam = 2 * max(beam, k + 1)
 
 
 def measure_recall(
@@ -35,11 +69,14 @@ def measure_recall(
             rows = as_matrix(batch["vector"])
             scores = asked[:, : rows.shape[1]] @ rows[:, : asked.shape[1]].T
             query, row = np.nonzero(scores >= np.sort(scores)[:, [-min(k + 1, len(rows))]])
-            columns = [query_ids[query], batch["vec_id"].take(row), scores[query, row]]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+            columns = [query_ids[query], batch["node"].take(row), scores[query, row]]
+            yield pa.record_batch(columns, ["query_id", "node", "score"])
 
-    candidates = as_nodes(vectors).distinct()
-    pairs = candidates.mapInArrow(nearest, "query_id long, vec_id long, score double")
+    # Equal vectors are scored once, or rounding would decide which of them count as the true ones.
+    usable = as_nodes(vectors)
+    candidates = usable.select("node", "vector").dropDuplicates(["node"])
+    scored = candidates.mapInArrow(nearest, "query_id long, node long, score double")
+    pairs = scored.join(first_members(usable.select("node", "vec_id"), k), "node")
     truth = best_rows(pairs.where(F.col("vec_id") != F.col("query_id")), "query_id", k)
     judged = truth.drop("rank").join(found, ["query_id", "vec_id"], "left")
     return judged.agg(F.avg(F.col("rank").isNotNull().cast("int"))).first()[0]

@@ -1,7 +1,7 @@
 """Greedy search of a neighbour graph for many queries at once.
 
 A query keeps a beam of the best nodes that it has seen. In each hop it follows the links of those
-that have just entered the beam, until a hop no longer improves its best quarter. A hop joins these
+that have just entered the beam, until it has followed every node of the beam. A hop joins these
 nodes to the graph for their links, and the links for their vectors, once per block of queries.
 """
 
@@ -49,10 +49,9 @@ def nearest_neighbours(
     distinct = materialize(asked.select("query", "vector").dropDuplicates(["query"]))
     beams = _walk(distinct, index, k + 1, max(beam, k + 1), block_bytes)
 
-    # Of equal vectors only the smallest ids can be among the best, even if one is the query's own.
-    members = materialize(_first(index.members.distinct(), "node", [F.col("vec_id")], k + 1))
+    members = materialize(first_members(index.members, k))
     found = beams.select("query", F.inline(F.arrays_zip("found", "scores")).alias("node", "score"))
-    best = materialize(best_rows(attach(found, members.drop("rank"), ["node"]), "query", k + 1))
+    best = materialize(best_rows(attach(found, members, ["node"]), "query", k + 1))
     answers = attach(asked.drop("vector").distinct(), best.drop("rank"), ["query"])
     others = answers.where(F.col("vec_id") != F.col("query_id"))
     return best_rows(others, "query_id", k).select("query_id", "rank", "vec_id", "score")
@@ -64,6 +63,11 @@ def best_rows(scored: DataFrame, asker: str, count: int) -> DataFrame:
     return _first(once, asker, [F.desc("score"), F.col("vec_id")], count)
 
 
+def first_members(members: DataFrame, k: int) -> DataFrame:
+    """Per ``node``, each ``vec_id`` that can be among the best ``k``, even if one is a query's."""
+    return _first(members.distinct(), "node", [F.col("vec_id")], k + 1).drop("rank")
+
+
 def _walk(
     queries: DataFrame, index: VectorIndex, entries: int, beam: int, block_bytes: int
 ) -> DataFrame:
@@ -121,8 +125,7 @@ def _step(walking: pa.Table, fetched: pa.Table, dimensions: int, beam: int) -> p
         found, scores = np.append(found, added), np.append(scores, gains[better])
         kept = np.lexsort((found, -scores))[:beam]
         entered = (kept >= len(found) - len(added)) & ~np.isin(found[kept], frontier)
-        goes_on = entered[: max(beam // 4, 1)].any()
-        return found[kept], scores[kept], found[kept[entered & goes_on]]
+        return found[kept], scores[kept], found[kept[entered]]
 
     state = ("found", "scores", "frontier")
     advanced = map(advance, *(walking[name].to_numpy() for name in ("vector", *state)))

@@ -18,7 +18,7 @@ from meterworks.llm.documents import held_out, whole_text
 from meterworks.llm.language import fit_languages, identify_languages
 from meterworks.llm.near_copies.simhash import near_copy_groups
 from meterworks.llm.neighbours.descent import build_index
-from meterworks.llm.neighbours.search import nearest_neighbours
+from meterworks.llm.neighbours.recall import search_to_recall
 from meterworks.llm.pages.extraction import extract_main_text
 from meterworks.llm.pii.spans import find_personal_data
 from meterworks.llm.quality.attention import Network
@@ -85,7 +85,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest other vectors of each vector whose id is divisible by twenty."""
     vectors = load_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return nearest_neighbours(queries, build_index(vectors))
+    return search_to_recall(queries, vectors, build_index(vectors))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

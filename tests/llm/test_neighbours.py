@@ -5,9 +5,10 @@ from functools import partial
 import numpy as np
 import pytest
 
-from meterworks.llm.neighbours.descent import build_index
-from meterworks.llm.neighbours.recall import measure_recall
-from meterworks.llm.neighbours.search import nearest_neighbours
+from meterworks.llm.neighbours.descent import VectorIndex, build_index
+from meterworks.llm.neighbours.recall import measure_recall, search_to_recall
+from meterworks.llm.neighbours.search import BEAM, nearest_neighbours
+from meterworks.llm.queries import embedding_neighbours
 from meterworks.session import concurrently
 from meterworks.sources.tables import small_table
 
@@ -57,6 +58,47 @@ def test_a_table_of_fewer_rows_than_asked_for_returns_all_the_others(spark):
     assert sorted(found.collect()) == [(0, 1, 2, 3.0), (0, 2, 1, -2.0)]
 
 
+def chain(spark, values: list[float]) -> VectorIndex:
+    """An index of numbers with ids from 0, each of which links only to the next."""
+    rows = [(at, [value], [at, min(at + 1, len(values) - 1)]) for at, value in enumerate(values)]
+    graph = small_table(spark, "node long, vector array<double>, links array<long>", rows)
+    return VectorIndex(graph, graph.selectExpr("node", "node AS vec_id"), 1, 1)
+
+
+def test_a_walk_follows_even_the_worst_node_of_its_beam(spark):
+    index = chain(spark, [5.0, 4.0, 3.0, 2.0, 9.0])
+    found = nearest_neighbours(as_table(spark, np.ones((1, 1)), 9), index, k=1, beam=4)
+    assert found.collect() == [(9, 1, 4, 9.0)]
+
+
+def test_the_descent_goes_on_until_the_links_have_settled(spark):
+    vectors = as_table(spark, shapes()["uniform"][:1000], 0)
+
+    def links(**options: float) -> set[tuple[int, int]]:
+        graph = build_index(vectors, degree=10, **options).graph
+        return {(row.node, link) for row in graph.collect() for link in row.links}
+
+    settled = links(tolerance=0)
+    assert len(links() & settled) / len(settled) >= 0.99
+
+
+def test_the_query_widens_its_beam_until_it_finds_the_neighbours(spark, tmp_path, monkeypatch):
+    def search(queries, index, k, beam):
+        rows = [(0, one, one) for one in range(1, beam // BEAM + 1)]
+        return small_table(spark, "query_id long, rank int, vec_id long", rows)
+
+    monkeypatch.setattr("meterworks.llm.neighbours.recall.nearest_neighbours", search)
+    monkeypatch.setattr("meterworks.llm.queries.build_index", lambda _: chain(spark, [1.0] * 999))
+    as_table(spark, np.arange(1.0, 4.0)[:, None], 0).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert {row.vec_id for row in embedding_neighbours(spark, str(tmp_path)).collect()} == {1, 2}
+
+
+def test_a_recall_that_no_beam_reaches_gives_a_warning(spark):
+    vectors = as_table(spark, np.array([[1.0], [2.0], [9.0]]), 0)
+    with pytest.warns(UserWarning, match="recall is 0.000"):
+        search_to_recall(vectors.where("vec_id = 0"), vectors, chain(spark, [1.0, 2.0]), k=1)
+
+
 def test_recall_is_the_share_of_true_neighbours_among_those_found(spark):
     vectors = as_table(spark, np.array([[9.0], [-1.0], [2.0], [3.0], [4.0]]), 0)
     pairs = [(0, 1, 4), (0, 2, 2), (1, 1, 2), (1, 2, 3)]
