@@ -114,11 +114,11 @@ class _FilledTemplate:
     def _appendages(self, region: int, box: int, after: int) -> set[int]:
         """The tokens of the boxes, such as comments, that follow the body and are no part of it.
 
-        Those are boxes that open with a printed label, named boxes that repeat as records, and
-        named boxes outside both the body's box and an article element.
+        Those are boxes that open with a printed label and, unless an article element holds them,
+        named boxes that repeat as records or lie outside the body's box.
         """
         appended, earlier = set(), set()
-        own_end = self._ends[region if self._kinds[region] == ARTICLE else box]
+        in_article = self._kinds[region] == ARTICLE
         blocks = [at for at, kind in enumerate(self._kinds) if kind == TEXT]
         for at in self._within(region, NAMED_DIV, UNNAMED_DIV):
             if at < after:
@@ -127,7 +127,8 @@ class _FilledTemplate:
                 first, last = bisect(blocks, at), bisect(blocks, self._ends[at])
                 is_labelled = first < last and blocks[first] in self._printed
                 is_record = last - first > 1 and self._repeats(at) > 1
-                if is_labelled or (self._kinds[at] == NAMED_DIV and (is_record or at > own_end)):
+                is_apart = not in_article and (is_record or at > self._ends[box])
+                if is_labelled or (self._kinds[at] == NAMED_DIV and is_apart):
                     appended.update(range(at, self._ends[at]))
         return appended
 

@@ -87,6 +87,28 @@ def test_a_class_must_be_ordered_and_nested(page, broken):
     assert "".join(chr(group) for group, shape in shapes.items() if shape is None) == broken
 
 
+def sectioned_page(number: int, ending: str = "") -> tuple[str, str]:
+    """An article of a lead, five sections of one name and two comments, and its text."""
+    title, lead = f"Title {number}", prose(10 * number, 50)
+    parts = [(f"Part {number}.{n}", prose(10 * number + n, 100)) for n in range(1, 6)]
+    sections = "".join(f"<div class=section><h2>{head}</h2><p>{text}</div>" for head, text in parts)
+    comments = f"<div class=comment><p>Reader {number}<p>{prose(number + 500, 9)}</div>" * 2
+    page = f"<article><h1>{title}</h1><p>{lead}</p>{sections}{comments}{ending}</article>"
+    return page, "\n".join([title, lead, *(block for part in parts for block in part)])
+
+
+def test_repeated_sections_after_a_lead_belong_to_the_article():
+    page, text = sectioned_page(1)
+    assert alone(page) == text
+
+
+def test_a_template_keeps_the_sections_of_an_article_but_no_labelled_box(spark):
+    pages = [sectioned_page(n, f"<div class=z><h3>Read next</h3>story {n}</div>") for n in range(9)]
+    rows = [(n, f"http://host/{n}", page) for n, (page, _) in enumerate(pages)]
+    table = small_table(spark, "page_id long, url string, html string", rows)
+    assert list(by_id(extract_main_text(table), "text")) == [text for _, text in pages]
+
+
 def opaque_page(number: int, paragraphs: list[str]) -> str:
     """A page whose class names mean nothing, and whose legal notice outweighs any article."""
     comments = (f"<div class=f><p>{n}<p>{prose(number + n, 9)}</div>" for n in range(number % 4))
