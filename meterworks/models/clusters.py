@@ -18,9 +18,6 @@ HOURS = 24
 
 _PROFILE = [f"hour_{hour}" for hour in range(HOURS)]
 
-# The clusters have settled once no more than this share of the meters is nearer to another centre.
-_RESTLESS_SHARE = 0.005
-
 # Profiles nearer to each other than this differ only by rounding.
 _SAME_PROFILE = 1e-9
 
@@ -75,7 +72,7 @@ def cluster_meters(readings: DataFrame, clusters: int = 4, seed: int = SEED) ->
 
 
 def _settle(profiles: DataFrame, wanted: int, seed: int) -> tuple[Centres, Centres]:
-    """Lloyd's iteration, one aggregation a pass, for as many passes as it takes to settle.
+    """Lloyd's iteration, one aggregation a pass, until no meter changes its cluster.
 
     Returns the centres that divide the meters, and the exact mean of each part, by smallest meter.
     While a cluster is lacking, each pass also draws a new centre with a chance that grows with the
@@ -100,8 +97,8 @@ def _settle(profiles: DataFrame, wanted: int, seed: int) -> tuple[Centres, Centr
         grouped = profiles.withColumns(placed).withColumn("lot", lot).groupBy(label)
         parts = sorted(grouped.agg(*figures).collect(), key=attrgetter("first_meter"))
         drawn = [(part.lot, part.drawn) for part in parts if part.lot and len(parts) < wanted]
-        restless = sum(part.restless - _RESTLESS_SHARE * part.meters for part in parts)
-        if not parts or (are_means and not drawn and restless <= 0):
+        restless = any(part.restless for part in parts)
+        if not parts or (are_means and not drawn and not restless):
             return dividers, centres
         dividers, centres, are_means = centres, {part.label: part.mean for part in parts}, not drawn
         if drawn:
