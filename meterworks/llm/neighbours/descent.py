@@ -1,20 +1,20 @@
-"""Building a graph of nearest neighbours by NN-descent (Dong, Charikar and Li, 2011).
+"""Building graphs of nearest neighbours by NN-descent (Dong, Charikar and Li, 2011).
 
 Nodes start with random neighbours. In each pass a node introduces those that it links to, and
 those that link to it, to one another, and every node keeps the best neighbours it was offered.
 
-A pass joins each node's circle of neighbours to the vectors, sends a vector once to every block
-that introduces it, and joins the offers back to the graph. Circles take only a node's best incoming
-links, chosen before the shuffle, so a vector that all others link to is no hot key.
+The nodes are dealt into shards of bounded size, and links stay within a shard. So a vector is
+shuffled once, where a graph across all tasks needs a copy of it per link and pass.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.batches import as_lists
@@ -25,28 +25,40 @@ from meterworks.llm.neighbours.vectors import (
     block_of,
     by_block,
     count_blocks,
-    places_in,
+    node_bytes,
 )
-from meterworks.llm.steps import iterate, stored
-from meterworks.sources.scratch import materialize
+from meterworks.llm.steps import stored
 
 DEGREE = 32
 # The descent ends with the first pass that replaces less than this share of the links.
 TOLERANCE = 0.01
 
-_GRAPH = "node long, links array<long>, scores array<double>, fresh array<boolean>"
-_RANDOM_GROUP = 4096
-_INTRODUCERS_AT_ONCE = 128
+_FAR_LINKS = 4
+_INTRODUCERS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A neighbour graph, and the rows that its nodes stand for."""
+    """A neighbour graph in shards, and the rows that its nodes stand for.
+
+    A link is a place among the nodes of the same shard, taken in ascending order.
+    """
 
     graph: DataFrame  # node, vector, links
     members: DataFrame  # node, vec_id
     dimensions: int
     degree: int
+    shards: int = 1
+
+
+class _Links(NamedTuple):
+    takers: np.ndarray
+    others: np.ndarray
+    scores: np.ndarray
+    fresh: np.ndarray
+
+    def at(self, chosen: np.ndarray) -> "_Links":
+        return _Links(*(column[chosen] for column in self))
 
 
 def build_index(
@@ -57,158 +69,124 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable row of ``vec_id`` and ``embedding``. Short vectors are padded with 0."""
     rows = as_nodes(vectors)
-    dimensions = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-    graph = _descend(rows, dimensions, degree, tolerance, block_bytes)
-    return VectorIndex(graph, rows.select("node", "vec_id"), dimensions, degree)
+    nodes, longest = rows.agg(F.count_distinct("node"), F.max(F.size("vector"))).first()
+    dimensions = longest or 1
+    shards = count_blocks(rows, nodes * node_bytes(dimensions, degree), block_bytes)
+    graph = _link(rows, shards, degree, tolerance)
+    return VectorIndex(graph, rows.select("node", "vec_id"), dimensions, degree, shards)
 
 
 @stored
-def _descend(
-    rows: DataFrame, dimensions: int, degree: int, tolerance: float, block_bytes: int
-) -> DataFrame:
-    nodes = materialize(rows.select("node", "vector").dropDuplicates(["node"]))
-    blocks = count_blocks(nodes, nodes.count() * 2 * degree * 4 * dimensions, block_bytes)
-    node = F.col("node")
-    home = block_of(node, blocks)
-
-    def improved(graph: DataFrame, done: int) -> DataFrame | None:
-        changed = F.size(F.filter("fresh", lambda fresh: fresh))
-        share = graph.agg(F.try_divide(F.sum(changed), F.sum(F.size("links")))).first()[0]
-        if (share or 0) <= tolerance:
-            return None
-
-        # At first nearly every introduction beats a random link, so only the best are passed on.
-        def introduced(supplied: pa.Table) -> pa.Table:
-            return _introduce(supplied.sort_by("node"), degree, 2 << done)
-
-        def merged(current: pa.Table, offers: pa.Table) -> pa.Table:
-            return _merge(current, offers, degree)
-
-        needing = F.transform(F.array_append("circle", node), lambda one: block_of(one, blocks))
-        # An offer has to beat the worst link of a node that has all its links.
-        floor = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("floor")
-        is_home = F.col("block") == home
-        supplied = (
-            _circles(graph, degree)
-            .join(graph.select(node, floor), "node")
-            .join(nodes, "node")
-            .withColumn("block", F.explode(F.array_distinct(needing)))
-            .withColumns({name: F.when(is_home, F.col(name)) for name in ("circle", "is_fresh")})
-        )
-        offers = by_block(supplied, blocks).applyInArrow(introduced, _GRAPH)
-        old, new = (by_block(side.withColumn("block", home), blocks) for side in (graph, offers))
-        return old.cogroup(new).applyInArrow(merged, _GRAPH)
-
-    start = materialize(_random_graph(nodes, degree))
-    graph = iterate(start.drop("far"), improved)
+def _link(rows: DataFrame, shards: int, degree: int, tolerance: float) -> DataFrame:
+    def linked(shard: pa.Table) -> pa.Table:
+        shard = shard.select(["node", "vector"]).sort_by("node")
+        return shard.append_column("links", _descend(as_matrix(shard["vector"]), degree, tolerance))
+
+    nodes = rows.select("node", "vector").dropDuplicates(["node"])
+    schema = nodes.withColumn("links", F.lit(None).cast("array<int>")).schema
+    dealt = by_block(nodes.withColumn("block", block_of(F.col("node"), shards)), shards)
+    return dealt.applyInArrow(linked, schema)
+
+
+def _descend(vectors: np.ndarray, degree: int, tolerance: float) -> pa.ListArray:
+    """For each vector of a shard, the places of those that a search may go on to."""
+    size = len(vectors)
+    places = np.arange(size)
+    # The step of 1 joins all nodes in a ring, so each can be reached from any other.
+    steps = np.append(1, np.random.default_rng(0).permutation(places[2:]))[: min(degree, size - 1)]
+    start = (places[:, None] + steps) % size
+    unscored = np.full(start.size, -np.inf)
+    links = _Links(places.repeat(len(steps)), start.ravel(), unscored, np.ones(start.size, bool))
+    while links.fresh.sum() > tolerance * len(links.fresh):
+        links = _improve(links, vectors, degree)
+
     # A few of the random links stay, so that a search can leave a tight cluster.
-    links = F.concat(F.array(node), "links", F.coalesce("circle", F.array()), "far")
-    return (
-        graph.join(_circles(graph, degree), "node", "left")
-        .join(start.select(node, "far"), "node")
-        .join(nodes, "node")
-        .select(node, "vector", F.array_distinct(links).alias("links"))
-    )
+    (own,) = _per_node(links.takers, size, degree, links.others)
+    onward = np.sort(np.hstack([own, _circles(links, size, degree)[0], start[:, :_FAR_LINKS]]))
+    once = (np.diff(onward, prepend=-1) > 0) & (onward != places[:, None])
+    return as_lists(onward[once].astype(np.int32), once.sum(axis=1))
 
 
-def _random_graph(nodes: DataFrame, degree: int) -> DataFrame:
-    """Link each node to those that follow it in two random groups. The links have no score yet."""
-    groups = nodes.count() // _RANDOM_GROUP + 1
+def _improve(links: _Links, vectors: np.ndarray, degree: int) -> _Links:
+    """One pass. Offers are merged whenever they outnumber the links, which bounds its memory."""
+    size = len(vectors)
+    circles, freshness = _circles(links, size, degree)
+    links = links._replace(fresh=np.zeros_like(links.fresh)).at(links.scores > -np.inf)
+    floors, offers, waiting = _floors(links, size, degree), [], 0
+    for some in _in_turns(np.flatnonzero(freshness.any(axis=1))):
+        offers.append(_introduce(circles[some], freshness[some], vectors, floors))
+        waiting += len(offers[-1].takers)
+        if waiting > size * degree:
+            links = _merge(links, offers, size, degree)
+            floors, offers, waiting = _floors(links, size, degree), [], 0
+    return _merge(links, offers, size, degree)
 
-    def following(seed: int) -> Column:
-        shuffled = F.xxhash64(F.lit(seed), "node")
-        order = Window.partitionBy(block_of(shuffled, groups)).orderBy(shuffled)
-        return F.collect_list("node").over(order.rowsBetween(1, degree // 2))
 
-    links = F.array_union("one", "other")
-    return nodes.select("node", following(1).alias("one"), following(2).alias("other")).select(
-        "node",
-        links.alias("links"),
-        F.array_repeat(F.lit(-np.inf), F.size(links)).alias("scores"),
-        F.array_repeat(F.lit(True), F.size(links)).alias("fresh"),
-        F.concat(F.slice("one", 1, 2), F.slice("other", 1, 2)).alias("far"),
-    )
+def _in_turns(introducers: np.ndarray) -> Iterator[np.ndarray]:
+    for first in range(0, len(introducers), _INTRODUCERS_AT_ONCE):
+        yield introducers[first : first + _INTRODUCERS_AT_ONCE]
 
 
-def _circles(graph: DataFrame, degree: int) -> DataFrame:
-    """For each node, the nodes that it introduces, and whether its link to each ``is_fresh``.
+def _circles(links: _Links, size: int, degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, itself and the nodes that it introduces, and whether each link is fresh.
 
     Only a node's best incoming links count, for both of their ends. So no node has more than twice
-    the degree in its ``circle``, or stands in more circles than that.
+    the degree in its circle, or stands in more circles than that.
     """
-    edge = F.inline(F.arrays_zip("links", "scores", "fresh")).alias("target", "score", "fresh")
-    best_first = Window.partitionBy("target").orderBy(F.desc("score"), "node")
-    ends = (
-        F.struct(F.col(one).alias("node"), F.col(other).alias("other"), "fresh")
-        for one, other in (("node", "target"), ("target", "node"))
-    )
-    return (
-        graph.select("node", edge)
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= degree)
-        .select(F.inline(F.array(*ends)))
-        .groupBy("node")
-        .agg(F.collect_list("other").alias("circle"), F.collect_list("fresh").alias("is_fresh"))
+    best = _best(links.others, links.scores, degree)
+    incoming, outgoing = links.at(best), links.at(np.sort(best))
+    sides = (
+        _per_node(incoming.others, size, degree, incoming.takers, incoming.fresh),
+        _per_node(outgoing.takers, size, degree, outgoing.others, outgoing.fresh),
+        _per_node(np.arange(size), size, 1, np.arange(size), np.zeros(size, bool)),
     )
+    circles, freshness = map(np.hstack, zip(*sides, strict=True))
+    return circles, freshness > 0
 
 
-def _introduce(supplied: pa.Table, degree: int, most: int) -> pa.Table:
-    """Score the pairs in the circle of each of the block's own nodes, unless they have met before.
+def _floors(links: _Links, size: int, degree: int) -> np.ndarray:
+    """What an offer has to beat: the worst link of a node that has all its links."""
+    floors, worst = np.full(size, -np.inf), links.at(_ranks(links.takers) == degree - 1)
+    floors[worst.takers] = worst.scores
+    return floors
 
-    Returns each supplied node's best offers, of which one circle makes no more than ``most``.
-    """
-    nodes, floors = supplied["node"].to_numpy(), supplied["floor"].to_numpy()
-    is_own = pc.is_valid(supplied["circle"]).to_numpy()
-    vectors, own = as_matrix(supplied["vector"]), supplied.filter(is_own)
-    circles = places_in(nodes, as_matrix(own["circle"], 2 * degree + 1))
-    freshness = as_matrix(own["is_fresh"], 2 * degree + 1)
-    circles[:, -1] = np.flatnonzero(is_own)
-
-    offers = [(nodes[:0], nodes[:0], floors[:0])]
-    for first in range(0, len(circles), _INTRODUCERS_AT_ONCE):
-        some = slice(first, first + _INTRODUCERS_AT_ONCE)
-        circle, fresh = circles[some], freshness[some]
-        members = vectors[circle].astype(np.float64)
-        scores = members @ members.transpose(0, 2, 1)
-        taker, offered = circle[:, :, None], circle[:, None, :]
-        worthy = (scores > floors[taker]) & (fresh[:, :, None] | fresh[:, None, :])
-        worthy &= (taker != offered) & (taker >= 0) & (offered >= 0)
-        if most < circle.shape[1]:
-            crowded = worthy.sum(axis=2) > most
-            ranked = np.where(worthy[crowded], scores[crowded], -np.inf)
-            worthy[crowded] &= ranked >= np.partition(ranked, -most, axis=1)[:, [-most]]
-        at, row, column = np.nonzero(worthy)
-        offers.append((circle[at, row], nodes[circle[at, column]], scores[at, row, column]))
-    takers, others, scores = map(np.concatenate, zip(*offers, strict=True))
-    best = _best_links(nodes, takers, others, scores, np.ones(len(takers), bool), degree)
-    return best.filter(pc.greater(pc.list_value_length(best["links"]), 0))
-
-
-def _merge(current: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
-    """Each node's best links among those it has and those offered. Only the latter are fresh."""
-    rows = pa.concat_tables([current, offers], promote_options="permissive")
-    nodes, row = current["node"].to_numpy(), pc.list_parent_indices(rows["links"]).to_numpy()
-    others, scores = (pc.list_flatten(rows[name]).to_numpy() for name in ("links", "scores"))
-    takers, scored = places_in(nodes, rows["node"].to_numpy())[row], scores > -np.inf
-    links = (takers, others, scores, row >= len(current))
-    return _best_links(nodes, *(column[scored] for column in links), degree)
-
-
-def _best_links(
-    nodes: np.ndarray,
-    takers: np.ndarray,
-    others: np.ndarray,
-    scores: np.ndarray,
-    fresh: np.ndarray,
-    degree: int,
-) -> pa.Table:
-    """For each node its best links, best first. Of a link given twice the first counts."""
-    chosen = np.flatnonzero(~pd.Index(others + takers).duplicated())
-    chosen = chosen[np.argsort(-scores[chosen])]
-    # A stable sort by taker, several times faster than ``argsort``.
-    chosen = chosen[np.sort(takers[chosen] * len(chosen) + np.arange(len(chosen))) % len(chosen)]
-    counts = np.bincount(takers[chosen], minlength=len(nodes))
-    chosen = chosen[np.arange(len(chosen)) - (counts.cumsum() - counts).repeat(counts) < degree]
-    counts = counts.clip(max=degree)
-    lists = (as_lists(column[chosen], counts) for column in (others, scores, fresh))
-    return pa.table([nodes, *lists], ["node", "links", "scores", "fresh"])
+
+def _introduce(
+    circles: np.ndarray, fresh: np.ndarray, vectors: np.ndarray, floors: np.ndarray
+) -> _Links:
+    """The offers that the pairs in each circle make one another, unless they have met before."""
+    members = vectors[circles].astype(np.float64)
+    scores = members @ members.transpose(0, 2, 1)
+    taker, offered = circles[:, :, None], circles[:, None, :]
+    worthy = (scores > floors[taker]) & (fresh[:, :, None] | fresh[:, None, :])
+    worthy &= (taker != offered) & (taker >= 0) & (offered >= 0)
+    at, row, column = np.unravel_index(np.flatnonzero(worthy), worthy.shape)
+    return _Links(circles[at, row], circles[at, column], scores[worthy], np.ones(len(at), bool))
+
+
+def _merge(links: _Links, offers: list[_Links], size: int, degree: int) -> _Links:
+    """Each node's best links among those it has and those offered, which count only if new."""
+    both = _Links(*map(np.concatenate, zip(links, *offers, strict=True)))
+    both = both.at(~pd.Index(both.takers * size + both.others).duplicated())
+    return both.at(_best(both.takers, both.scores, degree))
+
+
+def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Where so many highest scores of each node stand, by node and then best first."""
+    order = np.argsort(-scores)
+    # A stable sort by node, several times faster than ``argsort``.
+    order = order[np.sort(nodes[order] * len(order) + np.arange(len(order))) % len(order)]
+    return order[_ranks(nodes[order]) < count]
+
+
+def _ranks(nodes: np.ndarray) -> np.ndarray:
+    """For sorted nodes, how often each has come before."""
+    counts = np.bincount(nodes)
+    return np.arange(len(nodes)) - (counts.cumsum() - counts).repeat(counts)
+
+
+def _per_node(nodes: np.ndarray, size: int, width: int, *columns: np.ndarray) -> np.ndarray:
+    """Each column beside the sorted nodes as a matrix with a row per node, padded with -1."""
+    matrices = np.full((len(columns), size, width), -1, np.int32)
+    matrices[:, nodes, _ranks(nodes)] = columns
+    return matrices

@@ -12,11 +12,13 @@ from meterworks.llm.neighbours.descent import VectorIndex
 from meterworks.llm.neighbours.search import (
     BEAM,
     NEIGHBOURS,
+    best_nodes,
     best_rows,
     first_members,
     nearest_neighbours,
 )
 from meterworks.llm.neighbours.vectors import as_matrix, as_nodes
+from meterworks.llm.steps import stored
 
 SAMPLE_QUERIES = 100
 # Far enough above 0.9 that the error of the sample does not hide a recall below that.
@@ -61,6 +63,13 @@ def measure_recall(
     drawn = as_nodes(queries).orderBy(F.xxhash64("vec_id"), "node").limit(sample).toArrow()
     if not drawn.num_rows:
         return None
+    judged = _true_neighbours(vectors, drawn, k).join(found, ["query_id", "vec_id"], "left")
+    return judged.agg(F.avg(F.col("rank").isNotNull().cast("int"))).first()[0]
+
+
+@stored
+def _true_neighbours(vectors: DataFrame, drawn: pa.Table, k: int) -> DataFrame:
+    """The ``k`` best ``vec_id`` per ``query_id`` of a few queries, by brute force."""
     asked, query_ids = as_matrix(drawn["vector"]).astype(np.float64), drawn["vec_id"].to_numpy()
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +85,8 @@ def measure_recall(
     usable = as_nodes(vectors)
     candidates = usable.select("node", "vector").dropDuplicates(["node"])
     scored = candidates.mapInArrow(nearest, "query_id long, node long, score double")
-    pairs = scored.join(first_members(usable.select("node", "vec_id"), k), "node")
+    once = scored.groupBy("query_id", "node").agg(F.max("score").alias("score"))
+    members = first_members(usable.select("node", "vec_id"), k)
+    pairs = best_nodes(once, "query_id", k + 1).join(members, "node")
     truth = best_rows(pairs.where(F.col("vec_id") != F.col("query_id")), "query_id", k)
-    judged = truth.drop("rank").join(found, ["query_id", "vec_id"], "left")
-    return judged.agg(F.avg(F.col("rank").isNotNull().cast("int"))).first()[0]
+    return truth.select("query_id", "vec_id")

@@ -1,14 +1,17 @@
 """Greedy search of a neighbour graph for many queries at once.
 
-A query keeps a beam of the best nodes that it has seen. In each hop it follows the links of those
-that have just entered the beam, until it has followed every node of the beam. A hop joins these
-nodes to the graph for their links, and the links for their vectors, once per block of queries.
+In each shard a query keeps a beam of the best nodes that it has seen. In each hop it follows the
+links of those that have just entered the beam, until it has followed every node of the beam.
+
+Queries go to the shards, and only their best nodes come back to be ranked together. They go in
+waves no larger than a shard, so their copies never take more room than a full index does.
 """
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +22,18 @@ from meterworks.llm.neighbours.vectors import (
     as_nodes,
     block_of,
     by_block,
-    count_blocks,
+    node_bytes,
     places_in,
 )
-from meterworks.llm.steps import iterate, stored
+from meterworks.llm.steps import stored
 from meterworks.operators.joins import attach
 from meterworks.sources.scratch import materialize
 
 NEIGHBOURS = 20
 BEAM = 224
 
+_FOUND = pa.schema({"query": pa.int64(), "node": pa.int64(), "score": pa.float64()})
+
 
 @stored
 def nearest_neighbours(
@@ -47,10 +52,12 @@ def nearest_neighbours(
     """
     asked = as_nodes(queries).withColumnsRenamed({"node": "query", "vec_id": "query_id"})
     distinct = materialize(asked.select("query", "vector").dropDuplicates(["query"]))
-    beams = _walk(distinct, index, k + 1, max(beam, k + 1), block_bytes)
+    waves = distinct.count() * node_bytes(index.dimensions, index.degree) // block_bytes + 1
+    in_waves = (distinct.where(block_of(F.col("query"), waves) == wave) for wave in range(waves))
+    searched = (_search(wave, index, k + 1, max(beam, k + 1)) for wave in in_waves)
+    found = reduce(DataFrame.union, searched)
 
     members = materialize(first_members(index.members, k))
-    found = beams.select("query", F.inline(F.arrays_zip("found", "scores")).alias("node", "score"))
     best = materialize(best_rows(attach(found, members, ["node"]), "query", k + 1))
     answers = attach(asked.drop("vector").distinct(), best.drop("rank"), ["query"])
     others = answers.where(F.col("vec_id") != F.col("query_id"))
@@ -63,76 +70,70 @@ def best_rows(scored: DataFrame, asker: str, count: int) -> DataFrame:
     return _first(once, asker, [F.desc("score"), F.col("vec_id")], count)
 
 
+def best_nodes(scored: DataFrame, asker: str, count: int) -> DataFrame:
+    """Per asker, so many rows with the highest ``score``, and those that tie with the last."""
+    rank = F.rank().over(Window.partitionBy(asker).orderBy(F.desc("score")))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
 def first_members(members: DataFrame, k: int) -> DataFrame:
     """Per ``node``, each ``vec_id`` that can be among the best ``k``, even if one is a query's."""
     return _first(members.distinct(), "node", [F.col("vec_id")], k + 1).drop("rank")
 
 
+@stored
+def _search(queries: DataFrame, index: VectorIndex, count: int, beam: int) -> DataFrame:
+    """So many best ``node`` of all shards per ``query``, with their ``score``."""
+    shards, dimensions = index.shards, index.dimensions
+
+    def walked(asking: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search_shard(asking, shard, dimensions, count, beam)
+
+    visitors = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    graph = index.graph.withColumn("block", block_of(F.col("node"), shards))
+    sides = by_block(visitors, shards).cogroup(by_block(graph, shards))
+    found = materialize(sides.applyInArrow(walked, "query long, node long, score double"))
+    return best_nodes(found, "query", count)
+
+
+def _search_shard(
+    queries: pa.Table, shard: pa.Table, dimensions: int, count: int, beam: int
+) -> pa.Table:
+    """Each query's best nodes. It sets out from random ones, and from its own if that is here."""
+    if not (len(queries) and len(shard)):
+        return _FOUND.empty_table()
+    shard = shard.sort_by("node")
+    nodes, askers = shard["node"].to_numpy(), queries["query"].to_numpy()
+    vectors, links = as_matrix(shard["vector"], dimensions), as_matrix(shard["links"])
+    asked = as_matrix(queries["vector"], dimensions)[:, :dimensions].astype(np.float64)
+    entries = np.arange(min(count, len(nodes)))
+
+    def best(query: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
+        found, scores = _walk(query, np.union1d(entries, max(own, 0)), vectors, links, beam)
+        is_beaten = scores < scores[:count][-1]
+        return nodes[found[~is_beaten]], scores[~is_beaten]
+
+    found, scores = zip(*map(best, asked, places_in(nodes, askers)), strict=True)
+    columns = [askers.repeat([*map(len, found)]), np.concatenate(found), np.concatenate(scores)]
+    return pa.table(columns, schema=_FOUND)
+
+
 def _walk(
-    queries: DataFrame, index: VectorIndex, entries: int, beam: int, block_bytes: int
-) -> DataFrame:
-    """Each query's final beam. It sets out from random nodes, and from its own if it is indexed."""
-    graph, dimensions = index.graph, index.dimensions
-    # The queries of a block share what they fetch, so a small index adds nothing per query.
-    fan_out = 2 * index.degree if graph.count() * 4 * dimensions > block_bytes else 1
-    blocks = count_blocks(queries, queries.count() * beam * fan_out * 4 * dimensions, block_bytes)
-    is_walking = F.size("frontier") > 0
-
-    def stepped(walking: pa.Table, fetched: pa.Table) -> pa.Table:
-        return _step(walking, fetched, dimensions, beam)
-
-    def hop(beams: DataFrame, _: int) -> DataFrame | None:
-        walking = beams.where(is_walking)
-        if walking.isEmpty():
-            return None
-        followed = walking.select("block", F.explode("frontier")).toDF("block", "node").distinct()
-        links = followed.join(graph.drop("vector"), "node")
-        reached = links.select("block", F.explode("links").alias("node")).distinct()
-        fetched = reached.join(graph.drop("links"), "node")
-        fetched = fetched.unionByName(links, allowMissingColumns=True)
-        sides = by_block(walking, blocks).cogroup(by_block(fetched, blocks))
-        return sides.applyInArrow(stepped, beams.schema).union(beams.where(~is_walking))
-
-    random_nodes = [row.node for row in graph.select("node").orderBy("node").take(entries)]
-    start = queries.withColumns(
-        {
-            "block": block_of(F.col("query"), blocks),
-            "found": F.array().cast("array<long>"),
-            "scores": F.array().cast("array<double>"),
-            "frontier": F.array("query", *map(F.lit, random_nodes)),
-        }
-    )
-    return iterate(start, hop)
-
-
-def _step(walking: pa.Table, fetched: pa.Table, dimensions: int, beam: int) -> pa.Table:
-    """Score what the frontiers link to, keep each query's best, and choose the next frontiers."""
-    followed, reached = (fetched.filter(pc.is_valid(fetched[name])) for name in ("links", "vector"))
-    nodes, vectors = reached["node"].to_numpy(), as_matrix(reached["vector"], dimensions)
-    places = places_in(nodes, pc.list_flatten(followed["links"]).to_numpy())
-    ends = pc.list_value_length(followed["links"]).to_numpy().cumsum()
-    links = dict(zip(followed["node"].to_numpy().tolist(), np.split(places, ends)))
-
-    def advance(query: np.ndarray, *state: np.ndarray) -> tuple[np.ndarray, ...]:
-        found, scores, frontier = state
-        seen = pd.unique(np.concatenate([links.get(node, places[:0]) for node in frontier]))
-        shared = min(len(query), dimensions)
-        gains = np.einsum("ij,j", vectors[seen, :shared], query[:shared].astype(np.float64))
-        better = gains > scores[-1] if len(found) == beam else np.ones(len(seen), bool)
-        better[better] = ~np.isin(nodes[seen[better]], found)
-        added = nodes[seen[better]]
-
-        found, scores = np.append(found, added), np.append(scores, gains[better])
+    query: np.ndarray, reached: np.ndarray, vectors: np.ndarray, links: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and scores of the final beam, best first."""
+    found, scores, unseen = reached[:0], query[:0], np.ones(len(vectors), bool)
+    while len(reached):
+        unseen[reached] = False
+        gains = np.einsum("ij,j", vectors.take(reached, axis=0).astype(np.float64), query)
+        better = gains > scores[-1] if len(found) == beam else np.ones(len(gains), bool)
+        before = len(found)
+        found, scores = np.append(found, reached[better]), np.append(scores, gains[better])
         kept = np.lexsort((found, -scores))[:beam]
-        entered = (kept >= len(found) - len(added)) & ~np.isin(found[kept], frontier)
-        return found[kept], scores[kept], found[kept[entered]]
-
-    state = ("found", "scores", "frontier")
-    advanced = map(advance, *(walking[name].to_numpy() for name in ("vector", *state)))
-    for name, column in zip(state, zip(*advanced, strict=True), strict=True):
-        place = walking.column_names.index(name)
-        walking = walking.set_column(place, name, pa.array(column, walking[name].type))
-    return walking
+        found, scores = found[kept], scores[kept]
+        linked = links[found[kept >= before]].ravel()
+        reached = pd.unique(linked[unseen.take(linked)])
+    return found, scores
 
 
 def _first(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-# Work is dealt out in blocks, each so small that it needs no more bytes of vectors than this.
+# Work is dealt out in blocks, each so small that its nodes take no more bytes than this.
 BLOCK_BYTES = 160 * 2**20
 
 
@@ -24,6 +24,11 @@ def as_nodes(vectors: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector, node)
 
 
+def node_bytes(dimensions: int, degree: int) -> int:
+    """What a node takes in a task: its vector, and per link its score, circles and offers."""
+    return 4 * dimensions + 80 * degree
+
+
 def count_blocks(rows: DataFrame, needed_bytes: int, block_bytes: int) -> int:
     """Into how many blocks to cut work that needs so many bytes: as many for each core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

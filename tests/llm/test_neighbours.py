@@ -11,6 +11,7 @@ from meterworks.llm.neighbours.search import BEAM, nearest_neighbours
 from meterworks.llm.queries import embedding_neighbours
 from meterworks.session import concurrently
 from meterworks.sources.tables import small_table
+from tests.measuring import stages_of
 
 SIZE, QUERIES = 3000, 60
 
@@ -105,3 +106,30 @@ def test_recall_is_the_share_of_true_neighbours_among_those_found(spark):
     found = small_table(spark, "query_id long, rank int, vec_id long", pairs)
     assert measure_recall(found, vectors.where("vec_id < 2"), vectors, k=2) == 0.75
     assert measure_recall(found, vectors.limit(0), vectors) is None
+
+
+@pytest.mark.parametrize("shape", shapes())
+def test_neighbours_are_found_in_shards_far_larger_than_the_beam(spark, monkeypatch, shape):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    indexed, queries = np.split(shapes()[shape], [SIZE])
+    index = build_index(as_table(spark, indexed, 0), degree=16)
+    assert index.shards == 1
+    found = nearest_neighbours(as_table(spark, queries, SIZE), index, k=10, beam=48).collect()
+    truth = np.argsort(-queries @ indexed.T)[:, :10]
+    assert sum(row.vec_id in truth[row.query_id - SIZE] for row in found) / truth.size >= 0.9
+
+
+def test_indexing_and_searching_shuffle_only_a_few_copies_of_the_vectors(spark):
+    vectors = np.random.default_rng(0).normal(size=(1000, 64))
+    rows = as_table(spark, vectors, 0)
+    queries = rows.where("vec_id % 20 = 0")
+    stages = stages_of(spark, lambda: nearest_neighbours(queries, build_index(rows)))
+    assert sum(stage.shuffle_bytes for stage in stages) < 6 * vectors.nbytes
+
+
+def test_queries_in_several_waves_get_the_same_answers(spark):
+    rows = as_table(spark, shapes()["uniform"][:300], 0)
+    index = build_index(rows)
+    in_waves = nearest_neighbours(rows, index, block_bytes=300_000).collect()
+    assert sorted(in_waves) == sorted(nearest_neighbours(rows, index).collect())
+    assert len(in_waves) == 300 * 20
