@@ -1,34 +1,59 @@
 """The random-forest model of active power."""
 
-import math
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from meterworks.defaults import FOREST_BINS, FOREST_DEPTH, FOREST_TREES, SEED
 from meterworks.functions.statistics import correlation
+from meterworks.models.binned_forest import BinnedReadings, bin_readings, grow_nodes
 from meterworks.models.features import assemble
-from meterworks.schema import FEATURES, MODEL_COLUMNS, POWER
-from meterworks.sources.tables import small_table
+from meterworks.schema import FEATURES, MODEL_COLUMNS, MODEL_FIELDS, POWER
+from meterworks.session import cached, concurrently
+from meterworks.sources.scratch import step_folder, temporary_steps
+from meterworks.sources.tables import small_table, write_table
 
 _IMPORTANCE_SCHEMA = (
     "feature string, label_correlation double, importance double, importance_rank int"
 )
 
 # Every task sends statistics of every open node, however few rows it has. So tasks are few and
-# large, up to a size that still fits in memory. Their number shapes the bootstrap, and so follows
-# from the rows alone and never from the cluster.
+# large. Their number shapes the bootstrap, and so follows from the rows and never from the cluster.
 _MIN_TASK_ROWS = 10_000
-_MAX_TASK_ROWS = 2_000_000
 _USUAL_TASKS = 8
 
+# Spark ML caches a weight and a node per row and tree, and reads them all at every level. More rows
+# than this are packed into a small stored table instead.
+MAX_CACHED_ROWS = 1_000_000
+
 
 def fit_forest(
     train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> RandomForestRegressionModel | None:
     """Fit a regression forest on complete readings; None without any."""
     rows = train.count()
-    return grow_forest(forest_input(train, rows), trees, depth, seed) if rows else None
+    return fit_forests(train, rows, [(trees, depth)], seed)[0] if rows else None
+
+
+def fit_forests(
+    train: DataFrame,
+    rows: int,
+    shapes: Sequence[tuple[int, int]] = ((FOREST_TREES, FOREST_DEPTH),),
+    seed: int = SEED,
+) -> list[RandomForestRegressionModel]:
+    """A forest for each number of trees and depth, on so many complete readings prepared once."""
+    if rows > MAX_CACHED_ROWS:
+        with temporary_steps():
+            binned = bin_readings(train, rows, seed)
+            return [_grow_binned(binned, *shape) for shape in shapes]
+    if len(shapes) == 1:
+        return [grow_forest(forest_input(train, rows), *shapes[0], seed)]
+    with cached(forest_input(train, rows)) as placed:
+        placed.count()
+        fits = (partial(grow_forest, placed, *shape, seed) for shape in shapes)
+        return concurrently(train.sparkSession, *fits)
 
 
 def forest_input(train: DataFrame, rows: int) -> DataFrame:
@@ -38,7 +63,7 @@ def forest_input(train: DataFrame, rows: int) -> DataFrame:
     recomputed after the loss of an executor gets the weights that it had before. Neighbours in
     power take the same branches, which keeps the statistics of those in the processor's cache.
     """
-    tasks = max(min(_USUAL_TASKS, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
+    tasks = max(min(_USUAL_TASKS, rows // _MIN_TASK_ROWS), 1)
     placed = train.select("reading_id", *MODEL_COLUMNS).repartition(tasks, "reading_id")
     return placed.sortWithinPartitions(POWER, "reading_id")
 
@@ -59,6 +84,15 @@ def grow_forest(
     return forest.fit(assemble(placed))
 
 
+def _grow_binned(binned: BinnedReadings, trees: int, depth: int) -> RandomForestRegressionModel:
+    """Spark ML takes trees only from a saved model, so they replace those of a blank one."""
+    spark = binned.rows.sparkSession
+    folder, blank = step_folder(spark), small_table(spark, MODEL_FIELDS, [[0] * len(MODEL_COLUMNS)])
+    grow_forest(blank, trees, depth, binned.seed).save(folder)
+    write_table(grow_nodes(binned, trees, depth), f"{folder}/data")
+    return RandomForestRegressionModel.load(folder)
+
+
 def with_forest_prediction(readings: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
     """Add the forest's ``prediction`` to a table or stream of complete readings."""
     return forest.transform(assemble(readings)).drop("features")
