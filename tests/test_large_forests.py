@@ -7,7 +7,7 @@ from meterworks.models import forest
 from meterworks.models.binned_forest import bin_readings, grow_nodes
 from meterworks.models.features import holdout
 from meterworks.models.validation import forest_rmse
-from meterworks.queries import training
+from meterworks.queries import feed_streams, training
 from meterworks.sources.tables import load_table
 from tests.building import reading, store, table
 from tests.measuring import stages_of
@@ -67,3 +67,9 @@ def test_importances_add_up_and_leave_out_constant_features(spark, data_dir):
     shares = dict(ranked.select("feature", "importance").collect())
     assert sum(shares.values()) == pytest.approx(1)
     assert shares["global_intensity"] > shares["hour_of_day"] > shares["sub_metering_2"] == 0
+
+
+def test_the_feed_is_scored_without_caching_the_history(spark, data_dir):
+    scored = feed_streams.stream_score_forest(spark, data_dir).toPandas()
+    assert sorted(scored["reading_id"]) == list(range(ROWS, ROWS + 100))
+    assert ((scored["label"] - scored["prediction"]) ** 2).mean() < scored["label"].var() / 10
