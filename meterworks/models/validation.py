@@ -15,11 +15,11 @@ from meterworks.functions.clock import month_start
 from meterworks.functions.statistics import accuracy, rmse
 from meterworks.models.co_moments import co_moments_by
 from meterworks.models.features import fixed_split
-from meterworks.models.forest import forest_input, grow_forest, with_forest_prediction
+from meterworks.models.forest import fit_forests, with_forest_prediction
 from meterworks.models.linear import MODEL_ROW_FIELDS, own_prediction
 from meterworks.operators.readings import complete, timed
 from meterworks.schema import MODEL_COLUMNS, POWER
-from meterworks.session import cached, concurrently
+from meterworks.session import concurrently
 from meterworks.sources.tables import small_table
 
 PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
@@ -94,16 +94,10 @@ def tune_forest(
     counts = concurrently(readings.sparkSession, train.count, validation.count)
     shapes = sorted(product(sizes, depths))
     forests, errors = {}, {}
-
-    def try_shape(placed: DataFrame, shape: tuple[int, int]) -> None:
-        forests[shape] = grow_forest(placed, *shape)
-        errors[shape] = forest_rmse(forests[shape], validation)
-
     if all(counts):
-        with cached(forest_input(train, counts[0])) as placed:
-            placed.count()
-            trials = (partial(try_shape, placed, shape) for shape in shapes)
-            concurrently(readings.sparkSession, *trials)
+        forests = dict(zip(shapes, fit_forests(train, counts[0], shapes), strict=True))
+        trials = (partial(forest_rmse, forest, validation) for forest in forests.values())
+        errors = dict(zip(forests, concurrently(readings.sparkSession, *trials), strict=True))
     best = min(sorted(errors), key=errors.get, default=None)
     tested = {best: forest_rmse(forests[best], test)} if best else {}
     rows = [

@@ -73,3 +73,12 @@ def test_the_feed_is_scored_without_caching_the_history(spark, data_dir):
     scored = feed_streams.stream_score_forest(spark, data_dir).toPandas()
     assert sorted(scored["reading_id"]) == list(range(ROWS, ROWS + 100))
     assert ((scored["label"] - scored["prediction"]) ** 2).mean() < scored["label"].var() / 10
+
+
+def test_tuning_fits_every_shape_without_caching_the_history(spark, data_dir):
+    trials = training.forest_tuning(spark, data_dir).collect()
+    errors = {(row.trees, row.max_depth): row.validation_rmse for row in trials}
+    assert set(errors) == {(20, 5), (20, 10), (50, 5), (50, 10)}
+    assert errors[50, 10] < errors[50, 5] < 0.5
+    (winner,) = (row for row in trials if row.test_rmse is not None)
+    assert winner.validation_rmse == min(errors.values())
