@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterworks.functions.numeric import double
 from meterworks.functions.statistics import accuracy
 from meterworks.models.features import holdout
-from meterworks.models.forest import forest_input, grow_forest, with_forest_prediction
+from meterworks.models.forest import fit_forests, with_forest_prediction
 from meterworks.models.linear import LinearModel, fit_linear_ml, take_stock
 from meterworks.plans.result import JobResult, finish
 from meterworks.schema import POWER
@@ -26,10 +26,10 @@ def train_models(
     train_rows, constant = take_stock(train)
     by_linear, by_forest, saves = double(None), double(None), []
     if train_rows:
-        linear, forest = concurrently(
+        linear, (forest,) = concurrently(
             spark,
             lambda: fit_linear_ml(train, constant),
-            lambda: grow_forest(forest_input(train, train_rows)),
+            lambda: fit_forests(train, train_rows),
         )
         test = with_forest_prediction(test, forest)
         by_linear, by_forest = LinearModel.from_ml(linear).prediction(), F.col("prediction")

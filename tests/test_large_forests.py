@@ -82,3 +82,9 @@ def test_tuning_fits_every_shape_without_caching_the_history(spark, data_dir):
     assert errors[50, 10] < errors[50, 5] < 0.5
     (winner,) = (row for row in trials if row.test_rmse is not None)
     assert winner.validation_rmse == min(errors.values())
+
+
+def test_both_models_are_trained_without_caching_the_history(spark, data_dir):
+    figures = training.train_forecast_models_job(spark, data_dir).first()
+    assert figures.train_rows + figures.test_rows == ROWS
+    assert figures.forest_r2 > 0.9
