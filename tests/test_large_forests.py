@@ -88,3 +88,11 @@ def test_both_models_are_trained_without_caching_the_history(spark, data_dir):
     figures = training.train_forecast_models_job(spark, data_dir).first()
     assert figures.train_rows + figures.test_rows == ROWS
     assert figures.forest_r2 > 0.9
+
+
+def test_a_reloaded_packed_forest_predicts_the_holdout(spark, data_dir):
+    train, test = (part.toPandas() for part in holdout(load_table(spark, data_dir, "model_ready")))
+    found = training.forest_holdout_predictions(spark, data_dir).toPandas()
+    assert sorted(found["reading_id"]) == sorted(test["reading_id"])
+    assert found["prediction"].between(*train["global_active_power"].agg(["min", "max"])).all()
+    assert ((found["label"] - found["prediction"]) ** 2).mean() < found["label"].var() / 10
