@@ -9,6 +9,8 @@ from meterworks.models.features import holdout
 from meterworks.models.validation import forest_rmse
 from meterworks.queries import feed_streams, training
 from meterworks.sources.tables import load_table
+from meterworks.streaming.feed import deliver, read_feed
+from meterworks.streaming.forest_retraining import SelfRetrainingScoring
 from tests.building import reading, store, table
 from tests.measuring import stages_of
 
@@ -96,3 +98,14 @@ def test_a_reloaded_packed_forest_predicts_the_holdout(spark, data_dir):
     assert sorted(found["reading_id"]) == sorted(test["reading_id"])
     assert found["prediction"].between(*train["global_active_power"].agg(["min", "max"])).all()
     assert ((found["label"] - found["prediction"]) ** 2).mean() < found["label"].var() / 10
+
+
+def test_a_drift_retrains_without_caching_the_history(spark, data_dir):
+    history, folder = load_table(spark, data_dir, "model_ready"), f"{data_dir}/feed"
+    job = SelfRetrainingScoring(history, f"{data_dir}/out", drift_ratio=0, drift_rows=1)
+    list(deliver(load_table(spark, data_dir, "live_readings"), folder))
+    job.start(read_feed(spark, folder)).awaitTermination()
+    job.await_training()
+    errors = dict(job.releases.read().select("forest_no", "holdout_rmse").collect())
+    assert set(errors) == {1, 2}
+    assert max(errors.values()) < 0.5
