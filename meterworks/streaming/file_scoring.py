@@ -8,7 +8,7 @@ from meterworks.defaults import ERROR_LIMIT_KW, PREVIEW_ROWS
 from meterworks.models.linear import LinearModel
 from meterworks.operators.scoring import DISPLAY_FIELDS, STATUS_OK, score, with_display_columns
 from meterworks.schema import MODEL_FIELDS
-from meterworks.session import cached
+from meterworks.session import cached, read_small_files
 from meterworks.sources.files import SharedPath
 from meterworks.sources.incremental import AppendedTable
 from meterworks.sources.tables import LOSSLESS_CSV
@@ -88,8 +88,11 @@ class FileScoring:
 
 
 def _watch(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
+    def lines(session: SparkSession) -> DataFrame:
+        return read_lines(bounded_file_stream(session, max_files), folder)
+
     SharedPath(spark, folder).make_folder()
-    return judge_lines(read_lines(bounded_file_stream(spark, max_files), folder))
+    return judge_lines(read_small_files(spark, lines))
 
 
 def _on_data_lines(write: BatchWriter) -> BatchWriter:
