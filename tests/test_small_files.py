@@ -2,9 +2,11 @@
 
 import pytest
 
+from meterworks.plans.end_to_end import raw_to_alerts
 from meterworks.queries.file_streams import stream_quarantine_lines
 from meterworks.session import read_small_files
-from tests.building import START, store
+from meterworks.sources.raw_text import write_raw_text
+from tests.building import START, raw_row, store, table
 from tests.measuring import stages_of
 
 FILES = 200
@@ -37,3 +39,14 @@ def test_a_source_follows_the_callers_settings_and_leaves_them_alone(session, tm
     assert (lines.count(), lines.rdd.getNumPartitions()) == (100, 5)
     assert lines.sparkSession is session
     assert session.conf.getAll == settings
+
+
+def test_the_whole_chain_takes_far_fewer_tasks_than_batch_files(session, tmp_path):
+    raw = table(session, "raw_readings", [raw_row()] * FILES + [raw_row("9.5")])
+    write_raw_text(raw, f"{tmp_path}/raw")
+
+    def run() -> None:
+        alerts = raw_to_alerts(session, f"{tmp_path}/raw", f"{tmp_path}/out", batch_rows=1).table
+        assert [row.global_active_power for row in alerts.collect()] == [9.5]
+
+    assert max(stage.tasks for stage in stages_of(session, run)) < FILES / 2
