@@ -32,6 +32,8 @@ _TASK_ROWS = 8_000_000
 # Readings are stored in packs, since each row that passes to Python costs far more than its bytes.
 _PACK_ROWS = 100
 _ROWS_AT_ONCE = 20_000
+# So many levels have few enough nodes that a bit per node and reading is cheaper than a lookup.
+_NARROW_LEVELS = 7
 
 _BIN_BITS = (FOREST_BINS - 1).bit_length()
 _BIN_MASK = 2**_BIN_BITS - 1
@@ -137,16 +139,18 @@ def _next_level(readings: BinnedReadings, levels: list[_Level], is_open: np.ndar
     shifts = (_BIN_BITS * tried).astype(np.int8)
 
     def add(sums: np.ndarray, tree: int, drawn: _Drawn) -> None:
-        weighted, first_cells = drawn.weights * drawn.labels, drawn.nodes * FOREST_BINS
-        for weights, totals, shift in zip(*sums.reshape(2, _TRIED, -1), shifts[tree].astype(int)):
+        # As the two parts of a complex number, weight and weighted label are added in one go.
+        pairs, first_cells = np.empty(len(drawn.nodes), complex), drawn.nodes * FOREST_BINS
+        pairs.real = drawn.weights
+        np.multiply(drawn.weights, drawn.labels, out=pairs.imag)
+        for own, shift in zip(sums.view(complex).reshape(_TRIED, -1), shifts[tree].astype(int)):
             cells = _at(shift, drawn.nodes)
             np.right_shift(drawn.bins, cells, out=cells)
             cells &= _BIN_MASK
             cells += first_cells
-            np.add.at(weights, cells, drawn.weights)
-            np.add.at(totals, cells, weighted)
+            np.add.at(own, cells, pairs)
 
-    shape = (trees, 2, _TRIED, width, FOREST_BINS)
+    shape = (trees, _TRIED, width, FOREST_BINS, 2)
     best = _scan(readings, levels, shape, add, _best_splits).astype(int)
     choices, cuts = np.divmod(best, FOREST_BINS - 1)
     features = np.take_along_axis(tried, choices[:, None], axis=1)[:, 0]
@@ -155,6 +159,7 @@ def _next_level(readings: BinnedReadings, levels: list[_Level], is_open: np.ndar
 
 def _best_splits(sums: np.ndarray) -> np.ndarray:
     """Per node, which cut of which tried feature reduces the variance most; -1 if none does."""
+    sums = np.moveaxis(sums, -1, 0)
     left, right = sums.cumsum(axis=-1)[..., :-1], sums[..., ::-1].cumsum(axis=-1)[..., -2::-1]
     low, high = (totals / weights.clip(min=1) for weights, totals in (left, right))
     gaps = np.where(np.isclose(low, high, rtol=_ROUNDING, atol=0), 0, high - low)
@@ -173,25 +178,34 @@ def _scan(
     trees = shape[0]
     mixers = _chance(readings.seed, 0).integers(2**64, size=trees, dtype=np.uint64) | np.uint64(1)
     poisson = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    shifts = [_BIN_BITS * level.features.clip(min=0) for level in levels]
+    narrow, wide = levels[:_NARROW_LEVELS], levels[_NARROW_LEVELS:]
+    # Nothing lies beyond the last bin, so at a node without a split all readings go left.
+    splits = [
+        np.where(level.features >= 0, level.features * FOREST_BINS + level.cuts, FOREST_BINS - 1)
+        for level in narrow
+    ]
+    shifts = [_BIN_BITS * level.features.clip(min=0) for level in wide]
     turns = [
         ((level.features >= 0) * _BIN_MASK << shift, level.cuts << shift)
-        for level, shift in zip(levels, shifts, strict=True)
+        for level, shift in zip(wide, shifts, strict=True)
     ]
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, draws = np.zeros(shape), poisson.searchsorted(np.arange(2**16) / 2**16).astype("u1")
+        least_drawn = np.uint64(int(draws.searchsorted(1)) << 48)
         for lots, all_bins, labels in _unpacked(batches):
+            beyond = _beyond_cuts(all_bins)
             for tree, mixer in enumerate(mixers):
-                weights = _at(draws, (lots * mixer >> np.uint64(48)).view(int))
-                kept = np.flatnonzero(weights > 0)
-                bins, nodes = _at(all_bins, kept), np.zeros(len(kept), int)
+                mixed = lots * mixer
+                kept = np.flatnonzero(mixed >= least_drawn)
+                weights = _at(draws, (_at(mixed, kept) >> np.uint64(48)).view(int))
+                reached = _descend(beyond, [level[tree] for level in splits], len(lots))
+                bins, nodes = _at(all_bins, kept), _at(reached, kept).astype(int)
                 for masks, limits in turns:
                     goes_right = bins & _at(masks[tree], nodes) > _at(limits[tree], nodes)
                     nodes += nodes
                     nodes += goes_right
-                drawn = _Drawn(nodes, bins, _at(labels, kept), _at(weights, kept).astype(float))
-                add(sums[tree], tree, drawn)
+                add(sums[tree], tree, _Drawn(nodes, bins, _at(labels, kept), weights.astype(float)))
         return (_as_row(tree, own) for tree, own in enumerate(sums))
 
     def concluded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,6 +221,26 @@ def _scan(
     return np.stack([np.frombuffer(results[tree]) for tree in range(trees)])
 
 
+def _beyond_cuts(bins: np.ndarray) -> np.ndarray:
+    """Per feature and cut, a bit for each reading that goes right. All trees share these rows."""
+    cuts = np.arange(FOREST_BINS, dtype="u1")[:, None]
+    each = (bins >> _BIN_BITS * place & _BIN_MASK for place in range(len(FEATURES)))
+    return np.vstack([np.packbits(own.astype("u1") > cuts, axis=1) for own in each])
+
+
+def _descend(beyond: np.ndarray, splits: list[np.ndarray], count: int) -> np.ndarray:
+    """The node that each of so many readings reaches. A split is a row number of ``beyond``."""
+    nodes, members = np.zeros(count, "u1"), np.full_like(beyond[:1], 255)
+    for level in splits:
+        children = np.empty((2 * len(level), beyond.shape[1]), "u1")
+        right = np.bitwise_and(members, beyond.take(level, axis=0), out=children[1::2])
+        np.bitwise_xor(members, right, out=children[::2])
+        nodes += nodes
+        nodes += np.unpackbits(np.bitwise_or.reduce(right), count=count)
+        members = children
+    return nodes
+
+
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """Lots, bins and labels of so few readings at a time that they fit the processor's cache."""
     for batch in batches:

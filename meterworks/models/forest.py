@@ -5,11 +5,13 @@ from functools import partial
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterworks.defaults import FOREST_BINS, FOREST_DEPTH, FOREST_TREES, SEED
 from meterworks.functions.statistics import correlation
 from meterworks.models.binned_forest import BinnedReadings, bin_readings, grow_nodes
 from meterworks.models.features import assemble
+from meterworks.models.forest_prediction import batch_predictor
 from meterworks.schema import FEATURES, MODEL_COLUMNS, MODEL_FIELDS, POWER
 from meterworks.session import cached, concurrently
 from meterworks.sources.scratch import step_folder, temporary_steps
@@ -95,6 +97,9 @@ def _grow_binned(binned: BinnedReadings, trees: int, depth: int) -> RandomForest
 
 def with_forest_prediction(readings: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
     """Add the forest's ``prediction`` to a table or stream of complete readings."""
+    if predict := batch_predictor(forest):
+        features = (F.col(name).cast("double") for name in FEATURES)
+        return readings.withColumn(forest.getPredictionCol(), predict(*features))
     return forest.transform(assemble(readings)).drop("features")
 
 

@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.shuffle.partitions": "8",
+        # Spark would otherwise forget stages while a test is still measuring them.
+        "spark.ui.retainedStages": "100000",
         # Even a few rows are then cut into several segments and tasks, as a large table would be.
         SEGMENT_SETTING: "1",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",

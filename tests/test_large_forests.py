@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
-from meterworks.models import forest
+from meterworks.models import binned_forest, forest
 from meterworks.models.binned_forest import bin_readings, grow_nodes
-from meterworks.models.features import holdout
+from meterworks.models.features import assemble, holdout
 from meterworks.models.validation import forest_rmse
 from meterworks.queries import feed_streams, training
 from meterworks.sources.tables import load_table
@@ -109,3 +110,35 @@ def test_a_drift_retrains_without_caching_the_history(spark, data_dir):
     errors = dict(job.releases.read().select("forest_no", "holdout_rmse").collect())
     assert set(errors) == {1, 2}
     assert max(errors.values()) < 0.5
+
+
+def test_trees_are_the_same_whether_readings_descend_as_bits_or_by_lookups(spark, monkeypatch):
+    binned = bin_readings(table(spark, "model_ready", readings(0, 1003)).coalesce(1), 1003, 42)
+    as_bits = grow_nodes(binned, 2, 9).collect()
+    monkeypatch.setattr(binned_forest, "_NARROW_LEVELS", 0)
+    assert len(as_bits) > 50
+    assert as_bits == grow_nodes(binned, 2, 9).collect()
+
+
+@pytest.mark.parametrize("depth", [0, 12])
+def test_batches_get_exactly_the_predictions_of_single_readings(spark, monkeypatch, depth):
+    rows = table(spark, "model_ready", readings(0, 600)).coalesce(1)
+    # Thresholds lie midway between the even hours, so the odd hours fall right on them.
+    model = forest.grow_forest(rows.where("hour_of_day % 2 = 0"), 7, depth)
+    expected = model.transform(assemble(rows)).drop("features").collect()
+    monkeypatch.setattr(type(model), "transform", lambda *_: pytest.fail("scored row by row"))
+    assert forest.with_forest_prediction(rows, model).collect() == expected
+    lacking = table(spark, "model_ready", [reading(1) | {"voltage": None}])
+    with pytest.raises(PythonException, match="lacks a feature"):
+        forest.with_forest_prediction(lacking, model).collect()
+
+
+def test_a_forest_that_splits_by_categories_predicts_too(spark):
+    by_hour = (reading(n, 0.5 + n % 2, hour_of_day=n % 24) for n in range(200))
+    rows = table(spark, "model_ready", by_hour).coalesce(1)
+    rows = rows.withColumn("hour_of_day", rows["hour_of_day"].cast("double"))
+    nominal = rows.withMetadata("hour_of_day", {"ml_attr": {"type": "nominal", "num_vals": 24}})
+    model = forest.grow_forest(nominal, 20, 4)
+    assert " in {" in model.toDebugString
+    expected = model.transform(assemble(rows)).drop("features").collect()
+    assert forest.with_forest_prediction(rows, model).collect() == expected
