@@ -3,10 +3,13 @@
 import pytest
 
 from meterworks.plans.end_to_end import raw_to_alerts
+from meterworks.plans.model_ready import load_exports
 from meterworks.queries.file_streams import stream_quarantine_lines
+from meterworks.queries.ingestion import LOADED_EXPORTS_SQL, build_model_ready_job
 from meterworks.session import read_small_files
-from meterworks.sources.raw_text import write_raw_text
+from meterworks.sources.raw_text import HEADER, write_raw_text
 from tests.building import START, raw_row, store, table
+from tests.comparing import assert_same_table, run_sql
 from tests.measuring import stages_of
 
 FILES = 200
@@ -31,6 +34,33 @@ def test_screening_takes_far_fewer_tasks_than_files(session, tmp_path):
     assert max(stage.tasks for stage in stages) < FILES / 2
 
 
+def test_loading_exports_takes_far_fewer_tasks_than_files(session, tmp_path, capsys):
+    # The files are made up for the test: repeated, reordered, damaged, headless and empty ones.
+    cells = ["6/1/2025", "0:05:00", *"1234567"]
+    contents = [[HEADER, cells, cells], [HEADER[::-1], cells[::-1], ["?"]], [cells], [HEADER], []]
+    bodies = ["\n".join(map(";".join, lines)) for lines in contents]
+    copies = FILES // len(bodies)
+    file = {"meter_id": 1, "arrived_at": START}
+    files = [file | {"file_id": n, "body": body} for n, body in enumerate(bodies * copies)]
+    folder, loaded = store(tmp_path, raw_exports=files), []
+    stages = stages_of(session, lambda: loaded.append(build_model_ready_job(session, folder)))
+    assert_same_table(loaded[0].toArrow(), run_sql(LOADED_EXPORTS_SQL, folder))
+    assert f'"lines_read": {4 * copies}, "lines_kept": {3 * copies}' in capsys.readouterr().out
+    assert max(stage.tasks for stage in stages) < FILES / 2
+
+
+def test_small_exports_are_not_stored_as_many_small_files(session, tmp_path):
+    # The reading is made up for the test.
+    body = ";".join(HEADER) + "\n6/1/2025;0:05:00" + ";1" * 7
+    (tmp_path / "in").mkdir()
+    for number in range(FILES):
+        (tmp_path / f"in/{number}.txt").write_text(body)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    stored = load_exports(session, f"{tmp_path}/in", f"{tmp_path}/table").table
+    assert stored.count() == FILES
+    assert len(stored.inputFiles()) < FILES / 20
+
+
 def test_a_source_follows_the_callers_settings_and_leaves_them_alone(session, tmp_path):
     (tmp_path / "lines.txt").write_text("line\n" * 100)
     session.conf.set("spark.sql.files.maxPartitionBytes", "100")

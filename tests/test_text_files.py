@@ -6,19 +6,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterworks.models.versions import load_current_version
+from meterworks.operators.exports import cells_by_own_header
 from meterworks.plans.end_to_end import raw_to_alerts
 from meterworks.plans.export_batches import export_batches
 from meterworks.queries import file_streams, ingestion
 from meterworks.session import default_settings
 from meterworks.sources.incremental import AppendedTable
-from meterworks.sources.raw_text import HEADER, write_raw_text
+from meterworks.sources.raw_text import HEADER, HEADER_OF, write_raw_text
 from meterworks.sources.tables import load_table, table_path
+from meterworks.sources.text_files import read_lines
 from meterworks.streaming.archive_scoring import ArchiveScoring
 from meterworks.streaming.file_scoring import LineScreening
 from meterworks.streaming.runner import BATCH_BYTES_SETTING
 from tests.asking import asking
 from tests.building import START, store, version
 from tests.comparing import assert_same_table, run_sql
+from tests.measuring import stages_of
 
 # Made-up files, deliberately damaged with lines of control characters.
 CONTROL_LINES = ["\t", "\x00\x00\x00", "\x0c", "\x1a"]
@@ -70,6 +73,17 @@ def test_a_line_of_control_characters_is_a_line(answer):
     assert answer.table.num_rows == rows
 
 
+def test_any_column_name_makes_a_header_and_damaged_numbers_are_not_shuffled(spark, tmp_path):
+    # The damaged numbers are made up for the test.
+    damaged = [f"{number}x" for number in range(100)]
+    for cell, name in HEADER_OF.items():
+        (tmp_path / f"{cell}.txt").write_text("\n".join([name.swapcase(), *damaged]))
+    lines, found = read_lines(spark.read, str(tmp_path)), []
+    stages = stages_of(spark, lambda: found.append(cells_by_own_header(lines).toArrow()))
+    assert all(found[0][cell].drop_null().to_pylist() == damaged for cell in HEADER_OF)
+    assert sum(stage.shuffle_rows for stage in stages) < len(damaged)
+
+
 def test_screening_passes_on_every_line_that_it_does_not_quarantine(spark, tmp_path):
     (tmp_path / "in").mkdir()
     lines = ["header", STREAM_LINE, *CONTROL_LINES, STREAM_LINE.replace(",1,", ",?,", 1)]
