rolling_anomalies: shuffle each reading once

Symptom: For 28 MB of input (2.5 million readings) the query wrote 285 MB of shuffle and read 358 MB.
Evidence: Summing per instant wrote 73 MB, which was read twice. Every instant then went to the windows twice as a wide summary, 4.9 million rows and 193 MB. All anomalies were joined back through an 8.4 MB broadcast.
Fix: Send the narrow readings once into segments of whole days, each with the day before, and sum, double and window them there. Ids travel along, so only instants with several readings are joined back. A meter with a day too large for a segment is still combined first and cut within its days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 435 s, shuffle 3.83 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.67 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 2378 -> 1487 s, shuffle 26.81 -> 2.56 GB, spill 4.19 -> 0.00 GB, read 4.27 -> 3.93 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 577 -> 418 s, shuffle 3.52 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.70 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 304 -> 235 MB.

@@ -1,5 +1,6 @@
 """Anomaly rules that judge a reading against its own meter and not against the fleet."""
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from meterworks.operators.distributions import medians
 from meterworks.operators.filters import filter_computed
 from meterworks.operators.joins import attach
 from meterworks.operators.readings import delivered_once, timed, with_power
-from meterworks.operators.segments import Segments, earlier, later
+from meterworks.operators.segments import SEGMENT, Segments, earlier, later
 from meterworks.operators.thresholds import exceeds
 from meterworks.schema import POWER
 from meterworks.sources.scratch import materialize, stores_result
@@ -25,6 +26,10 @@ SIGMA_PER_MAD = 1.4826
 
 _SLOT = ("hour_of_day", "is_weekend")
 
+# Widened to whole days and by the day before, a segment grows at most so many times, as long as
+# no day is crowded. Segments of days are cut that much finer, so no task gets more than its share.
+_DAY_SEGMENT_GROWTH = 3
+
 
 def meter_thresholds(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Each meter's row count, and the mean, deviation and threshold of its present power."""
@@ -123,13 +128,15 @@ def above_rolling_baseline(
     readings: DataFrame, sigmas: float = SIGMAS, min_rows: int = MIN_BASELINE_ROWS
 ) -> DataFrame:
     """Readings far above their meter's preceding 24 hours, their own instant excluded."""
-    usable = timed(readings).select("reading_id", "meter_id", "ts", POWER)
-    exceeded = _above_baseline(_preceding_day(usable), F.col("own.high"), sigmas, min_rows).select(
-        "meter_id", "ts", "baseline_rows", "threshold"
-    )
+    metered = timed(readings).where(F.isnotnull("meter_id"))
+    usable = metered.select("reading_id", "meter_id", "ts", POWER)
+    exceeded = materialize(_above_baseline(_preceding_day(usable), F.col(POWER), sigmas, min_rows))
+    # An instant that names its only reading is a result already. The others are looked up.
+    unnamed = exceeded.where(F.isnull("reading_id")).drop("reading_id", POWER)
     return (
-        attach(usable, materialize(exceeded), ["meter_id", "ts"])
+        attach(usable, unnamed, ["meter_id", "ts"])
         .where(F.col(POWER) > F.col("threshold"))
+        .unionByName(exceeded.where(F.isnotnull("reading_id")))
         .select(*usable.columns, "baseline_rows", "threshold")
     )
 
@@ -168,33 +175,73 @@ def _above_baseline(rows: DataFrame, power: Column, sigmas: float, min_rows: int
 
 
 def _preceding_day(readings: DataFrame) -> DataFrame:
-    """Per meter and instant, summaries of its ``own`` readings and of the 24 hours before it.
+    """Per meter and instant, its highest power and a ``baseline`` of the 24 hours before it.
+
+    Readings are shuffled once, into segments of whole days, and all else happens within those.
+    There, an instant with a single reading keeps its ``reading_id``. Only a meter with a day too
+    large for a segment is combined per instant first, and then cut within its days.
+    """
+    own = moments.summarize(F.col(POWER)).alias("power")
+    days = Segments.of(_entered_twice(readings), ["meter_id"], ["day"], _DAY_SEGMENT_GROWTH)
+    is_crowded = F.col("meter_id").isin({json.loads(day)["meter_id"] for day in days.crowded})
+    highest = F.max(F.struct(POWER, "reading_id"))
+    # Spark sorts to aggregate a struct. With the keys in this order, a window shares that sort.
+    entries = (
+        _entered_twice(_deal_days(readings.where(~is_crowded), days))
+        .where(F.col("expiring") | ~F.col("borrowed"))
+        .groupBy(SEGMENT, "meter_id", "day", "ts", "expiring")
+        .agg(own, F.when(F.count(POWER) == 1, highest["reading_id"]).alias("reading_id"))
+    )
+    summed = _with_baseline(entries, Segments([SEGMENT, "meter_id", "day"], ["ts"])).drop(SEGMENT)
+    if not days.crowded:
+        return summed
+
+    crowded = readings.where(is_crowded)
+    cut_days = Segments.of(_entered_twice(crowded), ["meter_id", "day"], ["ts"])
+    entries = _entered_twice(crowded.groupBy("meter_id", "ts").agg(own))
+    return summed.unionByName(_with_baseline(entries, cut_days), allowMissingColumns=True)
+
+
+def _deal_days(readings: DataFrame, days: Segments) -> DataFrame:
+    """Send each reading to its day's segment. If the next day is in another, it is ``borrowed``."""
+    day = F.col("ts").cast("date")
+    at_home = days.assign(readings.withColumn("day", day)).withColumnRenamed(SEGMENT, "home")
+    copies = F.when(F.col(SEGMENT) == F.col("home"), F.lit([False])).otherwise(F.lit([False, True]))
+    return days.deal(
+        days.assign(at_home.withColumn("day", F.date_add("day", 1)))
+        .withColumn("borrowed", F.explode(copies))
+        .withColumn(SEGMENT, F.when(F.col("borrowed"), F.col(SEGMENT)).otherwise(F.col("home")))
+        .drop("day", "home")
+    )
+
+
+def _entered_twice(rows: DataFrame) -> DataFrame:
+    """Each row with its ``day``, and a second time one day later, as ``expiring``."""
+    ts = F.col("ts")
+    next_day = ts + duration(timedelta(days=1))
+    return (
+        rows.withColumn("expiring", F.explode(F.lit([False, True])))
+        .withColumn("ts", F.when(F.col("expiring"), next_day).otherwise(ts))
+        .withColumn("day", ts.cast("date"))
+    )
+
+
+def _with_baseline(entries: DataFrame, segments: Segments) -> DataFrame:
+    """Turn ``power`` summaries of instants, entered twice, into highest power and ``baseline``.
 
     A sliding frame would add up the whole day again for every row. But the preceding 24 hours are
     today's readings before this time of day plus yesterday's from this time of day on, and both
-    are running summaries. So each instant is entered a second time, one day later, as ``expiring``.
+    are running summaries.
     """
-    ts, power = F.col("ts"), F.col("power")
-
-    def entered_twice(rows: DataFrame) -> DataFrame:
-        next_day = ts + duration(timedelta(days=1))
-        return (
-            rows.withColumn("expiring", F.explode(F.lit([False, True])))
-            .withColumn("ts", F.when(F.col("expiring"), next_day).otherwise(ts))
-            .withColumn("day", ts.cast("date"))
-        )
-
-    segments = Segments.of(entered_twice(readings), ["meter_id", "day"], ["ts"])
-    own = moments.summarize(F.col(POWER)).alias("power")
+    power, expiring = F.col("power"), F.col("expiring")
     summed = segments.with_running(
-        entered_twice(readings.groupBy("meter_id", "ts").agg(own)),
+        entries.withColumn(POWER, power["high"]),
         then_by=["expiring"],
-        today=earlier(moments.merge, F.when(~F.col("expiring"), power)),
-        yesterday=later(moments.merge, F.when(F.col("expiring"), power)),
-    )
-    return summed.where(~F.col("expiring")).select(
-        "meter_id",
-        "ts",
-        power.alias("own"),
-        moments.combine(F.col("yesterday"), F.col("today")).alias("baseline"),
+        today=earlier(moments.merge, F.when(~expiring, power)),
+        yesterday=later(moments.merge, F.when(expiring, power)),
+    )
+    return (
+        summed.where(~expiring)
+        .withColumn("baseline", moments.combine(F.col("yesterday"), F.col("today")))
+        .drop("power", "expiring", "day", "today", "yesterday")
     )

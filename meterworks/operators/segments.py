@@ -7,6 +7,7 @@ it through one summary row per key and segment. The rows themselves are shuffled
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -74,21 +75,28 @@ class Segments:
     Cuts enter plans as literals, so a recomputed task puts every row where it was before. They
     decide only how evenly the work is spread, never the result, and so also serve for rows that
     were aggregated or filtered from those that they were drawn from.
+
+    The ``crowded`` cuts were drawn more than once: the rows at each fill a segment or more.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[str] = ()
+    crowded: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Draw the cuts from rows that are cheap to read. The sample does not grow with them."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], finer: int = 1) -> Self:
+        """Draw the cuts from rows that are cheap to read. The sample does not grow with them.
+
+        Rows that need cutting at all get ``finer`` times the usual number of segments.
+        """
         spark, size = rows.sparkSession, rows.count()
         min_rows = int(spark.conf.get(SEGMENT_SETTING, str(MIN_SEGMENT_ROWS)))
         segments = min(shuffle_partitions(spark), math.ceil(size / min_rows))
         segments = max(segments, min(math.ceil(size / MAX_SEGMENT_ROWS), _MAX_SEGMENTS))
         if segments < 2:
             return cls(keys, order)
+        segments = min(segments * finer, _MAX_SEGMENTS)
         fraction = min(segments * _SAMPLE_ROWS, _MAX_SAMPLE_ROWS, size) / size
         sample = rows.select(F.struct(*keys, *order).alias("position")).sample(fraction, seed=0)
 
@@ -101,7 +109,8 @@ class Segments:
             .select(F.transform(F.sequence(F.lit(1), F.lit(segments - 1)), cut))
             .first()
         )
-        return cls(keys, order, list(dict.fromkeys(cuts)))
+        draws = Counter(cuts)
+        return cls(keys, order, list(draws), [cut for cut in draws if draws[cut] > 1])
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SEGMENT`` number, by a binary search that settles one bit a step."""
@@ -114,6 +123,10 @@ class Segments:
             rows = rows.withColumn(SEGMENT, 2 * F.col(SEGMENT) + flag(pivot <= position))
         return rows
 
+    def deal(self, assigned: DataFrame) -> DataFrame:
+        """Shuffle rows so that each ``SEGMENT`` has a partition to itself."""
+        return assigned.repartitionById(len(self.cuts) + 1, SEGMENT)
+
     def with_running(
         self, rows: DataFrame, then_by: Sequence[str] = (), **columns: Running
     ) -> DataFrame:
@@ -136,7 +149,7 @@ class Segments:
         return (
             own.withColumn(_CARRIED, F.lit(False))
             .unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
-            .repartitionById(len(self.cuts) + 1, SEGMENT)
+            .transform(self.deal)
             .withColumns(_running(columns, within, order, F.desc(_CARRIED)))
             .where(~F.col(_CARRIED))
             .drop(SEGMENT, _CARRIED)
