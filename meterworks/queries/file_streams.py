@@ -66,7 +66,7 @@ def stream_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     if version := current_version(load_table(spark, data_dir, "scoring_versions")):
         archive = scratch_folder(spark, "batches")
         export_batches(spark, table_path(data_dir, "model_ready"), archive)
-        job.start(archive, version.model, version.threshold).awaitTermination()
+        job.start(archive, version.model, version.threshold, tally=True).awaitTermination()
     return job.accounts()
 
 

@@ -11,6 +11,7 @@ class Stage(NamedTuple):
     input_bytes: int
     shuffle_bytes: int
     shuffle_rows: int
+    input_rows: int
 
 
 def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Stage]:
@@ -21,6 +22,12 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Stage]:
     context.listenerBus().waitUntilEmpty()
     numbers = range(first, context.dagScheduler().nextStageId())
     return [
-        Stage(s.numCompleteTasks(), s.inputBytes(), s.shuffleWriteBytes(), s.shuffleWriteRecords())
+        Stage(
+            s.numCompleteTasks(),
+            s.inputBytes(),
+            s.shuffleWriteBytes(),
+            s.shuffleWriteRecords(),
+            s.inputRecords(),
+        )
         for s in map(context.statusStore().lastStageAttempt, numbers)
     ]
